@@ -1,0 +1,141 @@
+"""Finding and validating saved CSV snapshots. A snapshot is one file, or a folder of part files."""
+
+import logging
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from sluicework.errors import DataQualityError
+from sluicework.functions.text import is_decimal_number
+from sluicework.operators.frames import small_frame
+from sluicework.schemas import ddl
+from sluicework.sources.csv_files import FILE, CsvFiles, headed_fields, named_field, read_csv_files
+from sluicework.sources.stores import Stores
+from sluicework.storage import materialize
+
+log = logging.getLogger(__name__)
+
+SNAPSHOTS = "output/api_data_*.csv"
+POST_COLUMNS = ("userId", "id", "title", "body")
+
+# A first guess at the longest header. A longer one costs a second scan.
+_USUAL_WIDTH = 6
+
+
+@dataclass(frozen=True)
+class SnapshotRules:
+    """The columns that validation looks at."""
+
+    required: Sequence[str] = ("id", "title", "body")
+    key: str = "id"
+    numeric: Sequence[str] = ("id", "userId")
+
+
+@dataclass(frozen=True)
+class LatestSnapshot:
+    """The newest snapshot. The ``status`` is ``read``, or ``skipped`` if there is none."""
+
+    status: str
+    rows: DataFrame
+
+
+def parts_of(snapshot: str) -> str:
+    """The pattern of the part files in a snapshot folder."""
+    return f"{snapshot}/part-*.csv"
+
+
+def read_snapshots(stores: Stores, patterns: Sequence[str], listing: DataFrame | None = None) -> CsvFiles:
+    """Parse the matching files, taking the parts of a snapshot folder as one file."""
+    csv = read_csv_files(stores, patterns, _USUAL_WIDTH, widen=True, listing=listing)
+    files = csv.files.groupBy("store", _snapshot_path().alias("path")).agg(
+        F.max("header").alias("header"), F.sum("record_count").alias("record_count")
+    )
+    return CsvFiles(files, csv.records.withColumn("path", _snapshot_path()))
+
+
+def validate(snapshots: CsvFiles, rules: SnapshotRules = SnapshotRules()) -> DataFrame:
+    """One row per snapshot with its size, five findings and a ``status``.
+
+    A snapshot is ``valid`` if it has the required columns, none of them is ever empty and no record
+    repeats. ``unique_ids`` and ``valid_types`` are for information. An empty file has ``failed``.
+    """
+    incomplete = _any(named_field(name).isNull() for name in rules.required)
+    mistyped = _any(~is_decimal_number(named_field(name)) for name in rules.numeric)
+    counts = snapshots.records.groupBy(*FILE).agg(
+        F.count_if(incomplete).alias("incomplete"),
+        F.count_if(mistyped).alias("mistyped"),
+        F.count_distinct(named_field(rules.key)).alias("keys"),
+        F.count_distinct(F.unhex(F.sha2(F.to_json(headed_fields()), 256))).alias("distinct_records"),
+    )
+    has_required = F.size(F.array_except(F.lit(list(rules.required)).cast("array<string>"), "header")) == 0
+    findings = {
+        "row_count": F.col("record_count"),
+        "column_count": F.size("header"),
+        "has_required_columns": has_required,
+        "no_empty_required": has_required & (F.col("incomplete") == 0),
+        "unique_ids": F.array_contains("header", rules.key) & (F.col("keys") == F.col("record_count")),
+        "no_duplicates": F.col("distinct_records") == F.col("record_count"),
+        "valid_types": F.col("mistyped") == 0,
+    }
+    readable = F.col("header").isNotNull()
+    status = (
+        F.when(~readable, "failed")
+        .when(findings["no_empty_required"] & findings["no_duplicates"], "valid")
+        .otherwise("invalid")
+    )
+    return (
+        snapshots.files.join(counts, list(FILE), "left")
+        .fillna(0)
+        .select(*FILE, *(F.when(readable, value).alias(name) for name, value in findings.items()), status.alias("status"))
+    )
+
+
+def validate_snapshots(
+    stores: Stores,
+    results_folder: str,
+    pattern: str = SNAPSHOTS,
+    rules: SnapshotRules = SnapshotRules(),
+    raise_on_failure: bool = True,
+) -> DataFrame:
+    """Validate the snapshots, add the results to a folder as JSON, then raise if any is not valid."""
+    results = materialize(validate(read_snapshots(stores, [pattern, parts_of(pattern)]), rules), "validation")
+    results.write.json(str(results_folder), "append", ignoreNullFields=False)
+    if raise_on_failure:
+        require_valid(results, results_folder)
+    return results
+
+
+def require_valid(results: DataFrame, saved_at: str) -> None:
+    """Raise :class:`DataQualityError` unless the ``status`` of every result is ``valid``."""
+    if bad := results.filter(F.col("status") != "valid").count():
+        raise DataQualityError(f"{bad} snapshots are invalid or failed; see {saved_at}")
+
+
+def read_latest_snapshot(
+    stores: Stores, pattern: str = SNAPSHOTS, columns: Sequence[str] = POST_COLUMNS
+) -> LatestSnapshot:
+    """Read only the snapshot that was modified last: its ``store``, ``path`` and ``columns`` as text."""
+    listing = stores.list_files(pattern, parts_of(pattern)).withColumn("snapshot", _snapshot_path())
+    listing = materialize(listing, "listing")
+    newest = listing.orderBy(F.desc("modified_at"), F.desc("snapshot"), F.desc("store")).first()
+    if newest is None:
+        log.info("No snapshot matches %s; skipped", pattern)
+        schema = ddl(dict.fromkeys([*FILE, *columns], "string"))
+        return LatestSnapshot("skipped", small_frame(stores.spark, [], schema))
+
+    its_store = Stores(stores.spark, {newest.store: stores.roots[newest.store]})
+    its_files = listing.filter((F.col("store") == newest.store) & (F.col("snapshot") == newest.snapshot))
+    records = read_snapshots(its_store, [newest.snapshot, parts_of(newest.snapshot)], its_files).records
+    return LatestSnapshot("read", records.select(*FILE, *(named_field(name).alias(name) for name in columns)))
+
+
+def _snapshot_path() -> Column:
+    return F.regexp_replace("path", r"(?<=\.csv)/part-[^/]*\.csv\z", "")
+
+
+def _any(conditions: Iterable[Column]) -> Column:
+    return reduce(or_, conditions, F.lit(False))
