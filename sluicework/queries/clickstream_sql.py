@@ -7,22 +7,28 @@ SELECT user_id, url, timestamp_dt, timestamp_dt::DATE AS click_date FROM ({CLICK
 WHERE user_id NOTNULL AND timestamp_dt NOTNULL
 """
 
+
+def _next_step(previous: str, url: str) -> str:
+    return f"""
+    SELECT click_date, user_id, min(timestamp_dt) AS reached
+    FROM clicks JOIN {previous} USING (click_date, user_id)
+    WHERE url = '{url}' AND timestamp_dt > {previous}.reached GROUP BY ALL
+    """
+
+
 DAILY_FUNNEL = f"""
-WITH days AS (
-    SELECT click_date, list(struct_pack(url, moment := timestamp_dt)) AS clicks
-    FROM ({_DATED_CLICKS}) GROUP BY click_date, user_id
-),
-steps AS (
-    SELECT click_date,
-           list_min([c.moment FOR c IN clicks IF c.url = '/home']) AS home,
-           list_min([c.moment FOR c IN clicks IF c.url = '/products' AND c.moment > home]) AS products,
-           list_min([c.moment FOR c IN clicks IF c.url = '/cart' AND c.moment > products]) AS cart,
-           list_min([c.moment FOR c IN clicks IF c.url = '/checkout' AND c.moment > cart]) AS checkout
-    FROM days
-)
-SELECT click_date, count(*) AS users, count(home) AS reached_home, count(products) AS reached_products,
-       count(cart) AS reached_cart, count(checkout) AS reached_checkout
-FROM steps GROUP BY click_date
+WITH clicks AS ({_DATED_CLICKS}),
+visits AS (SELECT DISTINCT click_date, user_id, TIMESTAMP '-infinity' AS reached FROM clicks),
+home AS ({_next_step("visits", "/home")}),
+products AS ({_next_step("home", "/products")}),
+cart AS ({_next_step("products", "/cart")}),
+checkout AS ({_next_step("cart", "/checkout")})
+SELECT click_date, count(*) AS users, count(home.reached) AS reached_home, count(products.reached) AS reached_products,
+       count(cart.reached) AS reached_cart, count(checkout.reached) AS reached_checkout
+FROM visits
+LEFT JOIN home USING (click_date, user_id) LEFT JOIN products USING (click_date, user_id)
+LEFT JOIN cart USING (click_date, user_id) LEFT JOIN checkout USING (click_date, user_id)
+GROUP BY click_date
 """
 
 EXACT_DAILY_VISITORS = f"""

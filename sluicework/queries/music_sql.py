@@ -54,10 +54,10 @@ SELECT request_id, 0 AS rank, 'not_found' AS status FROM recommend_requests ANTI
 """
 
 TRACK_NEIGHBOURS = f"""
-SELECT id, row_number() OVER (PARTITION BY id ORDER BY score DESC, row_no)::INT AS rank, neighbour_id, score
-FROM (SELECT a.id, b.row_no, b.id AS neighbour_id, {_COSINE} AS score
-      FROM ({_CATALOGUE}) a JOIN ({_CATALOGUE}) b ON a.id <> b.id)
-QUALIFY rank <= 5
+SELECT id, generate_subscripts(best, 1)::INT AS rank, unnest(best).neighbour_id AS neighbour_id,
+       -unnest(best).remoteness AS score
+FROM (SELECT a.id, min(struct_pack(remoteness := -{_COSINE}, row_no := b.row_no, neighbour_id := b.id), 5) AS best
+      FROM ({_CATALOGUE}) a JOIN ({_CATALOGUE}) b ON a.id <> b.id GROUP BY a.id)
 """
 
 REQUESTED_PLAYLISTS = f"""
