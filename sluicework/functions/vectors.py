@@ -4,20 +4,20 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import add, and_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def direction(features: Sequence[str]) -> Column:
-    """The feature columns as an array of unit length. All-zero features stay all zero."""
-    values = [F.col(name).cast("double") for name in features]
-    length = reduce(F.hypot, values, F.lit(0.0))
-    return F.array(*(F.coalesce(F.try_divide(value, length), F.lit(0.0)) for value in values))
+def normalized(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Scale the feature columns of each row to unit length. All-zero features stay all zero."""
+    length = reduce(F.hypot, features, F.lit(0.0))
+    scaled = {name: F.coalesce(F.try_divide(name, "_length"), F.lit(0.0)) for name in features}
+    return rows.withColumn("_length", length).withColumns(scaled).drop("_length")
 
 
-def is_zero(vector: Column, dimensions: int) -> Column:
+def is_zero(vector: Iterable[Column]) -> Column:
     """Whether every component is zero."""
-    return reduce(and_, (vector[axis] == 0 for axis in range(dimensions)))
+    return reduce(and_, (component == 0 for component in vector))
 
 
 def cosine_from_gaps(gaps: Iterable[Column]) -> Column:
@@ -25,10 +25,10 @@ def cosine_from_gaps(gaps: Iterable[Column]) -> Column:
 
     This equals their dot product, but is exactly 1 for equal directions and loses no digits near them.
     """
-    return 1 - reduce(add, (gap * gap for gap in gaps)) * 0.5
+    return 1 - reduce(add, (gap**2 for gap in gaps)) * 0.5
 
 
-def cosine(left: Column, right: Column, dimensions: int) -> Column:
-    """The cosine of two results of :func:`direction`; 0 if either is all zeros."""
-    score = cosine_from_gaps(left[axis] - right[axis] for axis in range(dimensions))
-    return F.when(is_zero(left, dimensions) | is_zero(right, dimensions), 0.0).otherwise(score)
+def cosine(left: Sequence[Column], right: Sequence[Column]) -> Column:
+    """The cosine of two :func:`normalized` vectors; 0 if either is all zeros."""
+    score = cosine_from_gaps(a - b for a, b in zip(left, right, strict=True))
+    return F.when(is_zero(left) | is_zero(right), 0.0).otherwise(score)

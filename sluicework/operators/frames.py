@@ -4,7 +4,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,6 +20,14 @@ def labelled(rows: DataFrame, **labels: object) -> DataFrame:
     return rows.select(*(F.lit(value).alias(name) for name, value in labels.items()), "*")
 
 
+def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """``withColumn`` for an expensive value.
+
+    Spark copies a column's expression into every filter on it, but leaves alone what a generator emits.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A handful of Python tuples as a DataFrame. Going through Arrow spares starting Python workers."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

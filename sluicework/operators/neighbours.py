@@ -1,13 +1,14 @@
 """Exact nearest neighbours by cosine for many askers at once, without scoring all pairs.
 
-Items are sorted along a Z-order curve and cut into equal cells. Cells, and runs of cells, get bounding
-boxes, which makes a packed R-tree held in ordinary tables. A search is two passes of equi-joins:
+Items are sorted along a Z-order curve and packed into equal cells. Cells, and runs of cells, get bounding
+boxes, which makes a packed R-tree held in ordinary tables of one row per node. A search is two passes of
+equi-joins down those tables:
 
 1. Each asker is scored against its home cell. That gives a floor: a score that enough items reach.
 2. It is then scored against the cells whose box could reach the floor, typically a handful.
 
-The work therefore grows with askers plus items. Only bounded blocks, one cell against one shard of its
-askers, are scored in NumPy.
+The work therefore grows with askers plus items. No row holds more than ``cell_size`` items or ``fan_out``
+boxes, however many items are equal.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,252 +16,179 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import add
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluicework.functions.vectors import cosine_from_gaps, is_zero
+from sluicework.functions.vectors import cosine, cosine_from_gaps, is_zero, normalized
+from sluicework.operators.frames import computed_once
 from sluicework.operators.numbering import number_rows
 from sluicework.operators.ranking import top_per_group
-from sluicework.operators.skew import SHARD, join_lookup, shard_groups
+from sluicework.operators.skew import join_lookup
 from sluicework.storage import materialize
 
 MAX_DIMENSIONS = 4
-ASKERS_PER_SHARD = 2_048
 
 # The largest per-group limit that Spark applies before a shuffle.
 _MAX_EARLY_LIMIT = 1_000
 _BELOW_ANY_COSINE = -2.0
 _FLOAT_SLACK = 1e-15
 _BITS_PER_WORD = 15
-# Curve keys are hexadecimal text, so these lie before and after all of them.
-_CURVE_START, _CURVE_END = "", "~"
-
-# A probe stands for all askers with the same direction that need the same number of items.
-_PROBE = ("direction", "need")
 
 
 @dataclass(frozen=True)
 class NeighbourIndex:
     """Items prepared for any number of searches. Create it with :meth:`build`."""
 
-    items: DataFrame
-    levels: Sequence[DataFrame]
-    """Bounding boxes, from the top level, which has at most ``fan_out`` of them, down to the cells."""
-    dimensions: int
+    features: Sequence[str]
+    cells: DataFrame
+    """Per ``node``, its items as ``children``."""
+    branches: Sequence[DataFrame]
+    """From the single root down to the level above the cells: per ``node``, the boxes of its ``children``."""
 
     @classmethod
     def build(
-        cls, items: DataFrame, dimensions: int, cell_size: int = 256, fan_out: int = 32
+        cls, items: DataFrame, features: Sequence[str], cell_size: int = 64, fan_out: int = 32
     ) -> "NeighbourIndex":
-        """Index rows that have a unique bigint ``item`` and a ``direction`` (see ``vectors.direction``)."""
-        if not 1 <= dimensions <= MAX_DIMENSIONS:
-            raise ValueError(f"Vectors must have 1 to {MAX_DIMENSIONS} dimensions, not {dimensions}")
-        on_curve = items.select("item", "direction", _curve_key(dimensions).alias("curve"))
-        cells = number_rows(on_curve, ["curve", "item"], "place", start=0).select(
-            "item", "direction", "curve", F.expr(f"place div {cell_size}").alias("node")
-        )
-        levels = [_box_level(_cell_boxes(cells, dimensions), fan_out)]
+        """Index rows that have a unique ``item`` and finite ``features``."""
+        if not 1 <= len(features) <= MAX_DIMENSIONS:
+            raise ValueError(f"Give 1 to {MAX_DIMENSIONS} features, not {len(features)}")
+        on_curve = normalized(items.select("item", *features), features).withColumn("curve", _curve_key(features))
+        placed = number_rows(on_curve, ["curve", "item"], "node", start=0)
+
+        levels = [_pack(_as_boxes(placed, features), ["item", *features], cell_size, features)]
+        box = [name for name in levels[0].columns if name != "children"]
         node_count = levels[0].count()
-        while node_count > fan_out:
-            levels.insert(0, _box_level(_parent_boxes(levels[0], dimensions), fan_out))
+        while node_count > 1 or len(levels) == 1:
+            levels.insert(0, _pack(levels[0], box, fan_out, features))
             node_count = -(-node_count // fan_out)
-        return cls(cells.drop("curve"), levels, dimensions)
-
-    def nearest(
-        self,
-        askers: DataFrame,
-        key: Sequence[str],
-        limit: int | str,
-        excluded: DataFrame | None = None,
-    ) -> DataFrame:
+        return cls(features, levels[-1], levels[:-1])
+
+    def nearest(self, askers: DataFrame, key: Sequence[str], limit: int | str, excluded: DataFrame) -> DataFrame:
         """Each asker's best items as ``*key, rank, item, score``: highest cosine first, then lowest item.
 
-        ``askers`` has one row per ``key``, with a ``direction``. ``limit`` is a number or a column of
-        ``askers``. ``excluded`` lists, by ``key`` and ``item``, what an asker must not be given.
+        ``askers`` has one row per ``key``, with the features. ``limit`` is a number or a column of ``askers``.
+        ``excluded`` lists, by ``key`` and ``item``, what an asker must not be given.
         """
         askers = askers.withColumn("wanted", F.col(limit) if isinstance(limit, str) else F.lit(limit))
-        askers = askers.filter(F.col("wanted") > 0)
-        need = F.col("wanted").cast("bigint")
-        if excluded is not None:
-            # Fetching one more item per exclusion leaves enough however many of them come first.
-            exclusions = excluded.groupBy(*key).agg(F.count("*").alias("exclusions"))
-            askers = askers.join(exclusions, list(key), "left")
-            need += F.zeroifnull("exclusions")
-        askers = materialize(askers.select(*key, "direction", "wanted", need.alias("need")), "askers")
-
-        offers = join_lookup(askers, self._candidates(askers.select(*_PROBE).distinct()), _PROBE)
-        if excluded is not None:
-            offers = offers.join(excluded, [*key, "item"], "left_anti")
+        askers = normalized(askers.select(*key, *self.features, "wanted").filter("wanted > 0"), self.features)
+        askers = materialize(self._with_needs(askers, key, excluded), "askers")
         most_wanted = (askers.agg(F.max("wanted")).first()[0] or 0) if isinstance(limit, str) else limit
+
+        # Equal askers search as one probe, so a vector that very many items share is not searched once for each.
+        probe = [*self.features, "need", "need_at_home"]
+        candidates = self._candidates(askers.select(*probe, "node", "floor").distinct(), probe)
+        offers = join_lookup(askers, candidates, probe).join(excluded, [*key, "item"], "left_anti")
         ranked = top_per_group(offers, key, [F.desc("score"), "item"], most_wanted)
         return ranked.filter(F.col("rank") <= F.col("wanted")).select(*key, "rank", "item", "score")
 
-    def _candidates(self, probes: DataFrame) -> DataFrame:
-        """Scored items per probe, among which are its ``need`` best."""
-        floors = self._score_cells(self._home_cells(probes), _raise_floors, "floor double")
-        scored = self._score_cells(self._cells_in_reach(floors), _best_in_cell, "item bigint, score double")
+    def _with_needs(self, askers: DataFrame, key: Sequence[str], excluded: DataFrame) -> DataFrame:
+        """Add each asker's home ``node``, and how many items it needs to be sure of enough that it may have.
+
+        That is ``need`` among all items and ``need_at_home`` within the home cell. Any box on the way there with
+        ``need`` items gives a first ``floor``.
+        """
+        exclusions = excluded.groupBy(*key).agg(F.count("*").alias("need"))
+        askers = askers.join(exclusions, list(key), "left").withColumns(
+            {
+                "need": F.col("wanted") + F.zeroifnull("need"),
+                "curve": _curve_key(self.features),
+                "floor": F.lit(_BELOW_ANY_COSINE),
+            }
+        )
+        passed = F.size(F.filter(F.col("children.curve"), lambda start: start <= F.col("curve")))
+        on_path = F.get("children", F.greatest(passed - 1, F.lit(0)))
+        box = F.col("box")
+        box_floor = F.when(box["size"] >= F.col("need"), _worst_score(box, self.features) - _FLOAT_SLACK)
+        for level in self.branches:
+            askers = computed_once(_with_children(askers, level), "box", on_path)
+            askers = askers.withColumns({"node": box["node"], "floor": F.greatest("floor", box_floor)})
+            askers = askers.drop("children", "box")
+
+        item_cells = self.cells.select("node", F.explode("children.item").alias("item"))
+        at_home = join_lookup(excluded, item_cells, "item").groupBy(*key, "node").count()
+        askers = askers.join(at_home, [*key, "node"], "left")
+        return askers.withColumn("need_at_home", F.col("wanted") + F.zeroifnull("count")).drop("count", "curve")
+
+    def _candidates(self, probes: DataFrame, probe: Sequence[str]) -> DataFrame:
+        """Scored items per probe, among which are the best that its askers may have."""
+
+        def score(item: Column) -> Column:
+            return cosine([F.col(name) for name in self.features], [item[name] for name in self.features])
+
+        home_scores = F.sort_array(F.transform("children", score), asc=False)
+        home_floor = F.try_element_at(home_scores, F.col("need_at_home").try_cast("int"))
+        probes = computed_once(_with_children(probes, self.cells), "floor", F.greatest("floor", home_floor))
+
+        child = F.col("child")
+        in_reach = _best_score(child, self.features) + _FLOAT_SLACK >= F.col("floor")
+        for level in self.branches:
+            probes = _each_child(probes, level).filter(in_reach).select(*probe, "floor", "child.node")
+        scored = _each_child(probes, self.cells).withColumn("score", score(child))
+        scored = scored.filter(F.col("score") >= F.col("floor") - _FLOAT_SLACK).select(*probe, "child.item", "score")
 
         # Very needy probes are rare, and ranking them here would gather their items. They pass uncut.
         uncut = F.when(F.col("need") > _MAX_EARLY_LIMIT, F.col("item"))
-        ranked = top_per_group(scored, [*_PROBE, uncut], [F.desc("score"), "item"], _MAX_EARLY_LIMIT)
+        ranked = top_per_group(scored, [*probe, uncut], [F.desc("score"), "item"], _MAX_EARLY_LIMIT)
         return ranked.filter(F.col("rank") <= F.col("need")).drop("rank")
 
-    def _home_cells(self, probes: DataFrame) -> DataFrame:
-        """Follow the curve down to one cell per probe. Any box on the way with enough items sets a floor."""
-        on_path = (F.col("curve") >= F.col("curve_from")) & (F.col("curve") < F.col("curve_to"))
-        box_floor = F.when(F.col("size") >= F.col("need"), _worst_in_box(self.dimensions) - _FLOAT_SLACK)
-        probes = probes.withColumns({"curve": _curve_key(self.dimensions), "floor": F.lit(_BELOW_ANY_COSINE)})
-        for boxes in self.levels:
-            probes = (
-                _with_child_boxes(probes, boxes)
-                .filter(on_path)
-                .select(*_PROBE, "curve", F.greatest("floor", box_floor).alias("floor"), "node")
-            )
-        return probes.drop("curve")
-
-    def _cells_in_reach(self, probes: DataFrame) -> DataFrame:
-        """One row per probe and cell that may hold an item at or above the probe's floor."""
-        in_reach = _best_in_box(self.dimensions) + _FLOAT_SLACK >= F.col("floor")
-        for boxes in self.levels:
-            probes = _with_child_boxes(probes, boxes).filter(in_reach).select(*_PROBE, "floor", "node")
-        return probes
-
-    def _score_cells(
-        self, probes: DataFrame, score: Callable[[pa.Table, pa.Table], pa.Table], result_columns: str
-    ) -> DataFrame:
-        probes = materialize(probes, "probes")
-        probes, items = shard_groups(probes, self.items, "node", _PROBE, ASKERS_PER_SHARD)
-        blocks = probes.groupBy("node", SHARD).cogroup(items.groupBy("node", SHARD))
-        return blocks.applyInArrow(score, f"direction array<double>, need bigint, {result_columns}")
-
-
-def _curve_key(dimensions: int) -> Column:
-    """The position of ``direction`` on a Z-order curve with 30 bits per axis, as sortable text."""
+
+def _curve_key(features: Sequence[str]) -> Column:
+    """The position of a unit vector on a Z-order curve with 30 bits per axis, as sortable text."""
     top = (1 << 2 * _BITS_PER_WORD) - 1
-    steps = [((F.col("direction")[axis] + 1) * (top / 2)).cast("bigint") for axis in range(dimensions)]
+    steps = [((F.col(name) + 1) * (top / 2)).cast("bigint") for name in features]
 
     def interleaved(shift: int) -> Column:
-        # Binary digits read in base 2 ** dimensions land that many bits apart.
+        # Binary digits that are read in base 2 ** n land n bits apart.
         words = (F.shiftright(step, shift).bitwiseAND((1 << _BITS_PER_WORD) - 1) for step in steps)
-        spread = (F.conv(F.bin(word), 1 << dimensions, 10).cast("bigint") for word in words)
+        spread = (F.conv(F.bin(word), 1 << len(features), 10).cast("bigint") for word in words)
         merged = reduce(add, (F.shiftleft(bits, axis) for axis, bits in enumerate(spread)))
         return F.lpad(F.hex(merged), _BITS_PER_WORD, "0")
 
     return F.concat(interleaved(_BITS_PER_WORD), interleaved(0))
 
 
-def _corners(low: Column, high: Column, dimensions: int) -> list[Column]:
-    return [
-        F.array(*(F.min(low[axis]) for axis in range(dimensions))).alias("low"),
-        F.array(*(F.max(high[axis]) for axis in range(dimensions))).alias("high"),
-    ]
-
-
-def _cell_boxes(cells: DataFrame, dimensions: int) -> DataFrame:
-    """A box per cell around its non-zero items. The cells' stretches of the curve cover all of it."""
-    zero = is_zero(F.col("direction"), dimensions)
-    boxes = (
-        cells.withColumn("point", F.when(~zero, F.col("direction")))
-        .groupBy("node")
-        .agg(
-            F.count("*").alias("size"),
-            F.count_if(F.col("point").isNull()).alias("zeros"),
-            F.min("curve").alias("curve_from"),
-            *_corners(F.col("point"), F.col("point"), dimensions),
-        )
-    )
-    ends = boxes.select((F.col("node") - 1).alias("node"), F.col("curve_from").alias("curve_to"))
-    return boxes.join(ends, "node", "left").withColumns(
-        {
-            "curve_from": F.when(F.col("node") == 0, _CURVE_START).otherwise(F.col("curve_from")),
-            "curve_to": F.coalesce("curve_to", F.lit(_CURVE_END)),
-        }
-    )
+def _as_boxes(items: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Each item as a box of its own. A zero vector is counted, but has no corners."""
+    zero = is_zero(map(F.col, features))
+    corners = {f"{side}_{name}": F.when(~zero, F.col(name)) for side in ("low", "high") for name in features}
+    return items.withColumns({"size": F.lit(1), "zeros": zero.cast("int"), **corners})
 
 
-def _parent_boxes(boxes: DataFrame, dimensions: int) -> DataFrame:
-    return boxes.groupBy(F.col("parent").alias("node")).agg(
+def _pack(boxes: DataFrame, child: Sequence[str], per_node: int, features: Sequence[str]) -> DataFrame:
+    """The level above: a box around every ``per_node`` consecutive boxes, with their ``child`` columns."""
+    packed = boxes.groupBy(F.expr(f"node div {per_node}").alias("parent")).agg(
+        F.min("curve").alias("curve"),
         F.sum("size").alias("size"),
         F.sum("zeros").alias("zeros"),
-        F.min("curve_from").alias("curve_from"),
-        F.max("curve_to").alias("curve_to"),
-        *_corners(F.col("low"), F.col("high"), dimensions),
+        *(F.min(f"low_{name}").alias(f"low_{name}") for name in features),
+        *(F.max(f"high_{name}").alias(f"high_{name}") for name in features),
+        F.sort_array(F.collect_list(F.struct(*child))).alias("children"),
     )
+    return materialize(packed.withColumnRenamed("parent", "node"), "nodes")
 
 
-def _box_level(boxes: DataFrame, fan_out: int) -> DataFrame:
-    return materialize(boxes.withColumn("parent", F.expr(f"node div {fan_out}")), "boxes")
-
-
-def _with_child_boxes(probes: DataFrame, boxes: DataFrame) -> DataFrame:
-    """Pair each probe with the at most ``fan_out`` boxes below its node, or with the top level at first."""
-    if "node" in probes.columns:
-        return probes.withColumnRenamed("node", "parent").join(boxes, "parent")
-    top_level = boxes.agg(F.collect_list(F.struct(*boxes.columns))).scalar()
-    return probes.withColumn("boxes", top_level).select(*probes.columns, F.inline("boxes"))
+def _with_children(rows: DataFrame, level: DataFrame) -> DataFrame:
+    """Replace each row's ``node`` by that node's ``children``. Rows without a node start at the root."""
+    if "node" in rows.columns:
+        return join_lookup(rows, level.select("node", "children"), "node").drop("node")
+    return rows.withColumn("children", level.select("children").scalar())
 
 
-def _box_score(gaps: list[Column], include_zero: Callable[[Column, Column], Column]) -> Column:
-    """A bound on the scores in a box. Zero vectors lie outside its corners and always score 0."""
-    only_zeros = is_zero(F.col("direction"), len(gaps)) | (F.col("zeros") == F.col("size"))
-    bound = include_zero(cosine_from_gaps(gaps), F.when(F.col("zeros") > 0, 0.0))
-    return F.when(only_zeros, 0.0).otherwise(bound)
+def _each_child(rows: DataFrame, level: DataFrame) -> DataFrame:
+    return _with_children(rows, level).withColumn("child", F.explode("children")).drop("children")
 
 
-def _box_axes(dimensions: int) -> list[tuple[Column, ...]]:
-    return [tuple(F.col(name)[axis] for name in ("direction", "low", "high")) for axis in range(dimensions)]
+def _bound(box: Column, features: Sequence[str], gaps: list[Column], pick: Callable[..., Column]) -> Column:
+    """A bound on the scores in a box, allowing for its zero vectors, which score 0."""
+    only_zeros = is_zero(map(F.col, features)) | (box["zeros"] == box["size"])
+    return F.when(only_zeros, 0.0).otherwise(pick(cosine_from_gaps(gaps), F.when(box["zeros"] > 0, 0.0)))
 
 
-def _best_in_box(dimensions: int) -> Column:
-    gaps = [F.greatest(low - at, at - high, F.lit(0.0)) for at, low, high in _box_axes(dimensions)]
-    return _box_score(gaps, F.greatest)
+def _best_score(box: Column, features: Sequence[str]) -> Column:
+    gaps = [F.greatest(box[f"low_{name}"] - F.col(name), F.col(name) - box[f"high_{name}"], F.lit(0.0)) for name in features]
+    return _bound(box, features, gaps, F.greatest)
 
 
-def _worst_in_box(dimensions: int) -> Column:
-    gaps = [F.greatest(at - low, high - at) for at, low, high in _box_axes(dimensions)]
-    return _box_score(gaps, F.least)
-
-
-def _score_block(probes: pa.Table, items: pa.Table) -> np.ndarray:
-    """Cosines, probes by items, with the arithmetic of ``vectors.cosine``.
-
-    A matrix product could give equal items unequal last digits, and so break their ties at random.
-    """
-    asking, offered = (
-        table["direction"].combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
-        for table in (probes, items)
-    )
-    squares = np.zeros((len(asking), len(offered)))
-    for left, right in zip(asking.T, offered.T, strict=True):
-        gaps = np.subtract.outer(left, right)
-        squares += np.square(gaps, out=gaps)
-    scores = 1 - squares * 0.5
-    scores[~asking.any(axis=1), :] = 0
-    scores[:, ~offered.any(axis=1)] = 0
-    return scores
-
-
-def _floors(probes: pa.Table, scores: np.ndarray) -> np.ndarray:
-    """Each probe's floor, raised to its ``need``-th best score in the block if there are that many."""
-    need, size = probes["need"].to_numpy(), scores.shape[1]
-    reached = np.sort(scores, axis=1)[np.arange(len(need)), np.maximum(size - need, 0)]
-    return np.maximum(probes["floor"].to_numpy(), np.where(need <= size, reached, _BELOW_ANY_COSINE))
-
-
-def _raise_floors(probes: pa.Table, items: pa.Table) -> pa.Table:
-    floors = _floors(probes, _score_block(probes, items)) if probes.num_rows else np.empty(0)
-    return probes.select(_PROBE).append_column("floor", pa.array(floors))
-
-
-def _best_in_cell(probes: pa.Table, items: pa.Table) -> pa.Table:
-    """At most ``need`` items per probe, none below its floor. Ties go to the lower item."""
-    items = items.sort_by("item")
-    scores = _score_block(probes, items) if probes.num_rows else np.empty((0, items.num_rows))
-    floors = _floors(probes, scores)[:, None]
-    above, tied = scores > floors, scores == floors
-    room = probes["need"].to_numpy() - above.sum(axis=1)
-    rows, columns = np.nonzero(above | (tied & (tied.cumsum(axis=1) <= room[:, None])))
-    chosen = probes.select(_PROBE).take(rows).append_column("item", items["item"].take(columns))
-    return chosen.append_column("score", pa.array(scores[rows, columns]))
+def _worst_score(box: Column, features: Sequence[str]) -> Column:
+    gaps = [F.greatest(F.col(name) - box[f"low_{name}"], box[f"high_{name}"] - F.col(name)) for name in features]
+    return _bound(box, features, gaps, F.least)

@@ -1,14 +1,11 @@
-"""Joins and groupings that stay parallel when one key holds a large share of the rows."""
+"""A join that stays parallel when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SHARD = "shard"
-
 _KEY_HASH = "_key_hash"
-_SHARDS = "_shards"
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -22,18 +19,3 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     keys = [on] if isinstance(on, str) else list(on)
     left, right = (side.withColumn(_KEY_HASH, F.hash(*keys)) for side in (rows, lookup))
     return left.join(right, [*keys, _KEY_HASH], how).drop(_KEY_HASH)
-
-
-def shard_groups(
-    rows: DataFrame, companions: DataFrame, key: str, spread_by: Sequence[str], shard_rows: int
-) -> tuple[DataFrame, DataFrame]:
-    """Salt two frames that are about to be grouped together by ``key`` and ``shard``.
-
-    Each group of ``rows`` is dealt into shards of about ``shard_rows`` by a hash of ``spread_by``, and its
-    ``companions`` are copied to every shard. Companions of keys without rows are left out.
-    """
-    shards = rows.groupBy(key).agg(F.ceil(F.count("*") / shard_rows).alias(_SHARDS))
-    dealt = join_lookup(rows, shards, key).withColumn(SHARD, F.pmod(F.xxhash64(*spread_by), _SHARDS))
-    every_shard = F.explode(F.sequence(F.lit(0), F.col(_SHARDS) - 1))
-    copied = companions.join(shards, key).withColumn(SHARD, every_shard)
-    return dealt.drop(_SHARDS), copied.drop(_SHARDS)

@@ -13,6 +13,7 @@ from sluicework.sources.catalog import Dataset
 from sluicework.sources.csv_files import read_csv_files
 from sluicework.sources.csv_types import Layout, VettedFiles, vet_files
 from sluicework.sources.stores import Stores
+from sluicework.storage import materialize
 
 MUSIC_FOLDER = "music"
 REJECTED_FILES = "rejected_files"
@@ -57,18 +58,22 @@ class MusicLoad:
     """``table_name, store, path, reason``, as stored in the table ``rejected_files``."""
 
 
-def read_deliveries(stores: Stores, table: str, folder: str = MUSIC_FOLDER) -> VettedFiles:
+def read_deliveries(
+    stores: Stores, table: str, folder: str = MUSIC_FOLDER, listing: DataFrame | None = None
+) -> VettedFiles:
     """The files of one table from all deliveries, each accepted or rejected whole."""
-    schema = MUSIC_TABLES[table]
-    pattern = f"{folder}/*/{table}.csv".lstrip("/")
-    return vet_files(read_csv_files(stores, [pattern], len(schema)), Layout.of(schema))
+    schema, pattern = MUSIC_TABLES[table], _pattern(folder, table)
+    if listing is not None:
+        listing = listing.filter(F.col("pattern") == pattern)
+    return vet_files(read_csv_files(stores, [pattern], len(schema), listing=listing), Layout.of(schema))
 
 
 def load_music_tables(stores: Stores, dataset: Dataset, folder: str = MUSIC_FOLDER) -> MusicLoad:
     """Replace each of the five tables by the records of its accepted files."""
+    listing = materialize(stores.list_files(*(_pattern(folder, table) for table in MUSIC_TABLES)), "listing")
 
     def load(table: str) -> DataFrame:
-        vetted = read_deliveries(stores, table, folder)
+        vetted = read_deliveries(stores, table, folder, listing)
         dataset.replace(table, vetted.rows)
         return labelled(vetted.verdicts, table_name=table)
 
@@ -82,6 +87,10 @@ def load_music_tables(stores: Stores, dataset: Dataset, folder: str = MUSIC_FOLD
     return MusicLoad(summary, rejected)
 
 
+def _pattern(folder: str, table: str) -> str:
+    return f"{folder}/*/{table}.csv".lstrip("/")
+
+
 def _control_figures(table: DataFrame) -> DataFrame:
     return table.agg(
         F.count("*").alias("row_count"),

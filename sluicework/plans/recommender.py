@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sluicework.errors import UnknownTrackError
 from sluicework.functions.numbers import all_finite
-from sluicework.functions.vectors import cosine, direction
+from sluicework.functions.vectors import cosine, normalized
 from sluicework.operators.frames import stack
 from sluicework.operators.neighbours import NeighbourIndex
 from sluicework.operators.ranking import first_per_key, leading_rows
@@ -37,11 +37,11 @@ def distinct_tracks(tracks: DataFrame) -> DataFrame:
 
 def similar_to(tracks: DataFrame, track_id: str, top_k: int = DEFAULT_TOP_K) -> DataFrame:
     """The ``top_k`` rows most like one track, found in a single scan without a shuffle."""
-    usable = usable_tracks(tracks).withColumn("direction", direction(FEATURES))
-    target = usable.filter(F.col("id") == track_id).orderBy("row_no").select("direction").first()
+    usable = normalized(usable_tracks(tracks), FEATURES)
+    target = usable.filter(F.col("id") == track_id).orderBy("row_no").select(*FEATURES).first()
     if target is None:
         raise UnknownTrackError(f"No usable track has the id {track_id!r}")
-    score = cosine(F.lit(target.direction), F.col("direction"), len(FEATURES))
+    score = cosine([*map(F.lit, target)], [*map(F.col, FEATURES)])
     scored = usable.filter(F.col("id") != track_id).select("row_no", *DESCRIPTION, score.alias("score"))
     best = leading_rows(scored, [F.desc("score"), "row_no"], max(top_k, 0))
     return best.select(F.col("position").cast("int").alias("rank"), *scored.columns)
@@ -52,15 +52,15 @@ def answer_requests(tracks: DataFrame, requests: DataFrame) -> DataFrame:
 
     Equal requests are worked out once. An unknown track gives one row with the status ``not_found``.
     """
-    usable = usable_tracks(tracks).withColumns({"item": F.col("row_no"), "direction": direction(FEATURES)})
+    usable = usable_tracks(tracks).withColumn("item", F.col("row_no"))
     requests = requests.select("request_id", "track_id", "top_k").fillna({"top_k": DEFAULT_TOP_K})
     question = ["track_id", "top_k"]
 
-    by_id = usable.select(F.col("id").alias("track_id"), "item", "direction")
+    by_id = usable.select(F.col("id").alias("track_id"), "item", *FEATURES)
     own_rows = materialize(join_lookup(by_id, requests.select(*question).distinct(), "track_id"), "asked")
-    targets = own_rows.groupBy(*question).agg(F.min_by("direction", "item").alias("direction"))
-    index = NeighbourIndex.build(usable, len(FEATURES))
-    answers = index.nearest(targets, question, "top_k", excluded=own_rows.drop("direction"))
+    targets = own_rows.groupBy(*question).agg(*(F.min_by(name, "item").alias(name) for name in FEATURES))
+    index = NeighbourIndex.build(usable, FEATURES)
+    answers = index.nearest(targets, question, "top_k", excluded=own_rows.drop(*FEATURES))
 
     described = join_lookup(answers, usable.select("item", "row_no", *DESCRIPTION), "item")
     found = join_lookup(requests, described, question).select(
@@ -74,12 +74,11 @@ class Catalogue:
     """The distinct tracks, indexed once for any number of bulk recommendations."""
 
     def __init__(self, tracks: DataFrame):
-        located = distinct_tracks(tracks).withColumn("direction", direction(FEATURES))
-        self.tracks = materialize(located.withColumnRenamed("row_no", "item"), "catalogue")
+        self.tracks = materialize(distinct_tracks(tracks).withColumnRenamed("row_no", "item"), "catalogue")
 
     @cached_property
     def _index(self) -> NeighbourIndex:
-        return NeighbourIndex.build(self.tracks, len(FEATURES))
+        return NeighbourIndex.build(self.tracks, FEATURES)
 
     def neighbours(self, top_k: int = DEFAULT_TOP_K) -> DataFrame:
         """``id, rank, neighbour_id, score``: the ``top_k`` other tracks most like each track."""
@@ -103,7 +102,7 @@ class Catalogue:
         heard = join_lookup(counted, self.tracks, "id").select("user_id", "item", "plays", *FEATURES)
         heard = materialize(heard, "heard")
         means = ((F.sum(F.col(name) * F.col("plays")) / F.sum("plays")).alias(name) for name in FEATURES)
-        tastes = heard.groupBy("user_id").agg(*means).withColumn("direction", direction(FEATURES))
+        tastes = heard.groupBy("user_id").agg(*means)
         best = self._index.nearest(tastes, ["user_id"], top_k, excluded=heard.select("user_id", "item"))
         return join_lookup(best, self.tracks, "item").select("user_id", "rank", *DESCRIPTION, "score")
 

@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
+from threading import RLock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,10 +16,14 @@ Result = TypeVar("Result")
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording a call site for every column expression makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 MAX_CONCURRENT_ACTIONS = 8
 
+_settings_lock = RLock()
+
 
 def get_spark(app_name: str = "sluicework", settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session, or a new one. Master and sizing come from ``settings`` or spark-submit."""
@@ -29,17 +34,18 @@ def get_spark(app_name: str = "sluicework", settings: Mapping[str, str] | None =
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside the block. A stream started there keeps them for its whole life."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+    with _settings_lock:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
 
 def run_together(
