@@ -57,7 +57,9 @@ def _standardized(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def _fit(points: DataFrame, clusters: int, seed: int) -> KMeansModel:
     """Run k-means, starting over from other centres in the rare case that a cluster ends up empty."""
-    k_means = KMeans(k=clusters, weightCol="count", predictionCol="cluster", tol=_SETTLED, maxIter=_MAX_ITERATIONS)
+    k_means = KMeans(
+        k=clusters, weightCol="count", predictionCol="cluster", solver="row", tol=_SETTLED, maxIter=_MAX_ITERATIONS
+    )
     for restart in range(_MAX_RESTARTS):
         model = k_means.setSeed(seed + restart).setInitSteps(2 + 2 * restart).fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:

@@ -102,8 +102,9 @@ def _taste_groups(heard: DataFrame, settings: TasteSettings) -> DataFrame:
     summed = F.array(*(F.sum(F.col("features")[axis]) for axis in range(settings.factors)))
     listeners = stand_ins.groupBy("user_id").agg(array_to_vector(summed).alias("factors"))
     listeners = materialize(Normalizer(inputCol="factors", outputCol="features").transform(listeners), "listeners")
-    grouping = KMeans(k=settings.groups, predictionCol="taste", tol=1e-2, seed=settings.seed).fit(listeners)
-    return grouping.transform(listeners).select("user_id", "taste")
+    # The default solver fails when there are fewer distinct points than groups.
+    grouping = KMeans(k=settings.groups, predictionCol="taste", solver="row", tol=1e-2, seed=settings.seed)
+    return grouping.fit(listeners).transform(listeners).select("user_id", "taste")
 
 
 def _with_factor_id(pairs: DataFrame, key: str, name: str) -> DataFrame:

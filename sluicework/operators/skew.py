@@ -17,5 +17,9 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     own without changing the result.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    left, right = (side.withColumn(_KEY_HASH, F.hash(*keys)) for side in (rows, lookup))
+    # Equal values of different types hash differently.
+    hashed = [key for key in keys if rows.schema[key].dataType == lookup.schema[key].dataType]
+    if not hashed:
+        return rows.join(lookup, keys, how)
+    left, right = (side.withColumn(_KEY_HASH, F.hash(*hashed)) for side in (rows, lookup))
     return left.join(right, [*keys, _KEY_HASH], how).drop(_KEY_HASH)

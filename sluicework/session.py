@@ -26,9 +26,9 @@ _settings_lock = RLock()
 
 
 def get_spark(app_name: str = "sluicework", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """The running session, or a new one. Master and sizing come from ``settings`` or spark-submit."""
+    """The running session as it is, or a new one, whose master and sizing come from ``settings`` or spark-submit."""
     chosen = {**DEFAULT_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
+    return SparkSession.getActiveSession() or SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
 
 
 @contextmanager

@@ -50,9 +50,9 @@ class Stream:
 
     def append_to(self, output: str | None, sink: str = "parquet") -> StreamingQuery:
         """Start appending each batch's rows to a folder, exactly once, or to a sink such as ``console``."""
-        return self._writer("append").format(sink).start(output and str(output))
+        return self._writer().format(sink).start(output and str(output))
 
-    def for_each_batch(self, handle: Callable[[Batch], None], output_mode: str = "append") -> StreamingQuery:
+    def for_each_batch(self, handle: Callable[[Batch], None]) -> StreamingQuery:
         """Start calling ``handle`` on each batch. The rows are read once, however often it uses them."""
         stream_id = remember(self.spark, self.checkpoint, "stream_id", unique_name("stream"))
 
@@ -66,11 +66,11 @@ class Stream:
             finally:
                 rows.unpersist()
 
-        return self._writer(output_mode).foreachBatch(process).start()
+        return self._writer().foreachBatch(process).start()
 
-    def _writer(self, output_mode: str) -> DataStreamWriter:
+    def _writer(self) -> DataStreamWriter:
         trigger = {"availableNow": True} if self.every is None else {"processingTime": self.every}
-        writer = self.rows.writeStream.outputMode(output_mode).trigger(**trigger)
+        writer = self.rows.writeStream.outputMode("append").trigger(**trigger)
         return writer.option("checkpointLocation", str(self.checkpoint))
 
 

@@ -5,8 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from sluicework.session import get_spark
+from sluicework.session import get_spark, session_settings
 from sluicework.sources.catalog import Dataset
+from sluicework.sources.jdbc import Database
+from sluicework.storage import unique_name
 
 
 @pytest.fixture(scope="session")
@@ -41,3 +43,21 @@ def data_dir(data_root):
 @pytest.fixture
 def dataset(spark):
     return Dataset.scratch(spark)
+
+
+@pytest.fixture
+def many_tasks(spark):
+    """Plan small inputs as if they were large: spread over all shuffle partitions, and never broadcast."""
+    as_if_large = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with session_settings(spark, as_if_large):
+        yield
+
+
+@pytest.fixture
+def database(spark):
+    """An empty in-memory database inside the session's own process. It opens no port and keeps no log."""
+    spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    return Database(f"jdbc:derby:memory:{unique_name('test')};create=true", connections=4)

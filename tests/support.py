@@ -1,12 +1,15 @@
 """Building small inputs and comparing results."""
 
+import json
 import math
+from collections.abc import Callable, Iterable
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from sluicework.operators.frames import small_frame
 from sluicework.schemas import TABLES, Schema, ddl
@@ -27,6 +30,12 @@ def column_of(frame: DataFrame, name: str) -> list:
     return [value for (value,) in rows_of(frame, name)]
 
 
+def evaluate(spark, function: Callable[[Column], Column], values: Iterable, sql_type: str = "string") -> dict:
+    """What a column function gives for each of the values."""
+    frame = small_frame(spark, [(value,) for value in values], f"value {sql_type}")
+    return dict(rows_of(frame.select("value", function(F.col("value")).alias("result"))))
+
+
 def in_any_order(rows) -> list[tuple]:
     """Rows sorted with nulls last. Floats decide last, so that their final digits cannot reorder rows."""
 
@@ -74,6 +83,10 @@ def write_files(root: Path, files: dict[str, str]) -> str:
     return str(root)
 
 
+def json_lines(folder: Path) -> list[dict]:
+    return [json.loads(line) for path in folder.glob("*.json") for line in path.read_text().splitlines()]
+
+
 def physical_plan(frame: DataFrame) -> str:
     """The plan as it stands: final if the frame has been collected."""
     return frame._jdf.queryExecution().executedPlan().toString()
