@@ -293,7 +293,14 @@ def _build_neighbours(spark: SparkSession, args: Namespace) -> DataFrame:
     return recommender.Catalogue(spark.table(args.table)).store_neighbours(Dataset(spark, args.dataset), args.top_k)
 
 
-@_command("publish", _option("rows", help="a folder of Parquet files"), _LOG, _option("--topic", required=True), _CHECKPOINT, _EVERY)
+@_command(
+    "publish",
+    _option("rows", help="a folder of Parquet files"),
+    _LOG,
+    _option("--topic", required=True),
+    _CHECKPOINT,
+    _EVERY,
+)
 def _publish(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Publish rows to a topic as JSON."""
     rows = stream_parquet(spark, args.rows, spark.read.parquet(args.rows).schema.toDDL())
@@ -306,7 +313,9 @@ def _consume(spark: SparkSession, args: Namespace) -> StreamingQuery:
     return consumers.consume(_subscribe(spark, args), _DECODERS[args.kind], args.output)
 
 
-@_command("average-sensors", *_subscription(messages.SENSOR_TOPIC), _option("--to-topic", default=messages.AVERAGE_TOPIC))
+@_command(
+    "average-sensors", *_subscription(messages.SENSOR_TOPIC), _option("--to-topic", default=messages.AVERAGE_TOPIC)
+)
 def _average_sensors(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Publish each sensor's running average for every reading."""
     return sensors.publish_running_averages(_subscribe(spark, args), _message_log(args), args.to_topic)

@@ -55,7 +55,9 @@ def score_leads(opportunities: DataFrame, held_out_from: date) -> LeadScores:
     leads = leads.withColumn("log_revenue", F.zeroifnull(F.col("log_revenue") - F.lit(typical_revenue)))
 
     if 0 < closed < trained_on:
-        hasher = FeatureHasher(inputCols=[*CATEGORIES, "log_revenue"], outputCol="features", numFeatures=_HASHED_FEATURES)
+        hasher = FeatureHasher(
+            inputCols=[*CATEGORIES, "log_revenue"], outputCol="features", numFeatures=_HASHED_FEATURES
+        )
         regression = LogisticRegression(regParam=_PRIOR_PRECISION / trained_on, standardization=False, tol=1e-4)
         model = Pipeline(stages=[hasher, regression]).fit(leads.filter(earlier))
         scored, probability = model.transform(leads.filter(~earlier)), vector_to_array("probability")[1]

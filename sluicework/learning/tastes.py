@@ -145,6 +145,7 @@ def _best_unheard(heard: DataFrame, members: DataFrame, top_k: int) -> DataFrame
     anchors = known.filter(F.col("place") <= F.col("horizon")).unionByName(readers, allowMissingColumns=True)
 
     nearby = anchors.select(*reader, "place", F.explode(F.sequence(F.lit(0), F.lit(top_k))).alias("ahead"))
-    places = nearby.groupBy(*reader, (F.col("place") + F.col("ahead")).alias("place")).agg(F.min("ahead").alias("ahead"))
+    place = (F.col("place") + F.col("ahead")).alias("place")
+    places = nearby.groupBy(*reader, place).agg(F.min("ahead").alias("ahead"))
     unheard = top_per_group(places.filter(F.col("ahead") > 0), reader, ["place"], top_k)
     return join_lookup(unheard, charts, ["chart", "place"]).select(*reader, "track_id", "score")

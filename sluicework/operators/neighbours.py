@@ -185,7 +185,9 @@ def _bound(box: Column, features: Sequence[str], gaps: list[Column], pick: Calla
 
 
 def _best_score(box: Column, features: Sequence[str]) -> Column:
-    gaps = [F.greatest(box[f"low_{name}"] - F.col(name), F.col(name) - box[f"high_{name}"], F.lit(0.0)) for name in features]
+    gaps = [
+        F.greatest(box[f"low_{name}"] - F.col(name), F.col(name) - box[f"high_{name}"], F.lit(0.0)) for name in features
+    ]
     return _bound(box, features, gaps, F.greatest)
 
 

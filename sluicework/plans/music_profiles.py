@@ -38,7 +38,7 @@ def collaboration_groups(tracks: DataFrame) -> DataFrame:
     """Each artist's group: everyone linked to them by a chain of shared credits, named after its first name."""
     credited = tracks.select(quoted_names(F.col("artists")).alias("names"))
     # Linking a track's artists to one of them connects the same people as linking all pairs.
-    links = credited.select("names", F.array_min("names").alias("hub")).select("hub", F.explode("names").alias("artist"))
+    links = credited.withColumn("hub", F.array_min("names")).select("hub", F.explode("names").alias("artist"))
     members = connected_components(links, "hub", "artist").toDF("artist", "group_name")
     sizes = members.groupBy("group_name").agg(F.count("*").alias("group_size"))
     return join_lookup(members, sizes, "group_name").select("artist", "group_name", "group_size")

@@ -32,7 +32,14 @@ _SHARED_COLUMNS = (
     "popularity",
     "key",
 )
-_TYPES = {"mode": "bigint", "count": "bigint", "year": "bigint", "key": "bigint", "artists": "string", "genres": "string"}
+_TYPES = {
+    "mode": "bigint",
+    "count": "bigint",
+    "year": "bigint",
+    "key": "bigint",
+    "artists": "string",
+    "genres": "string",
+}
 
 
 def _profile_schema(*names: str) -> Schema:

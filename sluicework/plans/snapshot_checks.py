@@ -87,11 +87,8 @@ def validate(snapshots: CsvFiles, rules: SnapshotRules = SnapshotRules()) -> Dat
         .when(findings["no_empty_required"] & findings["no_duplicates"], "valid")
         .otherwise("invalid")
     )
-    return (
-        snapshots.files.join(counts, list(FILE), "left")
-        .fillna(0)
-        .select(*FILE, *(F.when(readable, value).alias(name) for name, value in findings.items()), status.alias("status"))
-    )
+    reported = (F.when(readable, value).alias(name) for name, value in findings.items())
+    return snapshots.files.join(counts, list(FILE), "left").fillna(0).select(*FILE, *reported, status.alias("status"))
 
 
 def validate_snapshots(

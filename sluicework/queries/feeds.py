@@ -40,7 +40,8 @@ def fetched_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch each distinct URL of the requests over the network, and return the saved pages."""
-    return fetch_pages(read_table(spark, data_dir, "api_responses").select("url").distinct(), HttpClient(), PROBE_POLICY)
+    urls = read_table(spark, data_dir, "api_responses").select("url").distinct()
+    return fetch_pages(urls, HttpClient(), PROBE_POLICY)
 
 
 def post_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,5 +90,5 @@ def seeded_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two pages of the token table: the latest hundred, and places 21 to 70 by rising market cap."""
     table = read_table(spark, data_dir, tokens.TABLE)
-    pages = [tokens.token_page(table), tokens.token_page(table, limit=50, offset=20, sort_by="market_cap", direction="asc")]
-    return stack(labelled(page, call_no=call_no) for call_no, page in enumerate(pages, 1))
+    by_market_cap = tokens.token_page(table, limit=50, offset=20, sort_by="market_cap", direction="asc")
+    return stack([labelled(tokens.token_page(table), call_no=1), labelled(by_market_cap, call_no=2)])

@@ -33,7 +33,8 @@ def negative_customer_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the customer order model whose total or count is below zero."""
     model = summarize_customers(read_table(spark, data_dir, CUSTOMERS), read_table(spark, data_dir, ORDERS))
     suite = Suite({ORDER_MODEL: dict.fromkeys(["total_spent", "order_count"], ["positive_values"])}, CUSTOM_TESTS)
-    return suite.offenders({ORDER_MODEL: model}.get).select("column_name", *SHOP_CUSTOMERS, "order_count", "total_spent")
+    negative = suite.offenders({ORDER_MODEL: model}.get)
+    return negative.select("column_name", *SHOP_CUSTOMERS, "order_count", "total_spent")
 
 
 def orphan_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The results of :mod:`sluicework.queries.shop` in DuckDB SQL."""
 
 _FAILURES = {
-    "unique": "SELECT count(*) FROM (SELECT 1 FROM {table} WHERE {column} NOTNULL GROUP BY {column} HAVING count(*) > 1)",
+    "unique": "SELECT count(*) FROM (SELECT 1 FROM {table} GROUP BY {column} HAVING count({column}) > 1)",
     "not_null": "SELECT count(*) FROM {table} WHERE {column} ISNULL",
     "positive_values": "SELECT count(*) FROM {table} WHERE {column} < 0",
     "relationships": "SELECT count({column}) FROM {table} ANTI JOIN shop_customers USING ({column})",
@@ -11,7 +11,8 @@ _FAILURES = {
 def _results(*checks: tuple[str, str, str]) -> str:
     return " UNION ALL ".join(
         f"""
-        SELECT '{table}' AS table_name, '{column}' AS column_name, '{name}' AS check_name, failures, failures = 0 AS passed
+        SELECT '{table}' AS table_name, '{column}' AS column_name, '{name}' AS check_name,
+               failures, failures = 0 AS passed
         FROM ({_FAILURES[name].format(table=table, column=column)}) counted(failures)
         """
         for table, column, name in checks

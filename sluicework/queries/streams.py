@@ -87,10 +87,10 @@ def next_track_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 def subscriber_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """What two subscribers to all topics receive, one from the earliest and one from the latest position."""
     outputs = {start: scratch_path(spark, start) for start in topics.START_POSITIONS}
-    running = []
+    log, running = _message_log(data_dir), []
     for start, output in outputs.items():
         checkpoint = scratch_path(spark, "checkpoint")
-        subscriber = topics.subscribe(spark, _message_log(data_dir), [], checkpoint, start, joined_at=SUBSCRIBERS_JOIN_AT)
+        subscriber = topics.subscribe(spark, log, [], checkpoint, start, joined_at=SUBSCRIBERS_JOIN_AT)
         running.append(topics.record_deliveries(subscriber, output))
     for query in running:
         query.awaitTermination()

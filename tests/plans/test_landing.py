@@ -54,7 +54,9 @@ def test_a_rerun_of_the_leads_export_replaces_the_folder_and_doubles_the_table(s
     for _ in range(2):
         assert not sales_files.export_leads(sales_stores, tmp_path / "leads", database, single_file=True)
     exported = read_export(spark, tmp_path / "leads", ddl(OPPORTUNITIES))
-    assert_rows(exported.select("entry_date", "lead_name"), [(date(2011, 10, 30), "Big,\nCo ")] * 6 + [(None, "Big,\nCo ")])
+    assert_rows(
+        exported.select("entry_date", "lead_name"), [(date(2011, 10, 30), "Big,\nCo ")] * 6 + [(None, "Big,\nCo ")]
+    )
     assert_rows(database.read_table(spark, "sales_leads"), exported.union(exported))
     assert len(list((tmp_path / "leads").glob("*.csv"))) == 1
 
@@ -72,7 +74,10 @@ def test_a_missing_table_is_created_with_inferred_types(spark, dataset, tmp_path
     load = landing.load_objects(stores, ["*.csv", "lost.csv"], dataset, "prices")
     assert dataset.read("prices").dtypes == [("Unit Price", "double"), ("day", "date")]
     assert load.table_rows == 2
-    assert_rows(load.files.dropna(subset="reason").select("path", "reason"), [("3.csv", "unexpected header: other"), ("lost.csv", "not in any store")])
+    assert_rows(
+        load.files.dropna(subset="reason").select("path", "reason"),
+        [("3.csv", "unexpected header: other"), ("lost.csv", "not in any store")],
+    )
     with pytest.raises(FileNotFoundError):
         landing.load_objects(stores, ["lost.csv"], dataset, "nothing")
 

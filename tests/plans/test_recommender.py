@@ -35,7 +35,9 @@ def indexed(tracks):
 
 def test_a_track_never_recommends_itself(tracks):
     similar = recommender.similar_to(tracks, "b", top_k=9)
-    assert_rows(similar.select("rank", "id", "score"), [(1, "a", 1.0), (2, "c", HALF_WAY), (3, "d", 0.0), (4, "e", 0.0)])
+    assert_rows(
+        similar.select("rank", "id", "score"), [(1, "a", 1.0), (2, "c", HALF_WAY), (3, "d", 0.0), (4, "e", 0.0)]
+    )
     assert "Exchange" not in physical_plan(recommender.similar_to(tracks, "b", top_k=2))
 
 
@@ -47,7 +49,9 @@ def test_an_unknown_track_is_an_error(tracks, track_id):
 
 def test_a_batch_answers_like_single_calls(spark, tracks):
     known = [(1, "b", None), (2, "b", None), (3, "b", 1), (4, "d", 100), (5, "e", 3), (6, "a", 0), (7, "a", -1)]
-    requests = small_frame(spark, [*known, (8, "A", 0), (9, "broken", 2)], "request_id bigint, track_id string, top_k int")
+    requests = small_frame(
+        spark, [*known, (8, "A", 0), (9, "broken", 2)], "request_id bigint, track_id string, top_k int"
+    )
     expected = [(request_id, 0, "not_found", *[None] * 5) for request_id in (8, 9)]
     for request_id, track_id, top_k in known:
         single = recommender.similar_to(tracks, track_id, 5 if top_k is None else top_k)

@@ -80,9 +80,12 @@ def test_each_run_gets_a_snapshot_a_manifest_and_a_verdict(spark, tmp_path):
         posts.snapshot_runs(requests, recorded_answers, folder, RetryPolicy(tries=2))
 
     first, second = "api_data_20250309_010000.csv", "api_data_20250309_020000.csv"
-    assert (folder / first / "part-00000.csv").read_bytes().startswith("\N{BYTE ORDER MARK}id,title,body,lang\n".encode())
+    assert (folder / first / "part-00000.csv").read_text().startswith("\N{BYTE ORDER MARK}id,title,body,lang\n")
     manifests = json_lines(folder / posts.MANIFESTS)
-    assert sorted((entry["filename"], entry["rows"], entry["columns"]) for entry in manifests) == [(first, 2, 4), (second, 2, 3)]
+    assert sorted((entry["filename"], entry["rows"], entry["columns"]) for entry in manifests) == [
+        (first, 2, 4),
+        (second, 2, 3),
+    ]
     assert {entry["source"] for entry in manifests} == {"https://api.example/posts"}
     assert sorted((entry["message"], len(entry["details"])) for entry in json_lines(folder / posts.ERROR_LOG)) == [
         ("All 2 attempts failed", 2),

@@ -77,7 +77,12 @@ def test_department_figures_need_no_window(workforce):
 def test_exports_of_earlier_runs_are_kept(spark, workforce, tmp_path):
     for hour in (11, 12):
         outcomes = export_workforce_reports(workforce, tmp_path / "exports", datetime(2025, 5, 31, hour))
-    assert rows_of(outcomes, "success", "row_count", "column_count") == [(True, 5, 8), (True, 6, 7), (True, 5, 14), (True, 6, 9)]
+    assert rows_of(outcomes, "success", "row_count", "column_count") == [
+        (True, 5, 8),
+        (True, 6, 7),
+        (True, 5, 14),
+        (True, 6, 9),
+    ]
     assert len(list((tmp_path / "exports").iterdir())) == 8
     report = workforce.employee_report()
     assert_rows(read_export(spark, tmp_path / "exports/employees_20250531_110000.csv", report.schema), report)

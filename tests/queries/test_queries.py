@@ -78,7 +78,8 @@ def test_order_quantiles_are_amounts_of_nearly_the_right_rank(spark, data_dir):
         assert count == len(amounts)
         for share, estimate in zip((0.5, 0.9, 0.99), estimates, strict=True):
             assert estimate in amounts
-            assert bisect_left(amounts, estimate) + 1 - slack <= share * count <= bisect_right(amounts, estimate) + slack
+            first, last = bisect_left(amounts, estimate) + 1, bisect_right(amounts, estimate)
+            assert first - slack <= share * count <= last + slack
     assert not months
 
 

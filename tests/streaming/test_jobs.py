@@ -111,7 +111,9 @@ def test_each_play_is_appended_once_however_late_it_repeats(spark, topic, tmp_pa
     deduplicate().awaitTermination()
 
     played_at = datetime(2025, 5, 8, 17, tzinfo=UTC)
-    assert_rows(read_output(spark, tmp_path / "plays", plays.PLAY_COLUMNS), [("7", "t", played_at), ("7", "T", played_at)])
+    assert_rows(
+        read_output(spark, tmp_path / "plays", plays.PLAY_COLUMNS), [("7", "t", played_at), ("7", "T", played_at)]
+    )
     assert read_output(spark, tmp_path / "unusable", "offset_no bigint").count() == 3
 
 
@@ -124,8 +126,11 @@ def test_every_play_gets_a_suggestion(spark, topic, tmp_path):
     assert_rows(suggestions.drop(*POSITION, "user_id"), [("a", "c", 1.0), ("A", None, None)])
 
 
-def test_the_token_stream_equals_one_collection_even_if_a_batch_is_redone(spark, dataset, tmp_path, crash_before_commit):
-    runs = [(hour, [{"address": address, "chain": str(hour), "initPrice": hour} for address in (None, "hot", f"new{hour}")]) for hour in range(3)]
+def test_the_token_stream_equals_one_collection_despite_a_crash(spark, dataset, tmp_path, crash_before_commit):
+    runs = [
+        (hour, [{"address": address, "chain": str(hour), "initPrice": hour} for address in (None, "hot", f"new{hour}")])
+        for hour in range(3)
+    ]
     requests = token_requests(spark, *runs)
     for request_id in range(3):
         requests.filter(f"request_id = {request_id}").coalesce(1).write.parquet(str(tmp_path / "inbox"), "append")

@@ -27,7 +27,10 @@ def test_a_consumer_stops_on_request_and_resumes_where_it_was(spark, topic, tmp_
     topic.send({"user_id": "a"})
     for _ in range(2):
         consume(topic.subscriber(), decode_clicks, output).awaitTermination()
-    assert_rows(spark.read.parquet(output).select("partition_no", "offset_no", "user_id"), [(0, 0, "a"), (1, 0, None), (1, 1, "a")])
+    assert_rows(
+        spark.read.parquet(output).select("partition_no", "offset_no", "user_id"),
+        [(0, 0, "a"), (1, 0, None), (1, 1, "a")],
+    )
 
 
 def test_a_consumer_without_an_output_prints(topic):
@@ -68,7 +71,8 @@ def test_rows_are_published_once_and_without_loss(spark, topic, tmp_path, crash_
     published = topic.log.read(spark, "orders")
     assert published.select("partition_no", "offset_no").distinct().count() == 4
     assert set(column_of(published, "key")) == {None}
-    *blanks, full = sorted((json.loads(value, parse_float=Decimal) for value in column_of(published, "value")), key=lambda sent: any(sent.values()))
+    objects = [json.loads(value, parse_float=Decimal) for value in column_of(published, "value")]
+    *blanks, full = sorted(objects, key=lambda sent: any(sent.values()))
     assert blanks == [dict.fromkeys(SHOP_ORDERS)] * 3
     assert full == order | {"customer_id": None, "created_at": moment.isoformat()}
 
@@ -84,6 +88,8 @@ def test_kafka_options_and_columns(spark):
     assert log.source_options([], datetime(1970, 1, 1, 0, 1))["startingTimestamp"] == "60000"
 
     columns = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
-    messages = topics.from_kafka(small_frame(spark, [(None, b"{}", "a", 1, 2, datetime(2025, 5, 8, tzinfo=UTC))], columns))
+    messages = topics.from_kafka(
+        small_frame(spark, [(None, b"{}", "a", 1, 2, datetime(2025, 5, 8, tzinfo=UTC))], columns)
+    )
     assert messages.dtypes == list(topics.MESSAGE.items())
     assert rows_of(messages) == [("a", 1, 2, datetime(2025, 5, 8), b"{}", None)]

@@ -47,14 +47,18 @@ def test_failed_data_tests_and_unknown_tracks_exit_with_1(run):
     assert run("recommend --table {db}.tracks no-such-track") == 1
 
 
-@pytest.mark.parametrize("line", ["load-csv --store a=b --dataset d x.csv", "query sales.nothing {data}", "inventory --store x"])
+@pytest.mark.parametrize(
+    "line", ["load-csv --store a=b --dataset d x.csv", "query sales.nothing {data}", "inventory --store x"]
+)
 def test_incomplete_arguments_are_refused(run, line):
     with pytest.raises(SystemExit, match="2"):
         run(line)
 
 
 def test_file_jobs(spark, run, database, tmp_path):
-    write_files(tmp_path, {"input/data.csv": f"{HEADER}\n{LEAD}", "output/api_data_1.csv": "id\n1", "jdbc": "batchsize=10"})
+    write_files(
+        tmp_path, {"input/data.csv": f"{HEADER}\n{LEAD}", "output/api_data_1.csv": "id\n1", "jdbc": "batchsize=10"}
+    )
     store = "--store bucket={tmp}/none --store local={tmp}"
     assert run(f"inventory {store}") == 0
     assert run(f"load-csv {store} --dataset {{db}} --table raw input/data.csv") == 0
@@ -62,12 +66,15 @@ def test_file_jobs(spark, run, database, tmp_path):
     assert run(f"load-sales {store} --dataset {{db}}") == 0
     assert run(f"load-music {store} --dataset {{db}}") == 0
     assert run(f"validate-snapshots {store} --output {{tmp}}/results") == 1
-    assert run(f"export-leads {store} --output {{tmp}}/leads --jdbc-url {database.url} --jdbc-properties {{tmp}}/jdbc") == 0
+    connection = f"--jdbc-url {database.url} --jdbc-properties {{tmp}}/jdbc"
+    assert run(f"export-leads {store} {connection} --output {{tmp}}/leads") == 0
     assert database.read_table(spark, "sales_leads").count() == 1
 
 
 def test_feed_jobs(spark, run, tmp_path):
-    token_requests(spark, (1, [{"address": "A", "id": 1, "title": "t", "body": "b"}])).write.parquet(str(tmp_path / "inbox"))
+    token_requests(spark, (1, [{"address": "A", "id": 1, "title": "t", "body": "b"}])).write.parquet(
+        str(tmp_path / "inbox")
+    )
     assert run("snapshot-posts {tmp}/inbox --replay --output {tmp}/posts --tries 1") == 0
     assert run("init-tokens {tmp}/inbox --replay --dataset {db}") == 0
     assert run("collect-tokens {tmp}/inbox --replay --dataset {db} --output {tmp}/backups") == 0
