@@ -1,6 +1,7 @@
 """Run a job from the command line or a scheduler. The exit status is 0 on success and 1 on failure."""
 
 import inspect
+import json
 import logging
 import signal
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
@@ -242,6 +243,12 @@ def _build_orders(spark: SparkSession, args: Namespace) -> DataFrame:
     return shop.build_and_test_order_model(Dataset(spark, args.dataset))
 
 
+@_command("test-data", _DATASET, _option("declaration", type=Path, help="a JSON file: table, column, list of tests"))
+def _test_data(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run declared data tests on any tables of a dataset. Fails, after running all, if any does."""
+    return shop.run_data_tests(Dataset(spark, args.dataset), json.loads(args.declaration.read_text()))
+
+
 @_command("snapshot-posts", _REQUESTS, _OUTPUT, *_FETCHING)
 def _snapshot_posts(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fetch pages into a CSV snapshot per run. Fails, after saving them, if any is not valid."""

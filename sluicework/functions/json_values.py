@@ -22,6 +22,8 @@ _LOSSLESS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
+# The types that a variant gives to numbers such as 3.0, which it prints as 3. A true integer is a BIGINT.
+_WHOLE_DECIMALS = [f"DECIMAL({digits},0)" for digits in range(1, 19)]
 
 
 def parse_document(text: Column, value_type: str) -> Column:
@@ -72,6 +74,12 @@ def json_integer(value: Column) -> Column:
     return F.when(number == F.rint(number), number.try_cast("int"))
 
 
+def json_text(value: Column) -> Column:
+    """A variant as text: a string unchanged, JSON null as null, any other value as compact JSON."""
+    lost_fraction = F.when(F.schema_of_variant(value).isin(_WHOLE_DECIMALS), ".0").otherwise("")
+    return F.concat(value.cast("string"), lost_fraction)
+
+
 def json_bytes(columns: Sequence[str]) -> Column:
     """The columns as a UTF-8 JSON object that keeps null fields and microseconds."""
     return F.to_json(F.struct(*map(quote_name, columns)), _LOSSLESS).cast("binary")

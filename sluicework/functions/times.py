@@ -49,7 +49,8 @@ def from_epoch(amount: Column, unit: str) -> Column:
 def from_epoch_millis(millis: Column, first_year: int, last_year: int) -> Column:
     """Epoch milliseconds as a UTC time, or null outside the given years."""
     start, end = (datetime(year, 1, 1, tzinfo=UTC).timestamp() * 1000 for year in (first_year, last_year + 1))
-    return F.when((millis >= start) & (millis < end), from_epoch(F.floor(millis), "MILLISECOND"))
+    micros = F.floor(millis) * 1000 + F.rint((millis - F.floor(millis)) * 1000).cast("bigint")
+    return F.when((millis >= start) & (millis < end), from_epoch(micros, "MICROSECOND"))
 
 
 def epoch_seconds(time: Column) -> Column:

@@ -77,9 +77,21 @@ class Check:
         return {"table_name": self.table, "column_name": self.column, "check_name": self.name}
 
     def offenders(self, read: TableReader) -> DataFrame:
-        """Run the test. The option ``to`` names another table, which the test receives as a DataFrame."""
+        """What the test returns."""
+        return self._apply(read(self.table), read)
+
+    def failures(self, read: TableReader) -> DataFrame:
+        """One row with the number of offenders."""
+        if self.test is not relationships:
+            return self.offenders(read).agg(F.count("*").alias("failures"))
+        # Counting per value first keeps the rows of a busy parent out of the join.
+        values = read(self.table).groupBy(self.column).agg(F.count("*").alias("_rows"))
+        return self._apply(values, read).agg(F.zeroifnull(F.sum("_rows")).alias("failures"))
+
+    def _apply(self, rows: DataFrame, read: TableReader) -> DataFrame:
+        """The option ``to`` names another table, which the test receives as a DataFrame."""
         options = {name: read(value) if name == "to" else value for name, value in self.options.items()}
-        return self.test(read(self.table), self.column, **options)
+        return self.test(rows, self.column, **options)
 
 
 class Suite:
@@ -97,11 +109,7 @@ class Suite:
             _count_in_one_scan(read(table), list(checks))
             for table, checks in groupby(row_checks, lambda check: check.table)
         ]
-        counts += [
-            labelled(check.offenders(read).agg(F.count("*").alias("failures")), **check.labels)
-            for check in self.checks
-            if not isinstance(check.test, RowTest)
-        ]
+        counts += [labelled(check.failures(read), **check.labels) for check in self.checks if check not in row_checks]
         return stack(counts).withColumn("passed", F.col("failures") == 0)
 
     def offenders(self, read: TableReader, value_type: str = "string") -> DataFrame:

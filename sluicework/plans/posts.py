@@ -4,7 +4,7 @@ Next to the snapshots, the output folder gets three folders of JSON lines: ``man
 ``validation_results``.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluicework.plans.snapshot_checks import POST_COLUMNS, parts_of, read_snapshots, require_valid, validate
@@ -20,6 +20,8 @@ MANIFESTS = "manifests"
 ERROR_LOG = "error_log"
 VALIDATION_RESULTS = "validation_results"
 
+_MANIFEST_COLUMNS = "status string, filename string, rows bigint, columns int, timestamp timestamp_ntz, source string"
+
 
 def post_records(pages: DataFrame) -> DataFrame:
     """One row per post on the fetched pages: where it stood, how many fields it has, and four as text."""
@@ -94,6 +96,11 @@ def snapshot_runs(
     return report.drop("source")
 
 
+def read_manifests(spark: SparkSession, folder: str) -> DataFrame:
+    """The manifest of every snapshot in an output folder. A repeated run is listed once."""
+    return spark.read.json(join_path(folder, MANIFESTS), _MANIFEST_COLUMNS).distinct()
+
+
 def _manifests(report: DataFrame) -> DataFrame:
     return report.filter(F.col("filename").isNotNull()).select(
         F.lit("success").alias("status"),

@@ -50,24 +50,25 @@ def similar_to(tracks: DataFrame, track_id: str, top_k: int = DEFAULT_TOP_K) ->
 def answer_requests(tracks: DataFrame, requests: DataFrame) -> DataFrame:
     """What :func:`similar_to` gives, for a table of ``request_id, track_id, top_k``.
 
-    Equal requests are worked out once. An unknown track gives one row with the status ``not_found``.
+    Each track is searched once, however often it is requested. An unknown one gives a ``not_found`` row.
     """
     usable = usable_tracks(tracks).withColumn("item", F.col("row_no"))
     requests = requests.select("request_id", "track_id", "top_k").fillna({"top_k": DEFAULT_TOP_K})
-    question = ["track_id", "top_k"]
+    questions = requests.select("track_id", "top_k").distinct()
 
-    by_id = usable.select(F.col("id").alias("track_id"), "item", *FEATURES)
-    own_rows = materialize(join_lookup(by_id, requests.select(*question).distinct(), "track_id"), "asked")
-    targets = own_rows.groupBy(*question).agg(*(F.min_by(name, "item").alias(name) for name in FEATURES))
+    deepest = questions.groupBy("track_id").agg(F.max("top_k").alias("depth"))
+    own_rows = join_lookup(usable.select(F.col("id").alias("track_id"), "item", *FEATURES), deepest, "track_id")
+    own_rows = materialize(own_rows, "requested")
+    targets = own_rows.groupBy("track_id", "depth").agg(*(F.min_by(name, "item").alias(name) for name in FEATURES))
     index = NeighbourIndex.build(usable, FEATURES)
-    answers = index.nearest(targets, question, "top_k", excluded=own_rows.drop(*FEATURES))
-
-    described = join_lookup(answers, usable.select("item", "row_no", *DESCRIPTION), "item")
-    found = join_lookup(requests, described, question).select(
-        "request_id", "rank", F.lit("ok").alias("status"), "row_no", *DESCRIPTION, "score"
-    )
-    unknown = join_lookup(requests, targets.select(*question), question, "left_anti")
-    return stack([found, unknown.select("request_id", F.lit(0).alias("rank"), F.lit("not_found").alias("status"))])
+    best = index.nearest(targets, ["track_id"], "depth", excluded=own_rows.select("track_id", "item"))
+
+    described = join_lookup(best, usable.select("item", "row_no", *DESCRIPTION), "item")
+    answers = described.join(questions, "track_id").filter(F.col("rank") <= F.col("top_k"))
+    found = join_lookup(requests, answers, questions.columns).withColumn("status", F.lit("ok"))
+    unknown = join_lookup(requests, targets.select("track_id"), "track_id", "left_anti")
+    unknown = unknown.withColumns({"rank": F.lit(0), "status": F.lit("not_found")})
+    return stack([found, unknown]).select("request_id", "rank", "status", "row_no", *DESCRIPTION, "score")
 
 
 class Catalogue:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sluicework.functions.text import matches_term
 from sluicework.functions.times import local_time
+from sluicework.operators.frames import stack
 from sluicework.operators.numbering import number_rows
 from sluicework.operators.ranking import ascending, leading_rows
 from sluicework.operators.skew import join_lookup
@@ -63,6 +64,14 @@ class Workforce:
         """Who works where, by department and last name, under headings fit for display."""
         return _name_list(_by_department(self.assigned())).toDF("First Name", "Last Name", "Department")
 
+    def staffing(self) -> DataFrame:
+        """A row per department and employee. A department without any has one row, with a null employee."""
+        departments = self.departments.selectExpr("id AS department_id", "name AS department_name")
+        staff = self.employees.selectExpr("department_id", "id AS employee_id", "first_name", "last_name")
+        # In a left join Spark could neither broadcast the departments nor split the staff of a large one.
+        vacant = departments.join(staff.select("department_id").distinct(), "department_id", "left_anti")
+        return stack([departments.join(staff, "department_id"), vacant])
+
     def hired_into(self, names: Sequence[str], first_day: date) -> DataFrame:
         """Who works in the named departments and was hired on ``first_day`` or later."""
         chosen = F.col("department_name").isin(list(names)) & (F.col("hire_date") >= first_day)

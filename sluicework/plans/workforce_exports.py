@@ -30,7 +30,7 @@ class _Outcome(NamedTuple):
 
 def export_table(table: DataFrame, folder: str, output_name: str, key: str = "id") -> bool:
     """Export a table in ``key`` order to ``folder/output_name``. False if it is empty or the write fails."""
-    return export_csv(table.orderBy(ascending(key)), join_path(folder, output_name))
+    return export_csv(table.orderBy(ascending(key)), folder, output_name)
 
 
 def export_workforce_reports(workforce: Workforce, folder: str, run_time: datetime) -> DataFrame:
@@ -57,7 +57,7 @@ def export_reports(
         name = stamped_name(report, run_time)
         try:
             rows = reports[report]()
-            if export_csv(rows, join_path(folder, name)):
+            if export_csv(rows, folder, name):
                 written = read_export(spark, join_path(folder, name), rows.schema)
                 return _Outcome(report, True, name, written.count(), len(written.columns))
         except IO_FAILURES as error:

@@ -57,6 +57,13 @@ def post_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return posts.snapshot_runs(requests, recorded_answers, scratch_path(spark, "output"), raise_on_failure=False)
 
 
+def snapshot_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save each run of the posts feed as a CSV snapshot, and return the manifests as read back."""
+    folder = scratch_path(spark, "output")
+    posts.snapshot_runs(_requests(spark, data_dir, "posts"), recorded_answers, folder, raise_on_failure=False)
+    return posts.read_manifests(spark, folder)
+
+
 def token_page_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collector's status, message, failed tries and record count for each token page."""
     return tokens.page_results(_token_pages(spark, data_dir)).drop("details")

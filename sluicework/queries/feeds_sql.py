@@ -50,7 +50,7 @@ def _number(name: str) -> str:
 
 
 def _time(name: str) -> str:
-    time = f"try(epoch_ms({_number(name)}::BIGINT))"
+    time = f"try(make_timestamp(({_number(name)} * 1000)::BIGINT))"
     return f"if(year({time}) BETWEEN 1678 AND 2261, {time}, NULL)"
 
 
@@ -92,6 +92,12 @@ FROM (SELECT run_at, count(*) AS requests FROM api_responses WHERE feed = 'posts
 LEFT JOIN snapshots USING (run_at)
 """
 
+SNAPSHOT_MANIFESTS = f"""
+SELECT 'success' AS status, filename, row_count AS "rows", column_count AS "columns", run_at AS timestamp,
+       min(split_part(url, '?', 1)) AS source
+FROM ({POST_SNAPSHOTS}) JOIN api_responses USING (run_at) WHERE feed = 'posts' AND filename NOTNULL GROUP BY ALL
+"""
+
 TOKEN_PAGE_RESULTS = f"""
 WITH counted AS (
     SELECT *, coalesce(len([element FOR element IN elements IF json_type(element) = 'OBJECT']), 0) AS record_count,

@@ -23,10 +23,14 @@ def conversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.conversion_rates(read_table(spark, data_dir, "opportunities"))
 
 
+def partitioned_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the sales table partitioned by target close date, and return it."""
+    return sales.build_partitioned_table(Dataset.scratch(spark), read_table(spark, data_dir, "opportunities"))
+
+
 def revenue_in_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Partition the sales table by target close date, and report per region on the first half of 2011."""
-    partitioned = sales.build_partitioned_table(Dataset.scratch(spark), read_table(spark, data_dir, "opportunities"))
-    return sales.revenue_closing_between(partitioned, *REPORTING_PERIOD)
+    """Entries and weighted revenue per region for the first half of 2011, from the partitioned table."""
+    return sales.revenue_closing_between(partitioned_sales(spark, data_dir), *REPORTING_PERIOD)
 
 
 def lead_close_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,11 @@ SELECT salesperson, count(*) AS total_leads, count(*) FILTER (closed_opportunity
 FROM opportunities GROUP BY ALL
 """
 
+PARTITIONED_SALES = """
+SELECT entry_date AS created_date, * EXCLUDE (entry_date, target_close), target_close AS target_close_date
+FROM opportunities
+"""
+
 REVENUE_IN_PERIOD = """
 SELECT region, count(*) AS total_opportunities, sum(weighted_revenue)::DECIMAL(28, 2) AS total_weighted_revenue
 FROM opportunities WHERE year(target_close) = 2011 AND month(target_close) <= 6 GROUP BY ALL

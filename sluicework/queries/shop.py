@@ -37,6 +37,11 @@ def customer_ref_test_results(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def order_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of rows in the orders table."""
+    return read_table(spark, data_dir, shop.ORDERS).agg(F.count("*").alias("row_count"))
+
+
 def counted_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that have a status other than cancelled."""
     return shop.counted_orders(read_table(spark, data_dir, shop.ORDERS))

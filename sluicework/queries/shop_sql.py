@@ -19,6 +19,8 @@ def _results(*checks: tuple[str, str, str]) -> str:
     )
 
 
+ORDER_COUNT = "SELECT count(*) AS row_count FROM shop_orders"
+
 COUNTED_ORDERS = "SELECT * FROM shop_orders WHERE status <> 'cancelled'"
 
 CUSTOMER_ORDER_SUMMARY = f"""

@@ -55,3 +55,9 @@ def employees_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     origins = applied.inserted.select("id", F.col("change_id").alias("inserted_by"))
     stored_id = F.when(F.isnull("inserted_by"), F.col("id")).alias("stored_id")
     return applied.employees.join(origins, "id", "left").select(*applied.employees.columns, stored_id, "inserted_by")
+
+
+def rejected_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the whole log, and return the changes that were refused or had no effect, with the reason."""
+    rejected = _apply(spark, data_dir).outcomes.filter(F.col("outcome").isin(*staff_changes.WITHOUT_EFFECT))
+    return rejected.select("change_id", "action", "employee_id", "department_name", "outcome")

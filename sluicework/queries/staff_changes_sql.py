@@ -57,3 +57,18 @@ WHERE NOT {_IS_DELETED}
 UNION ALL
 SELECT * EXCLUDE (change_id), NULL, change_id FROM ({_inserted("'insert', 'insert_by_name'")})
 """
+
+REJECTED_CHANGES = """
+SELECT change_id, action, employee_id, department_name,
+       CASE WHEN action = 'insert' THEN NULL
+            WHEN action = 'insert_by_name' THEN if(namesakes = 0, 'unknown_department', NULL)
+            WHEN action NOT IN ('set_email', 'move', 'delete') THEN 'ignored'
+            WHEN NOT is_stored THEN 'not_found'
+            WHEN change_id > first_deletion THEN 'already_deleted'
+            WHEN action = 'move' AND namesakes > 1 THEN 'ambiguous' END AS outcome
+FROM (SELECT *, (SELECT count(*) FROM departments WHERE name = department_name) AS namesakes,
+             EXISTS (FROM employees WHERE id = employee_id) AS is_stored,
+             min(change_id) FILTER (action = 'delete') OVER (PARTITION BY employee_id) AS first_deletion
+      FROM employee_changes)
+WHERE outcome NOTNULL
+"""

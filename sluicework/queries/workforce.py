@@ -53,6 +53,11 @@ def staff_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     return _workforce(spark, data_dir).directory()
 
 
+def staffing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every department with its employees, those without any included."""
+    return _workforce(spark, data_dir).staffing()
+
+
 def hires_of_2024(spark: SparkSession, data_dir: str) -> DataFrame:
     """The employees hired in 2024, in date order."""
     return _workforce(spark, data_dir).hired_between(date(2024, 1, 1), date(2024, 12, 31))

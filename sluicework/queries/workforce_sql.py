@@ -23,6 +23,10 @@ STAFF_DIRECTORY = f"""
 SELECT first_name AS "First Name", last_name AS "Last Name", d.name AS "Department" FROM {_ASSIGNED}
 """
 
+STAFFING = f"""
+SELECT d.id AS department_id, d.name AS department_name, e.id AS employee_id, first_name, last_name FROM {_STAFFING}
+"""
+
 HIRES_OF_2024 = "SELECT first_name, last_name, hire_date FROM employees WHERE year(hire_date) = 2024"
 
 EXACT_CASE_SEARCH = """

@@ -1,5 +1,6 @@
 """Named Parquet tables and views in a database of Spark's catalog."""
 
+import atexit
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,8 @@ class Dataset:
         The tables are attached rather than copied. :meth:`swap` changes them without touching their files.
         """
         dataset = cls(spark, unique_name("scratch"), scratch_path(spark, "dataset"))
+        if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            atexit.register(dataset._forget)
         for table in tables:
             dataset.attach(table, table_path(data_dir, table), StructType.fromDDL(ddl(TABLES[table])))
         return dataset
@@ -114,6 +117,11 @@ class Dataset:
         schema = "table_name string, table_exists boolean, row_count bigint"
         return stack([small_frame(self.spark, absent, schema), *counted])
 
+    def _forget(self) -> None:
+        """Take a scratch dataset out of a lasting catalog. The files of attached tables stay."""
+        if SparkSession.getActiveSession() is not None:
+            self.spark.sql(f"DROP DATABASE IF EXISTS {quote_name(self.name)} CASCADE")
+
 
 def _text_literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

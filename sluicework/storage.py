@@ -61,7 +61,7 @@ def publish(spark: SparkSession, finished: str, destination: str) -> None:
     """Give a finished file or folder its final name, which must be free."""
     filesystem, target = _locate(spark, destination)
     if filesystem.exists(target):
-        raise FileExistsError(destination)
+        raise FileExistsError(f"{destination} already exists")
     filesystem.mkdirs(target.getParent())
     if not filesystem.rename(_locate(spark, finished)[1], target):
         raise OSError(f"Could not rename {finished} to {destination}")

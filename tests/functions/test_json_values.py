@@ -24,3 +24,9 @@ def test_json_is_exactly_one_well_formed_value(spark):
 def test_values_are_never_converted_between_json_types(spark, convert, expected):
     texts = ['"7"', '"true"', "true", "7", "7.0", "7.5", "3e9", "null", "[7]", '{"a": 7}', None]
     assert evaluate(spark, lambda text: convert(F.parse_json(text)), texts) == dict.fromkeys(texts) | expected
+
+
+def test_text_keeps_whole_fractions_apart_from_integers(spark):
+    expected = {text: text for text in ["3", "3.0", "0.5", "1" * 25, "true", '{"a":[1]}']}
+    expected |= {'" a"': " a", "null": None}
+    assert evaluate(spark, lambda text: json_values.json_text(F.parse_json(text)), expected) == expected

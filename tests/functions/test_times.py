@@ -31,6 +31,7 @@ def test_epoch_milliseconds_are_null_outside_the_years(spark):
     first, after_last = -9214560000000.0, 9214646400000.0
     expected = {
         0.0: datetime(1970, 1, 1),
+        1.5: datetime(1970, 1, 1, microsecond=1500),
         first: datetime(1678, 1, 1),
         after_last - 1: datetime(2261, 12, 31, 23, 59, 59, 999000),
         **dict.fromkeys([first - 1, after_last, 1e300, float("-inf"), None]),

@@ -91,7 +91,9 @@ def test_clusters_are_settled_and_do_not_depend_on_the_input_layout(spark):
 
 
 def test_few_distinct_vectors_get_a_cluster_each(spark):
-    tracks = catalogue(spark, ("a", 0.1, 0.1, 90, 0.1), ("b", 0.1, 0.1, 90, 0.1), ("c", 0.1, 0.1, 99, 0.1), ("d", None, 0, 0, 0))
+    tracks = catalogue(
+        spark, ("a", 0.1, 0.1, 90, 0.1), ("b", 0.1, 0.1, 90, 0.1), ("c", 0.1, 0.1, 99, 0.1), ("d", None, 0, 0, 0)
+    )
     assert_rows(cluster_tracks(tracks), [("a", 0, 0.0), ("b", 0, 0.0), ("c", 1, 0.0)])
     assert cluster_tracks(catalogue(spark)).count() == 0
 
@@ -108,7 +110,8 @@ def test_taste_recommendations_beat_the_most_played_tracks(spark, monkeypatch):
     heard["omnivore"] = set(sorted(listeners)[3:])
     listeners.update(heard["omnivore"])
 
-    plays = [(user, track, at) for at, log in ((BEFORE, heard), (AFTER, later)) for user in log for track in sorted(log[user])]
+    plays = [(user, track, BEFORE) for user in heard for track in sorted(heard[user])]
+    plays += [(user, track, AFTER) for user in later for track in sorted(later[user])]
     result = tastes.recommend_by_taste(small_frame(spark, [*plays, ("newcomer", "hit", AFTER)], PLAYS), CUT_OFF)
 
     lists = defaultdict(list)

@@ -42,6 +42,11 @@ def test_reports_and_exports(spark, run, tmp_path):
     assert len(list((tmp_path / "exports").iterdir())) == 5
 
 
+def test_declared_data_tests_that_pass_exit_with_0(run, tmp_path):
+    write_files(tmp_path, {"tests.json": '{"employees": {"id": ["unique", "not_null", "positive_values"]}}'})
+    assert run("test-data --dataset {db} {tmp}/tests.json") == 0
+
+
 def test_failed_data_tests_and_unknown_tracks_exit_with_1(run):
     assert run("build-orders --dataset {db}") == 1
     assert run("recommend --table {db}.tracks no-such-track") == 1
