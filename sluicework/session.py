@@ -20,6 +20,13 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
+# What the CSV and JSON readers need of any session, however it was created.
+READER_SETTINGS = {
+    # Converting many columns can generate a method that is too long for the JVM to compile. Spark then splits it.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # JSON lets a field repeat, and the last value counts. Spark would take the whole page as malformed.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+}
 MAX_CONCURRENT_ACTIONS = 8
 
 _settings_lock = RLock()
@@ -31,6 +38,13 @@ def get_spark(app_name: str = "sluicework", settings: Mapping[str, str] | None =
     return SparkSession.getActiveSession() or SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
 
 
+def apply_reader_settings(spark: SparkSession) -> None:
+    """Set those of ``READER_SETTINGS`` that the session's owner has not chosen."""
+    for key, value in READER_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside the block. A stream started there keeps them for its whole life."""

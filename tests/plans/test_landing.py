@@ -58,7 +58,7 @@ def test_a_rerun_of_the_leads_export_replaces_the_folder_and_doubles_the_table(s
         exported.select("entry_date", "lead_name"), [(date(2011, 10, 30), "Big,\nCo ")] * 6 + [(None, "Big,\nCo ")]
     )
     assert_rows(database.read_table(spark, "sales_leads"), exported.union(exported))
-    assert len(list((tmp_path / "leads").glob("*.csv"))) == 1
+    assert len(list((tmp_path / "leads").glob("*.csv"))) == len(list(tmp_path.glob("_replaced_leads_*/*.csv"))) == 1
 
 
 def test_one_failed_leads_output_does_not_stop_the_other(spark, sales_stores, database, tmp_path):
