@@ -8,12 +8,13 @@ equi-joins down those tables:
 2. It is then scored against the cells whose box could reach the floor, typically a handful.
 
 The work therefore grows with askers plus items. No row holds more than ``cell_size`` items or ``fan_out``
-boxes, however many items are equal.
+boxes, and of many equal items a search visits only the first few cells.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from math import ceil
 from operator import add
 
 from pyspark.sql import Column, DataFrame
@@ -53,15 +54,14 @@ class NeighbourIndex:
         if not 1 <= len(features) <= MAX_DIMENSIONS:
             raise ValueError(f"Give 1 to {MAX_DIMENSIONS} features, not {len(features)}")
         on_curve = normalized(items.select("item", *features), features).withColumn("curve", _curve_key(features))
-        placed = number_rows(on_curve, ["curve", "item"], "node", start=0)
+        placed = number_rows(on_curve, ["curve", *features, "item"], "node", start=0)
+        cells = _pack(_as_boxes(placed, features), ["item", *features], cell_size, features)
 
-        levels = [_pack(_as_boxes(placed, features), ["item", *features], cell_size, features)]
-        box = [name for name in levels[0].columns if name != "children"]
-        node_count = levels[0].count()
-        while node_count > 1 or len(levels) == 1:
-            levels.insert(0, _pack(levels[0], box, fan_out, features))
-            node_count = -(-node_count // fan_out)
-        return cls(features, levels[-1], levels[:-1])
+        boxes, box_count, branches = _with_earlier_copies(cells, features, cell_size), cells.count(), []
+        while box_count > 1 or not branches:
+            branches.insert(0, _pack(boxes, boxes.columns, fan_out, features))
+            boxes, box_count = branches[0].drop("children"), ceil(box_count / fan_out)
+        return cls(features, cells, branches)
 
     def nearest(self, askers: DataFrame, key: Sequence[str], limit: int | str, excluded: DataFrame) -> DataFrame:
         """Each asker's best items as ``*key, rank, item, score``: highest cosine first, then lowest item.
@@ -121,6 +121,7 @@ class NeighbourIndex:
 
         child = F.col("child")
         in_reach = _best_score(child, self.features) + _FLOAT_SLACK >= F.col("floor")
+        in_reach &= child["earlier_copies"] < F.col("need")
         for level in self.branches:
             probes = _each_child(probes, level).filter(in_reach).select(*probe, "floor", "child.node")
         scored = _each_child(probes, self.cells).withColumn("score", score(child))
@@ -151,7 +152,7 @@ def _as_boxes(items: DataFrame, features: Sequence[str]) -> DataFrame:
     """Each item as a box of its own. A zero vector is counted, but has no corners."""
     zero = is_zero(map(F.col, features))
     corners = {f"{side}_{name}": F.when(~zero, F.col(name)) for side in ("low", "high") for name in features}
-    return items.withColumns({"size": F.lit(1), "zeros": zero.cast("int"), **corners})
+    return items.withColumns({"size": F.lit(1), "zeros": zero.cast("int"), "earlier_copies": F.lit(0), **corners})
 
 
 def _pack(boxes: DataFrame, child: Sequence[str], per_node: int, features: Sequence[str]) -> DataFrame:
@@ -160,6 +161,7 @@ def _pack(boxes: DataFrame, child: Sequence[str], per_node: int, features: Seque
         F.min("curve").alias("curve"),
         F.sum("size").alias("size"),
         F.sum("zeros").alias("zeros"),
+        F.min("earlier_copies").alias("earlier_copies"),
         *(F.min(f"low_{name}").alias(f"low_{name}") for name in features),
         *(F.max(f"high_{name}").alias(f"high_{name}") for name in features),
         F.sort_array(F.collect_list(F.struct(*child))).alias("children"),
@@ -167,6 +169,16 @@ def _pack(boxes: DataFrame, child: Sequence[str], per_node: int, features: Seque
     return materialize(packed.withColumnRenamed("parent", "node"), "nodes")
 
 
+def _with_earlier_copies(cells: DataFrame, features: Sequence[str], cell_size: int) -> DataFrame:
+    """The cells' boxes. One that holds a single vector also counts the copies before it, which win every tie."""
+    boxes = cells.drop("children")
+    low, high = (F.array(*(f"{side}_{name}" for name in features)) for side in ("low", "high"))
+    uniform = boxes.withColumn("vector", F.when((low == high) & F.col("zeros").isin(0, F.col("size")), low))
+    starts = uniform.groupBy("vector").agg(F.min("node").alias("first_node"))
+    earlier = F.zeroifnull(F.col("node") - F.col("first_node")) * cell_size
+    return join_lookup(uniform, starts, "vector", "left").withColumn("earlier_copies", earlier).select(*boxes.columns)
+
+
 def _with_children(rows: DataFrame, level: DataFrame) -> DataFrame:
     """Replace each row's ``node`` by that node's ``children``. Rows without a node start at the root."""
     if "node" in rows.columns:

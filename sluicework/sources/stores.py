@@ -53,15 +53,22 @@ class Stores:
         self.roots = {name: str(root) for name, root in roots.items()}
 
     def holding(self, path: str) -> dict[str, str]:
-        """The qualified roots of the stores that have ``path``. An unreachable store is passed over."""
-        found = {}
+        """The qualified roots of the stores that have ``path``."""
+        roots = {name: qualify(self.spark, root) for name, root in self.roots.items()}
+        return {name: root for name, root in roots.items() if exists(self.spark, join_path(root, path))}
+
+    def reachable(self) -> "Stores":
+        """Without the stores that are down, for jobs in which one store stands in for another."""
+        roots = {}
         for name, root in self.roots.items():
             try:
-                if exists(self.spark, join_path(root, path)):
-                    found[name] = qualify(self.spark, root)
+                exists(self.spark, root)
+                roots[name] = root
             except IO_FAILURES as error:
                 log.warning("Store %s cannot be reached: %s", name, describe(error))
-        return found
+        if not roots:
+            raise OSError(f"None of the stores {list(self.roots)} can be reached")
+        return Stores(self.spark, roots)
 
     def list_files(self, *patterns: str) -> DataFrame:
         """The matching files as ``store, path, pattern, size_bytes, modified_at``, without opening them.

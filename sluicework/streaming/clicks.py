@@ -33,7 +33,7 @@ def keep_sessions(messages: Stream, output: str, idle_limit: timedelta = IDLE_LI
         entries = merged.withColumn("weight", F.lit(1)).unionByName(touched.withColumn("weight", F.lit(-1)))
         batch.append(_net(entries), output)
 
-    return messages.transform(_click_spans).for_each_batch(update_ledger)
+    return messages.transform(_click_spans).for_each_batch(update_ledger, cache=True)
 
 
 def read_sessions(spark: SparkSession, output: str) -> DataFrame:

@@ -42,7 +42,7 @@ def deduplicate_plays(messages: Stream, output: str, unusable_output: str) -> St
         batch.append(batch.rows.filter(F.isnotnull("unusable")).select("unusable.*"), unusable_output)
 
     with session_settings(messages.spark, _LARGE_STATE):
-        return messages.transform(first_sightings).for_each_batch(append)
+        return messages.transform(first_sightings).for_each_batch(append, cache=True)
 
 
 def suggest_next_tracks(messages: Stream, neighbours: DataFrame, output: str) -> StreamingQuery:

@@ -52,15 +52,18 @@ class Stream:
         """Start appending each batch's rows to a folder, exactly once, or to a sink such as ``console``."""
         return self._writer().format(sink).start(output and str(output))
 
-    def for_each_batch(self, handle: Callable[[Batch], None]) -> StreamingQuery:
-        """Start calling ``handle`` on each batch. The rows are read once, however often it uses them."""
+    def for_each_batch(self, handle: Callable[[Batch], None], cache: bool = False) -> StreamingQuery:
+        """Start calling ``handle`` on each batch.
+
+        Ask for ``cache`` if it uses the rows more than once or the stream keeps state. Spark saves state only as
+        the rows are read, which a redone batch that finds its output written would skip.
+        """
         stream_id = remember(self.spark, self.checkpoint, "stream_id", unique_name("stream"))
 
         def process(rows: DataFrame, number: int) -> None:
-            rows.persist()
             try:
-                # A stateful stream saves its state only as the rows are read, which a replay may skip.
-                rows.count()
+                if cache:
+                    rows.persist().count()
                 with scratch_scope(rows.sparkSession):
                     handle(Batch(rows, number, stream_id))
             finally:

@@ -46,7 +46,7 @@ def publish_running_averages(messages: Stream, log: MessageLog, topic: str = AVE
             write_once(totals.closing, folder, batch.name)
 
     readings = messages.transform(lambda rows: decode_sensor_values(rows.select(*_ARRIVAL_ORDER, "value")))
-    return readings.for_each_batch(average)
+    return readings.for_each_batch(average, cache=True)
 
 
 def read_sensor_totals(spark: SparkSession, checkpoint: str, before: str | None = None) -> DataFrame:
@@ -83,7 +83,7 @@ def keep_hourly_statistics(
         batch.append(subtotals, output)
         batch.append(batch.rows.filter(late), late_output)
 
-    return messages.transform(timed_readings).for_each_batch(add_subtotals)
+    return messages.transform(timed_readings).for_each_batch(add_subtotals, cache=True)
 
 
 def read_hourly_statistics(spark: SparkSession, output: str) -> DataFrame:

@@ -70,7 +70,7 @@ def test_one_failed_leads_output_does_not_stop_the_other(spark, sales_stores, da
 
 def test_a_missing_table_is_created_with_inferred_types(spark, dataset, tmp_path):
     files = {"1.csv": "Unit Price,day\n1,2024-01-31\n", "2.csv": "Unit Price,day\n1.5,\n", "3.csv": "other\nx\n"}
-    stores = Stores(spark, {"local": write_files(tmp_path, files)})
+    stores = Stores(spark, {"bucket": "offline://bucket", "local": write_files(tmp_path, files)})
     load = landing.load_objects(stores, ["*.csv", "lost.csv"], dataset, "prices")
     assert dataset.read("prices").dtypes == [("Unit Price", "double"), ("day", "date")]
     assert load.table_rows == 2

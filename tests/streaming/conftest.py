@@ -49,12 +49,12 @@ def crash_before_commit(monkeypatch):
     """Runs a job so that it dies after its next batch has done all its writing, before Spark records that."""
     for_each_batch = Stream.for_each_batch
 
-    def dying(self, handle):
+    def dying(self, handle, **options):
         def handle_then_die(batch):
             handle(batch)
             raise ConnectionError("lost before the commit")
 
-        return for_each_batch(self, handle_then_die)
+        return for_each_batch(self, handle_then_die, **options)
 
     def run(start):
         with monkeypatch.context() as patch, pytest.raises(Exception, match="lost before the commit"):
