@@ -4,18 +4,21 @@ from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluicework.operators.numbering import number_rows
 from sluicework.operators.skew import join_lookup
 from sluicework.plans.recommender import FEATURES, distinct_tracks
+from sluicework.session import run_together
 from sluicework.storage import checkpoint, materialize
 
 _POINTS_PER_TASK = 100_000
 # In standard deviations. Once no centre moves further, well under 1% of the points would change sides.
 _SETTLED = 2e-3
 _MAX_ITERATIONS = 300
-_MAX_RESTARTS = 10
+_STARTS = 6
+_TRIAL_ITERATIONS = 4
 
 
 def cluster_tracks(tracks: DataFrame, clusters: int = 8, seed: int = 0) -> DataFrame:
@@ -25,43 +28,50 @@ def cluster_tracks(tracks: DataFrame, clusters: int = 8, seed: int = 0) -> DataF
     the track's cluster.
     """
     catalogue = materialize(distinct_tracks(tracks).select("id", *FEATURES), "catalogue")
-    points = _standardized(catalogue, FEATURES)
+    standardized = _standard_scores(catalogue, FEATURES)
     assemble = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform
 
     # Equal vectors train as one weighted point. A fixed layout makes the seed alone decide the result.
     tasks = catalogue.count() // _POINTS_PER_TASK + 1
-    weighted = points.groupBy(*FEATURES).count().repartition(tasks, *FEATURES).sortWithinPartitions(*FEATURES)
+    weighted = catalogue.groupBy(*FEATURES).count().repartition(tasks, *FEATURES).sortWithinPartitions(*FEATURES)
     weighted = checkpoint(weighted)
 
-    if weighted.count() <= clusters or clusters == 1:
-        own_cluster = F.least(F.monotonically_increasing_id(), F.lit(clusters - 1)).cast("int")
-        assigned = join_lookup(points, weighted.withColumn("cluster", own_cluster), FEATURES)
+    if weighted.count() <= clusters:
+        numbered = number_rows(weighted, FEATURES, "cluster", start=0)
+        assigned = join_lookup(catalogue, numbered, FEATURES).withColumns(standardized)
     else:
-        assigned = _fit(assemble(weighted), clusters, seed).transform(assemble(points))
+        model = _fit(assemble(weighted.withColumns(standardized)), clusters, seed)
+        assigned = model.transform(assemble(catalogue.withColumns(standardized)))
 
+    # One row per cluster, which bounds the broadcast.
     means = assigned.groupBy("cluster").agg(*(F.avg(name).alias(f"mean_{name}") for name in FEATURES))
     distance = sum((F.col(name) - F.col(f"mean_{name}")) ** 2 for name in FEATURES)
-    return assigned.join(F.broadcast(means), "cluster").select("id", "cluster", distance.alias("squared_distance"))
+    beside_means = assigned.join(F.broadcast(means), "cluster")
+    return beside_means.select("id", F.col("cluster").cast("int"), distance.alias("squared_distance"))
 
 
-def _standardized(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _standard_scores(rows: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
     """Each column in population standard deviations from its mean; 0 if it is constant."""
     moments = rows.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in columns)).first()
-    return rows.withColumns(
-        {
-            name: (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
-            for name, (mean, deviation) in zip(columns, moments, strict=True)
-        }
-    )
+    return {
+        name: (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
+        for name, (mean, deviation) in zip(columns, moments, strict=True)
+    }
 
 
 def _fit(points: DataFrame, clusters: int, seed: int) -> KMeansModel:
-    """Run k-means, starting over from other centres in the rare case that a cluster ends up empty."""
-    k_means = KMeans(
-        k=clusters, weightCol="count", predictionCol="cluster", solver="row", tol=_SETTLED, maxIter=_MAX_ITERATIONS
-    )
-    for restart in range(_MAX_RESTARTS):
-        model = k_means.setSeed(seed + restart).setInitSteps(2 + 2 * restart).fit(points)
+    """Try several starts briefly, since one alone often settles badly, and run the most promising to its end."""
+
+    def run(start: int, iterations: int = _TRIAL_ITERATIONS) -> KMeansModel:
+        # The default solver fails when a start finds too few centres.
+        k_means = KMeans(k=clusters, weightCol="count", predictionCol="cluster", solver="row", tol=_SETTLED)
+        return k_means.setSeed(seed * _STARTS + start).setInitSteps(2 + start).setMaxIter(iterations).fit(points)
+
+    # Starts that find the same clusters differ only in the last digits of their cost, which must not decide.
+    trials = run_together(points.sparkSession, run, range(_STARTS))
+    costs = [float(f"{trial.summary.trainingCost:.6g}") for trial in trials]
+    for start in sorted(range(_STARTS), key=costs.__getitem__):
+        model = run(start, _MAX_ITERATIONS)
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
             return model
-    raise RuntimeError(f"k-means did not find {clusters} non-empty clusters in {_MAX_RESTARTS} starts")
+    raise RuntimeError(f"k-means did not find {clusters} non-empty clusters in {_STARTS} starts")

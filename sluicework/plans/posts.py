@@ -97,8 +97,8 @@ def snapshot_runs(
 
 
 def read_manifests(spark: SparkSession, folder: str) -> DataFrame:
-    """The manifest of every snapshot in an output folder. A repeated run is listed once."""
-    return spark.read.json(join_path(folder, MANIFESTS), _MANIFEST_COLUMNS).distinct()
+    """The manifest of every snapshot that was written to an output folder."""
+    return spark.read.json(join_path(folder, MANIFESTS), _MANIFEST_COLUMNS)
 
 
 def _manifests(report: DataFrame) -> DataFrame:

@@ -67,6 +67,14 @@ def publish(spark: SparkSession, finished: str, destination: str) -> None:
         raise OSError(f"Could not rename {finished} to {destination}")
 
 
+def supersede(spark: SparkSession, finished: str, destination: str) -> None:
+    """Like :func:`publish`, but what has that name already is kept beside it as ``_replaced_<name>_<suffix>``."""
+    if exists(spark, destination):
+        parent, _, name = qualify(spark, destination).rpartition("/")
+        publish(spark, destination, join_path(parent, unique_name(f"_replaced_{name}")))
+    publish(spark, finished, destination)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
     context = spark.sparkContext

@@ -90,6 +90,20 @@ def test_clusters_are_settled_and_do_not_depend_on_the_input_layout(spark):
     assert_rows(cluster_tracks(catalogue(spark, *tracks[::-1]).repartition(5)), clustered)
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_clustering_finds_planted_groups(spark, seed):
+    chance = random.Random(11)
+    corners = [(a, b, c, a ^ b) for a in (0, 1) for b in (0, 1) for c in (0, 1)]
+    tracks = [(f"{n % 8}-{n}", *(chance.gauss(at, 0.12) for at in corners[n % 8])) for n in range(800)]
+    found = rows_of(cluster_tracks(catalogue(spark, *tracks), seed=seed), "id", "cluster")
+    assert len({(id[0], cluster) for id, cluster in found}) == 8
+
+
+def test_barely_more_vectors_than_clusters_still_fill_all_of_them(spark):
+    tracks = catalogue(spark, *((f"t{n}", 0.5, 0.5, 4.0**n, 0.5) for n in range(9)))
+    assert set(column_of(cluster_tracks(tracks), "cluster")) == set(range(8))
+
+
 def test_few_distinct_vectors_get_a_cluster_each(spark):
     tracks = catalogue(
         spark, ("a", 0.1, 0.1, 90, 0.1), ("b", 0.1, 0.1, 90, 0.1), ("c", 0.1, 0.1, 99, 0.1), ("d", None, 0, 0, 0)
