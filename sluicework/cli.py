@@ -93,6 +93,10 @@ _FETCHING = (
     _option("--delay", type=float, default=RetryPolicy.delay_seconds, help="seconds before the second try"),
     _option("--timeout", type=float, default=RetryPolicy.timeout_seconds, help="seconds per try"),
 )
+_CONNECTION = (
+    _option("--jdbc-url", required=True),
+    _option("--jdbc-properties", type=Path, metavar="FILE", help="NAME=VALUE lines, such as user and password"),
+)
 _REQUESTS = _option("requests", nargs="+", help="page URLs, or a Parquet table of request_id, url, run_at")
 
 
@@ -110,6 +114,11 @@ def _stores(spark: SparkSession, args: Namespace) -> Stores:
     return Stores(spark, dict(args.store))
 
 
+def _database(args: Namespace) -> Database:
+    lines = args.jdbc_properties.read_text().splitlines() if args.jdbc_properties else []
+    return Database(args.jdbc_url, dict(_pair(line) for line in lines if "=" in line))
+
+
 def _requests(spark: SparkSession, args: Namespace) -> DataFrame:
     if not args.requests[0].startswith(("http://", "https://")):
         return spark.read.parquet(*args.requests)
@@ -167,6 +176,12 @@ def _inventory(spark: SparkSession, args: Namespace) -> DataFrame:
     return landing.inventory(_stores(spark, args), args.patterns)
 
 
+@_command("discover", _STORES, _option("patterns", nargs="*", default=landing.ALL_CSV_FILES))
+def _discover(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Infer the column types of CSV files."""
+    return landing.discover(_stores(spark, args), args.patterns).profile.orderBy("header", "position")
+
+
 @_command("load-csv", _STORES, _DATASET, _TABLE, _option("objects", nargs="+", help="paths or patterns"))
 def _load_csv(spark: SparkSession, args: Namespace) -> DataFrame:
     """Append CSV objects to a table. Fails, after loading the others, if any is refused."""
@@ -188,20 +203,32 @@ def _load_music(spark: SparkSession, args: Namespace) -> DataFrame:
     return music_tables.load_music_tables(_stores(spark, args), Dataset(spark, args.dataset), args.folder).tables
 
 
+@_command(
+    "load-jdbc",
+    _option("source", help="the table in the database"),
+    *_CONNECTION,
+    _option("--split-by", help="a numeric column by which to read in parallel"),
+    _DATASET,
+    _TABLE,
+)
+def _load_jdbc(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Replace a table by a copy of one in a relational database."""
+    dataset = Dataset(spark, args.dataset)
+    dataset.replace(args.table, _database(args).read_table(spark, args.source, args.split_by))
+    return dataset.table_status([args.table])
+
+
 @_command(
     "export-leads",
     _STORES,
     _OUTPUT,
-    _option("--jdbc-url", required=True),
-    _option("--jdbc-properties", type=Path, metavar="FILE", help="NAME=VALUE lines, such as user and password"),
+    *_CONNECTION,
     _option("--table", default=sales_files.LEADS_TABLE),
     _option("--single-file", action="store_true"),
 )
 def _export_leads(spark: SparkSession, args: Namespace) -> None:
     """Write the leads in the sales exports to a CSV folder and a database table."""
-    lines = args.jdbc_properties.read_text().splitlines() if args.jdbc_properties else []
-    database = Database(args.jdbc_url, dict(_pair(line) for line in lines if "=" in line))
-    stores = _stores(spark, args)
+    stores, database = _stores(spark, args), _database(args)
     if errors := sales_files.export_leads(stores, args.output, database, args.table, single_file=args.single_file):
         raise JobFailedError(f"Failed outputs: {', '.join(errors)}")
 
@@ -294,6 +321,12 @@ def _recommend(spark: SparkSession, args: Namespace) -> DataFrame:
     return recommender.similar_to(spark.table(args.table), args.track_id, args.top_k)
 
 
+@_command("answer-requests", _TABLE, _option("requests", help="Parquet with request_id, track_id, top_k"), _OUTPUT)
+def _answer_requests(spark: SparkSession, args: Namespace) -> None:
+    """Write the most similar tracks for a table of requests."""
+    recommender.answer_requests(spark.table(args.table), spark.read.parquet(args.requests)).write.parquet(args.output)
+
+
 @_command("build-neighbours", _TABLE, _DATASET, _option("--top-k", type=int, default=recommender.DEFAULT_TOP_K))
 def _build_neighbours(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store recommendations for every track of a catalogue table."""

@@ -56,7 +56,7 @@ def quoted_names(text: Column) -> Column:
 
 
 def csv_line(values: Column) -> Column:
-    """An array of strings as one CSV record. A lone empty field is quoted so that it is no blank line."""
+    """An array of strings as one CSV record. A lone empty field is quoted to avoid a blank line."""
 
     def field(value: Column) -> Column:
         quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))

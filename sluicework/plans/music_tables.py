@@ -18,7 +18,7 @@ from sluicework.storage import materialize
 MUSIC_FOLDER = "music"
 REJECTED_FILES = "rejected_files"
 
-# The columns that all four profile tables share, in file order, and the types of those that are no doubles.
+# The columns that all four profile tables share, in file order, and the types of those that are not doubles.
 _SHARED_COLUMNS = (
     "danceability",
     "duration_ms",

@@ -11,7 +11,7 @@ from sluicework.plans.snapshot_checks import POST_COLUMNS, parts_of, read_snapsh
 from sluicework.session import run_together
 from sluicework.sources.payloads import fields_as_text, shortfall_message, unwrap, with_record_counts
 from sluicework.sources.rest import Client, RetryPolicy, fetch_pages
-from sluicework.sources.snapshots import snapshot_name, write_snapshots
+from sluicework.sources.snapshots import with_snapshot_names, write_snapshots
 from sluicework.sources.stores import Stores
 from sluicework.storage import join_path, materialize
 
@@ -36,16 +36,10 @@ def post_records(pages: DataFrame) -> DataFrame:
 
 
 def request_outcomes(pages: DataFrame) -> DataFrame:
-    """One row per request. It has ``failed``, with a ``message``, if it gave no record for any reason."""
-    return with_record_counts(pages).select(
-        "request_id",
-        "url",
-        "run_at",
-        "record_count",
-        F.when(F.col("record_count") > 0, "success").otherwise("failed").alias("status"),
-        shortfall_message().alias("message"),
-        F.col("errors").alias("details"),
-    )
+    """The pages without their bodies. A page has ``failed``, with a ``message``, if it gave no record."""
+    status = F.when(F.col("record_count") > 0, "success").otherwise("failed")
+    outcomes = with_record_counts(pages).withColumns({"status": status, "message": shortfall_message()})
+    return outcomes.withColumnRenamed("errors", "details")
 
 
 def error_log(outcomes: DataFrame) -> DataFrame:
@@ -67,22 +61,21 @@ def snapshot_runs(
     saves no snapshot and has ``failed``. Raises only once all snapshots and reports are saved.
     """
     spark = requests.sparkSession
-    pages = fetch_pages(requests, client, policy)
-    filename = snapshot_name(SNAPSHOT_PREFIX, F.col("run_at"))
+    pages = fetch_pages(with_snapshot_names(requests, SNAPSHOT_PREFIX), client, policy)
 
-    records = unwrap(pages.select("request_id", filename.alias("snapshot"), "body"))
+    records = unwrap(pages.select("request_id", "snapshot", "body"))
     records = records.withColumn("fields", fields_as_text(F.col("record")))
     names = write_snapshots(records, folder, ["request_id", "position"], POST_COLUMNS, byte_order_mark=True)
     findings = validate(read_snapshots(Stores(spark, {"output": folder}), [*map(parts_of, names)]))
 
     outcomes = materialize(request_outcomes(pages), "outcomes")
-    runs = outcomes.groupBy("run_at").agg(
+    runs = outcomes.groupBy("run_at", "snapshot").agg(
         F.count("*").alias("requests"),
         F.count_if(F.col("status") == "failed").alias("failed_requests"),
         F.min(F.substring_index("url", "?", 1)).alias("source"),
     )
     findings = findings.drop("store").withColumnRenamed("path", "filename")
-    report = runs.join(findings, filename == F.col("filename"), "left")
+    report = runs.join(findings, F.col("snapshot") == F.col("filename"), "left").drop("snapshot")
     report = materialize(report.fillna({"row_count": 0, "column_count": 0, "status": "failed"}), "runs")
 
     lost = report.filter((F.col("failed_requests") < F.col("requests")) & (F.col("row_count") == 0)).first()

@@ -66,7 +66,8 @@ def snapshot_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_page_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collector's status, message, failed tries and record count for each token page."""
-    return tokens.page_results(_token_pages(spark, data_dir)).drop("details")
+    results = tokens.page_results(_token_pages(spark, data_dir))
+    return results.select("request_id", "run_at", "status", "message", "error_count", "record_count")
 
 
 def token_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ _LARGE_STATE = {
 
 
 def deduplicate_plays(messages: Stream, output: str, unusable_output: str) -> StreamingQuery:
-    """Start appending each play once, and the messages that are no complete play to ``unusable_output``.
+    """Start appending each play once, and the messages without a complete play to ``unusable_output``.
 
     A repeat may come after any delay, so there is no watermark and the state holds a key per play.
     """

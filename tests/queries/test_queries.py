@@ -5,17 +5,29 @@ from importlib import import_module
 
 import pytest
 
-from sluicework.queries import clickstream, clickstream_sql, sales, shop, shop_sql, streams, workforce
+from sluicework.queries import clickstream, clickstream_sql, feeds, music, sales, shop, shop_sql, streams, workforce
+from sluicework.sources.rest import Answer, HttpClient
 from tests.support import assert_matches_sql, column_of, physical_plan, rows_of, sql_rows
 
 AREAS = ("workforce", "staff_changes", "shop", "quality", "sales", "feeds", "music", "clickstream", "streams")
+# Estimates, learned models and free-form output, which have tests of their own. Every other query must have SQL.
+WITHOUT_SQL = {
+    shop.monthly_order_quantiles,
+    clickstream.daily_visitors,
+    sales.lead_close_probabilities,
+    music.taste_recommendations,
+    music.sound_clusters,
+    music.predicted_popularity,
+    feeds.live_pages,
+    streams.published_orders,
+}
 
 
 def queries_with_sql():
     for area in AREAS:
         queries, sql = (import_module(f"sluicework.queries.{area}{suffix}") for suffix in ("", "_sql"))
         for name, query in inspect.getmembers(queries, inspect.isfunction):
-            if query.__module__ == queries.__name__ and not name.startswith("_") and hasattr(sql, name.upper()):
+            if query.__module__ == queries.__name__ and not name.startswith("_") and query not in WITHOUT_SQL:
                 yield pytest.param(query, getattr(sql, name.upper()), id=f"{area}.{name}")
 
 
@@ -94,3 +106,9 @@ def test_published_orders_decode_to_the_orders(spark, data_dir):
     assert_matches_sql(published.drop("message_key", "message", "field_count"), data_dir, "FROM shop_orders")
     assert set(rows_of(published, "message_key", "field_count")) == {(None, 5)}
     assert {len(json.loads(message)) for message in column_of(published, "message")} == {5}
+
+
+def test_each_distinct_url_is_fetched_live_and_saved(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(feeds, "HttpClient", lambda: HttpClient(get=lambda url, _: Answer(200, body=json.dumps(url))))
+    pages = feeds.live_pages(spark, data_dir).select("url", "body")
+    assert_matches_sql(pages, data_dir, "SELECT DISTINCT url, to_json(url)::VARCHAR AS body FROM api_responses")

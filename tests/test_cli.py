@@ -60,12 +60,13 @@ def test_incomplete_arguments_are_refused(run, line):
         run(line)
 
 
-def test_file_jobs(spark, run, database, tmp_path):
+def test_file_jobs(run, database, tmp_path):
     write_files(
         tmp_path, {"input/data.csv": f"{HEADER}\n{LEAD}", "output/api_data_1.csv": "id\n1", "jdbc": "batchsize=10"}
     )
     store = "--store bucket={tmp}/none --store local={tmp}"
     assert run(f"inventory {store}") == 0
+    assert run(f"discover {store}") == 0
     assert run(f"load-csv {store} --dataset {{db}} --table raw input/data.csv") == 0
     assert run(f"load-csv {store} --dataset {{db}} --table raw output/api_data_1.csv") == 1
     assert run(f"load-sales {store} --dataset {{db}}") == 0
@@ -73,7 +74,13 @@ def test_file_jobs(spark, run, database, tmp_path):
     assert run(f"validate-snapshots {store} --output {{tmp}}/results") == 1
     connection = f"--jdbc-url {database.url} --jdbc-properties {{tmp}}/jdbc"
     assert run(f"export-leads {store} {connection} --output {{tmp}}/leads") == 0
-    assert database.read_table(spark, "sales_leads").count() == 1
+    assert run(f"load-jdbc sales_leads {connection} --dataset {{db}} --table leads") == 0
+    assert run("sql 'SELECT assert_true(count(*) = 1) FROM {db}.leads'") == 0
+
+
+def test_answering_requests(spark, run, tmp_path):
+    assert run("answer-requests --table {db}.tracks {data}/recommend_requests.parquet --output {tmp}/answers") == 0
+    assert spark.read.parquet(str(tmp_path / "answers")).filter("status = 'ok'").count() > 0
 
 
 def test_feed_jobs(spark, run, tmp_path):
