@@ -50,7 +50,10 @@ def _credits(tracks: DataFrame) -> DataFrame:
 
 
 def _profile(tracks: DataFrame, group: str) -> DataFrame:
-    """Per group: its size, the mean of each finite measure, and the commonest mode and key, the lower on ties."""
+    """Per group: its size, the mean of each finite measure, and the commonest mode and key, the lower on ties.
+
+    ``F.mode`` holds a counter per distinct value, and music has two modes and twelve keys.
+    """
     return tracks.groupBy(group).agg(
         F.count("*").alias("count"),
         *(F.avg(finite_or_null(F.col(name).cast("double"))).alias(name) for name in MEASURES),

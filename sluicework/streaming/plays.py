@@ -28,21 +28,24 @@ _LARGE_STATE = {
 def deduplicate_plays(messages: Stream, output: str, unusable_output: str) -> StreamingQuery:
     """Start appending each play once, and the messages without a complete play to ``unusable_output``.
 
-    A repeat may come after any delay, so there is no watermark and the state holds a key per play.
+    A repeat may come after any delay, so there is no watermark and the state holds a key per play. It is kept
+    by an aggregation rather than ``dropDuplicates``, which would shuffle every copy of a play to the same task.
     """
 
     def first_sightings(rows: DataFrame) -> DataFrame:
         plays = decode_plays(rows.select("value", F.struct("topic", *POSITION, "value").alias("message")))
+        plays = plays.withColumn("batch_time", F.current_timestamp())
         incomplete = F.isnull("user_id") | F.isnull("track_id") | F.isnull("timestamp")
         # An unusable message keeps its position, so it equals no other and one pass serves both outputs.
-        return plays.select(*PLAY, F.when(incomplete, F.col("message")).alias("unusable")).distinct()
+        copies = plays.groupBy(*PLAY, F.when(incomplete, F.col("message")).alias("unusable"))
+        return copies.agg((F.min("batch_time") == F.max("batch_time")).alias("is_new")).filter("is_new")
 
     def append(batch: Batch) -> None:
         batch.append(batch.rows.filter(F.isnull("unusable")).select(*PLAY), output)
         batch.append(batch.rows.filter(F.isnotnull("unusable")).select("unusable.*"), unusable_output)
 
     with session_settings(messages.spark, _LARGE_STATE):
-        return messages.transform(first_sightings).for_each_batch(append, cache=True)
+        return messages.transform(first_sightings).for_each_batch(append, cache=True, output_mode="update")
 
 
 def suggest_next_tracks(messages: Stream, neighbours: DataFrame, output: str) -> StreamingQuery:

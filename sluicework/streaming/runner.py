@@ -50,9 +50,11 @@ class Stream:
 
     def append_to(self, output: str | None, sink: str = "parquet") -> StreamingQuery:
         """Start appending each batch's rows to a folder, exactly once, or to a sink such as ``console``."""
-        return self._writer().format(sink).start(output and str(output))
+        return self._writer().outputMode("append").format(sink).start(output and str(output))
 
-    def for_each_batch(self, handle: Callable[[Batch], None], cache: bool = False) -> StreamingQuery:
+    def for_each_batch(
+        self, handle: Callable[[Batch], None], cache: bool = False, output_mode: str = "append"
+    ) -> StreamingQuery:
         """Start calling ``handle`` on each batch.
 
         Ask for ``cache`` if it uses the rows more than once or the stream keeps state. Spark saves state only as
@@ -69,11 +71,11 @@ class Stream:
             finally:
                 rows.unpersist()
 
-        return self._writer().foreachBatch(process).start()
+        return self._writer().outputMode(output_mode).foreachBatch(process).start()
 
     def _writer(self) -> DataStreamWriter:
         trigger = {"availableNow": True} if self.every is None else {"processingTime": self.every}
-        writer = self.rows.writeStream.outputMode("append").trigger(**trigger)
+        writer = self.rows.writeStream.trigger(**trigger)
         return writer.option("checkpointLocation", str(self.checkpoint))
 
 
