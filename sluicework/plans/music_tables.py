@@ -12,7 +12,7 @@ from sluicework.session import run_together
 from sluicework.sources.catalog import Dataset
 from sluicework.sources.csv_files import read_csv_files
 from sluicework.sources.csv_types import Layout, VettedFiles, vet_files
-from sluicework.sources.stores import Stores
+from sluicework.sources.stores import Stores, path_matches
 from sluicework.storage import materialize
 
 MUSIC_FOLDER = "music"
@@ -71,7 +71,7 @@ def read_deliveries(
     """The files of one table from all deliveries, each accepted or rejected whole."""
     schema, pattern = MUSIC_TABLES[table], _pattern(folder, table)
     if listing is not None:
-        listing = listing.filter(F.col("pattern") == pattern)
+        listing = listing.filter(path_matches(pattern))
     return vet_files(read_csv_files(stores, [pattern], len(schema), listing=listing), Layout.of(schema))
 
 

@@ -16,7 +16,7 @@ from sluicework.functions.times import local_time
 from sluicework.operators.frames import stack
 from sluicework.operators.numbering import number_rows
 from sluicework.operators.ranking import ascending, leading_rows
-from sluicework.operators.skew import join_lookup
+from sluicework.storage import materialize
 
 CONTACT = ("first_name", "last_name", "email")
 AUDIT_TIMES = ("created_at", "updated_at")
@@ -145,7 +145,8 @@ class Workforce:
             *(F.col(name).alias(f"dept_{name}") for name in ("employee_count", *HIRE_RANGE)),
         )
         staff = self.employees.withColumnsRenamed({name: f"employee_{name}" for name in ("id", *AUDIT_TIMES)})
-        report = join_lookup(staff, departments, "department_id").select(
+        # Once stored, the figures show how few they are, and Spark broadcasts them without shuffling the staff.
+        report = staff.join(materialize(departments, "departments"), "department_id").select(
             "employee_id",
             *CONTACT,
             "hire_date",

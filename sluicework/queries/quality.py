@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluicework.operators.quality import Suite, relationships
-from sluicework.plans.shop import CUSTOM_TESTS, CUSTOMERS, ORDER_MODEL, ORDERS, summarize_customers
+from sluicework.plans.shop import CUSTOM_TESTS, CUSTOMERS, ORDER_MODEL, ORDERS, build_order_model
 from sluicework.schemas import SHOP_CUSTOMERS, SHOP_ORDERS
 from sluicework.sources.catalog import Dataset
 from sluicework.sources.tables import read_table
@@ -31,9 +31,10 @@ def incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def negative_customer_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the customer order model whose total or count is below zero."""
-    model = summarize_customers(read_table(spark, data_dir, CUSTOMERS), read_table(spark, data_dir, ORDERS))
+    dataset = Dataset.scratch(spark, data_dir, [CUSTOMERS, ORDERS])
+    build_order_model(dataset)
     suite = Suite({ORDER_MODEL: dict.fromkeys(["total_spent", "order_count"], ["positive_values"])}, CUSTOM_TESTS)
-    negative = suite.offenders({ORDER_MODEL: model}.get)
+    negative = suite.offenders(dataset.read)
     return negative.select("column_name", *SHOP_CUSTOMERS, "order_count", "total_spent")
 
 

@@ -6,7 +6,7 @@ of folders, and every other character stands for itself.
 
 import logging
 import re
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from itertools import batched
 from typing import Generic, TypeVar
@@ -71,7 +71,7 @@ class Stores:
         return Stores(self.spark, roots)
 
     def list_files(self, *patterns: str) -> DataFrame:
-        """The matching files as ``store, path, pattern, size_bytes, modified_at``, without opening them.
+        """The matching files as ``store, path, size_bytes, modified_at``, without opening them.
 
         Tasks do the listing, one subfolder each. Spark's ``binaryFile`` source would leave out empty files.
         """
@@ -92,14 +92,9 @@ class Stores:
             entries = entries.mapInArrow(_open_folders(recursive=True), _ENTRY_COLUMNS)
             if len(folders) > 1:
                 entries = entries.dropDuplicates(["store", "path"])
-        files = entries.select(
-            "store",
-            "path",
-            matching_pattern(F.col("path"), patterns).alias("pattern"),
-            "size_bytes",
-            from_epoch(F.col("modified_us"), "MICROSECOND").alias("modified_at"),
-        )
-        return files.dropna(subset=["pattern", "size_bytes"])
+        files = entries.filter(F.col("size_bytes").isNotNull() & path_matches(*patterns))
+        modified_at = from_epoch(F.col("modified_us"), "MICROSECOND")
+        return files.select("store", "path", "size_bytes", modified_at.alias("modified_at"))
 
     def preferred(self, files: DataFrame) -> DataFrame:
         """Of a listing, each path once: from the first store that has it."""
@@ -140,15 +135,10 @@ def open_filesystem(location: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(path, safe='/:@')}")
 
 
-def matching_pattern(path: Column, patterns: Sequence[str]) -> Column:
-    """The first of the patterns that the path matches, or null."""
-
-    def regex(pattern: str) -> str:
-        translated = re.escape(pattern).replace(r"\*\*/", "(?:.*/)?").replace(r"\*", "[^/]*")
-        return rf"(?s)\A{translated}\z"
-
-    matches = (F.when(path.rlike(regex(pattern)), pattern) for pattern in patterns)
-    return F.coalesce(*matches, F.lit(None).cast("string"))
+def path_matches(*patterns: str) -> Column:
+    """Whether the column ``path`` matches any of the patterns."""
+    regexes = (re.escape(pattern).replace(r"\*\*/", "(?:.*/)?").replace(r"\*", "[^/]*") for pattern in patterns)
+    return F.col("path").rlike(rf"(?s)\A(?:{'|'.join(regexes)})\z")
 
 
 def _open_folders(recursive: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

@@ -34,6 +34,7 @@ def deduplicate_plays(messages: Stream, output: str, unusable_output: str) -> St
 
     def first_sightings(rows: DataFrame) -> DataFrame:
         plays = decode_plays(rows.select("value", F.struct("topic", *POSITION, "value").alias("message")))
+        # In a stream this is the time of the batch, and stays the same when the batch is redone.
         plays = plays.withColumn("batch_time", F.current_timestamp())
         incomplete = F.isnull("user_id") | F.isnull("track_id") | F.isnull("timestamp")
         # An unusable message keeps its position, so it equals no other and one pass serves both outputs.

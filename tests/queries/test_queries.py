@@ -79,6 +79,11 @@ def test_filters_and_column_choices_reach_the_scan(spark, data_dir):
     assert "EqualTo(department_id,1)" in plan and "hire_date" not in plan
 
 
+def test_the_staff_report_shuffles_employees_only_to_sort_them(spark, data_dir):
+    plan = physical_plan(workforce.staff_with_department_figures(spark, data_dir))
+    assert "hashpartitioning" not in plan and plan.count("rangepartitioning") == 1
+
+
 def test_order_quantiles_are_amounts_of_nearly_the_right_rank(spark, data_dir):
     sorted_amounts = f"""
         SELECT date_trunc('month', created_at)::DATE, list(amount ORDER BY amount) FROM ({shop_sql.COUNTED_ORDERS})
