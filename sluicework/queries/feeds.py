@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from sluicework.operators.frames import labelled, stack
 from sluicework.plans import posts, tokens
+from sluicework.plans.snapshot_checks import read_snapshots
 from sluicework.schemas import TOKENS
 from sluicework.sources.catalog import Dataset
+from sluicework.sources.csv_files import named_field
 from sluicework.sources.rest import HttpClient, RetryPolicy, fetch_pages, recorded_answers
+from sluicework.sources.stores import Stores
 from sluicework.sources.tables import read_table
 from sluicework.storage import scratch_path
 
@@ -75,6 +78,15 @@ def token_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokens.normalize(_token_pages(spark, data_dir))
 
 
+def backed_up_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Back up each run's raw token records, and return their main text fields as read back."""
+    folder = scratch_path(spark, "backups")
+    tokens.fetch_and_back_up(_requests(spark, data_dir, "tokens"), recorded_answers, folder)
+    records = read_snapshots(Stores(spark, {"backups": folder}), [tokens.BACKUP_FILES]).records
+    fields = (named_field(name).alias(name) for name in ("address", "ticker", "name", "description"))
+    return records.select(F.col("path").alias("filename"), *fields)
+
+
 def collected_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the collector on a working copy of the token table, and return it with each row's fate."""
     dataset = Dataset.scratch(spark, data_dir, [tokens.TABLE])

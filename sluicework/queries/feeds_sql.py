@@ -41,6 +41,15 @@ def _records(pages: str) -> str:
     """
 
 
+def _runs(feed: str, prefix: str) -> str:
+    return f"""
+    SELECT run_at, requests, concat_ws('_', '{prefix}', stamp, nullif(run_no, 1)) || '.csv' AS snapshot
+    FROM (SELECT run_at, count(*) AS requests, strftime(run_at, '%Y%m%d_%H%M%S') AS stamp,
+                 row_number() OVER (PARTITION BY stamp ORDER BY run_at) AS run_no
+          FROM api_responses WHERE feed = '{feed}' GROUP BY run_at)
+    """
+
+
 def _field(name: str, json_types: str = "'VARCHAR'") -> str:
     return f"if(json_type(record, '$.{name}') IN ({json_types}), record ->> '$.{name}', NULL)"
 
@@ -82,13 +91,13 @@ snapshots AS (
     FROM records GROUP BY run_at
 )
 SELECT run_at, requests, requests - coalesce(fruitful, 0) AS failed_requests,
-       if(records > 0, strftime(run_at, 'api_data_%Y%m%d_%H%M%S.csv'), NULL) AS filename,
+       if(records > 0, snapshot, NULL) AS filename,
        coalesce(records, 0) AS row_count, coalesce(len(header), 0)::INT AS column_count,
        list_has_all(header, ['id', 'title', 'body']) AS has_required_columns, no_empty_required,
        ids = records AS unique_ids, kinds = records AS no_duplicates, valid_types,
        CASE WHEN records ISNULL THEN 'failed' WHEN no_empty_required AND no_duplicates THEN 'valid'
             ELSE 'invalid' END AS status
-FROM (SELECT run_at, count(*) AS requests FROM api_responses WHERE feed = 'posts' GROUP BY run_at)
+FROM ({_runs("posts", "api_data")})
 LEFT JOIN snapshots USING (run_at)
 """
 
@@ -116,6 +125,13 @@ SELECT request_id, run_at,
 FROM counted
 """
 
+BACKED_UP_TOKENS = f"""
+SELECT snapshot AS filename, nullif(record ->> '$.address', '') AS address,
+       nullif(record ->> '$.ticker', '') AS ticker, nullif(record ->> '$.name', '') AS name,
+       nullif(record ->> '$.description', '') AS description
+FROM ({_records(_TOKEN_PAGES)}) JOIN ({_runs("tokens", "token_data")}) USING (run_at)
+"""
+
 TOKEN_RECORDS = f"""
 SELECT request_id, position, {_field("name")} AS name, {_field("ticker")} AS symbol, {_field("address")} AS address,
        {_field("chain")} AS chain, {_field("description")} AS description, {_field("imageUrl")} AS image_url,

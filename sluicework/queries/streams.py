@@ -62,6 +62,13 @@ def hourly_sensor_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensors.read_hourly_statistics(spark, output)
 
 
+def late_sensor_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings that the hourly statistics leave out because they came over two hours late."""
+    subscriber, late_output = _new_subscriber(spark, data_dir, messages.SENSOR_TOPIC), scratch_path(spark, "late")
+    sensors.keep_hourly_statistics(subscriber, scratch_path(spark, "hours"), late_output).awaitTermination()
+    return sensors.read_late_messages(spark, late_output)
+
+
 def click_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's visits, separated by more than thirty idle minutes."""
     output = scratch_path(spark, "sessions")

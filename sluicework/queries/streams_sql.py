@@ -34,6 +34,12 @@ WHERE sensor_id NOTNULL AND m.timestamp BETWEEN 0 AND 4e9 AND epoch(appended_at)
 GROUP BY ALL
 """
 
+LATE_SENSOR_MESSAGES = f"""
+SELECT partition_no, offset_no, appended_at, sensor_id, m.timestamp, temperature, humidity, pressure
+FROM ({SENSOR_MESSAGES}) m
+WHERE sensor_id NOTNULL AND m.timestamp BETWEEN 0 AND 4e9 AND epoch(appended_at) - m.timestamp > 7200
+"""
+
 CLICK_SESSIONS = f"""
 WITH marked AS (
     SELECT user_id, timestamp_dt,

@@ -20,6 +20,10 @@ CLIMATE = ("temperature", "humidity", "pressure")
 
 _ARRIVAL_ORDER = ("appended_at", *POSITION)
 _TOTALS_COLUMNS = "sensor_id string, total double, count bigint"
+_LATE_COLUMNS = (
+    "partition_no bigint, offset_no bigint, appended_at timestamp_ntz, sensor_id string, timestamp double, "
+    "temperature double, humidity double, pressure double"
+)
 _SUBTOTAL_COLUMNS = (
     "sensor_id string, window_start timestamp_ntz, readings bigint, min_temperature double, "
     "max_temperature double, " + ", ".join(f"{name}_sum double, {name}_count bigint" for name in CLIMATE)
@@ -101,5 +105,10 @@ def read_hourly_statistics(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
+def read_late_messages(spark: SparkSession, late_output: str) -> DataFrame:
+    """The decoded messages that :func:`keep_hourly_statistics` set aside."""
+    return read_output(spark, late_output, _LATE_COLUMNS)
+
+
 def _totals_folder(checkpoint: str) -> str:
     return join_path(checkpoint, "sensor_totals")
