@@ -7,11 +7,11 @@ Next to the snapshots, the output folder gets three folders of JSON lines: ``man
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluicework.plans.snapshot_checks import POST_COLUMNS, parts_of, read_snapshots, require_valid, validate
+from sluicework.plans.snapshot_checks import POST_COLUMNS, read_snapshots, require_valid, validate
 from sluicework.session import run_together
-from sluicework.sources.payloads import fields_as_text, shortfall_message, unwrap, with_record_counts
+from sluicework.sources.payloads import Envelope, fields_as_text, shortfall_message, unwrap, with_record_counts
 from sluicework.sources.rest import Client, RetryPolicy, fetch_pages
-from sluicework.sources.snapshots import with_snapshot_names, write_snapshots
+from sluicework.sources.snapshots import parts_of, snapshot_pages, with_snapshot_names
 from sluicework.sources.stores import Stores
 from sluicework.storage import join_path, materialize
 
@@ -62,10 +62,7 @@ def snapshot_runs(
     """
     spark = requests.sparkSession
     pages = fetch_pages(with_snapshot_names(requests, SNAPSHOT_PREFIX), client, policy)
-
-    records = unwrap(pages.select("request_id", "snapshot", "body"))
-    records = records.withColumn("fields", fields_as_text(F.col("record")))
-    names = write_snapshots(records, folder, ["request_id", "position"], POST_COLUMNS, byte_order_mark=True)
+    names = snapshot_pages(pages, Envelope(), folder, leading_columns=POST_COLUMNS, byte_order_mark=True)
     findings = validate(read_snapshots(Stores(spark, {"output": folder}), [*map(parts_of, names)]))
 
     outcomes = materialize(request_outcomes(pages), "outcomes")

@@ -14,6 +14,7 @@ from sluicework.functions.text import is_decimal_number
 from sluicework.operators.frames import small_frame
 from sluicework.schemas import ddl
 from sluicework.sources.csv_files import FILE, CsvFiles, headed_fields, named_field, read_csv_files
+from sluicework.sources.snapshots import parts_of, snapshot_of
 from sluicework.sources.stores import Stores
 from sluicework.storage import materialize
 
@@ -43,18 +44,15 @@ class LatestSnapshot:
     rows: DataFrame
 
 
-def parts_of(snapshot: str) -> str:
-    """The pattern of the part files in a snapshot folder."""
-    return f"{snapshot}/part-*.csv"
-
-
-def read_snapshots(stores: Stores, patterns: Sequence[str], listing: DataFrame | None = None) -> CsvFiles:
+def read_snapshots(
+    stores: Stores, patterns: Sequence[str], listing: DataFrame | None = None, usual_width: int = _USUAL_WIDTH
+) -> CsvFiles:
     """Parse the matching files, taking the parts of a snapshot folder as one file."""
-    csv = read_csv_files(stores, patterns, _USUAL_WIDTH, widen=True, listing=listing)
-    files = csv.files.groupBy("store", _snapshot_path().alias("path")).agg(
+    csv = read_csv_files(stores, patterns, usual_width, widen=True, listing=listing)
+    files = csv.files.groupBy("store", snapshot_of(F.col("path")).alias("path")).agg(
         F.max("header").alias("header"), F.sum("record_count").alias("record_count")
     )
-    return CsvFiles(files, csv.records.withColumn("path", _snapshot_path()))
+    return CsvFiles(files, csv.records.withColumn("path", snapshot_of(F.col("path"))))
 
 
 def validate(snapshots: CsvFiles, rules: SnapshotRules = SnapshotRules()) -> DataFrame:
@@ -116,7 +114,7 @@ def read_latest_snapshot(
     stores: Stores, pattern: str = SNAPSHOTS, columns: Sequence[str] = POST_COLUMNS
 ) -> LatestSnapshot:
     """Read only the snapshot that was modified last: its ``store``, ``path`` and ``columns`` as text."""
-    listing = stores.list_files(pattern, parts_of(pattern)).withColumn("snapshot", _snapshot_path())
+    listing = stores.list_files(pattern, parts_of(pattern)).withColumn("snapshot", snapshot_of(F.col("path")))
     listing = materialize(listing, "listing")
     newest = listing.orderBy(F.desc("modified_at"), F.desc("snapshot"), F.desc("store")).first()
     if newest is None:
@@ -130,9 +128,5 @@ def read_latest_snapshot(
     return LatestSnapshot("read", records.select(*FILE, *(named_field(name).alias(name) for name in columns)))
 
 
-def _snapshot_path() -> Column:
-    return F.regexp_replace("path", r"(?<=\.csv)/part-[^/]*\.csv\z", "")
-
-
 def _any(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions, F.lit(False))

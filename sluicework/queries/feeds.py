@@ -82,7 +82,7 @@ def backed_up_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Back up each run's raw token records, and return their main text fields as read back."""
     folder = scratch_path(spark, "backups")
     tokens.fetch_and_back_up(_requests(spark, data_dir, "tokens"), recorded_answers, folder)
-    records = read_snapshots(Stores(spark, {"backups": folder}), [tokens.BACKUP_FILES]).records
+    records = read_snapshots(Stores(spark, {"backups": folder}), [tokens.BACKUP_FILES], usual_width=len(TOKENS)).records
     fields = (named_field(name).alias(name) for name in ("address", "ticker", "name", "description"))
     return records.select(F.col("path").alias("filename"), *fields)
 

@@ -35,7 +35,7 @@ GROUP BY ALL
 """
 
 LATE_SENSOR_MESSAGES = f"""
-SELECT partition_no, offset_no, appended_at, sensor_id, m.timestamp, temperature, humidity, pressure
+SELECT partition_no, offset_no, appended_at, sensor_id, m.timestamp, temperature, humidity, pressure, value
 FROM ({SENSOR_MESSAGES}) m
 WHERE sensor_id NOTNULL AND m.timestamp BETWEEN 0 AND 4e9 AND epoch(appended_at) - m.timestamp > 7200
 """

@@ -9,7 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from sluicework.functions.json_values import json_bytes
 from sluicework.functions.times import SECONDS_PER_HOUR, epoch_seconds, from_epoch
 from sluicework.operators.running import running_totals
-from sluicework.sources.messages import AVERAGE_TOPIC, POSITION, decode_sensor_messages, decode_sensor_values
+from sluicework.sources.messages import (
+    AVERAGE_TOPIC,
+    POSITION,
+    SENSOR_MEASURES,
+    decode_sensor_messages,
+    decode_sensor_values,
+)
 from sluicework.storage import RecentVersions, join_path, subfolders, write_once
 from sluicework.streaming.runner import Batch, Stream, read_output
 from sluicework.streaming.topics import MessageLog
@@ -20,9 +26,8 @@ CLIMATE = ("temperature", "humidity", "pressure")
 
 _ARRIVAL_ORDER = ("appended_at", *POSITION)
 _TOTALS_COLUMNS = "sensor_id string, total double, count bigint"
-_LATE_COLUMNS = (
-    "partition_no bigint, offset_no bigint, appended_at timestamp_ntz, sensor_id string, timestamp double, "
-    "temperature double, humidity double, pressure double"
+_LATE_COLUMNS = "partition_no bigint, offset_no bigint, appended_at timestamp_ntz, sensor_id string, " + ", ".join(
+    f"{name} double" for name in SENSOR_MEASURES
 )
 _SUBTOTAL_COLUMNS = (
     "sensor_id string, window_start timestamp_ntz, readings bigint, min_temperature double, "
