@@ -6,7 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_HOUR = 3_600
-SECONDS_PER_DAY = 86_400
 
 _ISO_LOCAL = r"(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d(?::\d\d(?:[.,]\d+)?)?"
 _ISO_ZONE = r"Z|[+-]\d\d(?::?\d\d)?"
@@ -18,11 +17,14 @@ def utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
 
+def as_utc(moment: datetime) -> datetime:
+    """The moment in UTC. One without a zone is taken to be in UTC already."""
+    return moment.replace(tzinfo=UTC) if moment.tzinfo is None else moment.astimezone(UTC)
+
+
 def local_time(moment: datetime) -> Column:
     """A ``timestamp_ntz`` literal. ``F.lit`` would read the datetime in this machine's zone."""
-    if moment.tzinfo is not None:
-        moment = moment.astimezone(UTC).replace(tzinfo=None)
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.lit(as_utc(moment).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
 
 
 def _epoch() -> Column:
@@ -58,6 +60,11 @@ def epoch_seconds(time: Column) -> Column:
     return (time - _epoch()).cast("decimal(18,6)")
 
 
+def whole_seconds(time: Column) -> Column:
+    """The number of the second, since 1970-01-01, in which a ``timestamp_ntz`` lies."""
+    return F.floor(epoch_seconds(time)).cast("bigint")
+
+
 def utc_time(instant: Column) -> Column:
     """The UTC clock time of an instant."""
     return from_epoch(F.unix_micros(instant), "MICROSECOND")

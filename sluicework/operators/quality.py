@@ -12,6 +12,7 @@ A :class:`Suite` applies tests by name, as declared per table and column::
     ).results(spark.table)
 """
 
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import groupby
@@ -113,12 +114,18 @@ class Suite:
         return stack(counts).withColumn("passed", F.col("failures") == 0)
 
     def offenders(self, read: TableReader, value_type: str = "string") -> DataFrame:
-        """What every check returns, after its labels, with the tested value as ``offending_value``."""
-        return stack(
-            labelled(check.offenders(read), **check.labels).withColumn(
-                "offending_value", F.col(check.column).cast(value_type)
-            )
+        """What every check returns, after its labels, with the tested value as ``offending_value``.
+
+        A column name that has different types in different tables is reported as text.
+        """
+        found = [
+            labelled(check.offenders(read), **check.labels, offending_value=F.col(check.column).cast(value_type))
             for check in self.checks
+        ]
+        types_per_name = Counter(name for name, _ in {column for rows in found for column in rows.dtypes})
+        return stack(
+            rows.withColumns({name: rows[name].cast("string") for name in rows.columns if types_per_name[name] > 1})
+            for rows in found
         )
 
 

@@ -24,6 +24,8 @@ def leading_rows(rows: DataFrame, order: Sequence[Column | str], limit: int, off
     """The ``limit`` rows after the first ``offset``, each with its ``position`` in the order, from 1."""
     if limit < 0 or offset < 0:
         raise ValueError("limit and offset must not be negative")
+    if "position" in rows.columns:
+        raise ValueError("The rows have a column 'position' already; rename it first")
     end = offset + limit
     if end > MAX_MERGED_ROWS:
         numbered = number_rows(rows, order, "position", keep_order=True).filter(F.col("position") <= end)
@@ -46,17 +48,17 @@ def page(
 
 
 def top_per_group(
-    rows: DataFrame, group: Sequence[Column | str], order: Sequence[Column | str], limit: int
+    rows: DataFrame, group: Sequence[Column | str], order: Sequence[Column | str], limit: int, name: str = "rank"
 ) -> DataFrame:
-    """The first ``limit`` rows of each group, with their ``rank`` from 1.
+    """The first ``limit`` rows of each group, with their rank from 1 in column ``name``.
 
     For limits up to 1000, Spark cuts every group down in each task before it shuffles, so a huge group
     costs no more than any other.
     """
     rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    return rows.withColumn("rank", rank).filter(F.col("rank") <= limit)
+    return rows.withColumn(name, rank).filter(F.col(name) <= limit)
 
 
 def first_per_key(rows: DataFrame, key: str, order: Column | str) -> DataFrame:
     """For each value of ``key``, the whole row with the smallest ``order``."""
-    return top_per_group(rows, [key], [order], 1).drop("rank")
+    return top_per_group(rows, [key], [order], 1, "_rank").drop("_rank")

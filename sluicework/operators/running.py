@@ -37,13 +37,16 @@ def running_totals(
         subtotals = subtotals.unionByName(opening.select(key, F.lit(-1).alias(_SLICE), "total", "count"))
 
     earlier_slices = Window.partitionBy(key).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    carried_in = subtotals.withColumns(
-        {name: F.zeroifnull(F.sum(name).over(earlier_slices)) for name in ("total", "count")}
+    # Structs match even on a null key, and the join and the window share one shuffle on this one.
+    part = F.struct(key, _SLICE).alias("_part")
+    carried_in = subtotals.select(
+        part, *(F.zeroifnull(F.sum(name).over(earlier_slices)).alias(name) for name in ("total", "count"))
     )
-    so_far = Window.partitionBy(key, _SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    per_row = sliced.join(carried_in, [key, _SLICE]).select(
+    so_far = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    with_carry = sliced.select("*", part).join(carried_in, "_part")
+    per_row = with_carry.select(
         *rows.columns,
-        (F.col("total") + F.sum(value).over(so_far)).alias("total"),
+        (F.col("total") + F.zeroifnull(F.sum(value).over(so_far))).alias("total"),
         (F.col("count") + F.count(value).over(so_far)).alias("count"),
     )
     closing = subtotals.groupBy(key).agg(F.sum("total").alias("total"), F.sum("count").alias("count"))

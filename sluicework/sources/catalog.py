@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from sluicework.operators.frames import labelled, small_frame, stack
 from sluicework.schemas import TABLES, Schema, ddl, quote_name
 from sluicework.sources.tables import table_path
-from sluicework.storage import join_path, qualify, scratch_path, unique_name, write_once
+from sluicework.storage import join_path, qualify, scratch_path, unique_name
 
 
 class Dataset:
@@ -82,7 +82,8 @@ class Dataset:
         stored = self.read(table)
         if rows.dtypes != stored.dtypes:
             raise ValueError(f"Table {table} has columns {stored.dtypes}, not {rows.dtypes}")
-        folder = write_once(rows, self.versions_folder(table), version or unique_name("version"))
+        folder = join_path(self.versions_folder(table), version or unique_name("version"))
+        rows.write.parquet(folder)
         self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET LOCATION {_text_literal(folder)}")
         return self.read(table)
 
@@ -96,6 +97,15 @@ class Dataset:
         location = {row.col_name: row.data_type for row in details}["Location"]
         return location.rpartition("/")[2]
 
+    def properties(self, table: str) -> dict[str, str]:
+        """The notes that the catalog keeps on a table. They outlast a :meth:`swap`."""
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(table)}").collect())
+
+    def set_property(self, table: str, name: str, value: str) -> None:
+        """Keep a note on a table."""
+        assignment = f"{_text_literal(name)} = {_text_literal(value)}"
+        self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET TBLPROPERTIES ({assignment})")
+
     def define_view(self, view: str, query: str) -> DataFrame:
         """Create or replace a view, which follows its tables when they are rebuilt, and return it."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(view)} AS {query}")

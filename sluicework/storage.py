@@ -49,11 +49,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
-def subfolders(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the published folders directly inside ``folder``; none if it does not exist."""
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of what has been published directly inside ``folder``; none if it does not exist."""
     filesystem, location = _locate(spark, folder)
     entries = filesystem.listStatus(location) if filesystem.exists(location) else []
-    names = (entry.getPath().getName() for entry in entries if entry.isDirectory())
+    names = (entry.getPath().getName() for entry in entries)
     return sorted(name for name in names if not name.startswith("_"))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sluicework.functions.times import whole_seconds
 from sluicework.operators.sessions import merge_spans
 from sluicework.sources.messages import decode_clicks
 from sluicework.streaming.runner import Batch, Stream, read_output
@@ -19,7 +20,8 @@ IDLE_LIMIT = timedelta(minutes=30)
 
 _SESSION = ("user_id", "session_start", "session_end", "click_count")
 _LEDGER_COLUMNS = (
-    "user_id string, session_start timestamp_ntz, session_end timestamp_ntz, click_count bigint, weight bigint"
+    "user_id string, session_start timestamp_ntz, session_end timestamp_ntz, click_count bigint, weight bigint, "
+    "end_second bigint"
 )
 
 
@@ -31,7 +33,7 @@ def keep_sessions(messages: Stream, output: str, idle_limit: timedelta = IDLE_LI
         touched = _net(_within_reach(ledger, batch.rows, idle_limit)).drop("weight")
         merged = merge_spans(touched.unionByName(batch.rows), "user_id", "click_count", idle_limit)
         entries = merged.withColumn("weight", F.lit(1)).unionByName(touched.withColumn("weight", F.lit(-1)))
-        batch.append(_net(entries), output)
+        batch.append(_net(entries).withColumn("end_second", whole_seconds(F.col("session_end"))), output)
 
     return messages.transform(_click_spans).for_each_batch(update_ledger, cache=True)
 
@@ -51,9 +53,12 @@ def _net(entries: DataFrame) -> DataFrame:
 
 
 def _within_reach(ledger: DataFrame, clicks: DataFrame, idle_limit: timedelta) -> DataFrame:
-    """The entries that the clicks could extend. The overall bound lets Parquet skip the older files."""
+    """The entries that the clicks could extend.
+
+    The overall bound lets Parquet skip the older files, which it does for a number but not for a ``timestamp_ntz``.
+    """
     reach_from, reach_to = F.min("session_start") - idle_limit, F.max("session_end") + idle_limit
-    recent = ledger.filter(F.col("session_end") >= clicks.agg(reach_from).scalar())
+    recent = ledger.filter(F.col("end_second") >= clicks.agg(whole_seconds(reach_from)).scalar())
     reach = clicks.groupBy("user_id").agg(reach_from.alias("reach_from"), reach_to.alias("reach_to"))
     overlaps = (F.col("session_end") >= F.col("reach_from")) & (F.col("session_start") <= F.col("reach_to"))
     return recent.join(reach, "user_id").filter(overlaps).select(*ledger.columns)

@@ -44,12 +44,20 @@ class Stream:
         """The session that the stream belongs to."""
         return self.rows.sparkSession
 
+    @property
+    def id(self) -> str:
+        """A name that lasts as long as the checkpoint."""
+        return remember(self.spark, self.checkpoint, "stream_id", unique_name("stream"))
+
     def transform(self, change: Callable[[DataFrame], DataFrame]) -> "Stream":
         """The same stream with transformed rows."""
         return replace(self, rows=change(self.rows))
 
     def append_to(self, output: str | None, sink: str = "parquet") -> StreamingQuery:
         """Start appending each batch's rows to a folder, exactly once, or to a sink such as ``console``."""
+        # Spark's file sink knows batches by number alone, and would take those of a second stream as written.
+        if output and remember(self.spark, output, "_stream_id", self.id) != self.id:
+            raise ValueError(f"{output} belongs to a stream with another checkpoint; choose a new folder")
         return self._writer().outputMode("append").format(sink).start(output and str(output))
 
     def for_each_batch(
@@ -60,7 +68,7 @@ class Stream:
         Ask for ``cache`` if it uses the rows more than once or the stream keeps state. Spark saves state only as
         the rows are read, which a redone batch that finds its output written would skip.
         """
-        stream_id = remember(self.spark, self.checkpoint, "stream_id", unique_name("stream"))
+        stream_id = self.id
 
         def process(rows: DataFrame, number: int) -> None:
             try:

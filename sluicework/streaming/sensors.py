@@ -16,7 +16,7 @@ from sluicework.sources.messages import (
     decode_sensor_messages,
     decode_sensor_values,
 )
-from sluicework.storage import RecentVersions, join_path, subfolders, write_once
+from sluicework.storage import RecentVersions, join_path, names_in, write_once
 from sluicework.streaming.runner import Batch, Stream, read_output
 from sluicework.streaming.topics import MessageLog
 
@@ -50,7 +50,7 @@ def publish_running_averages(messages: Stream, log: MessageLog, topic: str = AVE
         opening = read_sensor_totals(batch.rows.sparkSession, messages.checkpoint, before=batch.name)
         totals = running_totals(batch.rows, "sensor_id", _ARRIVAL_ORDER, "value", opening)
         averages = totals.per_row.withColumn("avg", F.col("total") / F.col("count"))
-        log.publish(batch, topic, averages.select(*_ARRIVAL_ORDER, json_bytes(["sensor_id", "avg"]).alias("value")))
+        log.publish(batch, topic, averages.select(*POSITION, json_bytes(["sensor_id", "avg"]).alias("value")))
         with versions.adding(join_path(folder, batch.name)):
             write_once(totals.closing, folder, batch.name)
 
@@ -61,7 +61,7 @@ def publish_running_averages(messages: Stream, log: MessageLog, topic: str = AVE
 def read_sensor_totals(spark: SparkSession, checkpoint: str, before: str | None = None) -> DataFrame:
     """``sensor_id, total, count`` as last saved by the averaging job, or as they stood before a batch."""
     folder = _totals_folder(checkpoint)
-    saved = [name for name in subfolders(spark, folder) if before is None or name < before]
+    saved = [name for name in names_in(spark, folder) if before is None or name < before]
     return read_output(spark, join_path(folder, max(saved, default="none")), _TOTALS_COLUMNS)
 
 

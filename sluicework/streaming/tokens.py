@@ -6,7 +6,7 @@ from sluicework.plans.tokens import COLLECTOR_POLICY, TABLE, merge_pages
 from sluicework.schemas import TOKENS
 from sluicework.sources.catalog import Dataset
 from sluicework.sources.rest import Client, RetryPolicy, fetch_pages
-from sluicework.storage import RecentVersions, join_path
+from sluicework.storage import RecentVersions, join_path, unique_name
 from sluicework.streaming.runner import Batch, Stream
 
 COLLECTOR_INTERVAL = "30 minutes"
@@ -17,16 +17,21 @@ def keep_tokens_current(
 ) -> StreamingQuery:
     """Start fetching each batch of page requests and upserting its records into the token table.
 
-    Every version of the table is named after the batch that made it. A batch that comes again after a
-    failure finds its own name there and changes nothing.
+    The table notes the last batch that it holds, and its version is named after the batch that made it. A batch
+    that comes again after a failure finds itself in one or the other, and changes nothing.
     """
     dataset.ensure(TABLE, TOKENS)
     versions = RecentVersions(dataset.spark)
 
     def merge(batch: Batch) -> None:
-        if batch.rows.isEmpty() or dataset.version(TABLE) == batch.name:
-            return
-        with versions.adding(join_path(dataset.versions_folder(TABLE), batch.name)):
-            merge_pages(dataset, fetch_pages(batch.rows, client, policy), batch.name)
+        progress = f"last_batch.{batch.stream_id}"
+        due = int(dataset.properties(TABLE).get(progress, -1)) + 1
+        if batch.number > due:
+            raise RuntimeError(f"Table {TABLE} lacks this stream's earlier batches; was its catalog not kept?")
+        if batch.number == due and not dataset.version(TABLE).startswith(batch.name) and not batch.rows.isEmpty():
+            version = unique_name(batch.name)
+            with versions.adding(join_path(dataset.versions_folder(TABLE), version)):
+                merge_pages(dataset, fetch_pages(batch.rows, client, policy), version)
+        dataset.set_property(TABLE, progress, str(batch.number))
 
     return requests.for_each_batch(merge)

@@ -5,7 +5,7 @@ Whatever the log, a message has ``topic, partition_no, offset_no, appended_at, v
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import UTC, datetime
+from datetime import datetime
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sluicework.functions.json_values import json_bytes
-from sluicework.functions.times import local_time, utc_now, utc_time
+from sluicework.functions.times import as_utc, local_time, utc_now, utc_time
 from sluicework.schemas import TOPIC_MESSAGES, ddl
 from sluicework.sources.tables import stream_parquet
-from sluicework.storage import join_path, remember
+from sluicework.storage import join_path, names_in, remember
 from sluicework.streaming.runner import Batch, Stream, read_output
 
 MESSAGE = {**TOPIC_MESSAGES, "key": "binary"}
@@ -28,6 +28,7 @@ _DELIVERY_COLUMNS = (
 )
 # ``monotonically_increasing_id`` counts the rows of a task in this many bits.
 _ROW_BITS = 33
+_PARTITIONS_PER_PUBLISHER = 10_000_000
 
 
 class MessageLog(Protocol):
@@ -59,18 +60,23 @@ class FolderLog:
         return read_output(spark, self.path, ddl(MESSAGE)).filter(F.col("topic") == topic)
 
     def publish(self, batch: Batch, topic: str, messages: DataFrame) -> None:
-        """Messages that carry the position and time of the message they answer keep them."""
-        row_in_task = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
-        columns = {
-            "partition_no": F.spark_partition_id(),
-            "offset_no": row_in_task + (batch.number << _ROW_BITS),
-            "appended_at": local_time(utc_now()),
-            **{name: F.col(name) for name in messages.columns},
-            "topic": F.lit(topic),
-            "key": F.lit(None),
-        }
-        complete = messages.select(*(columns[name].cast(sql_type).alias(name) for name, sql_type in MESSAGE.items()))
-        batch.append(complete, join_path(self.path, topic))
+        """Each publisher has partitions of its own. Rows that carry a position, as answers do, keep it there."""
+        folder = join_path(self.path, topic)
+        spark, publishers = messages.sparkSession, join_path(folder, "_publishers")
+        publisher_no = int(remember(spark, publishers, batch.stream_id, str(len(names_in(spark, publishers)))))
+        if "offset_no" not in messages.columns:
+            row_in_task = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
+            position = {"partition_no": F.spark_partition_id(), "offset_no": row_in_task + (batch.number << _ROW_BITS)}
+            messages = messages.withColumns(position)
+        complete = messages.withColumns(
+            {
+                "topic": F.lit(topic),
+                "partition_no": F.col("partition_no").cast("bigint") + publisher_no * _PARTITIONS_PER_PUBLISHER,
+                "appended_at": local_time(utc_now()),
+                "key": F.lit(None).cast("binary"),
+            }
+        )
+        batch.append(complete.select(*MESSAGE), folder)
 
 
 @dataclass(frozen=True)
@@ -87,7 +93,7 @@ class KafkaLog:
         options |= {"subscribe": ",".join(topics)} if topics else {"subscribePattern": ".*"}
         if since is None:
             return options | {"startingOffsets": "earliest"}
-        millis = int(since.replace(tzinfo=UTC).timestamp() * 1000)
+        millis = int(as_utc(since).timestamp() * 1000)
         return options | {"startingTimestamp": str(millis), "startingOffsetsByTimestampStrategy": "latest"}
 
     def stream(self, spark: SparkSession, topics: Sequence[str], since: datetime | None) -> DataFrame:

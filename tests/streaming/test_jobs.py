@@ -3,6 +3,9 @@ from collections import defaultdict
 from datetime import UTC, datetime, timedelta
 from statistics import fmean
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from sluicework.plans import tokens
 from sluicework.plans.recommender import Catalogue
 from sluicework.schemas import API_RESPONSES, ddl
@@ -146,3 +149,22 @@ def test_the_token_stream_equals_one_collection_despite_a_crash(spark, dataset,
     at_once = Dataset.scratch(spark)
     tokens.initialize(requests, recorded_answers, at_once)
     assert_rows(dataset.read("tokens"), at_once.read("tokens"))
+
+
+def test_the_token_stream_neither_undoes_other_jobs_nor_resumes_on_a_lost_table(
+    spark, dataset, tmp_path, crash_before_commit
+):
+    def collect(*records):
+        if records:
+            token_requests(spark, (1, records)).write.parquet(str(tmp_path / "inbox"), "append")
+        arrived = stream_parquet(spark, tmp_path / "inbox", ddl(API_RESPONSES))
+        return keep_tokens_current(Stream(arrived, tmp_path / "checkpoint"), recorded_answers, dataset)
+
+    crash_before_commit(lambda: collect({"address": None}))
+    tokens.initialize(token_requests(spark, (2, [{"address": "meanwhile"}])), recorded_answers, dataset)
+    collect().awaitTermination()
+    assert_rows(dataset.read("tokens").select("id", "address"), [(1, None), (2, "meanwhile")])
+
+    spark.sql(f"DROP TABLE {dataset.qualified('tokens')}")
+    with pytest.raises(StreamingQueryException, match="earlier batches"):
+        collect({"address": "later"}).awaitTermination()

@@ -12,6 +12,7 @@ from sluicework.sources.tables import stream_parquet
 from sluicework.streaming import topics
 from sluicework.streaming.consumers import consume
 from sluicework.streaming.runner import Stream, stop_cleanly
+from sluicework.streaming.sensors import publish_running_averages
 from tests.support import assert_rows, column_of, rows_of, table
 
 
@@ -33,6 +34,23 @@ def test_a_consumer_stops_on_request_and_resumes_where_it_was(spark, topic, tmp_
     )
 
 
+def test_an_output_is_not_shared_with_a_second_checkpoint(topic, tmp_path):
+    topic.send({"user_id": "a"})
+    consume(topic.subscriber("first"), decode_clicks, tmp_path / "clicks").awaitTermination()
+    with pytest.raises(ValueError, match="another checkpoint"):
+        consume(topic.subscriber("second"), decode_clicks, tmp_path / "clicks")
+
+
+def test_publishers_never_share_a_position_and_stamp_the_time_of_publication(spark, topic):
+    topic.send({"sensor_id": "a", "value": 1}, {"sensor_id": "a", "value": 2})
+    started = utc_now()
+    for publisher in ("first", "second"):
+        publish_running_averages(topic.subscriber(publisher), topic.log, "averages").awaitTermination()
+    published = topic.log.read(spark, "averages")
+    assert published.select("partition_no", "offset_no").distinct().count() == 4
+    assert min(column_of(published, "appended_at")) >= started
+
+
 def test_a_consumer_without_an_output_prints(topic):
     topic.send({"user_id": "a"})
     printing = consume(topic.subscriber(), decode_clicks, None)
@@ -85,7 +103,8 @@ def test_kafka_options_and_columns(spark):
         "subscribe": "a,b",
         "startingOffsets": "earliest",
     }
-    assert log.source_options([], datetime(1970, 1, 1, 0, 1))["startingTimestamp"] == "60000"
+    for since in ("1970-01-01T00:01", "1970-01-01T02:01+02:00"):
+        assert log.source_options([], datetime.fromisoformat(since))["startingTimestamp"] == "60000"
 
     columns = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
     messages = topics.from_kafka(

@@ -49,7 +49,7 @@ def test_only_versions_of_this_run_are_ever_removed(spark, tmp_path):
     for number in range(5):
         with versions.adding(path := str(tmp_path / f"v{number}")):
             Path(path).mkdir(exist_ok=True)
-    assert storage.subfolders(spark, tmp_path) == ["v0", "v3", "v4"]
+    assert storage.names_in(spark, tmp_path) == ["v0", "v3", "v4"]
 
 
 def test_settings_are_restored_after_an_error(spark):
