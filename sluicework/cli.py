@@ -14,7 +14,7 @@ from threading import Event
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from sluicework.errors import DataQualityError, UnknownTrackError
+from sluicework.errors import IO_FAILURES, DataQualityError, UnknownTrackError, describe
 from sluicework.functions.times import utc_now
 from sluicework.operators.frames import small_frame
 from sluicework.operators.statements import run_query
@@ -119,6 +119,15 @@ def _database(args: Namespace) -> Database:
     return Database(args.jdbc_url, dict(_pair(line) for line in lines if "=" in line))
 
 
+def _tracks(spark: SparkSession, args: Namespace) -> DataFrame:
+    return recommender.with_load_positions(spark.table(args.table))
+
+
+def _require_loaded(load: landing.Load, dataset: str) -> None:
+    if refused := load.files.filter("status = 'failed'").count():
+        raise JobFailedError(f"{refused} files were refused; see table {dataset}.{landing.LOAD_LOG}")
+
+
 def _requests(spark: SparkSession, args: Namespace) -> DataFrame:
     if not args.requests[0].startswith(("http://", "https://")):
         return spark.read.parquet(*args.requests)
@@ -186,15 +195,16 @@ def _discover(spark: SparkSession, args: Namespace) -> DataFrame:
 def _load_csv(spark: SparkSession, args: Namespace) -> DataFrame:
     """Append CSV objects to a table. Fails, after loading the others, if any is refused."""
     load = landing.load_objects(_stores(spark, args), args.objects, Dataset(spark, args.dataset), args.table)
-    if refused := load.files.filter("status = 'failed'").count():
-        raise JobFailedError(f"{refused} files were refused; see table {args.dataset}.{landing.LOAD_LOG}")
+    _require_loaded(load, args.dataset)
     return load.files
 
 
 @_command("load-sales", _STORES, _DATASET)
 def _load_sales(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Append the sales exports to the sales table and report on it."""
-    return sales_files.load_and_report(_stores(spark, args), Dataset(spark, args.dataset)).revenue
+    """Append the sales exports to the sales table and report on it. Fails if any export is refused."""
+    refresh = sales_files.load_and_report(_stores(spark, args), Dataset(spark, args.dataset))
+    _require_loaded(refresh.load, args.dataset)
+    return refresh.revenue
 
 
 @_command("load-music", _STORES, _DATASET, _option("--folder", default=music_tables.MUSIC_FOLDER))
@@ -294,9 +304,12 @@ def _init_tokens(spark: SparkSession, args: Namespace) -> None:
 
 @_command("collect-tokens", _REQUESTS, _DATASET, _OUTPUT, *_FETCHING)
 def _collect_tokens(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Fetch token pages, back them up and upsert them."""
+    """Fetch token pages, back them up and upsert them. Fails if every page does."""
     dataset, policy = Dataset(spark, args.dataset), _policy(args, retry_all_failures=True)
-    return tokens.collect(_requests(spark, args), _client(args), dataset, args.output, policy).results
+    results = tokens.collect(_requests(spark, args), _client(args), dataset, args.output, policy).results
+    if results.filter("status != 'failed'").isEmpty():
+        raise JobFailedError(f"No page could be collected; see {tokens.RESULTS} in {args.output}")
+    return results
 
 
 @_command(
@@ -318,19 +331,19 @@ def _stream_tokens(spark: SparkSession, args: Namespace) -> StreamingQuery:
 @_command("recommend", _TABLE, _option("track_id"), _option("--top-k", type=int, default=recommender.DEFAULT_TOP_K))
 def _recommend(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show the tracks most like one track."""
-    return recommender.similar_to(spark.table(args.table), args.track_id, args.top_k)
+    return recommender.similar_to(_tracks(spark, args), args.track_id, args.top_k)
 
 
 @_command("answer-requests", _TABLE, _option("requests", help="Parquet with request_id, track_id, top_k"), _OUTPUT)
 def _answer_requests(spark: SparkSession, args: Namespace) -> None:
     """Write the most similar tracks for a table of requests."""
-    recommender.answer_requests(spark.table(args.table), spark.read.parquet(args.requests)).write.parquet(args.output)
+    recommender.answer_requests(_tracks(spark, args), spark.read.parquet(args.requests)).write.parquet(args.output)
 
 
 @_command("build-neighbours", _TABLE, _DATASET, _option("--top-k", type=int, default=recommender.DEFAULT_TOP_K))
 def _build_neighbours(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store recommendations for every track of a catalogue table."""
-    return recommender.Catalogue(spark.table(args.table)).store_neighbours(Dataset(spark, args.dataset), args.top_k)
+    return recommender.Catalogue(_tracks(spark, args)).store_neighbours(Dataset(spark, args.dataset), args.top_k)
 
 
 @_command(
@@ -414,11 +427,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("sluicework").setLevel(logging.INFO)
     try:
         result = _COMMANDS[args.command][0](get_spark(f"sluicework {args.command}"), args)
-    except (DataQualityError, JobFailedError, UnknownTrackError) as error:
-        log.error("%s", error)
+        if isinstance(result, StreamingQuery):
+            _run_until_stopped(result)
+        elif result is not None:
+            result.show(args.rows_shown, truncate=80)
+    except (DataQualityError, JobFailedError, UnknownTrackError, *IO_FAILURES) as error:
+        log.error("%s", describe(error), exc_info=isinstance(error, IO_FAILURES))
         return 1
-    if isinstance(result, StreamingQuery):
-        _run_until_stopped(result)
-    elif result is not None:
-        result.show(args.rows_shown, truncate=80)
     return 0

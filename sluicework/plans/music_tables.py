@@ -75,9 +75,16 @@ def read_deliveries(
     return vet_files(read_csv_files(stores, [pattern], len(schema), listing=listing), Layout.of(schema))
 
 
-def load_music_tables(stores: Stores, dataset: Dataset, folder: str = MUSIC_FOLDER) -> MusicLoad:
-    """Replace each of the five tables by the records of its accepted files."""
+def load_music_tables(
+    stores: Stores, dataset: Dataset, folder: str = MUSIC_FOLDER, allow_no_files: bool = False
+) -> MusicLoad:
+    """Replace each of the five tables by the records of its accepted files.
+
+    Finding no file at all usually means a wrong folder, so it empties the tables only with ``allow_no_files``.
+    """
     listing = materialize(stores.list_files(*(_pattern(folder, table) for table in MUSIC_TABLES)), "listing")
+    if not allow_no_files and listing.isEmpty():
+        raise FileNotFoundError(f"No store has a delivery in {folder!r}")
 
     def load(table: str) -> DataFrame:
         vetted = read_deliveries(stores, table, folder, listing)

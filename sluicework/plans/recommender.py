@@ -14,6 +14,7 @@ from sluicework.functions.numbers import all_finite
 from sluicework.functions.vectors import cosine, normalized
 from sluicework.operators.frames import stack
 from sluicework.operators.neighbours import NeighbourIndex
+from sluicework.operators.numbering import number_runs
 from sluicework.operators.ranking import first_per_key, leading_rows
 from sluicework.operators.skew import join_lookup
 from sluicework.sources.catalog import Dataset
@@ -25,6 +26,11 @@ DEFAULT_TOP_K = 5
 NEIGHBOURS_TABLE = "track_neighbours"
 
 
+def with_load_positions(tracks: DataFrame) -> DataFrame:
+    """Give a freshly loaded catalogue, which has no ``row_no`` yet, one in its stored order."""
+    return tracks if "row_no" in tracks.columns else number_runs(tracks, F.spark_partition_id(), "row_no")
+
+
 def usable_tracks(tracks: DataFrame) -> DataFrame:
     """The rows that have an id and four finite features. An id may repeat."""
     return tracks.filter(F.col("id").isNotNull() & all_finite(FEATURES)).select("row_no", *DESCRIPTION, *FEATURES)

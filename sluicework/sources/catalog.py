@@ -65,11 +65,18 @@ class Dataset:
         rows.write.saveAsTable(self.qualified(table), "parquet", "append")
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Rebuild a derived table, leaving nothing of an earlier build, and return it."""
+        """Rebuild a derived table, whatever its columns and partitions were, and return it.
+
+        The new build takes the table's name only once it is complete, so a failure leaves the earlier one in place.
+        """
         if partition_by:
             # Gathers each partition into few files, but still splits one that is too large for a task.
             rows = rows.hint("rebalance", *partition_by)
-        rows.write.saveAsTable(self.qualified(table), "parquet", "overwrite", list(partition_by) or None)
+        build = unique_name("build")
+        folder = join_path(self.versions_folder(table), build)
+        rows.write.saveAsTable(self.qualified(build), "parquet", partitionBy=list(partition_by) or None, path=folder)
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
+        self.spark.sql(f"ALTER TABLE {self.qualified(build)} RENAME TO {self.qualified(table)}")
         return self.read(table)
 
     def swap(self, table: str, rows: DataFrame, version: str | None = None) -> DataFrame:
@@ -88,7 +95,7 @@ class Dataset:
         return self.read(table)
 
     def versions_folder(self, table: str) -> str:
-        """Where :meth:`swap` keeps the versions of a table."""
+        """Where :meth:`replace` and :meth:`swap` keep the versions of a table."""
         return join_path(self.location, f"{table}.versions")
 
     def version(self, table: str) -> str:

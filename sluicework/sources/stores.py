@@ -7,6 +7,7 @@ of folders, and every other character stands for itself.
 import logging
 import re
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import suppress
 from dataclasses import dataclass
 from itertools import batched
 from typing import Generic, TypeVar
@@ -107,8 +108,13 @@ class Stores:
     def write(self, path: str, rows: DataFrame, file_format: str = "parquet", **options: str) -> Attempt[None]:
         """Write ``rows`` to a new folder ``path`` in the first store that accepts them.
 
-        Spark discards the output of a failed write, so the stores that failed hold none of the rows.
+        Spark discards the output of a failed write, so the stores that failed hold none of the rows. A ``path`` that
+        exists is an error and not a reason to fall back, or :meth:`read` would go on finding the old rows.
         """
+        for name, root in self.roots.items():
+            with suppress(*IO_FAILURES):
+                if exists(self.spark, join_path(root, path)):
+                    raise ValueError(f"Store {name} has {path} already")
         return self._first_that_works(path, lambda at: rows.write.save(at, file_format, **options))
 
     def _first_that_works(self, path: str, action: Callable[[str], Result]) -> Attempt[Result]:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sluicework.schemas import TABLES, ddl
-from sluicework.storage import join_path
+from sluicework.storage import is_file, join_path
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -17,10 +17,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None, nested: bool = False
 ) -> DataFrame:
-    """The Parquet files at or below ``path`` as a stream, oldest file first, including later arrivals."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    """A Parquet file or table as a stream, oldest file first, including files that arrive later.
+
+    With ``nested``, subfolders are not partitions but simply hold more files.
+    """
+    # Unless it is told to look recursively, Spark refuses to stream a single file.
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", nested or is_file(spark, path))
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(str(path))

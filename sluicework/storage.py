@@ -49,6 +49,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a file rather than a folder or nothing."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.isFile(location)
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names of what has been published directly inside ``folder``; none if it does not exist."""
     filesystem, location = _locate(spark, folder)

@@ -52,7 +52,7 @@ class FolderLog:
     files_per_batch: int | None = None
 
     def stream(self, spark: SparkSession, topics: Sequence[str], since: datetime | None) -> DataFrame:
-        messages = stream_parquet(spark, self.path, ddl(MESSAGE), self.files_per_batch)
+        messages = stream_parquet(spark, self.path, ddl(MESSAGE), self.files_per_batch, nested=True)
         messages = messages.filter(F.col("topic").isin(list(topics))) if topics else messages
         return messages if since is None else messages.filter(F.col("appended_at") >= local_time(since))
 

@@ -22,6 +22,7 @@ def sales_stores(spark, tmp_path):
         "input/data_wide.csv": f"{HEADER}\n{LEAD},\n",
         "input/data_date.csv": f"{HEADER}\n{LEAD.replace('10-30', '02-30')}\n{LEAD.replace('Lead', 'lead')}\n",
         "input/data_header.csv": f"{HEADER},Notes\n{LEAD},x\n",
+        "input/data_cut.csv": f'{HEADER}\n{LEAD.replace("Lead", "Won")}"true',
         "input/data_bare.csv": HEADER,
         "input/data_empty.csv": "",
     }
@@ -42,10 +43,11 @@ def test_each_export_loads_whole_or_not_at_all_and_a_rerun_appends(sales_stores,
             ("input/data_wide.csv", "bucket", "failed", 0, "record 1: 13 fields, not 12"),
             ("input/data_date.csv", "bucket", "failed", 0, "record 1: Date is not a valid date"),
             ("input/data_header.csv", "bucket", "failed", 0, f"unexpected header: {HEADER},"),
+            ("input/data_cut.csv", "bucket", "failed", 0, "record 1: a quote is never closed"),
             ("input/data_empty.csv", "bucket", "failed", 0, "empty file"),
         ],
     )
-    assert (refresh.load.rows_loaded, refresh.load.table_rows, dataset.read(landing.LOAD_LOG).count()) == (3, 6, 16)
+    assert (refresh.load.rows_loaded, refresh.load.table_rows, dataset.read(landing.LOAD_LOG).count()) == (3, 6, 18)
     assert rows_of(refresh.revenue) == [("West", "Enterprise", 6, Decimal("60.06"), 6)]
     assert rows_of(refresh.conversion) == [("Ann", 6, 6, 100.0)]
 

@@ -30,6 +30,8 @@ def test_a_rebuild_leaves_no_partition_behind_and_views_follow_it(spark, dataset
     assert dataset.define_view("everything", f"SELECT * FROM {dataset.qualified('parts')}").count() == 4
 
     dataset.replace("parts", rows.filter("id < 2"), partition_by=["part"])
+    with pytest.raises(IO_FAILURES):
+        dataset.replace("parts", rows.filter(F.raise_error("lost").cast("boolean")))
     assert_rows(dataset.read("everything"), [(0, None), (1, 1)])
     assert dataset.views() == ["everything"]
 

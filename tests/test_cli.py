@@ -6,6 +6,7 @@ from threading import Timer
 import pytest
 
 from sluicework.cli import main
+from sluicework.plans.music_tables import MUSIC_TABLES
 from sluicework.sources.catalog import Dataset
 from sluicework.sources.messages import CLICK_TOPIC
 from sluicework.sources.tables import read_table, table_path
@@ -70,7 +71,6 @@ def test_file_jobs(run, database, tmp_path):
     assert run(f"load-csv {store} --dataset {{db}} --table raw input/data.csv") == 0
     assert run(f"load-csv {store} --dataset {{db}} --table raw output/api_data_1.csv") == 1
     assert run(f"load-sales {store} --dataset {{db}}") == 0
-    assert run(f"load-music {store} --dataset {{db}}") == 0
     assert run(f"validate-snapshots {store} --output {{tmp}}/results") == 1
     connection = f"--jdbc-url {database.url} --jdbc-properties {{tmp}}/jdbc"
     assert run(f"export-leads {store} {connection} --output {{tmp}}/leads") == 0
@@ -78,6 +78,15 @@ def test_file_jobs(run, database, tmp_path):
     assert run("sql 'SELECT assert_true(count(*) = 1) FROM {db}.leads'") == 0
 
 
+def test_a_loaded_catalogue_feeds_the_recommender_and_survives_a_wrong_folder(run, tmp_path):
+    columns = list(MUSIC_TABLES["data"])
+    lines = [columns, *([track if name == "id" else "1" for name in columns] for track in "ab")]
+    write_files(tmp_path, {"music/1/data.csv": "\n".join(map(",".join, lines))})
+    assert run("load-music --store local={tmp} --dataset {db}") == 0
+    assert run("load-music --store local={tmp} --dataset {db} --folder musik") == 1
+    assert run("recommend --table {db}.data a") == 0
+
+
 def test_answering_requests(spark, run, tmp_path):
     assert run("answer-requests --table {db}.tracks {data}/recommend_requests.parquet --output {tmp}/answers") == 0
     assert spark.read.parquet(str(tmp_path / "answers")).filter("status = 'ok'").count() > 0
@@ -90,6 +99,8 @@ def test_feed_jobs(spark, run, tmp_path):
     assert run("snapshot-posts {tmp}/inbox --replay --output {tmp}/posts --tries 1") == 0
     assert run("init-tokens {tmp}/inbox --replay --dataset {db}") == 0
     assert run("collect-tokens {tmp}/inbox --replay --dataset {db} --output {tmp}/backups") == 0
+    token_requests(spark, (2, ...)).write.parquet(str(tmp_path / "outage"))
+    assert run("collect-tokens {tmp}/outage --replay --dataset {db} --output {tmp}/backups") == 1
     assert run("stream-tokens {tmp}/inbox --replay --dataset {db} --checkpoint {tmp}/checkpoint --once") == 0
 
 
@@ -110,7 +121,8 @@ def test_topic_jobs(spark, run, tmp_path, line):
 
 
 def test_published_rows_feed_the_averaging_job(spark, run, tmp_path):
-    spark.range(4).selectExpr("'s' AS sensor_id", "id AS value").coalesce(1).write.parquet(str(tmp_path / "rows"))
+    readings = spark.range(4).selectExpr("'s' AS sensor_id", "id AS value").coalesce(1)
+    readings.write.partitionBy("sensor_id").parquet(str(tmp_path / "rows"))
     assert run("publish {tmp}/rows --log {tmp}/log --topic sensor-data --checkpoint {tmp}/a") == 0
     assert run("average-sensors --log {tmp}/log --checkpoint {tmp}/b") == 0
     assert run("consume averages --log {tmp}/log --topic sensor-avg --checkpoint {tmp}/c --output {tmp}/out") == 0
