@@ -7,7 +7,6 @@ import signal
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
-from importlib import import_module
 from pathlib import Path
 from threading import Event
 
@@ -31,6 +30,7 @@ from sluicework.plans import (
     workforce_exports,
 )
 from sluicework.plans.workforce import Workforce
+from sluicework.queries import available_queries
 from sluicework.schemas import API_RESPONSES, ddl
 from sluicework.session import get_spark
 from sluicework.sources import messages
@@ -153,26 +153,25 @@ def _subscribe(spark: SparkSession, args: Namespace) -> Stream:
     return topics.subscribe(spark, _message_log(args), [args.topic], args.checkpoint, args.start, args.every)
 
 
-def _ready_made_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
-    area, _, query = name.partition(".")
-    try:
-        return getattr(import_module(f"sluicework.queries.{area}"), query)
-    except (ModuleNotFoundError, AttributeError) as error:
-        raise ArgumentTypeError(f"sluicework.queries has no {name!r}") from error
-
-
 @_command(
     "query",
-    _option("query", type=_ready_made_query, help="a function in sluicework.queries, such as sales.conversion_rates"),
+    _option("query", choices=available_queries(), metavar="QUERY", help="one of those that list-queries shows"),
     _option("data_dir", help="the folder of Parquet tables"),
     _option("--output", metavar="FOLDER", help="write the result as Parquet instead of showing it"),
 )
 def _query(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Run a standard report on a folder of tables."""
-    result = args.query(spark, args.data_dir)
+    result = available_queries()[args.query](spark, args.data_dir)
     return result.write.parquet(args.output) if args.output else result
 
 
+@_command("list-queries")
+def _list_queries(spark: SparkSession, args: Namespace) -> None:
+    """Show what each standard report returns."""
+    for name, query in available_queries().items():
+        print(f"{name}\n    {inspect.getdoc(query)}")
+
+
 @_command("sql", _option("statement"), _option("--bind", type=_pair, action="append", default=[], metavar="NAME=VALUE"))
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run SQL on the catalog, with values bound to its :name markers."""

@@ -1,5 +1,23 @@
 """The standard reports and jobs, ready to run on a folder of Parquet tables.
 
-Every public function takes ``(spark, data_dir)`` and returns a DataFrame. Whatever it stores goes to scratch
-space, so the folder is only ever read. The ``*_sql`` modules state the same results in DuckDB SQL.
+Every public function in the modules here takes ``(spark, data_dir)`` and returns a DataFrame. Whatever it stores
+goes to scratch space, so the folder is only ever read. The ``*_sql`` modules state the same results in DuckDB SQL.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+from pkgutil import iter_modules
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All queries, by names such as ``sales.conversion_rates``."""
+    areas = (module.name for module in iter_modules(__path__) if not module.name.endswith("_sql"))
+    return {
+        f"{area}.{name}": query
+        for area in areas
+        for name, query in inspect.getmembers(import_module(f"{__name__}.{area}"), inspect.isfunction)
+        if query.__module__ == f"{__name__}.{area}" and not name.startswith("_")
+    }

@@ -1,15 +1,24 @@
-import inspect
 import json
 from bisect import bisect_left, bisect_right
 from importlib import import_module
 
 import pytest
 
-from sluicework.queries import clickstream, clickstream_sql, feeds, music, sales, shop, shop_sql, streams, workforce
+from sluicework.queries import (
+    available_queries,
+    clickstream,
+    clickstream_sql,
+    feeds,
+    music,
+    sales,
+    shop,
+    shop_sql,
+    streams,
+    workforce,
+)
 from sluicework.sources.rest import Answer, HttpClient
 from tests.support import assert_matches_sql, column_of, physical_plan, rows_of, sql_rows
 
-AREAS = ("workforce", "staff_changes", "shop", "quality", "sales", "feeds", "music", "clickstream", "streams")
 # Estimates, learned models and free-form output, which have tests of their own. Every other query must have SQL.
 WITHOUT_SQL = {
     shop.monthly_order_quantiles,
@@ -24,11 +33,10 @@ WITHOUT_SQL = {
 
 
 def queries_with_sql():
-    for area in AREAS:
-        queries, sql = (import_module(f"sluicework.queries.{area}{suffix}") for suffix in ("", "_sql"))
-        for name, query in inspect.getmembers(queries, inspect.isfunction):
-            if query.__module__ == queries.__name__ and not name.startswith("_") and query not in WITHOUT_SQL:
-                yield pytest.param(query, getattr(sql, name.upper()), id=f"{area}.{name}")
+    for name, query in available_queries().items():
+        if query not in WITHOUT_SQL:
+            sql = getattr(import_module(f"{query.__module__}_sql"), query.__name__.upper())
+            yield pytest.param(query, sql, id=name)
 
 
 @pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))

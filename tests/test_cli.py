@@ -33,6 +33,12 @@ def test_a_running_session_keeps_its_settings(spark, run):
     assert spark.conf.get("spark.sql.session.timeZone") == "America/New_York"
 
 
+def test_every_query_is_listed_with_a_description(run, capsys):
+    assert run("list-queries") == 0
+    listed = capsys.readouterr().out
+    assert "sales.conversion_rates\n    Each salesperson" in listed and "    None\n" not in listed
+
+
 def test_reports_and_exports(spark, run, tmp_path):
     assert run("query sales.conversion_rates {data} --output {tmp}/rates") == 0
     assert spark.read.parquet(str(tmp_path / "rates")).count() > 0
