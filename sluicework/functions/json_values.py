@@ -29,16 +29,17 @@ _WHOLE_DECIMALS = [f"DECIMAL({digits},0)" for digits in range(1, 19)]
 def parse_document(text: Column, value_type: str) -> Column:
     """Parse JSON text for :func:`is_complete` and :func:`document_value`.
 
-    The text is enclosed in a list followed by a closing field, which the parser reaches only if all of the
-    text is well formed.
+    The text is put in a list before a null and a closing field, which the parser finds in their places only if
+    all of the text is well formed.
     """
-    enclosed = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
+    enclosed = F.concat(F.lit('{"values":['), text, F.lit(',null],"closed":true}'))
     return F.from_json(enclosed, f"values array<{value_type}>, closed boolean, fault string", _STRICT_SYNTAX)
 
 
 def is_complete(document: Column) -> Column:
     """Whether a parsed document held exactly one value of the expected type. Never null."""
-    complete = document["fault"].isNull() & document["closed"] & (F.size(document["values"]) == 1)
+    values = document["values"]
+    complete = document["fault"].isNull() & document["closed"] & (F.size(values) == 2) & F.get(values, 1).isNull()
     return complete.eqNullSafe(True)
 
 

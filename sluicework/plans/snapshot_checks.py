@@ -20,7 +20,8 @@ from sluicework.storage import materialize
 
 log = logging.getLogger(__name__)
 
-SNAPSHOTS = "output/api_data_*.csv"
+SNAPSHOT_FILES = "output/api_data_*.csv"
+SNAPSHOTS = (SNAPSHOT_FILES, parts_of(SNAPSHOT_FILES))
 POST_COLUMNS = ("userId", "id", "title", "body")
 
 # A first guess at the longest header. A longer one costs a second scan.
@@ -92,12 +93,12 @@ def validate(snapshots: CsvFiles, rules: SnapshotRules = SnapshotRules()) -> Dat
 def validate_snapshots(
     stores: Stores,
     results_folder: str,
-    pattern: str = SNAPSHOTS,
+    patterns: Sequence[str] = SNAPSHOTS,
     rules: SnapshotRules = SnapshotRules(),
     raise_on_failure: bool = True,
 ) -> DataFrame:
     """Validate the snapshots, add the results to a folder as JSON, then raise if any is not valid."""
-    results = materialize(validate(read_snapshots(stores, [pattern, parts_of(pattern)]), rules), "validation")
+    results = materialize(validate(read_snapshots(stores, patterns), rules), "validation")
     results.write.json(str(results_folder), "append", ignoreNullFields=False)
     if raise_on_failure:
         require_valid(results, results_folder)
@@ -111,14 +112,14 @@ def require_valid(results: DataFrame, saved_at: str) -> None:
 
 
 def read_latest_snapshot(
-    stores: Stores, pattern: str = SNAPSHOTS, columns: Sequence[str] = POST_COLUMNS
+    stores: Stores, patterns: Sequence[str] = SNAPSHOTS, columns: Sequence[str] = POST_COLUMNS
 ) -> LatestSnapshot:
     """Read only the snapshot that was modified last: its ``store``, ``path`` and ``columns`` as text."""
-    listing = stores.list_files(pattern, parts_of(pattern)).withColumn("snapshot", snapshot_of(F.col("path")))
+    listing = stores.list_files(*patterns).withColumn("snapshot", snapshot_of(F.col("path")))
     listing = materialize(listing, "listing")
     newest = listing.orderBy(F.desc("modified_at"), F.desc("snapshot"), F.desc("store")).first()
     if newest is None:
-        log.info("No snapshot matches %s; skipped", pattern)
+        log.info("No snapshot matches %s; skipped", list(patterns))
         schema = ddl(dict.fromkeys([*FILE, *columns], "string"))
         return LatestSnapshot("skipped", small_frame(stores.spark, [], schema))
 

@@ -26,7 +26,7 @@ DEFAULT_SETTINGS = {
 READER_SETTINGS = {
     # Converting many columns can generate a method that is too long for the JVM to compile. Spark then splits it.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # JSON lets a field repeat, and the last value counts. Spark would take the whole page as malformed.
+    # JSON lets a field repeat, and the last value counts. Spark would take the whole text as malformed.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 MAX_CONCURRENT_ACTIONS = 8

@@ -9,6 +9,7 @@ def test_json_is_exactly_one_well_formed_value(spark):
     valid = ["null", "7", '""', ' {"a": [1, {}]}\n', '{"a": 1, "a": 2}', "[]", "1e999"]
     # Made up for the test: text that only resembles JSON.
     invalid = ["", " ", "{bad", '{"a": 1} x', "1, 2", "1 2", "[1,]", "{'a': 1}", "NaN", '"\\q"', "1] x", "<html>", None]
+    invalid += ['{"id": 1}], "next": [1', '1, 2], "next": [1']
     assert evaluate(spark, json_values.is_json, valid + invalid) == {text: text in valid for text in valid + invalid}
 
 

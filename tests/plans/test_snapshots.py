@@ -8,6 +8,7 @@ from sluicework.errors import DataQualityError
 from sluicework.plans import posts, snapshot_checks
 from sluicework.schemas import API_RESPONSES
 from sluicework.sources.rest import RetryPolicy, recorded_answers
+from sluicework.sources.snapshots import parts_of
 from sluicework.sources.stores import Stores
 from tests.support import assert_rows, json_lines, table, write_files
 
@@ -98,7 +99,7 @@ def test_each_run_gets_a_snapshot_a_manifest_and_a_verdict(spark, tmp_path):
         rerun.select("requests", "failed_requests", "filename", "row_count", "no_duplicates", "status"),
         [(3, 1, first, 2, True, "valid"), (1, 0, second, 2, False, "invalid"), (2, 2, None, 0, None, "failed")],
     )
-    latest = snapshot_checks.read_latest_snapshot(Stores(spark, {"local": folder}), "api_data_*_010000.csv")
+    latest = snapshot_checks.read_latest_snapshot(Stores(spark, {"local": folder}), [parts_of("api_data_*_010000.csv")])
     assert_rows(latest.rows.select("path", "id", "title"), [(first, id, post["title"]) for id in "12"])
 
 
