@@ -24,9 +24,9 @@ from sluicework.plans import (
     recommender,
     sales_files,
     shop,
-    snapshot_checks,
     staff_changes,
     tokens,
+    validation,
     workforce_exports,
 )
 from sluicework.plans.workforce import Workforce
@@ -242,10 +242,10 @@ def _export_leads(spark: SparkSession, args: Namespace) -> None:
         raise JobFailedError(f"Failed outputs: {', '.join(errors)}")
 
 
-@_command("validate-snapshots", _STORES, _OUTPUT, _option("patterns", nargs="*", default=snapshot_checks.SNAPSHOTS))
+@_command("validate-snapshots", _STORES, _OUTPUT, _option("patterns", nargs="*", default=validation.SNAPSHOTS))
 def _validate_snapshots(spark: SparkSession, args: Namespace) -> DataFrame:
     """Validate saved snapshots. Fails, after saving the results, if any is not valid."""
-    return snapshot_checks.validate_snapshots(_stores(spark, args), args.output, args.patterns)
+    return validation.validate_snapshots(_stores(spark, args), args.output, args.patterns)
 
 
 @_command("export-table", _TABLE, _OUTPUT, _option("--name", required=True), _option("--key", default="id"))

@@ -7,7 +7,7 @@ Next to the snapshots, the output folder gets three folders of JSON lines: ``man
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluicework.plans.snapshot_checks import POST_COLUMNS, read_snapshots, require_valid, validate
+from sluicework.plans.validation import POST_COLUMNS, read_snapshots, require_valid, validate
 from sluicework.session import run_together
 from sluicework.sources.payloads import Envelope, fields_as_text, shortfall_message, unwrap, with_record_counts
 from sluicework.sources.rest import Client, RetryPolicy, fetch_pages

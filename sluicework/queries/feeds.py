@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sluicework.operators.frames import labelled, stack
 from sluicework.plans import posts, tokens
-from sluicework.plans.snapshot_checks import read_snapshots
+from sluicework.plans.validation import read_snapshots
 from sluicework.schemas import TOKENS
 from sluicework.sources.catalog import Dataset
 from sluicework.sources.csv_files import named_field

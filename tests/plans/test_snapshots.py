@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 
 from sluicework.errors import DataQualityError
-from sluicework.plans import posts, snapshot_checks
+from sluicework.plans import posts, validation
 from sluicework.schemas import API_RESPONSES
 from sluicework.sources.rest import RetryPolicy, recorded_answers
 from sluicework.sources.snapshots import parts_of
@@ -30,7 +30,7 @@ SNAPSHOTS = {
 def test_findings_are_saved_before_invalid_snapshots_raise(spark, tmp_path):
     files = {f"output/api_data_{name}.csv": content for name, (content, *_) in SNAPSHOTS.items()}
     with pytest.raises(DataQualityError, match="4 snapshots"):
-        snapshot_checks.validate_snapshots(Stores(spark, {"local": write_files(tmp_path, files)}), tmp_path / "results")
+        validation.validate_snapshots(Stores(spark, {"local": write_files(tmp_path, files)}), tmp_path / "results")
 
     saved = {result["path"]: result for result in json_lines(tmp_path / "results")}
     for name, (_, status, false_flags) in SNAPSHOTS.items():
@@ -42,13 +42,13 @@ def test_findings_are_saved_before_invalid_snapshots_raise(spark, tmp_path):
 
 def test_the_latest_snapshot_is_chosen_by_time_then_path_then_store(spark, tmp_path):
     stores = Stores(spark, {"local": tmp_path / "local", "bucket": tmp_path / "bucket"})
-    skipped = snapshot_checks.read_latest_snapshot(stores)
+    skipped = validation.read_latest_snapshot(stores)
     assert (skipped.status, skipped.rows.count()) == ("skipped", 0)
 
     for store, stamp, modified in [("local", 9, 100), ("local", 1, 200), ("local", 2, 200), ("bucket", 2, 200)]:
         write_files(tmp_path / store, {f"output/api_data_{stamp}.csv": f"title,id,lang\n {store},{stamp}\n"})
         os.utime(tmp_path / store / f"output/api_data_{stamp}.csv", (0, modified))
-    latest = snapshot_checks.read_latest_snapshot(stores)
+    latest = validation.read_latest_snapshot(stores)
     assert_rows(latest.rows, [("local", "output/api_data_2.csv", None, "2", " local", None)])
     assert latest.rows.dtypes == skipped.rows.dtypes
 
@@ -99,7 +99,7 @@ def test_each_run_gets_a_snapshot_a_manifest_and_a_verdict(spark, tmp_path):
         rerun.select("requests", "failed_requests", "filename", "row_count", "no_duplicates", "status"),
         [(3, 1, first, 2, True, "valid"), (1, 0, second, 2, False, "invalid"), (2, 2, None, 0, None, "failed")],
     )
-    latest = snapshot_checks.read_latest_snapshot(Stores(spark, {"local": folder}), [parts_of("api_data_*_010000.csv")])
+    latest = validation.read_latest_snapshot(Stores(spark, {"local": folder}), [parts_of("api_data_*_010000.csv")])
     assert_rows(latest.rows.select("path", "id", "title"), [(first, id, post["title"]) for id in "12"])
 
 
