@@ -40,13 +40,18 @@ def get_spark(app_name: str = "sluicework", settings: Mapping[str, str] | None =
     return SparkSession.getActiveSession() or SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
 
 
-def apply_reader_settings(spark: SparkSession) -> None:
-    """Set those of ``READER_SETTINGS`` that the session's owner has not chosen."""
-    for key, value in READER_SETTINGS.items():
+def apply_unless_set(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Set those of ``settings`` that the session's owner has not chosen."""
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
 
 
+def apply_reader_settings(spark: SparkSession) -> None:
+    """Prepare a session for the CSV and JSON readers."""
+    apply_unless_set(spark, READER_SETTINGS)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside the block. A stream started there keeps them for its whole life."""

@@ -202,10 +202,24 @@ def remember(spark: SparkSession, folder: str, name: str, first_value: str) -> s
         finally:
             stream.close()
     with working_folder(spark, folder) as pending:
-        stream = filesystem.create(_locate(spark, join_path(pending, name))[1])
-        try:
-            stream.write(first_value.encode())
-        finally:
-            stream.close()
+        _write_bytes(spark, join_path(pending, name), first_value.encode())
         publish(spark, join_path(pending, name), join_path(folder, name))
     return first_value
+
+
+def distribute(spark: SparkSession, content: bytes, label: str) -> str:
+    """Give every executor, present or future, a local file with this content. Returns its name for ``SparkFiles``."""
+    name = unique_name(label)
+    path = qualify(spark, join_path(_application_folder(spark), name))
+    _write_bytes(spark, path, content)
+    spark.sparkContext.addFile(path)
+    return name
+
+
+def _write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    filesystem, location = _locate(spark, path)
+    stream = filesystem.create(location)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
