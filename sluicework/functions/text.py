@@ -44,11 +44,6 @@ def matches_term(columns: Sequence[str], term: str, ignore_case: bool = False) -
     )
 
 
-def occurrences(text: Column, character: str) -> Column:
-    """How often an ASCII character occurs in the text."""
-    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character), F.lit("")))
-
-
 def quoted_names(text: Column) -> Column:
     """The distinct names in a list written like ``['Ann, Bo', "D'Cy"]``."""
     quoted = F.regexp_extract_all(text, F.lit(r"""(?s)(['"])(.*?)\1"""), 2)

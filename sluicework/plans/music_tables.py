@@ -1,6 +1,6 @@
 """Loading the supplier's music deliveries, ``<folder>/<delivery>/<table>.csv``, into five tables."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,10 +10,9 @@ from sluicework.operators.frames import labelled, stack
 from sluicework.schemas import TRACKS, Schema
 from sluicework.session import run_together
 from sluicework.sources.catalog import Dataset
-from sluicework.sources.csv_files import read_csv_files
+from sluicework.sources.csv_files import CsvFiles, read_csv_files
 from sluicework.sources.csv_types import Layout, VettedFiles, vet_files
 from sluicework.sources.stores import Stores, path_matches
-from sluicework.storage import materialize
 
 MUSIC_FOLDER = "music"
 REJECTED_FILES = "rejected_files"
@@ -62,17 +61,20 @@ class MusicLoad:
     tables: DataFrame
     """Per table, the files loaded and rejected, and control figures taken from the written table."""
     rejected: DataFrame
-    """``table_name, store, path, reason``, as stored in the table ``rejected_files``."""
+    """The ``table_name`` and verdict of each rejected file, as stored in the table ``rejected_files``."""
 
 
 def read_deliveries(
-    stores: Stores, table: str, folder: str = MUSIC_FOLDER, listing: DataFrame | None = None
-) -> VettedFiles:
-    """The files of one table from all deliveries, each accepted or rejected whole."""
-    schema, pattern = MUSIC_TABLES[table], _pattern(folder, table)
-    if listing is not None:
-        listing = listing.filter(path_matches(pattern))
-    return vet_files(read_csv_files(stores, [pattern], len(schema), listing=listing), Layout.of(schema))
+    stores: Stores, tables: Sequence[str] = tuple(MUSIC_TABLES), folder: str = MUSIC_FOLDER
+) -> dict[str, VettedFiles]:
+    """The files of each table from all deliveries, parsed in one pass and each accepted or rejected whole."""
+    csv = read_csv_files(stores, stores.list_files(*(_pattern(folder, table) for table in tables)))
+
+    def vet(table: str) -> VettedFiles:
+        is_own = path_matches(_pattern(folder, table))
+        return vet_files(CsvFiles(csv.files.filter(is_own), csv.records.filter(is_own)), Layout.of(MUSIC_TABLES[table]))
+
+    return dict(zip(tables, run_together(stores.spark, vet, tables), strict=True))
 
 
 def load_music_tables(
@@ -82,16 +84,12 @@ def load_music_tables(
 
     Finding no file at all usually means a wrong folder, so it empties the tables only with ``allow_no_files``.
     """
-    listing = materialize(stores.list_files(*(_pattern(folder, table) for table in MUSIC_TABLES)), "listing")
-    if not allow_no_files and listing.isEmpty():
+    deliveries = read_deliveries(stores, folder=folder)
+    verdicts = stack(labelled(vetted.verdicts, table_name=table) for table, vetted in deliveries.items())
+    if not allow_no_files and verdicts.isEmpty():
         raise FileNotFoundError(f"No store has a delivery in {folder!r}")
 
-    def load(table: str) -> DataFrame:
-        vetted = read_deliveries(stores, table, folder, listing)
-        dataset.replace(table, vetted.rows)
-        return labelled(vetted.verdicts, table_name=table)
-
-    verdicts = stack(run_together(dataset.spark, load, MUSIC_TABLES))
+    run_together(dataset.spark, lambda table: dataset.replace(table, deliveries[table].rows), deliveries)
     rejected = dataset.replace(REJECTED_FILES, verdicts.dropna(subset="reason").drop("record_count"))
     files = verdicts.groupBy("table_name").agg(
         F.count_if(F.isnull("reason")).alias("files_loaded"), F.count("reason").alias("files_rejected")

@@ -24,9 +24,6 @@ SNAPSHOT_FILES = "output/api_data_*.csv"
 SNAPSHOTS = (SNAPSHOT_FILES, parts_of(SNAPSHOT_FILES))
 POST_COLUMNS = ("userId", "id", "title", "body")
 
-# A first guess at the longest header. A longer one costs a second scan.
-_USUAL_WIDTH = 6
-
 
 @dataclass(frozen=True)
 class SnapshotRules:
@@ -45,13 +42,13 @@ class LatestSnapshot:
     rows: DataFrame
 
 
-def read_snapshots(
-    stores: Stores, patterns: Sequence[str], listing: DataFrame | None = None, usual_width: int = _USUAL_WIDTH
-) -> CsvFiles:
-    """Parse the matching files, taking the parts of a snapshot folder as one file."""
-    csv = read_csv_files(stores, patterns, usual_width, widen=True, listing=listing)
+def read_snapshots(stores: Stores, listing: DataFrame) -> CsvFiles:
+    """Parse the listed files, taking the parts of a snapshot folder as one file."""
+    csv = read_csv_files(stores, listing)
     files = csv.files.groupBy("store", snapshot_of(F.col("path")).alias("path")).agg(
-        F.max("header").alias("header"), F.sum("record_count").alias("record_count")
+        F.max("header").alias("header"),
+        F.sum("record_count").alias("record_count"),
+        F.bool_or("header_cut_off").alias("header_cut_off"),
     )
     return CsvFiles(files, csv.records.withColumn("path", snapshot_of(F.col("path"))))
 
@@ -98,7 +95,7 @@ def validate_snapshots(
     raise_on_failure: bool = True,
 ) -> DataFrame:
     """Validate the snapshots, add the results to a folder as JSON, then raise if any is not valid."""
-    results = materialize(validate(read_snapshots(stores, patterns), rules), "validation")
+    results = materialize(validate(read_snapshots(stores, stores.list_files(*patterns)), rules), "validation")
     results.write.json(str(results_folder), "append", ignoreNullFields=False)
     if raise_on_failure:
         require_valid(results, results_folder)
@@ -123,9 +120,8 @@ def read_latest_snapshot(
         schema = ddl(dict.fromkeys([*FILE, *columns], "string"))
         return LatestSnapshot("skipped", small_frame(stores.spark, [], schema))
 
-    its_store = Stores(stores.spark, {newest.store: stores.roots[newest.store]})
     its_files = listing.filter((F.col("store") == newest.store) & (F.col("snapshot") == newest.snapshot))
-    records = read_snapshots(its_store, [newest.snapshot, parts_of(newest.snapshot)], its_files).records
+    records = read_snapshots(stores, its_files).records
     return LatestSnapshot("read", records.select(*FILE, *(named_field(name).alias(name) for name in columns)))
 
 

@@ -1,7 +1,7 @@
 """CSV exports of whole tables and of the four workforce reports."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
@@ -13,6 +13,7 @@ from sluicework.operators.ranking import ascending
 from sluicework.plans.workforce import Workforce
 from sluicework.session import run_together
 from sluicework.sources.csv_exports import export_csv, read_export, stamped_name
+from sluicework.sources.stores import Attempt, Stores
 from sluicework.storage import join_path
 
 log = logging.getLogger(__name__)
@@ -33,6 +34,27 @@ def export_table(table: DataFrame, folder: str, output_name: str, key: str = "id
     return export_csv(table.orderBy(ascending(key)), folder, output_name)
 
 
+class Publication(NamedTuple):
+    """Whether a table was ``exported``, and for each upload the store that took it, or None if all failed."""
+
+    exported: bool
+    uploads: Sequence[Attempt[None]] = ()
+
+
+def publish_table(
+    table: DataFrame, folder: str, output_name: str, destinations: Sequence[Stores], key: str = "id"
+) -> Publication:
+    """Export a table, then upload the export under the same name to the first working store of each destination.
+
+    Each replaces what had that name. An empty table publishes nothing, so the earlier publication stays.
+    """
+    if not export_table(table, folder, output_name, key):
+        return Publication(False)
+    uploads = [stores.upload(join_path(folder, output_name), output_name) for stores in destinations]
+    log.info("Exported %s and uploaded it to %s", output_name, [upload.store for upload in uploads])
+    return Publication(True, uploads)
+
+
 def export_workforce_reports(workforce: Workforce, folder: str, run_time: datetime) -> DataFrame:
     """Export the four standard reports; see :func:`export_reports`."""
     reports = {

@@ -5,9 +5,9 @@ of folders, and every other character stands for itself.
 """
 
 import logging
+import os
 import re
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import suppress
 from dataclasses import dataclass
 from itertools import batched
 from typing import Generic, TypeVar
@@ -22,11 +22,12 @@ from sluicework.errors import IO_FAILURES, describe
 from sluicework.functions.times import from_epoch
 from sluicework.operators.frames import small_frame
 from sluicework.operators.ranking import first_per_key
-from sluicework.storage import exists, join_path, qualify
+from sluicework.storage import SET_ASIDE, exists, join_path, qualify, replacing
 
 log = logging.getLogger(__name__)
 
 Result = TypeVar("Result")
+_Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 _ENTRY_COLUMNS = "store string, root string, path string, depth int, size_bytes bigint, modified_us bigint"
 _ANY_DEPTH = 2**31 - 1
@@ -53,10 +54,9 @@ class Stores:
         self.spark = spark
         self.roots = {name: str(root) for name, root in roots.items()}
 
-    def holding(self, path: str) -> dict[str, str]:
-        """The qualified roots of the stores that have ``path``."""
-        roots = {name: qualify(self.spark, root) for name, root in self.roots.items()}
-        return {name: root for name, root in roots.items() if exists(self.spark, join_path(root, path))}
+    def qualified_roots(self) -> dict[str, str]:
+        """The roots with the scheme and authority under which tasks find them."""
+        return {name: qualify(self.spark, root) for name, root in self.roots.items()}
 
     def reachable(self) -> "Stores":
         """Without the stores that are down, for jobs in which one store stands in for another."""
@@ -74,28 +74,32 @@ class Stores:
     def list_files(self, *patterns: str) -> DataFrame:
         """The matching files as ``store, path, size_bytes, modified_at``, without opening them.
 
-        Tasks do the listing, one subfolder each. Spark's ``binaryFile`` source would leave out empty files.
+        Tasks do the listing, since Spark's own leaves out empty files and some names. Only the library's unfinished
+        and replaced outputs are passed over.
         """
         folders: dict[str, int] = {}
         for pattern in patterns:
             folder = fixed_folder(pattern)
             depth = _ANY_DEPTH if "**" in pattern else pattern.removeprefix(folder).strip("/").count("/") + 1
             folders[folder] = max(depth, folders.get(folder, 0))
-        starts = [
-            (name, root, folder, depth, None, None)
-            for folder, depth in folders.items()
-            for name, root in self.holding(folder).items()
-        ]
-        entries = small_frame(self.spark, starts, _ENTRY_COLUMNS)
-        entries = entries.mapInArrow(_open_folders(recursive=False), _ENTRY_COLUMNS)
+        entries = self._entries(small_frame(self.spark, folders.items(), "path string, depth int"))
         if any(depth > 1 for depth in folders.values()):
             entries = entries.repartition(self.spark.sparkContext.defaultParallelism, "path")
             entries = entries.mapInArrow(_open_folders(recursive=True), _ENTRY_COLUMNS)
             if len(folders) > 1:
                 entries = entries.dropDuplicates(["store", "path"])
-        files = entries.filter(F.col("size_bytes").isNotNull() & path_matches(*patterns))
-        modified_at = from_epoch(F.col("modified_us"), "MICROSECOND")
-        return files.select("store", "path", "size_bytes", modified_at.alias("modified_at"))
+        return _files(entries).filter(path_matches(*patterns))
+
+    def list_folders(self, folders: DataFrame) -> DataFrame:
+        """Like :meth:`list_files`, for the files directly inside each ``path`` of a table of folders."""
+        return _files(self._entries(folders.select("path", F.lit(1).alias("depth"))))
+
+    def _entries(self, folders: DataFrame) -> DataFrame:
+        """What lies directly inside these folders in any store."""
+        stores = F.array(*(F.struct(F.lit(name), F.lit(root)) for name, root in self.qualified_roots().items()))
+        unknown = (F.lit(None).cast("bigint").alias(name) for name in ("size_bytes", "modified_us"))
+        starts = folders.select(F.inline(stores).alias("store", "root"), "path", "depth", *unknown)
+        return starts.mapInArrow(_open_folders(recursive=False), _ENTRY_COLUMNS)
 
     def preferred(self, files: DataFrame) -> DataFrame:
         """Of a listing, each path once: from the first store that has it."""
@@ -106,16 +110,31 @@ class Stores:
         return self._first_that_works(path, reader)
 
     def write(self, path: str, rows: DataFrame, file_format: str = "parquet", **options: str) -> Attempt[None]:
-        """Write ``rows`` to a new folder ``path`` in the first store that accepts them.
+        """Write ``rows`` as the folder ``path`` in the first store that accepts them; see :meth:`upload`."""
+        return self._replace(path, lambda at: rows.write.save(at, file_format, **options))
+
+    def upload(self, folder: str, path: str) -> Attempt[None]:
+        """Have tasks copy the visible files of ``folder`` to ``path`` in the first store that accepts them.
 
-        Spark discards the output of a failed write, so the stores that failed hold none of the rows. A ``path`` that
-        exists is an error and not a reason to fall back, or :meth:`read` would go on finding the old rows.
+        They appear there all at once, and what had that name is set aside. A store that fails is left as it was, so
+        once it is back, :meth:`read` finds any earlier copy in it until the next write.
         """
-        for name, root in self.roots.items():
-            with suppress(*IO_FAILURES):
-                if exists(self.spark, join_path(root, path)):
-                    raise ValueError(f"Store {name} has {path} already")
-        return self._first_that_works(path, lambda at: rows.write.save(at, file_format, **options))
+        source = qualify(self.spark, folder)
+        files = Stores(self.spark, {"source": source}).list_files("*").filter(~F.col("path").rlike(r"\A[._]"))
+        files = files.select("path").repartition(self.spark.sparkContext.defaultParallelism)
+
+        def copy(destination: str) -> None:
+            if not files.mapInArrow(_copy_files(source, destination), "path string").count():
+                raise FileNotFoundError(f"{folder} holds no files")
+
+        return self._replace(path, copy)
+
+    def _replace(self, path: str, write: Callable[[str], None]) -> Attempt[None]:
+        def write_whole(destination: str) -> None:
+            with replacing(self.spark, destination) as pending:
+                write(pending)
+
+        return self._first_that_works(path, write_whole)
 
     def _first_that_works(self, path: str, action: Callable[[str], Result]) -> Attempt[Result]:
         errors = {}
@@ -147,7 +166,22 @@ def path_matches(*patterns: str) -> Column:
     return F.col("path").rlike(rf"(?s)\A(?:{'|'.join(regexes)})\z")
 
 
-def _open_folders(recursive: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _files(entries: DataFrame) -> DataFrame:
+    modified_at = from_epoch(F.col("modified_us"), "MICROSECOND")
+    return entries.dropna(subset="size_bytes").select("store", "path", "size_bytes", modified_at.alias("modified_at"))
+
+
+def _children(filesystem: fs.FileSystem, folder: str) -> Iterator[fs.FileInfo]:
+    """What a folder holds. A mounted one is read a page at a time; Arrow can list the others only whole."""
+    if not isinstance(filesystem, fs.LocalFileSystem):
+        yield from filesystem.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+    elif filesystem.get_file_info(folder).type == fs.FileType.Directory:
+        with os.scandir(folder) as entries:
+            for page in batched(entries, _ENTRIES_PER_BATCH):
+                yield from filesystem.get_file_info([entry.path for entry in page])
+
+
+def _open_folders(recursive: bool) -> _Task:
     """A task that passes files on and replaces each folder, an entry without a size, by its content."""
 
     def content(entry: dict) -> Iterator[dict]:
@@ -155,14 +189,16 @@ def _open_folders(recursive: bool) -> Callable[[Iterator[pa.RecordBatch]], Itera
             yield entry
         elif entry["depth"] > 0:
             filesystem, root = open_filesystem(entry["root"])
-            selector = fs.FileSelector(join_path(root, entry["path"]), True, recursive)
-            for found in filesystem.get_file_info(selector):
-                yield entry | {
-                    "path": found.path[len(root) :].lstrip("/"),
+            for found in _children(filesystem, join_path(root, entry["path"])):
+                name = found.path.rpartition("/")[2]
+                child = entry | {
+                    "path": f"{entry['path']}/{name}".lstrip("/"),
                     "depth": entry["depth"] - 1,
                     "size_bytes": found.size if found.is_file else None,
                     "modified_us": found.mtime_ns // 1000 if found.is_file else None,
                 }
+                if not SET_ASIDE.fullmatch(name):
+                    yield from content(child) if recursive else [child]
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -171,3 +207,17 @@ def _open_folders(recursive: bool) -> Callable[[Iterator[pa.RecordBatch]], Itera
                 yield pa.RecordBatch.from_pylist(list(entries), batch.schema)
 
     return task
+
+
+def _copy_files(source: str, destination: str) -> _Task:
+    """A task that copies each ``path`` from one folder to another. Run again, it writes the same files anew."""
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (reading, from_folder), (writing, to_folder) = open_filesystem(source), open_filesystem(destination)
+        writing.create_dir(to_folder)
+        for batch in batches:
+            for path in batch["path"].to_pylist():
+                fs.copy_files(join_path(from_folder, path), join_path(to_folder, path), reading, writing)
+            yield batch
+
+    return task

@@ -5,11 +5,12 @@ outlast any executor. Each application works in a subfolder of its own, which it
 """
 
 import logging
+import re
 import tempfile
 import uuid
 from collections import deque
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 log = logging.getLogger(__name__)
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# The names of unfinished outputs, and of those that a newer one has replaced.
+SET_ASIDE = re.compile(r"(?s)_(pending|replaced_.*)_[0-9a-f]{16}")
 
 _APPLICATION_FOLDER = f"sluicework-{uuid.uuid4().hex}"
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
@@ -75,10 +78,13 @@ def publish(spark: SparkSession, finished: str, destination: str) -> None:
 
 def supersede(spark: SparkSession, finished: str, destination: str) -> None:
     """Like :func:`publish`, but what has that name already is kept beside it as ``_replaced_<name>_<suffix>``."""
-    if exists(spark, destination):
-        parent, _, name = qualify(spark, destination).rpartition("/")
-        publish(spark, destination, join_path(parent, unique_name(f"_replaced_{name}")))
-    publish(spark, finished, destination)
+    with ExitStack() as undo:
+        if exists(spark, destination):
+            parent, _, name = qualify(spark, destination).rpartition("/")
+            publish(spark, destination, replaced := join_path(parent, unique_name(f"_replaced_{name}")))
+            undo.callback(publish, spark, replaced, destination)
+        publish(spark, finished, destination)
+        undo.pop_all()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -120,6 +126,15 @@ def working_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         filesystem.delete(location, True)
 
 
+@contextmanager
+def replacing(spark: SparkSession, destination: str) -> Iterator[str]:
+    """A hidden path to write to. If the block succeeds, what it wrote there supersedes ``destination``."""
+    parent, _, name = qualify(spark, destination).rpartition("/")
+    with working_folder(spark, parent) as pending:
+        yield join_path(pending, name)
+        supersede(spark, join_path(pending, name), destination)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the intermediate results of the block when it ends, so that a stream does not pile them up."""

@@ -3,7 +3,7 @@ from decimal import Decimal
 
 import pytest
 
-from sluicework.plans import landing, music_tables, sales_files
+from sluicework.plans import landing, music_tables, rejections, sales_files
 from sluicework.plans.music_tables import MUSIC_TABLES
 from sluicework.schemas import OPPORTUNITIES, ddl
 from sluicework.sources.csv_exports import read_export
@@ -26,7 +26,7 @@ def sales_stores(spark, tmp_path):
         "input/data_bare.csv": HEADER,
         "input/data_empty.csv": "",
     }
-    local = dict.fromkeys(["input/data_both.csv", "input/data_empty.csv", "input/data_local.csv"], f"{HEADER}\n{LEAD}")
+    local = dict.fromkeys(["input/data_both.csv", "input/data_empty.csv", "input/data_10:00.csv"], f"{HEADER}\n{LEAD}")
     return Stores(spark, {"bucket": write_files(tmp_path / "b", bucket), "local": write_files(tmp_path / "a", local)})
 
 
@@ -37,12 +37,12 @@ def test_each_export_loads_whole_or_not_at_all_and_a_rerun_appends(sales_stores,
         refresh.load.files,
         [
             ("input/data_both.csv", "bucket", "loaded", 2, None),
-            ("input/data_local.csv", "local", "loaded", 1, None),
+            ("input/data_10:00.csv", "local", "loaded", 1, None),
             ("input/data_bare.csv", "bucket", "loaded", 0, None),
             ("input/data_short.csv", "bucket", "failed", 0, "record 2: 11 fields, not 12"),
             ("input/data_wide.csv", "bucket", "failed", 0, "record 1: 13 fields, not 12"),
             ("input/data_date.csv", "bucket", "failed", 0, "record 1: Date is not a valid date"),
-            ("input/data_header.csv", "bucket", "failed", 0, f"unexpected header: {HEADER},"),
+            ("input/data_header.csv", "bucket", "failed", 0, f"unexpected header: {HEADER},Notes"),
             ("input/data_cut.csv", "bucket", "failed", 0, "record 1: a quote is never closed"),
             ("input/data_empty.csv", "bucket", "failed", 0, "empty file"),
         ],
@@ -104,7 +104,7 @@ def test_types_are_inferred_from_all_values_of_all_files_with_a_header(spark, tm
 def test_music_tables_are_replaced_under_their_declared_schemas(spark, dataset, tmp_path):
     header = ",".join(MUSIC_TABLES["data_by_year"])
     files = {
-        "music/1/data_by_year.csv": f"{header}\n1,1921,.9,,1,1,1,1,-17,1,1e2,1,1,2\n",
+        "music/_d1/data_by_year.csv": f"{header}\n1,1921,.9,,1,1,1,1,-17,1,1e2,1,1,2\n",
         "music/2/data_by_year.csv": f"{header}\n1,1922.0,.9,,1,1,1,1,-17,1,1e2,1,1,2\n",
         "music/2/data_by_genres.csv": header,
         "music/2/deeper/data.csv": "not a delivery",
@@ -123,3 +123,29 @@ def test_music_tables_are_replaced_under_their_declared_schemas(spark, dataset,
     )
     assert all(dataset.read(table).dtypes == list(schema.items()) for table, schema in MUSIC_TABLES.items())
     assert "record 1: year is not a valid bigint" in column_of(load.rejected, "reason")
+
+
+def test_a_file_is_refused_for_its_gravest_fault_wherever_that_lies(spark, tmp_path):
+    # Made up for the test: exports that are damaged in several ways at once.
+    bad_values = LEAD.replace("10-30", "02-30").replace("TRUE", "yes")
+    files = {
+        "input/data_values.csv": f"{HEADER}\n{LEAD}\n{bad_values}\n{bad_values}",
+        "input/data_short.csv": f"{HEADER}\n{bad_values}\n\n{LEAD}\nx\ny",
+        "input/data_header.csv": "Date\n1,2",
+        "input/data_cut.csv": 'Date\n1,2\n"open',
+        "input/data_fine.csv": f"{HEADER}\n{LEAD}",
+        "music/1/data.csv": '"valence',
+        "music/1/data_by_year.csv": "\N{BYTE ORDER MARK}\r\n",
+    }
+    stores = Stores(spark, {"local": write_files(tmp_path, files)})
+    assert_rows(
+        rejections.rejected_files(stores, stores).drop("store"),
+        [
+            (rejections.SALES_JOB, "input/data_values.csv", "bad_value", 2, "Date"),
+            (rejections.SALES_JOB, "input/data_short.csv", "field_count", 3, None),
+            (rejections.SALES_JOB, "input/data_header.csv", "bad_header", None, None),
+            (rejections.SALES_JOB, "input/data_cut.csv", "unclosed_quote", None, None),
+            (rejections.MUSIC_JOB, "music/1/data.csv", "unclosed_quote", None, None),
+            (rejections.MUSIC_JOB, "music/1/data_by_year.csv", "empty", None, None),
+        ],
+    )
