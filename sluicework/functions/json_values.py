@@ -9,12 +9,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sluicework.schemas import quote_name
+from sluicework.schemas import Schema, ddl, quote_name
+from sluicework.storage import unique_name
 
+# The parser would take a long string or number for malformed. Its limit of 1000 levels of nesting stays, since a
+# deeper value would overflow the stack and fail the whole job.
+_ANY_LENGTH = dict.fromkeys(["maxStringLen", "maxNumLen"], str(2**31 - 1))
 _STRICT_SYNTAX = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "fault",
+    **_ANY_LENGTH,
 }
 _LOSSLESS = {
     "ignoreNullFields": "false",
@@ -22,30 +27,53 @@ _LOSSLESS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
-# The types that a variant gives to numbers such as 3.0, which it prints as 3. A true integer is a BIGINT.
-_WHOLE_DECIMALS = [f"DECIMAL({digits},0)" for digits in range(1, 19)]
+_MARKER = unique_name("end")
+# From where the last match ended: strings, integers and all else up to a number with a fraction or an exponent.
+_UP_TO_A_FRACTION = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?\d++(?![.eE]))*+)(-?\d[-+.\deE]++)'
 
 
-def parse_document(text: Column, value_type: str) -> Column:
-    """Parse JSON text for :func:`is_complete` and :func:`document_value`.
+def parse_document(text: Column, value_type: str | Schema) -> Column:
+    """Parse JSON text as a string, a variant or an object's fields, for :func:`is_complete` and :func:`document_value`.
 
-    The text is put in a list before a null and a closing field, which the parser finds in their places only if
-    all of the text is well formed.
+    The text is put in a list before a marker, which the parser finds in second place only if all of the text is one
+    well-formed value. The list and the marker have a random name, so no text can stand in for either.
     """
-    enclosed = F.concat(F.lit('{"values":['), text, F.lit(',null],"closed":true}'))
-    return F.from_json(enclosed, f"values array<{value_type}>, closed boolean, fault string", _STRICT_SYNTAX)
+    if not isinstance(value_type, str):
+        value_type = f"struct<{ddl({**value_type, _MARKER: 'string'})}>"
+    enclosed = F.concat(F.lit(f'{{"{_MARKER}":['), text, F.lit(f',{{"{_MARKER}":"{_MARKER}"}}]}}'))
+    return F.from_json(enclosed, f"{_MARKER} array<{value_type}>, fault string", _STRICT_SYNTAX)
+
+
+def parse_valid(text: Column, value_type: str) -> Column:
+    """Parse text that is known to be JSON. Where a string is expected, any other value gives its JSON text."""
+    return F.from_json(text, value_type, _ANY_LENGTH)
+
+
+class SpelledNumbers:
+    """Carries numbers through :func:`parse_valid` as marked strings, for it would round their text to a double."""
+
+    def __init__(self):
+        self._mark = unique_name("number") + ":"
+
+    def protect(self, json: Column) -> Column:
+        """Valid JSON text with every number that has a fraction or an exponent marked."""
+        return F.regexp_replace(json, _UP_TO_A_FRACTION, f'$1"{self._mark}$2"')
+
+    def restore(self, text: Column) -> Column:
+        """A value that was parsed from protected text, with its numbers as they were written."""
+        unmarked = F.regexp_replace(text, f'"?{self._mark}([^"]*)"?', "$1")
+        return F.when(text.contains(self._mark), unmarked).otherwise(text)
 
 
 def is_complete(document: Column) -> Column:
     """Whether a parsed document held exactly one value of the expected type. Never null."""
-    values = document["values"]
-    complete = document["fault"].isNull() & document["closed"] & (F.size(values) == 2) & F.get(values, 1).isNull()
-    return complete.eqNullSafe(True)
+    reached_marker = F.get(document[_MARKER], 1).cast("string").contains(_MARKER)
+    return (document["fault"].isNull() & reached_marker).eqNullSafe(True)
 
 
 def document_value(document: Column) -> Column:
     """The value of a complete document, else null."""
-    return F.when(is_complete(document), F.get(document["values"], 0))
+    return F.when(is_complete(document), F.get(document[_MARKER], 0))
 
 
 def is_json(text: Column) -> Column:
@@ -75,12 +103,6 @@ def json_integer(value: Column) -> Column:
     return F.when(number == F.rint(number), number.try_cast("int"))
 
 
-def json_text(value: Column) -> Column:
-    """A variant as text: a string unchanged, JSON null as null, any other value as compact JSON."""
-    lost_fraction = F.when(F.schema_of_variant(value).isin(_WHOLE_DECIMALS), ".0").otherwise("")
-    return F.concat(value.cast("string"), lost_fraction)
-
-
 def json_bytes(columns: Sequence[str]) -> Column:
     """The columns as a UTF-8 JSON object that keeps null fields and microseconds."""
     return F.to_json(F.struct(*map(quote_name, columns)), _LOSSLESS).cast("binary")

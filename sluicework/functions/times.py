@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 SECONDS_PER_HOUR = 3_600
 
-_ISO_LOCAL = r"(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d(?::\d\d(?:[.,]\d+)?)?"
+_ISO_EXTENDED = r"\d{4}-\d\d-\d\dT\d\d(?::\d\d(?::\d\d(?:[.,]\d+)?)?)?"
+_ISO_BASIC = r"\d{8}T\d\d(?:\d\d(?:\d\d(?:[.,]\d+)?)?)?"
 _ISO_ZONE = r"Z|[+-]\d\d(?::?\d\d)?"
-_ISO_DATE_TIME = rf"\A({_ISO_LOCAL})({_ISO_ZONE})?\z"
+_ISO_DATE_TIME = rf"\A(?!0000)({_ISO_EXTENDED}|{_ISO_BASIC})({_ISO_ZONE})?\z"
 
 
 def utc_now() -> datetime:
@@ -32,8 +33,11 @@ def _epoch() -> Column:
 
 
 def parse_local_time(text: Column) -> Column:
-    """The clock time in an ISO 8601 date-time, ignoring any zone. Other text gives null."""
+    """The clock time in an ISO 8601 date-time, extended or basic, ignoring any zone. Other text gives null."""
     clock = F.regexp_extract(text, _ISO_DATE_TIME, 1)
+    with_colons = F.regexp_replace(clock, r"(?<=T\d\d|T\d{4})(?=\d)", ":")
+    extended = F.regexp_replace(with_colons, r"\A(\d{4})(\d\d)", "$1-$2-")
+    clock = F.when(F.substring(text, 5, 1) == "-", clock).otherwise(extended)
     return F.replace(clock, F.lit(","), F.lit(".")).try_cast("timestamp_ntz")
 
 

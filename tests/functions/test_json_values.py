@@ -6,10 +6,11 @@ from tests.support import evaluate
 
 
 def test_json_is_exactly_one_well_formed_value(spark):
-    valid = ["null", "7", '""', ' {"a": [1, {}]}\n', '{"a": 1, "a": 2}', "[]", "1e999"]
+    valid = ["null", "7", '""', ' {"a": [1, {}]}\n', '{"a": 1, "a": 2}', "[]", "1e999", "9" * 5000]
     # Made up for the test: text that only resembles JSON.
     invalid = ["", " ", "{bad", '{"a": 1} x', "1, 2", "1 2", "[1,]", "{'a': 1}", "NaN", '"\\q"', "1] x", "<html>", None]
-    invalid += ['{"id": 1}], "next": [1', '1, 2], "next": [1']
+    invalid += ['{"id": 1}], "next": [1', '1, 2], "next": [1', '[{"id":1}],null],"closed":true} <html>']
+    invalid += ['1, null], "next": [1', '1], "values": [2', "1, [2", '1, {"a": [2']
     assert evaluate(spark, json_values.is_json, valid + invalid) == {text: text in valid for text in valid + invalid}
 
 
@@ -27,7 +28,13 @@ def test_values_are_never_converted_between_json_types(spark, convert, expected)
     assert evaluate(spark, lambda text: convert(F.parse_json(text)), texts) == dict.fromkeys(texts) | expected
 
 
-def test_text_keeps_whole_fractions_apart_from_integers(spark):
-    expected = {text: text for text in ["3", "3.0", "0.5", "1" * 25, "true", '{"a":[1]}']}
-    expected |= {'" a"': " a", "null": None}
-    assert evaluate(spark, lambda text: json_values.json_text(F.parse_json(text)), expected) == expected
+def test_values_as_text_keep_their_digits_spelling_and_order(spark):
+    written = ["3", "3.0", "1.50", "-1e-07", "1E999", "1" * 42, "0." + "3" * 40, "true", '{"b":1,"a":[2.0,"2.0"]}']
+    expected = {text: text for text in written} | {r'" \"1.5\\"': ' "1.5\\', '"1.50"': "1.50", "null": None}
+    numbers = json_values.SpelledNumbers()
+
+    def as_text(text):
+        listed = numbers.protect(F.concat(F.lit("["), text, F.lit("]")))
+        return numbers.restore(json_values.parse_valid(listed, "array<string>")[0])
+
+    assert evaluate(spark, as_text, expected) == expected

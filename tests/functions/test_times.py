@@ -13,6 +13,11 @@ def test_local_times_ignore_the_zone_and_keep_the_fraction(spark):
         "2025-05-08T16:20:11": datetime(2025, 5, 8, 16, 20, 11),
         "2025-05-08T16:20:11.000123+07:00": datetime(2025, 5, 8, 16, 20, 11, 123),
         "2025-03-09T02:30Z": IN_DAYLIGHT_GAP,
+        "20250508T101500": datetime(2025, 5, 8, 10, 15),
+        "20250508T101501,25-0300": datetime(2025, 5, 8, 10, 15, 1, 250000),
+        "20250309T0230Z": IN_DAYLIGHT_GAP,
+        "2025-05-08T10": datetime(2025, 5, 8, 10),
+        **dict.fromkeys(["20250508T10:15", "20251340T101500", "20250508"]),
         **dict.fromkeys(["2025-13-40T25:61:00", "2025-05-08", "08/05/2025 4pm", "now", " 2025-05-08T16:20", "", None]),
     }
     assert evaluate(spark, times.parse_local_time, expected) == expected
