@@ -51,10 +51,7 @@ def deleted_employees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def employees_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the whole log in order, and return the final table with the origin of each row."""
-    applied = _apply(spark, data_dir)
-    origins = applied.inserted.select("id", F.col("change_id").alias("inserted_by"))
-    stored_id = F.when(F.isnull("inserted_by"), F.col("id")).alias("stored_id")
-    return applied.employees.join(origins, "id", "left").select(*applied.employees.columns, stored_id, "inserted_by")
+    return _apply(spark, data_dir).with_origins()
 
 
 def rejected_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,8 @@ from sluicework.schemas import TABLES, Schema, ddl, quote_name
 from sluicework.sources.tables import table_path
 from sluicework.storage import join_path, qualify, scratch_path, unique_name
 
+_SET_ASIDE = "__before_rebuild"
+
 
 class Dataset:
     """A database, created at ``location`` (by default in the warehouse folder) if it does not exist."""
@@ -46,11 +48,12 @@ class Dataset:
 
     def exists(self, table: str) -> bool:
         """Whether the catalog has such a table or view now."""
-        return self.spark.catalog.tableExists(self.qualified(table))
+        return self._is_listed(table) or self._is_listed(table + _SET_ASIDE)
 
     def read(self, table: str) -> DataFrame:
         """The current rows of a table or view."""
-        return self.spark.table(self.qualified(table))
+        is_set_aside = not self._is_listed(table) and self._is_listed(table + _SET_ASIDE)
+        return self.spark.table(self.qualified(table + _SET_ASIDE if is_set_aside else table))
 
     def attach(self, table: str, path: str, schema: StructType) -> None:
         """Give existing Parquet files a name."""
@@ -58,25 +61,37 @@ class Dataset:
 
     def ensure(self, table: str, schema: Schema) -> None:
         """Create an empty, typed table unless one of that name exists."""
+        self._restore(table)
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({ddl(schema)}) USING parquet")
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows by column name, creating the table if needed."""
+        self._restore(table)
         rows.write.saveAsTable(self.qualified(table), "parquet", "append")
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Rebuild a derived table, whatever its columns and partitions were, and return it.
 
-        The new build takes the table's name only once it is complete, so a failure leaves the earlier one in place.
+        The new build is written whole before the catalog changes. An unpartitioned table that keeps its columns is then
+        pointed at it in one step. Any other is renamed aside first and put back if that fails; should the application
+        die at that moment, this class still finds it.
         """
+        self._restore(table)
+        if not partition_by and self._can_swap(table, rows):
+            return self.swap(table, rows)
         if partition_by:
             # Gathers each partition into few files, but still splits one that is too large for a task.
             rows = rows.hint("rebalance", *partition_by)
         build = unique_name("build")
         folder = join_path(self.versions_folder(table), build)
         rows.write.saveAsTable(self.qualified(build), "parquet", partitionBy=list(partition_by) or None, path=folder)
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
-        self.spark.sql(f"ALTER TABLE {self.qualified(build)} RENAME TO {self.qualified(table)}")
+        try:
+            if self._is_listed(table):
+                self._rename(table, table + _SET_ASIDE)
+            self._rename(build, table)
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(build)}")
+            self._restore(table)
         return self.read(table)
 
     def swap(self, table: str, rows: DataFrame, version: str | None = None) -> DataFrame:
@@ -86,6 +101,7 @@ class Dataset:
         then points the table at it. Readers see the old content until then, and its files are left alone.
         Only one writer may change a table at a time.
         """
+        self._restore(table)
         stored = self.read(table)
         if rows.dtypes != stored.dtypes:
             raise ValueError(f"Table {table} has columns {stored.dtypes}, not {rows.dtypes}")
@@ -100,9 +116,7 @@ class Dataset:
 
     def version(self, table: str) -> str:
         """The name of the folder that a table points at: after a :meth:`swap`, its ``version``."""
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(table)}").collect()
-        location = {row.col_name: row.data_type for row in details}["Location"]
-        return location.rpartition("/")[2]
+        return self._details(table)["Location"].rpartition("/")[2]
 
     def properties(self, table: str) -> dict[str, str]:
         """The notes that the catalog keeps on a table. They outlast a :meth:`swap`."""
@@ -134,6 +148,30 @@ class Dataset:
         schema = "table_name string, table_exists boolean, row_count bigint"
         return stack([small_frame(self.spark, absent, schema), *counted])
 
+    def _is_listed(self, table: str) -> bool:
+        return self.spark.catalog.tableExists(self.qualified(table))
+
+    def _details(self, table: str) -> dict[str, str]:
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(table)}").collect()
+        return {row.col_name: row.data_type for row in rows}
+
+    def _can_swap(self, table: str, rows: DataFrame) -> bool:
+        if not self._is_listed(table) or self.read(table).dtypes != rows.dtypes:
+            return False
+        details = self._details(table)
+        return details.get("Provider") == "parquet" and "# Partition Information" not in details
+
+    def _rename(self, table: str, new_name: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.qualified(table)} RENAME TO {self.qualified(new_name)}")
+
+    def _restore(self, table: str) -> None:
+        """End a rebuild: put back the table that it set aside, unless the new one has taken the name."""
+        if self._is_listed(earlier := table + _SET_ASIDE):
+            if self._is_listed(table):
+                self.spark.sql(f"DROP TABLE {self.qualified(earlier)}")
+            else:
+                self._rename(earlier, table)
+
     def _forget(self) -> None:
         """Take a scratch dataset out of a lasting catalog. The files of attached tables stay."""
         if SparkSession.getActiveSession() is not None:

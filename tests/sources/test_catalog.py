@@ -43,3 +43,23 @@ def test_ensure_keeps_an_existing_table_and_status_tells_empty_from_absent(spark
     assert dataset.read("filled").dtypes == [("id", "bigint")]
     status = dataset.table_status(["filled", "empty", "absent"])
     assert_rows(status, [("filled", True, 2), ("empty", True, 0), ("absent", False, None)])
+
+
+def test_a_crash_in_the_middle_of_a_rebuild_leaves_the_earlier_table(spark, dataset, monkeypatch):
+    dataset.replace("numbers", spark.range(3))
+    rename, renamed = Dataset._rename, []
+
+    def die_after_the_first(self, table, new_name):
+        renamed.append(table)
+        if len(renamed) > 1:
+            raise ConnectionError("catalog lost")
+        rename(self, table, new_name)
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Dataset, "_rename", die_after_the_first)
+        dataset.replace("numbers", spark.range(4))
+        assert not renamed
+        dataset.replace("numbers", spark.range(5).toDF("other"))
+    assert dataset.exists("numbers") and dataset.read("numbers").count() == 4
+    assert dataset.replace("numbers", spark.range(5).toDF("other")).count() == 5
+    assert [table.name for table in spark.catalog.listTables(dataset.name) if not table.isTemporary] == ["numbers"]
