@@ -7,11 +7,12 @@ Next to the snapshots, the output folder gets three folders of JSON lines: ``man
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluicework.operators.frames import stack
 from sluicework.plans.validation import POST_COLUMNS, read_snapshots, require_valid, validate
 from sluicework.session import run_together
-from sluicework.sources.payloads import Envelope, fields_as_text, shortfall_message, unwrap, with_record_counts
+from sluicework.sources.payloads import ParsedPages, parse_pages, shortfall_message
 from sluicework.sources.rest import Client, RetryPolicy, fetch_pages
-from sluicework.sources.snapshots import parts_of, snapshot_pages, with_snapshot_names
+from sluicework.sources.snapshots import list_parts, with_snapshot_names, write_snapshots
 from sluicework.sources.stores import Stores
 from sluicework.storage import join_path, materialize
 
@@ -21,12 +22,16 @@ ERROR_LOG = "error_log"
 VALIDATION_RESULTS = "validation_results"
 
 _MANIFEST_COLUMNS = "status string, filename string, rows bigint, columns int, timestamp timestamp_ntz, source string"
+_ERROR_COLUMNS = (
+    "request_id bigint, url string, status string, message string, "
+    "details array<struct<attempt: int, error: string>>, timestamp timestamp_ntz"
+)
+_WITH_MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
-def post_records(pages: DataFrame) -> DataFrame:
+def post_records(parsed: ParsedPages) -> DataFrame:
     """One row per post on the fetched pages: where it stood, how many fields it has, and four as text."""
-    records = unwrap(pages.select("request_id", "body")).withColumn("fields", fields_as_text(F.col("record")))
-    posts = records.select(
+    posts = parsed.records.select(
         "request_id",
         "position",
         F.size("fields").alias("field_count"),
@@ -35,17 +40,22 @@ def post_records(pages: DataFrame) -> DataFrame:
     return posts.withColumnRenamed("userId", "user_id")
 
 
-def request_outcomes(pages: DataFrame) -> DataFrame:
-    """The pages without their bodies. A page has ``failed``, with a ``message``, if it gave no record."""
-    status = F.when(F.col("record_count") > 0, "success").otherwise("failed")
-    outcomes = with_record_counts(pages).withColumns({"status": status, "message": shortfall_message()})
-    return outcomes.withColumnRenamed("errors", "details")
-
-
-def error_log(outcomes: DataFrame) -> DataFrame:
-    """The failed ones among :func:`request_outcomes`, as they are logged."""
-    failed = outcomes.filter(F.col("status") == "failed")
-    return failed.select("request_id", "url", "status", "message", "details", F.col("run_at").alias("timestamp"))
+def failed_requests(parsed: ParsedPages) -> DataFrame:
+    """An error record for each page that gave no post, with ``details`` of each failed try."""
+    holds_no_post = F.col("shortfall").isin("empty_list", "no_objects")
+    shortfall = F.when(holds_no_post, "no_data").otherwise(F.col("shortfall"))
+    return (
+        parsed.pages.filter("record_count = 0")
+        .withColumn("shortfall", shortfall)
+        .select(
+            "request_id",
+            "url",
+            F.lit("failed").alias("status"),
+            shortfall_message().alias("message"),
+            F.col("errors").alias("details"),
+            F.col("run_at").alias("timestamp"),
+        )
+    )
 
 
 def snapshot_runs(
@@ -57,33 +67,40 @@ def snapshot_runs(
 ) -> DataFrame:
     """Fetch ``requests`` and save the records of each ``run_at`` as ``api_data_<stamp>.csv``.
 
-    Returns one row per run with the findings of validating its snapshot as read back. A run without records
-    saves no snapshot and has ``failed``. Raises only once all snapshots and reports are saved.
+    Returns one row per run with the findings of validating its snapshot as read back. A run has ``failed`` if none of
+    its records has a field, or if its snapshot cannot be saved or is not found afterwards, which leaves an error record
+    and stops no other run. Raises only once all snapshots and reports are saved.
     """
     spark = requests.sparkSession
-    pages = fetch_pages(with_snapshot_names(requests, SNAPSHOT_PREFIX), client, policy)
-    names = snapshot_pages(pages, Envelope(), folder, leading_columns=POST_COLUMNS, byte_order_mark=True)
-    findings = validate(read_snapshots(Stores(spark, {"output": folder}), [*map(parts_of, names)]))
+    parsed = parse_pages(fetch_pages(with_snapshot_names(requests, SNAPSHOT_PREFIX), client, policy))
+    saves = write_snapshots(parsed.records, folder, leading_columns=POST_COLUMNS, byte_order_mark=True)
+    output = Stores(spark, {"output": folder})
+    findings = validate(read_snapshots(output, list_parts(output, saves.filter(F.isnull("error")))))
 
-    outcomes = materialize(request_outcomes(pages), "outcomes")
-    runs = outcomes.groupBy("run_at", "snapshot").agg(
+    runs = parsed.pages.groupBy("run_at", "snapshot").agg(
         F.count("*").alias("requests"),
-        F.count_if(F.col("status") == "failed").alias("failed_requests"),
+        F.count_if(F.col("record_count") == 0).alias("failed_requests"),
         F.min(F.substring_index("url", "?", 1)).alias("source"),
     )
-    findings = findings.drop("store").withColumnRenamed("path", "filename")
-    report = runs.join(findings, F.col("snapshot") == F.col("filename"), "left").drop("snapshot")
+    findings = findings.filter("row_count > 0").drop("store").withColumnRenamed("path", "filename")
+    confirmed = saves.join(findings, F.col("snapshot") == F.col("filename"), "left")
+    error = F.when(F.isnull("filename"), F.coalesce("error", F.lit("The snapshot is missing or empty")))
+    report = runs.join(confirmed.withColumn("error", error), "snapshot", "left").drop("snapshot")
     report = materialize(report.fillna({"row_count": 0, "column_count": 0, "status": "failed"}), "runs")
 
-    lost = report.filter((F.col("failed_requests") < F.col("requests")) & (F.col("row_count") == 0)).first()
-    if lost is not None:
-        raise OSError(f"The snapshot of the run at {lost.run_at} is missing or empty in {folder}")
+    logs = {
+        MANIFESTS: _manifests(report),
+        ERROR_LOG: stack([failed_requests(parsed), _failed_saves(report)]),
+        VALIDATION_RESULTS: report,
+    }
 
-    logs = {MANIFESTS: _manifests(report), ERROR_LOG: error_log(outcomes), VALIDATION_RESULTS: report}
-    run_together(spark, lambda name: logs[name].write.json(join_path(folder, name), "append"), logs)
+    def save_log(name: str) -> None:
+        logs[name].write.options(**_WITH_MICROSECONDS).json(join_path(folder, name), "append")
+
+    run_together(spark, save_log, logs)
     if raise_on_failure:
         require_valid(report, join_path(folder, VALIDATION_RESULTS))
-    return report.drop("source")
+    return report.drop("source", "error")
 
 
 def read_manifests(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,6 +108,11 @@ def read_manifests(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.json(join_path(folder, MANIFESTS), _MANIFEST_COLUMNS)
 
 
+def read_error_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The error records of an output folder. That of a failed save has no ``request_id``."""
+    return spark.read.json(join_path(folder, ERROR_LOG), _ERROR_COLUMNS)
+
+
 def _manifests(report: DataFrame) -> DataFrame:
     return report.filter(F.col("filename").isNotNull()).select(
         F.lit("success").alias("status"),
@@ -100,3 +122,12 @@ def _manifests(report: DataFrame) -> DataFrame:
         F.col("run_at").alias("timestamp"),
         "source",
     )
+
+
+def _failed_saves(report: DataFrame) -> DataFrame:
+    return report.filter(F.col("error").isNotNull()).select(
+        F.lit("failed").alias("status"),
+        F.lit("Error saving data").alias("message"),
+        F.array(F.struct(F.lit(1).alias("attempt"), "error")).alias("details"),
+        F.col("run_at").alias("timestamp"),
+    )

@@ -4,19 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluicework.operators.frames import labelled, stack
+from sluicework.operators.skew import join_lookup
 from sluicework.plans import posts, tokens
 from sluicework.plans.validation import read_snapshots
-from sluicework.schemas import TOKENS
 from sluicework.sources.catalog import Dataset
 from sluicework.sources.csv_files import named_field
-from sluicework.sources.rest import HttpClient, RetryPolicy, fetch_pages, recorded_answers
+from sluicework.sources.payloads import parse_pages, with_record_counts
+from sluicework.sources.rest import HttpClient, fetch_pages, recorded_answers
 from sluicework.sources.stores import Stores
 from sluicework.sources.tables import read_table
 from sluicework.storage import scratch_path
 
-# For asking whether the endpoints answer at all, where waiting long would tell nothing more.
-PROBE_POLICY = RetryPolicy(delay_seconds=0.25, timeout_seconds=10)
-
 
 def _requests(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     return read_table(spark, data_dir, "api_responses").filter(F.col("feed") == feed)
@@ -42,16 +40,17 @@ def fetched_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fetch each distinct URL of the requests over the network, and return the saved pages."""
-    urls = read_table(spark, data_dir, "api_responses").select("url").distinct()
-    return fetch_pages(urls, HttpClient(), PROBE_POLICY)
+    """Fetch the requests over the network, each URL once per run, and return every request with its saved page."""
+    requests = read_table(spark, data_dir, "api_responses").drop("answers")
+    pages = fetch_pages(requests.select("url", "run_at").distinct(), HttpClient())
+    return join_lookup(requests, pages, ["url", "run_at"]).select("request_id", "feed", *pages.columns)
 
 
 def post_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per post, whatever the shape of its page. Pages without posts go to an error log."""
-    pages = fetch_pages(_requests(spark, data_dir, "posts"), recorded_answers)
-    posts.error_log(posts.request_outcomes(pages)).write.json(scratch_path(spark, posts.ERROR_LOG))
-    return posts.post_records(pages)
+    parsed = parse_pages(fetch_pages(_requests(spark, data_dir, "posts"), recorded_answers))
+    posts.failed_requests(parsed).write.json(scratch_path(spark, posts.ERROR_LOG))
+    return posts.post_records(parsed)
 
 
 def post_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +68,7 @@ def snapshot_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_page_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collector's status, message, failed tries and record count for each token page."""
-    results = tokens.page_results(_token_pages(spark, data_dir))
+    results = tokens.page_results(with_record_counts(_token_pages(spark, data_dir), tokens.ENVELOPE))
     return results.select("request_id", "run_at", "status", "message", "error_count", "record_count")
 
 
@@ -79,12 +78,15 @@ def token_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backed_up_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Back up each run's raw token records, and return their main text fields as read back."""
+    """Back up each run's raw token records, and return all their fields as read back; unknown ones as a JSON object."""
     folder = scratch_path(spark, "backups")
     tokens.fetch_and_back_up(_requests(spark, data_dir, "tokens"), recorded_answers, folder)
-    records = read_snapshots(Stores(spark, {"backups": folder}), [tokens.BACKUP_FILES], usual_width=len(TOKENS)).records
-    fields = (named_field(name).alias(name) for name in ("address", "ticker", "name", "description"))
-    return records.select(F.col("path").alias("filename"), *fields)
+    backups, known = Stores(spark, {"backups": folder}), list(tokens.API_FIELDS.values())
+    records = read_snapshots(backups, backups.list_files(tokens.BACKUP_FILES)).records
+    by_name = F.map_from_arrays("header", "fields")
+    others = F.map_filter(by_name, lambda name, text: ~name.isin(known) & text.isNotNull())
+    fields = (named_field(name).alias(name) for name in known)
+    return records.select(F.col("path").alias("filename"), *fields, F.to_json(others).alias("other_fields"))
 
 
 def collected_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,8 +96,7 @@ def collected_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     table = tokens.collect(requests, recorded_answers, dataset, scratch_path(spark, "backups")).table
     if table is None:
         raise OSError(f"Could not store the token table in {dataset.location}")
-    stored_id = F.when(F.col("action") != "inserted", F.col("id")).alias("stored_id")
-    return table.select("id", stored_id, "action", *(name for name in TOKENS if name != "id"))
+    return tokens.with_stored_ids(table)
 
 
 def seeded_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,3 +113,13 @@ def token_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     table = read_table(spark, data_dir, tokens.TABLE)
     by_market_cap = tokens.token_page(table, limit=50, offset=20, sort_by="market_cap", direction="asc")
     return stack([labelled(tokens.token_page(table), call_no=1), labelled(by_market_cap, call_no=2)])
+
+
+def token_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every version that each token went through across the runs, and return that table."""
+    return Dataset.scratch(spark).replace(tokens.HISTORY_TABLE, tokens.history(token_records(spark, data_dir)))
+
+
+def listed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Look up every address that the feed lists in the stored token table."""
+    return tokens.look_up(read_table(spark, data_dir, tokens.TABLE), token_records(spark, data_dir))

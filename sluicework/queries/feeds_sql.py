@@ -1,5 +1,7 @@
 """The results of :mod:`sluicework.queries.feeds` in DuckDB SQL."""
 
+from sluicework.plans.tokens import API_FIELDS, TRACKED
+
 _TRIES = """
 SELECT request_id, feed, url, run_at, attempt, answers[attempt].http_status AS status, answers[attempt].body AS body,
        coalesce(status < 400 AND json_valid(body), false) AS ok
@@ -22,7 +24,7 @@ QUALIFY attempt = min(attempt) OVER (PARTITION BY request_id)
 """
 
 _POST_PAGES = f"""
-SELECT request_id, run_at, if(ok, body, NULL)::JSON AS payload,
+SELECT request_id, run_at, outcome, status, attempt - ok::INT AS error_count, if(ok, body, NULL)::JSON AS payload,
        CASE WHEN json_type(payload) = 'ARRAY' THEN payload
             WHEN json_type(payload, '$.results') = 'ARRAY' THEN payload -> '$.results'
             WHEN json_type(payload, '$.data') = 'ARRAY' THEN payload -> '$.data'
@@ -83,12 +85,12 @@ WITH records AS (
     {_records(_POST_PAGES)}
 ),
 snapshots AS (
-    SELECT run_at, count(DISTINCT request_id) AS fruitful, count(*) AS records,
+    SELECT run_at, count(*) AS records,
            list_distinct(flatten(list(names))) AS header, count(DISTINCT id) AS ids, count(DISTINCT filled) AS kinds,
            bool_and(list_has_all([pair[1] FOR pair IN filled], ['id', 'title', 'body'])) AS no_empty_required,
            bool_and(regexp_full_match(coalesce(id, '0'), '[+-]?(\d+\.?\d*|\.\d+)')
                     AND regexp_full_match(coalesce(user_id, '0'), '[+-]?(\d+\.?\d*|\.\d+)')) AS valid_types
-    FROM records GROUP BY run_at
+    FROM records GROUP BY run_at HAVING len(header) > 0
 )
 SELECT run_at, requests, requests - coalesce(fruitful, 0) AS failed_requests,
        if(records > 0, snapshot, NULL) AS filename,
@@ -98,6 +100,7 @@ SELECT run_at, requests, requests - coalesce(fruitful, 0) AS failed_requests,
        CASE WHEN records ISNULL THEN 'failed' WHEN no_empty_required AND no_duplicates THEN 'valid'
             ELSE 'invalid' END AS status
 FROM ({_runs("posts", "api_data")})
+LEFT JOIN (SELECT run_at, count(DISTINCT request_id) AS fruitful FROM records GROUP BY run_at) USING (run_at)
 LEFT JOIN snapshots USING (run_at)
 """
 
@@ -107,6 +110,18 @@ SELECT 'success' AS status, filename, row_count AS "rows", column_count AS "colu
 FROM ({POST_SNAPSHOTS}) JOIN api_responses USING (run_at) WHERE feed = 'posts' AND filename NOTNULL GROUP BY ALL
 """
 
+FAILED_POST_REQUESTS = f"""
+SELECT run_at, request_id, 'failed' AS status,
+       CASE WHEN outcome = 'exhausted' THEN 'All 3 attempts failed'
+            WHEN outcome = 'client_error' THEN 'Client error ' || pages.status || ', not retrying'
+            WHEN outcome = 'invalid_json' THEN 'API response not valid JSON'
+            WHEN json_type(payload) IN ('ARRAY', 'OBJECT')
+                 OR json(payload)::VARCHAR IN ('null', 'false', '0', '0.0', '""')
+            THEN 'No data received from API' ELSE 'Invalid data format received from API' END AS message,
+       error_count
+FROM ({_POST_PAGES}) pages ANTI JOIN ({POST_RECORDS}) USING (request_id)
+"""
+
 TOKEN_PAGE_RESULTS = f"""
 WITH counted AS (
     SELECT *, coalesce(len([element FOR element IN elements IF json_type(element) = 'OBJECT']), 0) AS record_count,
@@ -125,11 +140,18 @@ SELECT request_id, run_at,
 FROM counted
 """
 
+# DuckDB prints a number anew, so those with a fraction or an exponent are put in quotes to keep their spelling.
+_SPELLED_PAGES = _TOKEN_PAGES.replace(
+    "if(ok, body, NULL)", r"""regexp_replace(if(ok, body, NULL), '([^\\]": ?)(-?\d+[.eE][-+\deE]*)', '\1"\2"', 'g')"""
+)
+
 BACKED_UP_TOKENS = f"""
-SELECT snapshot AS filename, nullif(record ->> '$.address', '') AS address,
-       nullif(record ->> '$.ticker', '') AS ticker, nullif(record ->> '$.name', '') AS name,
-       nullif(record ->> '$.description', '') AS description
-FROM ({_records(_TOKEN_PAGES)}) JOIN ({_runs("tokens", "token_data")}) USING (run_at)
+SELECT snapshot AS filename, {", ".join(f"nullif(record ->> '{name}', '') AS {name}" for name in API_FIELDS.values())},
+       to_json(map_from_entries([
+           (field, record ->> field) FOR field IN list_sort(json_keys(record))
+           IF field NOT IN {tuple(API_FIELDS.values())} AND (record ->> field) <> ''
+       ]))::VARCHAR AS other_fields
+FROM ({_records(_SPELLED_PAGES)}) JOIN ({_runs("tokens", "token_data")}) USING (run_at)
 """
 
 TOKEN_RECORDS = f"""
@@ -180,3 +202,19 @@ UNION ALL
 SELECT 2, row_number() OVER (ORDER BY market_cap NULLS LAST, id) AS position, *
 FROM tokens QUALIFY position BETWEEN 21 AND 70
 """
+
+TOKEN_HISTORY = f"""
+WITH states AS (
+    SELECT address, fetch_time AS valid_from, struct_pack({", ".join(TRACKED)}) AS state
+    FROM ({TOKEN_RECORDS}) WHERE address NOTNULL
+    QUALIFY row_number() OVER (PARTITION BY address, fetch_time ORDER BY request_id DESC, position DESC) = 1
+), changes AS (FROM states QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY address ORDER BY valid_from))
+SELECT address, (row_number() OVER runs)::INT AS version, valid_from, lead(valid_from) OVER runs AS valid_to, state.*
+FROM changes WINDOW runs AS (PARTITION BY address ORDER BY valid_from)
+"""
+
+LISTED_TOKENS = f"""
+SELECT requested_address, if(id ISNULL, 'not_found', 'found') AS status, tokens.*
+FROM (SELECT DISTINCT address AS requested_address FROM ({TOKEN_RECORDS}) WHERE address NOTNULL)
+LEFT JOIN tokens ON address = requested_address
+"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql.streaming import StreamingQuery
 
-from sluicework.plans.tokens import COLLECTOR_POLICY, TABLE, merge_pages
+from sluicework.plans.tokens import COLLECTOR_POLICY, TABLE, merge_records, normalize
 from sluicework.schemas import TOKENS
 from sluicework.sources.catalog import Dataset
 from sluicework.sources.rest import Client, RetryPolicy, fetch_pages
@@ -31,7 +31,7 @@ def keep_tokens_current(
         if batch.number == due and not dataset.version(TABLE).startswith(batch.name) and not batch.rows.isEmpty():
             version = unique_name(batch.name)
             with versions.adding(join_path(dataset.versions_folder(TABLE), version)):
-                merge_pages(dataset, fetch_pages(batch.rows, client, policy), version)
+                merge_records(dataset, normalize(fetch_pages(batch.rows, client, policy)), version=version)
         dataset.set_property(TABLE, progress, str(batch.number))
 
     return requests.for_each_batch(merge)

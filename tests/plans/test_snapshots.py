@@ -10,6 +10,7 @@ from sluicework.schemas import API_RESPONSES
 from sluicework.sources.rest import RetryPolicy, recorded_answers
 from sluicework.sources.snapshots import parts_of
 from sluicework.sources.stores import Stores
+from tests.samples import token_requests
 from tests.support import assert_rows, json_lines, table, write_files
 
 FLAGS = ("has_required_columns", "no_empty_required", "unique_ids", "no_duplicates", "valid_types")
@@ -81,7 +82,7 @@ def test_each_run_gets_a_snapshot_a_manifest_and_a_verdict(spark, tmp_path):
         posts.snapshot_runs(requests, recorded_answers, folder, RetryPolicy(tries=2))
 
     first, second = "api_data_20250309_010000.csv", "api_data_20250309_020000.csv"
-    assert (folder / first / "part-00000.csv").read_text().startswith("\N{BYTE ORDER MARK}id,title,body,lang\n")
+    assert next((folder / first).glob("part-*")).read_text().startswith("\N{BYTE ORDER MARK}id,title,body,lang\n")
     manifests = json_lines(folder / posts.MANIFESTS)
     assert sorted((entry["filename"], entry["rows"], entry["columns"]) for entry in manifests) == [
         (first, 2, 4),
@@ -90,7 +91,7 @@ def test_each_run_gets_a_snapshot_a_manifest_and_a_verdict(spark, tmp_path):
     assert {entry["source"] for entry in manifests} == {"https://api.example/posts"}
     assert sorted((entry["message"], len(entry["details"])) for entry in json_lines(folder / posts.ERROR_LOG)) == [
         ("All 2 attempts failed", 2),
-        ("Client error 404", 1),
+        ("Client error 404, not retrying", 1),
         ("No data received from API", 0),
     ]
 
@@ -108,3 +109,24 @@ def test_runs_that_all_fail_save_no_snapshot(spark, tmp_path):
     runs = posts.snapshot_runs(requests, recorded_answers, tmp_path, raise_on_failure=False)
     assert_rows(runs.select("filename", "column_count", "status"), [(None, 0, "failed")])
     assert not list(tmp_path.glob("*.csv"))
+
+
+def test_a_failed_save_is_recorded_and_stops_no_other_run(spark, tmp_path):
+    post = {"id": 1, "title": "t", "body": "b"}
+    requests = token_requests(spark, (1, [post]), (2, [post]), (3, [{}, {}]), (3, {"data": []}), (3, 7))
+    (tmp_path / "api_data_20250501_010000.csv").write_text("in the way")
+    with pytest.raises(DataQualityError, match="2 snapshots"):
+        posts.snapshot_runs(requests, recorded_answers, tmp_path)
+
+    assert_rows(posts.read_manifests(spark, tmp_path).select("filename"), [("api_data_20250501_020000.csv",)])
+    assert_rows(
+        posts.read_error_log(spark, tmp_path).selectExpr("request_id", "hour(timestamp)", "message", "size(details)"),
+        [
+            (None, 1, "Error saving data", 1),
+            (3, 3, "No data received from API", 0),
+            (4, 3, "Invalid data format received from API", 0),
+        ],
+    )
+    runs = sorted(json_lines(tmp_path / posts.VALIDATION_RESULTS), key=lambda run: run["run_at"])
+    assert [(run["status"], run["column_count"]) for run in runs] == [("failed", 0), ("valid", 3), ("failed", 0)]
+    assert not (tmp_path / "api_data_20250501_030000.csv").exists()

@@ -121,7 +121,9 @@ def test_published_orders_decode_to_the_orders(spark, data_dir):
     assert {len(json.loads(message)) for message in column_of(published, "message")} == {5}
 
 
-def test_each_distinct_url_is_fetched_live_and_saved(spark, data_dir, monkeypatch):
-    monkeypatch.setattr(feeds, "HttpClient", lambda: HttpClient(get=lambda url, _: Answer(200, body=json.dumps(url))))
-    pages = feeds.live_pages(spark, data_dir).select("url", "body")
-    assert_matches_sql(pages, data_dir, "SELECT DISTINCT url, to_json(url)::VARCHAR AS body FROM api_responses")
+def test_every_request_gets_its_live_page_under_the_standard_timeout(spark, data_dir, monkeypatch):
+    client = HttpClient(get=lambda url, timeout, _: Answer(200, body=json.dumps(f"{url} {timeout}")))
+    monkeypatch.setattr(feeds, "HttpClient", lambda: client)
+    pages = feeds.live_pages(spark, data_dir).select("request_id", "run_at", "body")
+    expected = "SELECT request_id, run_at, to_json(url || ' 30')::VARCHAR AS body FROM api_responses"
+    assert_matches_sql(pages, data_dir, expected)
