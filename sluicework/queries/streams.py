@@ -20,7 +20,7 @@ ORDER_TOPIC = "orders"
 
 
 def _message_log(data_dir: str) -> topics.FolderLog:
-    return topics.FolderLog(table_path(data_dir, "topic_messages"))
+    return topics.FolderLog(table_path(data_dir, "topic_messages"), bytes_per_batch=topics.BYTES_PER_BATCH)
 
 
 def _new_subscriber(spark: SparkSession, data_dir: str, topic: str) -> Stream:

@@ -17,7 +17,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None, nested: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    files_per_batch: int | None = None,
+    nested: bool = False,
+    bytes_per_batch: int | None = None,
 ) -> DataFrame:
     """A Parquet file or table as a stream, oldest file first, including files that arrive later.
 
@@ -27,6 +32,8 @@ def stream_parquet(
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", nested or is_file(spark, path))
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if bytes_per_batch is not None:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     return reader.parquet(str(path))
 
 

@@ -1,8 +1,8 @@
 """Keeping users' visits current as clicks arrive, however late.
 
-The output is an append-only ledger. A batch adds the sessions that it forms with weight 1, and the stored
-sessions that those replace with weight -1. It thus writes only what changed, reads only sessions near its
-own clicks, and needs no watermark that would drop a late click.
+The output has an append-only ledger for each day. A batch adds the sessions that it forms with weight 1, and the
+stored sessions that those replace with weight -1. It thus writes only what changed, reads only the days of its own
+clicks, and needs no watermark that would drop a late click. A visit that runs over midnight has a part in each day.
 """
 
 from datetime import timedelta
@@ -11,36 +11,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sluicework.functions.times import whole_seconds
 from sluicework.operators.sessions import merge_spans
 from sluicework.sources.messages import decode_clicks
+from sluicework.storage import exists, join_path, publish, working_folder
 from sluicework.streaming.runner import Batch, Stream, read_output
 
 IDLE_LIMIT = timedelta(minutes=30)
 
 _SESSION = ("user_id", "session_start", "session_end", "click_count")
 _LEDGER_COLUMNS = (
-    "user_id string, session_start timestamp_ntz, session_end timestamp_ntz, click_count bigint, weight bigint, "
-    "end_second bigint"
+    "user_id string, session_start timestamp_ntz, session_end timestamp_ntz, click_count bigint, weight bigint"
 )
 
 
 def keep_sessions(messages: Stream, output: str, idle_limit: timedelta = IDLE_LIMIT) -> StreamingQuery:
     """Start grouping each user's clicks into sessions, which end after more than ``idle_limit`` without one."""
-
-    def update_ledger(batch: Batch) -> None:
-        ledger = read_output(batch.rows.sparkSession, output, _LEDGER_COLUMNS)
-        touched = _net(_within_reach(ledger, batch.rows, idle_limit)).drop("weight")
-        merged = merge_spans(touched.unionByName(batch.rows), "user_id", "click_count", idle_limit)
+    day = F.to_date("session_start").cast("string").alias("day")
+
+    def update_ledgers(batch: Batch) -> None:
+        spark = batch.rows.sparkSession
+        ledgers = {date: join_path(output, f"day={date}") for (date,) in batch.rows.select(day).distinct().collect()}
+        # Days do not depend on each other, so a batch that is redone skips those that it has finished.
+        due = {date: folder for date, folder in ledgers.items() if not exists(spark, join_path(folder, batch.name))}
+        clicks = batch.rows.filter(day.isin(list(due)))
+        stored = read_output(spark, list(due.values()), _LEDGER_COLUMNS)
+        touched = _net(stored.join(clicks.select("user_id").distinct(), "user_id", "left_semi")).drop("weight")
+
+        spans = touched.unionByName(clicks).withColumn("user_day", F.struct("user_id", day))
+        merged = merge_spans(spans, "user_day", "click_count", idle_limit).select("user_day.user_id", *_SESSION[1:])
         entries = merged.withColumn("weight", F.lit(1)).unionByName(touched.withColumn("weight", F.lit(-1)))
-        batch.append(_net(entries).withColumn("end_second", whole_seconds(F.col("session_end"))), output)
+        with working_folder(spark, output) as pending:
+            _net(entries).select("*", day).write.partitionBy("day").parquet(written := join_path(pending, "entries"))
+            for date, folder in due.items():
+                publish(spark, join_path(written, f"day={date}"), join_path(folder, batch.name))
 
-    return messages.transform(_click_spans).for_each_batch(update_ledger, cache=True)
+    return messages.transform(_click_spans).for_each_batch(update_ledgers, cache=True)
 
 
-def read_sessions(spark: SparkSession, output: str) -> DataFrame:
+def read_sessions(spark: SparkSession, output: str, idle_limit: timedelta = IDLE_LIMIT) -> DataFrame:
     """``user_id, session_start, session_end, click_count`` of every session, open ones included."""
-    return _net(read_output(spark, output, _LEDGER_COLUMNS)).drop("weight")
+    parts = _net(read_output(spark, output, _LEDGER_COLUMNS)).drop("weight")
+    return merge_spans(parts, "user_id", "click_count", idle_limit)
 
 
 def _click_spans(messages: DataFrame) -> DataFrame:
@@ -50,15 +61,3 @@ def _click_spans(messages: DataFrame) -> DataFrame:
 
 def _net(entries: DataFrame) -> DataFrame:
     return entries.groupBy(*_SESSION).agg(F.sum("weight").alias("weight")).filter(F.col("weight") != 0)
-
-
-def _within_reach(ledger: DataFrame, clicks: DataFrame, idle_limit: timedelta) -> DataFrame:
-    """The entries that the clicks could extend.
-
-    The overall bound lets Parquet skip the older files, which it does for a number but not for a ``timestamp_ntz``.
-    """
-    reach_from, reach_to = F.min("session_start") - idle_limit, F.max("session_end") + idle_limit
-    recent = ledger.filter(F.col("end_second") >= clicks.agg(whole_seconds(reach_from)).scalar())
-    reach = clicks.groupBy("user_id").agg(reach_from.alias("reach_from"), reach_to.alias("reach_to"))
-    overlaps = (F.col("session_end") >= F.col("reach_from")) & (F.col("session_start") <= F.col("reach_to"))
-    return recent.join(reach, "user_id").filter(overlaps).select(*ledger.columns)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sluicework.operators.frames import stack
 from sluicework.plans.listening import PLAY
 from sluicework.session import session_settings
 from sluicework.sources.messages import POSITION, decode_plays
@@ -16,6 +17,7 @@ SUGGESTION_COLUMNS = (
     "partition_no bigint, offset_no bigint, user_id string, track_id string, next_track_id string, score double"
 )
 
+_SLICES = 1024
 # Keeps state on disk, not on the heap, and saves only each batch's changes to the checkpoint.
 _LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -28,25 +30,23 @@ _LARGE_STATE = {
 def deduplicate_plays(messages: Stream, output: str, unusable_output: str) -> StreamingQuery:
     """Start appending each play once, and the messages without a complete play to ``unusable_output``.
 
-    A repeat may come after any delay, so there is no watermark and the state holds a key per play. It is kept
-    by an aggregation rather than ``dropDuplicates``, which would shuffle every copy of a play to the same task.
+    A repeat may come after any delay, so there is no watermark and the state holds the key of every play. Copies are
+    first thinned out within slices of the log, so that those of one play are never all shuffled to the same task.
     """
 
     def first_sightings(rows: DataFrame) -> DataFrame:
         plays = decode_plays(rows.select("value", F.struct("topic", *POSITION, "value").alias("message")))
-        # In a stream this is the time of the batch, and stays the same when the batch is redone.
-        plays = plays.withColumn("batch_time", F.current_timestamp())
         incomplete = F.isnull("user_id") | F.isnull("track_id") | F.isnull("timestamp")
-        # An unusable message keeps its position, so it equals no other and one pass serves both outputs.
-        copies = plays.groupBy(*PLAY, F.when(incomplete, F.col("message")).alias("unusable"))
-        return copies.agg((F.min("batch_time") == F.max("batch_time")).alias("is_new")).filter("is_new")
+        own_slice = F.pmod(F.hash("message.partition_no", "message.offset_no"), F.lit(_SLICES)).alias("slice")
+        unseen = plays.filter(~incomplete).select(*PLAY, own_slice).dropDuplicates().drop("slice").dropDuplicates()
+        return stack([unseen, plays.filter(incomplete).select("message")])
 
     def append(batch: Batch) -> None:
-        batch.append(batch.rows.filter(F.isnull("unusable")).select(*PLAY), output)
-        batch.append(batch.rows.filter(F.isnotnull("unusable")).select("unusable.*"), unusable_output)
+        batch.append(batch.rows.filter(F.isnull("message")).select(*PLAY), output)
+        batch.append(batch.rows.filter(F.isnotnull("message")).select("message.*"), unusable_output)
 
     with session_settings(messages.spark, _LARGE_STATE):
-        return messages.transform(first_sightings).for_each_batch(append, cache=True, output_mode="update")
+        return messages.transform(first_sightings).for_each_batch(append, cache=True)
 
 
 def suggest_next_tracks(messages: Stream, neighbours: DataFrame, output: str) -> StreamingQuery:

@@ -1,15 +1,19 @@
 """Starting, stopping and resuming streams."""
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from sluicework.operators.frames import small_frame
-from sluicework.storage import exists, remember, scratch_scope, unique_name, write_once
+from sluicework.operators.numbering import number_rows
+from sluicework.storage import exists, join_path, materialize, remember, scratch_scope, unique_name, write_once
+
+_PLACE = "_place"
 
 
 @dataclass(frozen=True)
@@ -19,11 +23,13 @@ class Batch:
     rows: DataFrame
     number: int
     stream_id: str
+    part: int = 0
+    """Counts the ranges into which :meth:`Stream.for_each_range` has cut the micro-batch."""
 
     @property
     def name(self) -> str:
         """A name that no other batch, of this stream or another, has."""
-        return f"{self.stream_id}-{self.number:010d}"
+        return f"{self.stream_id}-{self.number:010d}" + (f"-{self.part:010d}" if self.part else "")
 
     def append(self, rows: DataFrame, folder: str) -> None:
         """Add ``rows`` to a Parquet folder as this batch's share, exactly once."""
@@ -38,6 +44,8 @@ class Stream:
     checkpoint: str
     every: str | None = None
     """An interval such as ``30 minutes``. Without one, the job processes what has arrived and stops."""
+    backlog: DataFrame | None = None
+    """Where the source of ``rows`` bounds its batches: the same rows without that bound."""
 
     @property
     def spark(self) -> SparkSession:
@@ -51,7 +59,7 @@ class Stream:
 
     def transform(self, change: Callable[[DataFrame], DataFrame]) -> "Stream":
         """The same stream with transformed rows."""
-        return replace(self, rows=change(self.rows))
+        return replace(self, rows=change(self.rows), backlog=None if self.backlog is None else change(self.backlog))
 
     def append_to(self, output: str | None, sink: str = "parquet") -> StreamingQuery:
         """Start appending each batch's rows to a folder, exactly once, or to a sink such as ``console``."""
@@ -60,9 +68,7 @@ class Stream:
             raise ValueError(f"{output} belongs to a stream with another checkpoint; choose a new folder")
         return self._writer().outputMode("append").format(sink).start(output and str(output))
 
-    def for_each_batch(
-        self, handle: Callable[[Batch], None], cache: bool = False, output_mode: str = "append"
-    ) -> StreamingQuery:
+    def for_each_batch(self, handle: Callable[[Batch], None], cache: bool = False) -> StreamingQuery:
         """Start calling ``handle`` on each batch.
 
         Ask for ``cache`` if it uses the rows more than once or the stream keeps state. Spark saves state only as
@@ -79,7 +85,28 @@ class Stream:
             finally:
                 rows.unpersist()
 
-        return self._writer().outputMode(output_mode).foreachBatch(process).start()
+        return self._writer().foreachBatch(process).start()
+
+    def for_each_range(self, handle: Callable[[Batch], None], order: Sequence[str], max_rows: int) -> StreamingQuery:
+        """Start calling ``handle`` on consecutive ranges of at most ``max_rows`` rows in an ``order`` without ties.
+
+        A source bounds a batch by files or by offsets per partition, which mixes up any order across them. So all that
+        has arrived is stored and cut here instead. After a failure the same ranges come again, from the first.
+        """
+        if max_rows < 1:
+            raise ValueError("A range must hold at least one row")
+
+        def in_ranges(batch: Batch) -> None:
+            spark, rows = batch.rows.sparkSession, materialize(batch.rows, "backlog")
+            size = int(remember(spark, join_path(self.checkpoint, "range_sizes"), batch.name, str(max_rows)))
+            if (count := rows.count()) > size:
+                rows = materialize(number_rows(rows, order, _PLACE, start=0), "ordered")
+            for part, start in enumerate(range(0, count, size)):
+                own = rows.filter(F.col(_PLACE).between(start, start + size - 1)) if count > size else rows
+                with scratch_scope(spark):
+                    handle(replace(batch, rows=own.drop(_PLACE), part=part))
+
+        return replace(self, rows=self.rows if self.backlog is None else self.backlog).for_each_batch(in_ranges)
 
     def _writer(self) -> DataStreamWriter:
         trigger = {"availableNow": True} if self.every is None else {"processingTime": self.every}
@@ -95,8 +122,9 @@ def stop_cleanly(query: StreamingQuery, patience_seconds: float = 60) -> None:
     query.stop()
 
 
-def read_output(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """All that a stream has appended to a Parquet folder; no rows before its first batch."""
-    if not exists(spark, folder):
+def read_output(spark: SparkSession, folder: str | list[str], schema: StructType | str) -> DataFrame:
+    """All that a stream has appended to one or several Parquet folders; no rows before its first batch."""
+    folders = [str(path) for path in (folder if isinstance(folder, list) else [folder]) if exists(spark, path)]
+    if not folders:
         return small_frame(spark, [], schema)
-    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(str(folder))
+    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*folders)

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sluicework.errors import DataQualityError
 from sluicework.functions.json_values import json_bytes
 from sluicework.functions.times import SECONDS_PER_HOUR, epoch_seconds, from_epoch
+from sluicework.operators.frames import stack
 from sluicework.operators.running import running_totals
 from sluicework.sources.messages import (
     AVERAGE_TOPIC,
@@ -18,14 +20,17 @@ from sluicework.sources.messages import (
 )
 from sluicework.storage import RecentVersions, join_path, names_in, write_once
 from sluicework.streaming.runner import Batch, Stream, read_output
-from sluicework.streaming.topics import MessageLog
+from sluicework.streaming.topics import MESSAGES_PER_BATCH, MessageLog
 
 ALLOWED_LATENESS = timedelta(hours=2)
 PLAUSIBLE_EPOCH_SECONDS = (0, 4e9)
 CLIMATE = ("temperature", "humidity", "pressure")
 
 _ARRIVAL_ORDER = ("appended_at", *POSITION)
-_TOTALS_COLUMNS = "sensor_id string, total double, count bigint"
+_TOTALS_COLUMNS = (
+    "sensor_id string, total double, count bigint, "
+    "last struct<appended_at: timestamp_ntz, partition_no: bigint, offset_no: bigint>"
+)
 _LATE_COLUMNS = "partition_no bigint, offset_no bigint, appended_at timestamp_ntz, sensor_id string, " + ", ".join(
     f"{name} double" for name in SENSOR_MEASURES
 )
@@ -35,34 +40,48 @@ _SUBTOTAL_COLUMNS = (
 )
 
 
-def publish_running_averages(messages: Stream, log: MessageLog, topic: str = AVERAGE_TOPIC) -> StreamingQuery:
-    """Start publishing, for every reading, the mean of all its sensor's values up to that one.
+def publish_running_averages(
+    messages: Stream,
+    log: MessageLog,
+    topic: str = AVERAGE_TOPIC,
+    readings_per_batch: int = MESSAGES_PER_BATCH,
+    allow_late: bool = False,
+) -> StreamingQuery:
+    """Start publishing, for every reading, the mean of all its sensor's values up to that one in order of arrival.
 
     Each sensor's sum and count are a table in the checkpoint, rewritten per batch. Spark's keyed state would
     hand all of a sensor's readings to one task, whereas :func:`running_totals` spreads them.
+
+    Batches are ranges of that order, so their size changes no average. A reading that shows up after a later one of its
+    sensor was published would, so it stops the job unless ``allow_late`` lets it count from where it shows up.
     """
     folder = _totals_folder(messages.checkpoint)
     versions = RecentVersions(messages.spark)
 
     def average(batch: Batch) -> None:
-        if batch.rows.isEmpty():
+        spark = batch.rows.sparkSession
+        if max(names_in(spark, folder), default="") >= batch.name:
             return
-        opening = read_sensor_totals(batch.rows.sparkSession, messages.checkpoint, before=batch.name)
+        opening, arrival = _saved_totals(spark, folder), F.struct(*_ARRIVAL_ORDER)
+        arrivals = batch.rows.groupBy("sensor_id").agg(F.min(arrival).alias("first"), F.max(arrival).alias("last"))
+        if not allow_late and names_in(spark, folder):
+            _require_later(arrivals.drop("last"), opening)
+
         totals = running_totals(batch.rows, "sensor_id", _ARRIVAL_ORDER, "value", opening)
         averages = totals.per_row.withColumn("avg", F.col("total") / F.col("count"))
         log.publish(batch, topic, averages.select(*POSITION, json_bytes(["sensor_id", "avg"]).alias("value")))
+        parts = stack([totals.closing, arrivals.drop("first"), opening.select("sensor_id", "last")])
+        closing = parts.groupBy("sensor_id").agg(*(F.max(name).alias(name) for name in ("total", "count", "last")))
         with versions.adding(join_path(folder, batch.name)):
-            write_once(totals.closing, folder, batch.name)
+            write_once(closing, folder, batch.name)
 
     readings = messages.transform(lambda rows: decode_sensor_values(rows.select(*_ARRIVAL_ORDER, "value")))
-    return readings.for_each_batch(average, cache=True)
+    return readings.for_each_range(average, _ARRIVAL_ORDER, readings_per_batch)
 
 
-def read_sensor_totals(spark: SparkSession, checkpoint: str, before: str | None = None) -> DataFrame:
-    """``sensor_id, total, count`` as last saved by the averaging job, or as they stood before a batch."""
-    folder = _totals_folder(checkpoint)
-    saved = [name for name in names_in(spark, folder) if before is None or name < before]
-    return read_output(spark, join_path(folder, max(saved, default="none")), _TOTALS_COLUMNS)
+def read_sensor_totals(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """``sensor_id, total, count`` as last saved by the averaging job."""
+    return _saved_totals(spark, _totals_folder(checkpoint)).drop("last")
 
 
 def keep_hourly_statistics(
@@ -117,3 +136,12 @@ def read_late_messages(spark: SparkSession, late_output: str) -> DataFrame:
 
 def _totals_folder(checkpoint: str) -> str:
     return join_path(checkpoint, "sensor_totals")
+
+
+def _saved_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return read_output(spark, join_path(folder, max(names_in(spark, folder), default="none")), _TOTALS_COLUMNS)
+
+
+def _require_later(arrivals: DataFrame, totals: DataFrame) -> None:
+    if early := arrivals.join(totals, "sensor_id").filter(F.col("first") <= F.col("last")).first():
+        raise DataQualityError(f"Sensor {early.sensor_id!r} has a reading at {early.first}, before {early.last}")

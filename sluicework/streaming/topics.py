@@ -4,9 +4,9 @@ Whatever the log, a message has ``topic, partition_no, offset_no, appended_at, v
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
-from typing import Protocol
+from typing import Protocol, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +21,10 @@ from sluicework.streaming.runner import Batch, Stream, read_output
 
 MESSAGE = {**TOPIC_MESSAGES, "key": "binary"}
 START_POSITIONS = ("earliest", "latest")
+KAFKA_BATCH_BOUND = "maxOffsetsPerTrigger"
+# Sizes at which a batch keeps a cluster busy, and is still cheap to redo.
+BYTES_PER_BATCH = 4 << 30
+MESSAGES_PER_BATCH = 100_000_000
 
 _DELIVERY_COLUMNS = (
     "topic string, partition_no bigint, message_count bigint, first_offset bigint, last_offset bigint, "
@@ -37,6 +41,9 @@ class MessageLog(Protocol):
     def stream(self, spark: SparkSession, topics: Sequence[str], since: datetime | None) -> DataFrame:
         """The topics' messages as a stream: all, or those appended from a UTC time on."""
 
+    def unbounded(self) -> Self:
+        """The same log, streaming all that has arrived as one batch."""
+
     def read(self, spark: SparkSession, topic: str) -> DataFrame:
         """The messages that a topic holds now."""
 
@@ -50,12 +57,17 @@ class FolderLog:
 
     path: str
     files_per_batch: int | None = None
+    bytes_per_batch: int | None = None
+    """Either of these bounds a batch, though never below one file."""
 
     def stream(self, spark: SparkSession, topics: Sequence[str], since: datetime | None) -> DataFrame:
-        messages = stream_parquet(spark, self.path, ddl(MESSAGE), self.files_per_batch, nested=True)
+        messages = stream_parquet(spark, self.path, ddl(MESSAGE), self.files_per_batch, True, self.bytes_per_batch)
         messages = messages.filter(F.col("topic").isin(list(topics))) if topics else messages
         return messages if since is None else messages.filter(F.col("appended_at") >= local_time(since))
 
+    def unbounded(self) -> Self:
+        return replace(self, files_per_batch=None, bytes_per_batch=None)
+
     def read(self, spark: SparkSession, topic: str) -> DataFrame:
         return read_output(spark, self.path, ddl(MESSAGE)).filter(F.col("topic") == topic)
 
@@ -99,6 +111,9 @@ class KafkaLog:
     def stream(self, spark: SparkSession, topics: Sequence[str], since: datetime | None) -> DataFrame:
         return from_kafka(spark.readStream.load(format="kafka", **self.source_options(topics, since)))
 
+    def unbounded(self) -> Self:
+        return replace(self, options={name: value for name, value in self.options.items() if name != KAFKA_BATCH_BOUND})
+
     def read(self, spark: SparkSession, topic: str) -> DataFrame:
         return from_kafka(spark.read.load(format="kafka", **self.source_options([topic], None)))
 
@@ -138,7 +153,7 @@ def subscribe(
     chosen = (joined_at or utc_now()).isoformat() if start == "latest" else start
     position = remember(spark, checkpoint, "start_position", chosen)
     since = None if position == "earliest" else datetime.fromisoformat(position)
-    return Stream(log.stream(spark, topics, since), checkpoint, every)
+    return Stream(log.stream(spark, topics, since), checkpoint, every, log.unbounded().stream(spark, topics, since))
 
 
 def publish_rows(rows: Stream, log: MessageLog, topic: str) -> StreamingQuery:

@@ -6,9 +6,10 @@ from statistics import fmean
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from sluicework.operators.frames import small_frame
 from sluicework.plans import tokens
 from sluicework.plans.recommender import Catalogue
-from sluicework.schemas import API_RESPONSES, ddl
+from sluicework.schemas import API_RESPONSES, TOPIC_MESSAGES, ddl
 from sluicework.sources.catalog import Dataset
 from sluicework.sources.messages import AVERAGE_TOPIC, POSITION, decode_averages
 from sluicework.sources.rest import recorded_answers
@@ -32,9 +33,12 @@ def test_running_averages_survive_batches_restarts_and_a_crash(spark, topic, tmp
             seen[sensor_id := str(message["sensor_id"])].append(message["value"])
             expected.append((n % 2, n // 2, sensor_id, fmean(seen[sensor_id])))
 
+    batch_sizes = iter([10, 10, 7])
+
     def average():
         log = FolderLog(topic.log.path, files_per_batch=1)
-        return sensors.publish_running_averages(subscribe(spark, log, ["events"], tmp_path / "checkpoint"), log)
+        readings = subscribe(spark, log, ["events"], tmp_path / "checkpoint")
+        return sensors.publish_running_averages(readings, log, readings_per_batch=next(batch_sizes))
 
     topic.send(*sent[:5])
     average().awaitTermination()
@@ -50,6 +54,45 @@ def test_running_averages_survive_batches_restarts_and_a_crash(spark, topic, tmp
     assert_rows(totals, [(sensor_id, sum(values), len(values)) for sensor_id, values in seen.items()])
 
 
+@pytest.mark.parametrize("readings_per_batch", [1, 100])
+def test_a_file_per_partition_gives_the_same_averages_at_any_batch_size(spark, topic, tmp_path, readings_per_batch):
+    def send(partition_no, *readings):
+        rows = [
+            ("events", partition_no, second, datetime(2025, 5, 8, second=second), b'{"sensor_id":1,"value":%d}' % value)
+            for second, value in readings
+        ]
+        small_frame(spark, rows, ddl(TOPIC_MESSAGES)).coalesce(1).write.parquet(topic.log.path, "append")
+
+    def averages(**options):
+        readings = subscribe(spark, FolderLog(topic.log.path, files_per_batch=1), ["events"], tmp_path / "checkpoint")
+        output = FolderLog(str(tmp_path / "out"))
+        sensors.publish_running_averages(readings, output, "avg", readings_per_batch, **options).awaitTermination()
+        return [row.avg for row in decode_averages(output.read(spark, "avg")).orderBy("offset_no").collect()]
+
+    send(0, (1, 10), (3, 40))
+    send(1, (2, 100))
+    assert averages() == [10, 55, 50]
+    send(2, (0, 50))
+    with pytest.raises(StreamingQueryException, match="has a reading at"):
+        averages()
+    assert averages(allow_late=True) == [50, 10, 55, 50]
+
+
+def test_sessions_read_only_the_days_of_a_batch_and_join_over_midnight(spark, topic, tmp_path):
+    def click_at(*moments):
+        topic.send(*({"user_id": "u", "timestamp": moment.isoformat()} for moment in moments))
+        clicks.keep_sessions(topic.subscriber(), tmp_path / "sessions").awaitTermination()
+
+    evening, night = datetime(2025, 5, 8, 23, 50), datetime(2025, 5, 9, 0, 10)
+    click_at(evening)
+    # Made up for the test: a file that would fail any batch that read this day.
+    unreadable = next((tmp_path / "sessions/day=2025-05-08").iterdir()) / "damaged.parquet"
+    unreadable.write_text("not Parquet")
+    click_at(night)
+    unreadable.unlink()
+    assert_rows(clicks.read_sessions(spark, tmp_path / "sessions"), [("u", evening, night, 2)])
+
+
 def test_lateness_depends_on_each_messages_own_clock(spark, topic, tmp_path, crash_before_commit):
     hour = datetime(2025, 3, 9, 2)
 
