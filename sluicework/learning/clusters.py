@@ -1,24 +1,27 @@
-"""Dividing the catalogue into groups of similar sound, by k-means."""
+"""Dividing the catalogue into groups of similar sound, by k-means.
+
+One start often settles badly, so several are tried on a weighted sample that stands for the whole (Bachem, Lucic and
+Krause, "Scalable k-Means Clustering via Lightweight Coresets", KDD 2018). Spark then carries on from the best one's
+centres over all tracks, which its own k-means cannot be told to do.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import VectorAssembler
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluicework.operators.numbering import number_rows
-from sluicework.operators.skew import join_lookup
 from sluicework.plans.recommender import FEATURES, distinct_tracks
-from sluicework.session import run_together
-from sluicework.storage import checkpoint, materialize
+from sluicework.storage import materialize
+
+SAMPLE_POINTS = 4096
+STARTS = 10
+# The clustering is done when no more than this share of the tracks has a mean nearer than its own.
+SETTLED_SHARE = 0.005
 
-_POINTS_PER_TASK = 100_000
-# In standard deviations. Once no centre moves further, well under 1% of the points would change sides.
-_SETTLED = 2e-3
 _MAX_ITERATIONS = 300
-_STARTS = 6
-_TRIAL_ITERATIONS = 4
+# Sums differ in their last digits from run to run, which must not decide anything.
+_DIGITS = 9
 
 
 def cluster_tracks(tracks: DataFrame, clusters: int = 8, seed: int = 0) -> DataFrame:
@@ -28,26 +31,16 @@ def cluster_tracks(tracks: DataFrame, clusters: int = 8, seed: int = 0) -> DataF
     the track's cluster.
     """
     catalogue = materialize(distinct_tracks(tracks).select("id", *FEATURES), "catalogue")
-    standardized = _standard_scores(catalogue, FEATURES)
-    assemble = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform
-
-    # Equal vectors train as one weighted point. A fixed layout makes the seed alone decide the result.
-    tasks = catalogue.count() // _POINTS_PER_TASK + 1
-    weighted = catalogue.groupBy(*FEATURES).count().repartition(tasks, *FEATURES).sortWithinPartitions(*FEATURES)
-    weighted = checkpoint(weighted)
+    points = catalogue.withColumns(_standard_scores(catalogue, FEATURES))
+    sample, weights = _coreset(points, max(SAMPLE_POINTS, clusters), seed)
+    if not len(sample):
+        return points.select("id", F.lit(0).alias("cluster"), F.lit(0.0).alias("squared_distance"))
 
-    if weighted.count() <= clusters:
-        numbered = number_rows(weighted, FEATURES, "cluster", start=0)
-        assigned = join_lookup(catalogue, numbered, FEATURES).withColumns(standardized)
-    else:
-        model = _fit(assemble(weighted.withColumns(standardized)), clusters, seed)
-        assigned = model.transform(assemble(catalogue.withColumns(standardized)))
-
-    # One row per cluster, which bounds the broadcast.
-    means = assigned.groupBy("cluster").agg(*(F.avg(name).alias(f"mean_{name}") for name in FEATURES))
-    distance = sum((F.col(name) - F.col(f"mean_{name}")) ** 2 for name in FEATURES)
-    beside_means = assigned.join(F.broadcast(means), "cluster")
-    return beside_means.select("id", F.col("cluster").cast("int"), distance.alias("squared_distance"))
+    random = np.random.default_rng(seed)
+    trials = [_cluster_sample(sample, weights, min(clusters, len(sample)), random) for _ in range(STARTS)]
+    centres, means = _settle(points, min(trials, key=lambda trial: trial[0])[1])
+    distance = F.get(_distances(means), "cluster").alias("squared_distance")
+    return points.withColumn("cluster", _nearest(centres)).select("id", "cluster", distance)
 
 
 def _standard_scores(rows: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
@@ -59,19 +52,65 @@ def _standard_scores(rows: DataFrame, columns: Sequence[str]) -> dict[str, Colum
     }
 
 
-def _fit(points: DataFrame, clusters: int, seed: int) -> KMeansModel:
-    """Try several starts briefly, since one alone often settles badly, and run the most promising to its end."""
-
-    def run(start: int, iterations: int = _TRIAL_ITERATIONS) -> KMeansModel:
-        # The default solver fails when a start finds too few centres.
-        k_means = KMeans(k=clusters, weightCol="count", predictionCol="cluster", solver="row", tol=_SETTLED)
-        return k_means.setSeed(seed * _STARTS + start).setInitSteps(2 + start).setMaxIter(iterations).fit(points)
-
-    # Starts that find the same clusters differ only in the last digits of their cost, which must not decide.
-    trials = run_together(points.sparkSession, run, range(_STARTS))
-    costs = [float(f"{trial.summary.trainingCost:.6g}") for trial in trials]
-    for start in sorted(range(_STARTS), key=costs.__getitem__):
-        model = run(start, _MAX_ITERATIONS)
-        if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
-            return model
-    raise RuntimeError(f"k-means did not find {clusters} non-empty clusters in {_STARTS} starts")
+def _distances(centres: np.ndarray) -> Column:
+    """A point's squared distance to each centre."""
+    gaps = ([f"({name} - {at!r}D)" for name, at in zip(FEATURES, centre, strict=True)] for centre in centres.tolist())
+    return F.array(*(F.expr(" + ".join(f"{gap} * {gap}" for gap in axes)) for axes in gaps))
+
+
+def _nearest(centres: np.ndarray) -> Column:
+    distances = _distances(centres)
+    return F.array_position(distances, F.array_min(distances)).cast("int") - 1
+
+
+def _coreset(points: DataFrame, size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """At most ``size`` distinct points and their weights. Frequent and remote ones are the likelier to be drawn."""
+    distinct = points.groupBy(*FEATURES).agg(F.count("*").alias("count"), F.min("id").alias("id"))
+    importance = F.col("count") * (len(FEATURES) + sum(F.col(name) ** 2 for name in FEATURES))
+    lot = (F.xxhash64("id", F.lit(seed)) / 2.0**64 + 0.5) / importance
+    drawn = distinct.select(lot.alias("lot"), importance, "count", *FEATURES).orderBy("lot").limit(size + 1).collect()
+    lots, importances, counts, *axes = np.array(drawn).reshape(-1, 3 + len(FEATURES)).T
+    chances = np.minimum(importances * lots[size], 1) if len(lots) > size else 1
+    return np.column_stack(axes)[:size], (counts / chances)[:size]
+
+
+def _cluster_sample(
+    sample: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator
+) -> tuple[float, np.ndarray]:
+    """The cost and centres that one k-means++ start reaches without emptying a cluster."""
+
+    def distances(centres: np.ndarray) -> np.ndarray:
+        return ((sample[:, None] - centres) ** 2).sum(axis=2)
+
+    centres, pull = sample[:0], weights
+    while len(centres) < clusters:
+        centres = np.vstack([centres, sample[random.choice(len(sample), p=pull / pull.sum())]])
+        pull = weights * distances(centres).min(axis=1)
+    nearest = distances(centres).argmin(axis=1)
+    for _ in range(_MAX_ITERATIONS):
+        shares = (nearest == np.arange(clusters)[:, None]) * weights
+        means = shares @ sample / shares.sum(axis=1)[:, None]
+        nearest, before = distances(means).argmin(axis=1), nearest
+        if len(np.unique(nearest)) < clusters:
+            break
+        centres = means
+        if np.array_equal(nearest, before):
+            break
+    return round(np.average(distances(centres).min(axis=1), weights=weights), _DIGITS), centres
+
+
+def _settle(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Run Lloyd's steps over all points. Returns the centres that divide them, and the means of those clusters."""
+    earlier = None
+    for _ in range(_MAX_ITERATIONS):
+        moves = F.lit(True) if earlier is None else F.col("cluster") != _nearest(earlier)
+        clusters = points.withColumn("cluster", _nearest(centres)).groupBy("cluster")
+        figures = np.array(sorted(clusters.agg(F.count("*"), F.count_if(moves), *map(F.avg, FEATURES)).collect()))
+        if len(figures) < len(centres):
+            farthest = points.orderBy(F.array_min(_distances(centres)).desc(), "id").select(*FEATURES).first()
+            centres[np.setdiff1d(range(len(centres)), figures[:, 0])[0]], earlier = farthest, None
+        elif figures[:, 2].sum() <= SETTLED_SHARE * figures[:, 1].sum():
+            return earlier, centres
+        else:
+            earlier, centres = centres, figures[:, 3:]
+    raise RuntimeError(f"k-means did not settle in {_MAX_ITERATIONS} steps")

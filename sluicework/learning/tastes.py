@@ -12,11 +12,11 @@ from datetime import datetime
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluicework.functions.times import local_time, utc_time
+from sluicework.learning.factorization import factorize
 from sluicework.operators.numbering import number_rows
 from sluicework.operators.ranking import top_per_group
 from sluicework.operators.skew import join_lookup
@@ -26,10 +26,6 @@ log = logging.getLogger(__name__)
 
 EVERYONE = -1
 
-_PAIRS_PER_BLOCK = 500_000
-# ALS solves each listener and each track in one task, so those with more pairs train as several stand-ins.
-_MAX_PAIRS_PER_FACTOR = 100_000
-
 
 @dataclass(frozen=True)
 class TasteSettings:
@@ -81,39 +77,26 @@ def recommend_by_taste(
 
 def _taste_groups(heard: DataFrame, settings: TasteSettings) -> DataFrame:
     """Each ``user_id`` with the number of their ``taste`` group."""
-    ratings = materialize(_with_factor_id(_with_factor_id(heard, "user_id", "user"), "track_id", "item"), "ratings")
-    pair_count = ratings.count()
-    if pair_count == 0:
+    if heard.isEmpty():
         return heard.select("user_id", F.lit(0).alias("taste"))
 
-    blocks = pair_count // _PAIRS_PER_BLOCK + 1
-    factorization = ALS(
+    learned = factorize(
+        heard,
+        "user_id",
+        "track_id",
         rank=settings.factors,
-        maxIter=settings.iterations,
-        regParam=settings.regularization,
-        implicitPrefs=True,
-        alpha=settings.confidence,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
+        iterations=settings.iterations,
+        confidence=settings.confidence,
+        penalty=settings.regularization,
         seed=settings.seed,
-    ).fit(ratings.withColumn("rating", F.lit(1.0)))
-
-    stand_ins = ratings.select("user_id", F.col("user").alias("id")).distinct().join(factorization.userFactors, "id")
-    summed = F.array(*(F.sum(F.col("features")[axis]) for axis in range(settings.factors)))
-    listeners = stand_ins.groupBy("user_id").agg(array_to_vector(summed).alias("factors"))
+    )
+    listeners = learned.withColumn("factors", array_to_vector(F.col("factors")))
     listeners = materialize(Normalizer(inputCol="factors", outputCol="features").transform(listeners), "listeners")
     # The default solver fails when there are fewer distinct points than groups.
     grouping = KMeans(k=settings.groups, predictionCol="taste", solver="row", tol=1e-2, seed=settings.seed)
     return grouping.fit(listeners).transform(listeners).select("user_id", "taste")
 
 
-def _with_factor_id(pairs: DataFrame, key: str, name: str) -> DataFrame:
-    """Add the 32-bit id that ALS needs. A rare hash collision only blurs a taste."""
-    stand_ins = pairs.groupBy(key).agg(F.ceil(F.count("*") / _MAX_PAIRS_PER_FACTOR).alias("stand_ins"))
-    stand_in = F.pmod(F.xxhash64("user_id", "track_id"), "stand_ins")
-    return join_lookup(pairs, stand_ins, key).withColumn(name, F.hash(key, stand_in)).drop("stand_ins")
-
-
 def _charts(chart_plays: DataFrame) -> DataFrame:
     """Every chart's tracks in order, at consecutive ``place`` numbers that run on from chart to chart."""
     counts = chart_plays.groupBy("chart", "track_id").agg(F.count("*").alias("listeners"))

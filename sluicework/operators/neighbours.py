@@ -21,9 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluicework.functions.vectors import cosine, cosine_from_gaps, is_zero, normalized
-from sluicework.operators.frames import computed_once
+from sluicework.operators.frames import computed_once, stack
 from sluicework.operators.numbering import number_rows
-from sluicework.operators.ranking import top_per_group
+from sluicework.operators.ranking import leading_rows, top_per_group
 from sluicework.operators.skew import join_lookup
 from sluicework.storage import materialize
 
@@ -72,14 +72,37 @@ class NeighbourIndex:
         askers = askers.withColumn("wanted", F.col(limit) if isinstance(limit, str) else F.lit(limit))
         askers = normalized(askers.select(*key, *self.features, "wanted").filter("wanted > 0"), self.features)
         askers = materialize(self._with_needs(askers, key, excluded), "askers")
-        most_wanted = (askers.agg(F.max("wanted")).first()[0] or 0) if isinstance(limit, str) else limit
 
+        # Askers with very long lists search apart, so that all others keep a limit that applies before the shuffle.
+        kinds = F.when(is_zero(map(F.col, self.features)), "zero").when(F.col("need") <= _MAX_EARLY_LIMIT, "modest")
+        kinds = kinds.when(F.col("wanted") <= _MAX_EARLY_LIMIT, "choosy").otherwise("greedy")
+        sizes = askers.groupBy(kinds).agg(F.max("wanted"), F.max("need")).collect() or [("zero", 0, 0)]
+
+        def best(kind: str, most_wanted: int, most_needed: int) -> DataFrame:
+            own = askers.filter(kinds == kind)
+            offers = self._first_items(own, most_needed) if kind == "zero" else self._offers(own, most_needed)
+            allowed = offers.join(excluded, [*key, "item"], "left_anti")
+            ranked = top_per_group(allowed, key, [F.desc("score"), "item"], most_wanted)
+            return ranked.filter(F.col("rank") <= F.col("wanted")).select(*key, "rank", "item", "score")
+
+        return stack(best(*size) for size in sizes)
+
+    def _first_items(self, askers: DataFrame, most_needed: int) -> DataFrame:
+        """For zero vectors, which score 0 with everything: the lowest items, as many as each needs."""
+        first = leading_rows(self.cells.select(F.explode("children.item").alias("item")), ["item"], most_needed)
+        item_count = self.cells.agg(F.sum("size")).first()[0] or 1
+        position = F.explode(F.sequence(F.lit(1), F.least("need", F.lit(item_count))))
+        return askers.withColumn("position", position).join(first, "position").withColumn("score", F.lit(0.0))
+
+    def _offers(self, askers: DataFrame, most_needed: int) -> DataFrame:
+        """Scored items for each asker, among which are the best that it may have."""
         # Equal askers search as one probe, so a vector that very many items share is not searched once for each.
         probe = [*self.features, "need", "need_at_home"]
-        candidates = self._candidates(askers.select(*probe, "node", "floor").distinct(), probe)
-        offers = join_lookup(askers, candidates, probe).join(excluded, [*key, "item"], "left_anti")
-        ranked = top_per_group(offers, key, [F.desc("score"), "item"], most_wanted)
-        return ranked.filter(F.col("rank") <= F.col("wanted")).select(*key, "rank", "item", "score")
+        scored = self._candidates(askers.select(*probe, "node", "floor").distinct(), probe)
+        if most_needed <= _MAX_EARLY_LIMIT:
+            ranked = top_per_group(scored, probe, [F.desc("score"), "item"], most_needed)
+            scored = ranked.filter(F.col("rank") <= F.col("need")).drop("rank")
+        return join_lookup(askers, scored, probe)
 
     def _with_needs(self, askers: DataFrame, key: Sequence[str], excluded: DataFrame) -> DataFrame:
         """Add each asker's home ``node``, and how many items it needs to be sure of enough that it may have.
@@ -125,12 +148,7 @@ class NeighbourIndex:
         for level in self.branches:
             probes = _each_child(probes, level).filter(in_reach).select(*probe, "floor", "child.node")
         scored = _each_child(probes, self.cells).withColumn("score", score(child))
-        scored = scored.filter(F.col("score") >= F.col("floor") - _FLOAT_SLACK).select(*probe, "child.item", "score")
-
-        # Very needy probes are rare, and ranking them here would gather their items. They pass uncut.
-        uncut = F.when(F.col("need") > _MAX_EARLY_LIMIT, F.col("item"))
-        ranked = top_per_group(scored, [*probe, uncut], [F.desc("score"), "item"], _MAX_EARLY_LIMIT)
-        return ranked.filter(F.col("rank") <= F.col("need")).drop("rank")
+        return scored.filter(F.col("score") >= F.col("floor") - _FLOAT_SLACK).select(*probe, "child.item", "score")
 
 
 def _curve_key(features: Sequence[str]) -> Column:

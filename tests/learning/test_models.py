@@ -12,6 +12,7 @@ from sluicework.learning.clusters import cluster_tracks
 from sluicework.learning.lead_scoring import describe_leads, score_leads
 from sluicework.learning.popularity import INPUTS, predict_popularity
 from sluicework.operators.frames import small_frame
+from sluicework.plans.recommender import FEATURES, distinct_tracks
 from sluicework.schemas import OPPORTUNITIES, TRACKS
 from sluicework.sources.tables import read_table
 from tests.samples import catalogue, random_tracks
@@ -90,6 +91,31 @@ def test_clusters_are_settled_and_do_not_depend_on_the_input_layout(spark):
     assert_rows(cluster_tracks(catalogue(spark, *tracks[::-1]).repartition(5)), clustered)
 
 
+def k_means_cost(points: np.ndarray, chance: np.random.Generator) -> float:
+    centres = points[[chance.integers(len(points))]]
+    while len(centres) < 8:
+        pull = ((points[:, None] - centres) ** 2).sum(axis=2).min(axis=1)
+        centres = np.vstack([centres, points[chance.choice(len(points), p=pull / pull.sum())]])
+    while True:
+        distances = ((points[:, None] - centres) ** 2).sum(axis=2)
+        means = np.array([points[distances.argmin(axis=1) == cluster].mean(axis=0) for cluster in range(8)])
+        if np.array_equal(means, centres):
+            return distances.min(axis=1).sum()
+        centres = means
+
+
+def test_clusters_cost_little_more_than_the_best_of_ten_full_runs_and_take_few_jobs(spark, data_root):
+    tracks = read_table(spark, str(data_root / "sf0.1"), "tracks")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "clustering")
+    cost = sum(column_of(cluster_tracks(tracks), "squared_distance"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("clustering")) < 50
+
+    points = np.array(rows_of(distinct_tracks(tracks), *FEATURES))
+    points, chance = (points - points.mean(axis=0)) / points.std(axis=0), np.random.default_rng(0)
+    assert cost <= 1.05 * min(k_means_cost(points, chance) for _ in range(10))
+
+
 @pytest.mark.parametrize("seed", range(3))
 def test_clustering_finds_planted_groups(spark, seed):
     chance = random.Random(11)
@@ -112,8 +138,7 @@ def test_few_distinct_vectors_get_a_cluster_each(spark):
     assert cluster_tracks(catalogue(spark)).count() == 0
 
 
-def test_taste_recommendations_beat_the_most_played_tracks(spark, monkeypatch):
-    monkeypatch.setattr(tastes, "_MAX_PAIRS_PER_FACTOR", 200)
+def test_taste_recommendations_beat_the_most_played_tracks(spark):
     chance = random.Random(8)
     heard, later = defaultdict(set), defaultdict(set)
     for number in range(500):
