@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluicework.functions.numbers import percentage
@@ -10,6 +10,7 @@ from sluicework.sources.catalog import Dataset
 
 PARTITIONED_TABLE = "sales_partitioned"
 PARTITION_DATE = "target_close_date"
+STAGES = ("Lead", "Qualified", "Proposal", "Negotiation", "Won", "Lost")
 
 
 def revenue_by_region_and_segment(opportunities: DataFrame) -> DataFrame:
@@ -46,3 +47,23 @@ def revenue_closing_between(partitioned: DataFrame, first_day: date, last_day: d
         F.count("*").alias("total_opportunities"), F.sum("weighted_revenue").alias("total_weighted_revenue")
     )
     return totals.orderBy(F.desc_nulls_last("total_weighted_revenue"))
+
+
+def stage_flow(opportunities: DataFrame) -> DataFrame:
+    """How many leads go from each stage to each next one, what share of its leads they are, and in how many days.
+
+    A lead reaches a stage on its earliest entry there, and stages reached on one day follow the order of ``STAGES``.
+    A null ``to_stage`` counts the leads that have gone no further.
+    """
+    entries = opportunities.dropna(subset=["lead_name", "entry_date"]).withColumnRenamed("opportunity_stage", "stage")
+    known = entries.filter(F.col("stage").isin(*STAGES))
+    reached = known.groupBy("lead_name", "stage").agg(F.min("entry_date").alias("day"))
+    in_order = Window.partitionBy("lead_name").orderBy("day", F.array_position(F.lit(list(STAGES)), F.col("stage")))
+    moves = reached.select(
+        F.col("stage").alias("from_stage"),
+        F.lead("stage").over(in_order).alias("to_stage"),
+        F.date_diff(F.lead("day").over(in_order), "day").alias("days"),
+    )
+    flows = moves.groupBy("from_stage", "to_stage").agg(F.count("*").alias("leads"), F.avg("days").alias("avg_days"))
+    share = F.col("leads") / F.sum("leads").over(Window.partitionBy("from_stage"))
+    return flows.select("from_stage", "to_stage", "leads", share.alias("share"), "avg_days")

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluicework.operators.quality import Declaration, RowTest, Suite, require_passed
@@ -66,6 +66,30 @@ def summarize_customers(customers: DataFrame, orders: DataFrame) -> DataFrame:
     return summary.withColumns({name: F.zeroifnull(name) for name in ("order_count", "total_spent")})
 
 
+def cohort_retention(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per month of first order and number of months since: the known customers who ordered, and what they spent.
+
+    Orders are first reduced to one row per customer and month, so a busy customer costs no more than any other.
+    """
+    dated = counted_orders(orders).dropna(subset=["customer_id", "created_at"])
+    months = dated.groupBy("customer_id", F.trunc(F.to_date("created_at"), "month").alias("month")).agg(
+        F.count("*").alias("orders"), F.sum("amount").alias("spent")
+    )
+    known = months.join(customers.select("customer_id").distinct(), "customer_id")
+    placed = known.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+    months_since = 12 * (F.year("month") - F.year("cohort_month")) + F.month("month") - F.month("cohort_month")
+    cells = placed.groupBy("cohort_month", months_since.alias("months_since")).agg(
+        F.count("*").alias("active_customers"),
+        F.sum("orders").alias("order_count"),
+        F.zeroifnull(F.sum("spent")).cast("decimal(28,2)").alias("total_spent"),
+    )
+    sized = cells.withColumn("cohort_size", F.max("active_customers").over(Window.partitionBy("cohort_month")))
+    retention = (F.col("active_customers") / F.col("cohort_size")).alias("retention")
+    return sized.select(
+        "cohort_month", "months_since", "cohort_size", "active_customers", retention, "order_count", "total_spent"
+    )
+
+
 def build_order_model(dataset: Dataset) -> DataFrame:
     """Rebuild the table ``transformed_orders`` from the dataset's customers and orders, and return it."""
     return dataset.replace(ORDER_MODEL, summarize_customers(dataset.read(CUSTOMERS), dataset.read(ORDERS)))

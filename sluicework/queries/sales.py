@@ -36,3 +36,8 @@ def revenue_in_period(spark: SparkSession, data_dir: str) -> DataFrame:
 def lead_close_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """A closing probability for each lead since 2012, learned from the earlier ones."""
     return score_leads(read_table(spark, data_dir, "opportunities"), RECENT_LEADS_FROM).leads
+
+
+def stage_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How leads move from stage to stage, where they stop and how long each move takes."""
+    return sales.stage_flow(read_table(spark, data_dir, "opportunities"))

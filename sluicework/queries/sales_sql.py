@@ -22,3 +22,17 @@ REVENUE_IN_PERIOD = """
 SELECT region, count(*) AS total_opportunities, sum(weighted_revenue)::DECIMAL(28, 2) AS total_weighted_revenue
 FROM opportunities WHERE year(target_close) = 2011 AND month(target_close) <= 6 GROUP BY ALL
 """
+
+STAGE_FLOW = """
+WITH reached AS (
+    SELECT lead_name, opportunity_stage AS stage, min(entry_date) AS day,
+           list_position(['Lead', 'Qualified', 'Proposal', 'Negotiation', 'Won', 'Lost'], opportunity_stage) AS place
+    FROM opportunities WHERE lead_name NOTNULL AND entry_date NOTNULL AND place NOTNULL GROUP BY ALL
+), moves AS (
+    SELECT stage AS from_stage, lead(stage) OVER path AS to_stage, lead(day) OVER path - day AS days
+    FROM reached WINDOW path AS (PARTITION BY lead_name ORDER BY day, place)
+)
+SELECT from_stage, to_stage, count(*) AS leads,
+       count(*) / (SELECT count(*) FROM reached WHERE stage = from_stage) AS share, avg(days) AS avg_days
+FROM moves GROUP BY from_stage, to_stage
+"""

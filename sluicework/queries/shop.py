@@ -55,3 +55,8 @@ def order_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_order_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the median and the 90th and 99th percentile of order value per month."""
     return shop.monthly_order_quantiles(read_table(spark, data_dir, shop.ORDERS))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers of each month's cohort order again in each later month, and what they spend."""
+    return shop.cohort_retention(read_table(spark, data_dir, shop.CUSTOMERS), read_table(spark, data_dir, shop.ORDERS))

@@ -70,3 +70,14 @@ SELECT 'status' AS column_name, status AS value, count(*) AS row_count FROM shop
 UNION ALL
 SELECT 'customer_id', customer_id::VARCHAR, count(*) FROM shop_orders GROUP BY ALL
 """
+
+COHORT_RETENTION = f"""
+WITH placed AS (
+    SELECT *, date_trunc('month', min(created_at) OVER (PARTITION BY customer_id))::DATE AS cohort_month
+    FROM ({COUNTED_ORDERS}) WHERE created_at NOTNULL AND customer_id IN (SELECT customer_id FROM shop_customers)
+), cohorts AS (SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size FROM placed GROUP BY ALL)
+SELECT cohort_month, date_diff('month', cohort_month, created_at)::INT AS months_since, cohort_size,
+       count(DISTINCT customer_id) AS active_customers, active_customers / cohort_size AS retention,
+       count(*) AS order_count, coalesce(sum(amount), 0)::DECIMAL(28, 2) AS total_spent
+FROM placed JOIN cohorts USING (cohort_month) GROUP BY cohort_month, months_since, cohort_size
+"""
