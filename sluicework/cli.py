@@ -22,6 +22,7 @@ from sluicework.plans import (
     music_tables,
     posts,
     recommender,
+    rejections,
     sales_files,
     shop,
     staff_changes,
@@ -92,11 +93,13 @@ _FETCHING = (
     _option("--tries", type=int, default=RetryPolicy.tries),
     _option("--delay", type=float, default=RetryPolicy.delay_seconds, help="seconds before the second try"),
     _option("--timeout", type=float, default=RetryPolicy.timeout_seconds, help="seconds per try"),
+    _option("--headers", type=Path, metavar="FILE", help="NAME=VALUE lines to send with every request"),
 )
 _CONNECTION = (
     _option("--jdbc-url", required=True),
     _option("--jdbc-properties", type=Path, metavar="FILE", help="NAME=VALUE lines, such as user and password"),
 )
+_CHANGES = _option("changes", help="a Parquet table of requested changes")
 _REQUESTS = _option("requests", nargs="+", help="page URLs, or a Parquet table of request_id, url, run_at")
 
 
@@ -105,6 +108,8 @@ def _subscription(topic: str | None = None) -> tuple[Option, ...]:
         _LOG,
         _option("--topic", default=topic, required=topic is None),
         _option("--start", choices=topics.START_POSITIONS, default="earliest"),
+        _option("--batch-bytes", type=int, default=topics.BYTES_PER_BATCH, help="bounds a batch from a folder"),
+        _option("--batch-messages", type=int, default=topics.MESSAGES_PER_BATCH, help="one from Kafka, or of averages"),
         _CHECKPOINT,
         _EVERY,
     )
@@ -114,9 +119,12 @@ def _stores(spark: SparkSession, args: Namespace) -> Stores:
     return Stores(spark, dict(args.store))
 
 
+def _pairs_in(file: Path | None) -> dict[str, str]:
+    return dict(_pair(line) for line in (file.read_text().splitlines() if file else []) if "=" in line)
+
+
 def _database(args: Namespace) -> Database:
-    lines = args.jdbc_properties.read_text().splitlines() if args.jdbc_properties else []
-    return Database(args.jdbc_url, dict(_pair(line) for line in lines if "=" in line))
+    return Database(args.jdbc_url, _pairs_in(args.jdbc_properties))
 
 
 def _tracks(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -137,16 +145,26 @@ def _requests(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _client(args: Namespace) -> Client:
-    return recorded_answers if args.replay else HttpClient()
+    return recorded_answers if args.replay else HttpClient(_pairs_in(args.headers))
 
 
 def _policy(args: Namespace, retry_all_failures: bool = False) -> RetryPolicy:
     return RetryPolicy(args.tries, args.delay, args.timeout, retry_all_failures)
 
 
+def _collect(spark: SparkSession, args: Namespace, store: Dataset | Database, table: str) -> DataFrame:
+    policy = _policy(args, retry_all_failures=True)
+    results = tokens.collect(_requests(spark, args), _client(args), store, args.output, policy, table).results
+    if results.filter("status != 'failed'").isEmpty():
+        raise JobFailedError(f"No page could be collected; see {tokens.RESULTS} in {args.output}")
+    return results
+
+
 def _message_log(args: Namespace) -> topics.MessageLog:
     servers = args.log.removeprefix("kafka://")
-    return topics.FolderLog(args.log) if servers == args.log else topics.KafkaLog(servers)
+    if servers == args.log:
+        return topics.FolderLog(args.log, bytes_per_batch=args.batch_bytes)
+    return topics.KafkaLog(servers, {topics.KAFKA_BATCH_BOUND: str(args.batch_messages)})
 
 
 def _subscribe(spark: SparkSession, args: Namespace) -> Stream:
@@ -212,6 +230,13 @@ def _load_music(spark: SparkSession, args: Namespace) -> DataFrame:
     return music_tables.load_music_tables(_stores(spark, args), Dataset(spark, args.dataset), args.folder).tables
 
 
+@_command("vet-files", _STORES)
+def _vet_files(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the files that the sales and music loads would refuse, and why, without loading any."""
+    stores = _stores(spark, args)
+    return rejections.rejected_files(stores, stores)
+
+
 @_command(
     "load-jdbc",
     _option("source", help="the table in the database"),
@@ -255,6 +280,15 @@ def _export_table(spark: SparkSession, args: Namespace) -> None:
         raise JobFailedError(f"Nothing was exported from {args.table}")
 
 
+@_command("publish-table", _TABLE, _OUTPUT, _option("--name", required=True), _option("--key", default="id"), _STORES)
+def _publish_table(spark: SparkSession, args: Namespace) -> None:
+    """Export a table and upload it to the first store that works, replacing what had that name."""
+    table, stores = spark.table(args.table), _stores(spark, args)
+    published = workforce_exports.publish_table(table, args.output, args.name, [stores], args.key)
+    if not any(upload.store for upload in published.uploads):
+        raise JobFailedError(f"{args.table} was not published")
+
+
 @_command("export-reports", _DATASET, _OUTPUT, _option("--run-time", type=datetime.fromisoformat, help="default: now"))
 def _export_reports(spark: SparkSession, args: Namespace) -> DataFrame:
     """Export the four workforce reports. Fails, after trying all, if any was not written."""
@@ -266,13 +300,27 @@ def _export_reports(spark: SparkSession, args: Namespace) -> DataFrame:
     return outcomes
 
 
-@_command("apply-changes", _DATASET, _option("changes", help="a Parquet table of requested changes"))
+@_command("apply-changes", _DATASET, _CHANGES)
 def _apply_changes(spark: SparkSession, args: Namespace) -> DataFrame:
     """Apply a log of changes to the employees table."""
     applied = staff_changes.apply_changes(Dataset(spark, args.dataset), spark.read.parquet(args.changes))
     return applied.outcomes.groupBy("outcome").count()
 
 
+@_command(
+    "apply-changes-jdbc",
+    *_CONNECTION,
+    _CHANGES,
+    _option("--employees", default=staff_changes.EMPLOYEES),
+    _option("--departments", default=staff_changes.DEPARTMENTS),
+)
+def _apply_changes_jdbc(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Apply a log of changes to the employees table of a relational database."""
+    changes = spark.read.parquet(args.changes)
+    applied, _ = staff_changes.apply_changes_in_database(_database(args), changes, args.employees, args.departments)
+    return applied.outcomes.groupBy("outcome").count()
+
+
 @_command("build-orders", _DATASET)
 def _build_orders(spark: SparkSession, args: Namespace) -> DataFrame:
     """Build the customer order model and test it. Fails, after running all tests, if any does."""
@@ -304,11 +352,19 @@ def _init_tokens(spark: SparkSession, args: Namespace) -> None:
 @_command("collect-tokens", _REQUESTS, _DATASET, _OUTPUT, *_FETCHING)
 def _collect_tokens(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fetch token pages, back them up and upsert them. Fails if every page does."""
-    dataset, policy = Dataset(spark, args.dataset), _policy(args, retry_all_failures=True)
-    results = tokens.collect(_requests(spark, args), _client(args), dataset, args.output, policy).results
-    if results.filter("status != 'failed'").isEmpty():
-        raise JobFailedError(f"No page could be collected; see {tokens.RESULTS} in {args.output}")
-    return results
+    return _collect(spark, args, Dataset(spark, args.dataset), tokens.TABLE)
+
+
+@_command("collect-tokens-jdbc", _REQUESTS, *_CONNECTION, _option("--table", default=tokens.TABLE), _OUTPUT, *_FETCHING)
+def _collect_tokens_jdbc(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fetch token pages, back them up and upsert them into a relational database. Fails if every page does."""
+    return _collect(spark, args, _database(args), args.table)
+
+
+@_command("find-token", _DATASET, _option("address"))
+def _find_token(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the stored token of an address, or that it is unknown."""
+    return tokens.look_up(Dataset(spark, args.dataset).read(tokens.TABLE), args.address)
 
 
 @_command(
@@ -366,11 +422,15 @@ def _consume(spark: SparkSession, args: Namespace) -> StreamingQuery:
 
 
 @_command(
-    "average-sensors", *_subscription(messages.SENSOR_TOPIC), _option("--to-topic", default=messages.AVERAGE_TOPIC)
+    "average-sensors",
+    *_subscription(messages.SENSOR_TOPIC),
+    _option("--to-topic", default=messages.AVERAGE_TOPIC),
+    _option("--allow-late", action="store_true", help="count a reading that shows up out of order, rather than stop"),
 )
 def _average_sensors(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Publish each sensor's running average for every reading."""
-    return sensors.publish_running_averages(_subscribe(spark, args), _message_log(args), args.to_topic)
+    readings, averages = _subscribe(spark, args), _message_log(args)
+    return sensors.publish_running_averages(readings, averages, args.to_topic, args.batch_messages, args.allow_late)
 
 
 @_command("sensor-hours", *_subscription(messages.SENSOR_TOPIC), _OUTPUT, _option("--late-output", required=True))

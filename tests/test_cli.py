@@ -45,8 +45,10 @@ def test_reports_and_exports(spark, run, tmp_path):
     assert run("apply-changes --dataset {db} {data}/employee_changes.parquet") == 0
     assert run("export-reports --dataset {db} --output {tmp}/exports --run-time 2025-05-31T12:00") == 0
     export = "export-table --table {db}.employees --output {tmp}/exports --name staff.csv"
-    assert [run(export), run(export)] == [0, 1]
-    assert len(list((tmp_path / "exports").iterdir())) == 5
+    assert [run(export), run(export)] == [0, 0]
+    assert len(list((tmp_path / "exports").glob("*.csv"))) == 5
+    publish = export.replace("export-table", "publish-table") + " --store bucket=offline://bucket"
+    assert [run(publish), run(publish + " --store local={tmp}/local")] == [1, 0]
 
 
 def test_declared_data_tests_that_pass_exit_with_0(run, tmp_path):
@@ -74,6 +76,7 @@ def test_file_jobs(run, database, tmp_path):
     store = "--store bucket={tmp}/none --store local={tmp}"
     assert run(f"inventory {store}") == 0
     assert run(f"discover {store}") == 0
+    assert run(f"vet-files {store}") == 0
     assert run(f"load-csv {store} --dataset {{db}} --table raw input/data.csv") == 0
     assert run(f"load-csv {store} --dataset {{db}} --table raw output/api_data_1.csv") == 1
     assert run(f"load-sales {store} --dataset {{db}}") == 0
@@ -98,13 +101,16 @@ def test_answering_requests(spark, run, tmp_path):
     assert spark.read.parquet(str(tmp_path / "answers")).filter("status = 'ok'").count() > 0
 
 
-def test_feed_jobs(spark, run, tmp_path):
+def test_feed_jobs(spark, run, database, tmp_path):
     token_requests(spark, (1, [{"address": "A", "id": 1, "title": "t", "body": "b"}])).write.parquet(
         str(tmp_path / "inbox")
     )
     assert run("snapshot-posts {tmp}/inbox --replay --output {tmp}/posts --tries 1") == 0
     assert run("init-tokens {tmp}/inbox --replay --dataset {db}") == 0
     assert run("collect-tokens {tmp}/inbox --replay --dataset {db} --output {tmp}/backups") == 0
+    assert run("find-token --dataset {db} A") == 0
+    assert run("collect-tokens-jdbc {tmp}/inbox --replay --output {tmp}/backups --jdbc-url " + database.url) == 0
+    assert database.read_table(spark, "tokens").count() == 1
     token_requests(spark, (2, ...)).write.parquet(str(tmp_path / "outage"))
     assert run("collect-tokens {tmp}/outage --replay --dataset {db} --output {tmp}/backups") == 1
     assert run("stream-tokens {tmp}/inbox --replay --dataset {db} --checkpoint {tmp}/checkpoint --once") == 0
@@ -130,7 +136,7 @@ def test_published_rows_feed_the_averaging_job(spark, run, tmp_path):
     readings = spark.range(4).selectExpr("'s' AS sensor_id", "id AS value").coalesce(1)
     readings.write.partitionBy("sensor_id").parquet(str(tmp_path / "rows"))
     assert run("publish {tmp}/rows --log {tmp}/log --topic sensor-data --checkpoint {tmp}/a") == 0
-    assert run("average-sensors --log {tmp}/log --checkpoint {tmp}/b") == 0
+    assert run("average-sensors --log {tmp}/log --checkpoint {tmp}/b --batch-messages 3") == 0
     assert run("consume averages --log {tmp}/log --topic sensor-avg --checkpoint {tmp}/c --output {tmp}/out") == 0
     assert sorted(row.avg for row in spark.read.parquet(str(tmp_path / "out")).collect()) == [0, 0.5, 1, 1.5]
 
