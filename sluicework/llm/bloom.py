@@ -30,8 +30,15 @@ class BlockedBloomFilter:
 
     def possible_hits(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Every row whose ``key`` columns equal a key of the filter, and about one in a thousand of the others."""
+        return self._probe(rows, key, "left_semi")
+
+    def sure_misses(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The rows that :meth:`possible_hits` leaves out."""
+        return self._probe(rows, key, "left_anti")
+
+    def _probe(self, rows: DataFrame, key: Sequence[str], how: str) -> DataFrame:
         bits_set = [F.bit_get(word, bit) == 1 for word, bit in zip(self._words, _bits(key), strict=True)]
-        return rows.join(F.broadcast(self._blocks), [self._block_of(key) == F.col(self._block), *bits_set], "left_semi")
+        return rows.join(F.broadcast(self._blocks), [self._block_of(key) == F.col(self._block), *bits_set], how)
 
     def _block_of(self, key: Sequence[str]) -> Column:
         return F.pmod(F.hash(*key), F.lit(self._block_count))

@@ -1,14 +1,16 @@
 """Removing passages of three lines that have occurred before anywhere in the corpus, in built-in functions only.
 
 Only hashes are shuffled to find the repeats, and a window's first occurrence is a minimum that each task reduces
-before the shuffle, so a passage that most documents share is never gathered in one place.
+before the shuffle, so a passage that most documents share is never gathered in one place. A Bloom filter of the
+documents that lose lines then spares the texts of the others a shuffle.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluicework.llm.bloom import BlockedBloomFilter
 from sluicework.llm.documents import document_key
-from sluicework.operators.frames import computed_once
+from sluicework.operators.frames import computed_once, stack
 from sluicework.operators.skew import join_lookup
 from sluicework.storage import materialize, unique_name
 
@@ -42,7 +44,11 @@ def remove_repeated_lines(
     key, spans, lines = (unique_name(label) for label in ("document", "spans", "lines"))
     covered = later.groupBy("document").agg(F.sort_array(F.collect_set(F.struct("first", "last"))).alias("covered"))
     removals = covered.select(F.col("document").alias(key), _merged(F.col("covered")).alias(spans))
-    marked = documents.withColumn(key, document_key(doc_id, text)).join(materialize(removals, "removals"), key, "left")
+    removals, keyed = materialize(removals, "removals"), documents.withColumn(key, document_key(doc_id, text))
+    affected = BlockedBloomFilter(removals.select(key), removals.count())
+    # Lists of spans compress so well that their size on disk says little about that of a broadcast.
+    suspects = affected.possible_hits(keyed, [key]).join(removals.hint("merge"), key, "left")
+    marked = stack([affected.sure_misses(keyed, [key]), suspects])
 
     loses_lines = F.col(spans).isNotNull()
     results = {
