@@ -87,7 +87,11 @@ _TABLE = _option("--table", required=True)
 _OUTPUT = _option("--output", required=True, metavar="FOLDER")
 _CHECKPOINT = _option("--checkpoint", required=True, metavar="FOLDER", help="keeps the position between runs")
 _EVERY = _option("--every", help="an interval such as '1 minute'; by default, catch up and stop")
-_LOG = _option("--log", required=True, help="kafka://HOST:PORT, or a folder")
+_LOG = (
+    _option("--log", required=True, help="kafka://HOST:PORT, or a folder"),
+    _option("--batch-bytes", type=int, default=topics.BYTES_PER_BATCH, help="bounds a batch from a folder"),
+    _option("--batch-messages", type=int, default=topics.MESSAGES_PER_BATCH, help="one from Kafka, or of averages"),
+)
 _FETCHING = (
     _option("--replay", action="store_true", help="use the requests' recorded answers, not the network"),
     _option("--tries", type=int, default=RetryPolicy.tries),
@@ -99,17 +103,17 @@ _CONNECTION = (
     _option("--jdbc-url", required=True),
     _option("--jdbc-properties", type=Path, metavar="FILE", help="NAME=VALUE lines, such as user and password"),
 )
+_TOP_K = _option("--top-k", type=int, default=recommender.DEFAULT_TOP_K)
+_INDEX = _option("--index", metavar="FOLDER", help="keeps the index of an unchanged catalogue for later runs")
 _CHANGES = _option("changes", help="a Parquet table of requested changes")
 _REQUESTS = _option("requests", nargs="+", help="page URLs, or a Parquet table of request_id, url, run_at")
 
 
 def _subscription(topic: str | None = None) -> tuple[Option, ...]:
     return (
-        _LOG,
+        *_LOG,
         _option("--topic", default=topic, required=topic is None),
         _option("--start", choices=topics.START_POSITIONS, default="earliest"),
-        _option("--batch-bytes", type=int, default=topics.BYTES_PER_BATCH, help="bounds a batch from a folder"),
-        _option("--batch-messages", type=int, default=topics.MESSAGES_PER_BATCH, help="one from Kafka, or of averages"),
         _CHECKPOINT,
         _EVERY,
     )
@@ -383,35 +387,40 @@ def _stream_tokens(spark: SparkSession, args: Namespace) -> StreamingQuery:
     return keep_tokens_current(requests, _client(args), Dataset(spark, args.dataset), policy)
 
 
-@_command("recommend", _TABLE, _option("track_id"), _option("--top-k", type=int, default=recommender.DEFAULT_TOP_K))
+@_command("recommend", _TABLE, _option("track_id"), _TOP_K)
 def _recommend(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show the tracks most like one track."""
     return recommender.similar_to(_tracks(spark, args), args.track_id, args.top_k)
 
 
-@_command("answer-requests", _TABLE, _option("requests", help="Parquet with request_id, track_id, top_k"), _OUTPUT)
+@_command(
+    "answer-requests", _TABLE, _option("requests", help="Parquet with request_id, track_id, top_k"), _OUTPUT, _INDEX
+)
 def _answer_requests(spark: SparkSession, args: Namespace) -> None:
     """Write the most similar tracks for a table of requests."""
-    recommender.answer_requests(_tracks(spark, args), spark.read.parquet(args.requests)).write.parquet(args.output)
+    requests = spark.read.parquet(args.requests)
+    recommender.answer_requests(_tracks(spark, args), requests, args.index).write.parquet(args.output)
 
 
-@_command("build-neighbours", _TABLE, _DATASET, _option("--top-k", type=int, default=recommender.DEFAULT_TOP_K))
+@_command("build-neighbours", _TABLE, _DATASET, _TOP_K, _INDEX)
 def _build_neighbours(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store recommendations for every track of a catalogue table."""
-    return recommender.Catalogue(_tracks(spark, args)).store_neighbours(Dataset(spark, args.dataset), args.top_k)
+    catalogue = recommender.Catalogue(_tracks(spark, args), args.index)
+    return catalogue.store_neighbours(Dataset(spark, args.dataset), args.top_k)
 
 
 @_command(
     "publish",
     _option("rows", help="a folder of Parquet files"),
-    _LOG,
+    *_LOG,
     _option("--topic", required=True),
     _CHECKPOINT,
     _EVERY,
 )
 def _publish(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Publish rows to a topic as JSON."""
-    rows = stream_parquet(spark, args.rows, spark.read.parquet(args.rows).schema.toDDL())
+    schema = spark.read.parquet(args.rows).schema.toDDL()
+    rows = stream_parquet(spark, args.rows, schema, bytes_per_batch=args.batch_bytes)
     return topics.publish_rows(Stream(rows, args.checkpoint, args.every), _message_log(args), args.topic)
 
 

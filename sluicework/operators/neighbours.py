@@ -17,7 +17,7 @@ from functools import reduce
 from math import ceil
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluicework.functions.vectors import cosine, cosine_from_gaps, is_zero, normalized
@@ -25,7 +25,7 @@ from sluicework.operators.frames import computed_once, stack
 from sluicework.operators.numbering import number_rows
 from sluicework.operators.ranking import leading_rows, top_per_group
 from sluicework.operators.skew import join_lookup
-from sluicework.storage import materialize
+from sluicework.storage import join_path, materialize, names_in
 
 MAX_DIMENSIONS = 4
 
@@ -63,6 +63,17 @@ class NeighbourIndex:
             boxes, box_count = branches[0].drop("children"), ceil(box_count / fan_out)
         return cls(features, cells, branches)
 
+    def save(self, folder: str) -> None:
+        """Write the index to a new folder, from which later jobs can :meth:`load` it."""
+        for height, level in enumerate([self.cells, *reversed(self.branches)]):
+            level.write.parquet(join_path(folder, f"level_{height:02d}"))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, features: Sequence[str]) -> "NeighbourIndex":
+        """The index that was saved in a folder."""
+        cells, *branches = (spark.read.parquet(join_path(folder, level)) for level in names_in(spark, folder))
+        return cls(features, cells, branches[::-1])
+
     def nearest(self, askers: DataFrame, key: Sequence[str], limit: int | str, excluded: DataFrame) -> DataFrame:
         """Each asker's best items as ``*key, rank, item, score``: highest cosine first, then lowest item.
 

@@ -18,7 +18,7 @@ from sluicework.operators.numbering import number_runs
 from sluicework.operators.ranking import first_per_key, leading_rows
 from sluicework.operators.skew import join_lookup
 from sluicework.sources.catalog import Dataset
-from sluicework.storage import materialize
+from sluicework.storage import exists, join_path, materialize, replacing
 
 FEATURES = ("danceability", "energy", "tempo", "valence")
 DESCRIPTION = ("id", "name", "artists")
@@ -53,10 +53,23 @@ def similar_to(tracks: DataFrame, track_id: str, top_k: int = DEFAULT_TOP_K) ->
     return best.select(F.col("position").cast("int").alias("rank"), *scored.columns)
 
 
-def answer_requests(tracks: DataFrame, requests: DataFrame) -> DataFrame:
+def _index(items: DataFrame, index_folder: str | None) -> NeighbourIndex:
+    """The index of these items. A folder keeps it under a digest of them, so that a changed catalogue gets its own."""
+    if index_folder is None:
+        return NeighbourIndex.build(items, FEATURES)
+    count, digest = items.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("item", *FEATURES)))).first()
+    spark, folder = items.sparkSession, join_path(index_folder, f"tracks_{count}_{digest}")
+    if not exists(spark, folder):
+        with replacing(spark, folder) as pending:
+            NeighbourIndex.build(items, FEATURES).save(pending)
+    return NeighbourIndex.load(spark, folder, FEATURES)
+
+
+def answer_requests(tracks: DataFrame, requests: DataFrame, index_folder: str | None = None) -> DataFrame:
     """What :func:`similar_to` gives, for a table of ``request_id, track_id, top_k``.
 
-    Each track is searched once, however often it is requested. An unknown one gives a ``not_found`` row.
+    Each track is searched once, however often it is requested. An unknown one gives a ``not_found`` row. With an
+    ``index_folder``, later calls reuse the index of an unchanged catalogue.
     """
     usable = usable_tracks(tracks).withColumn("item", F.col("row_no"))
     requests = requests.select("request_id", "track_id", "top_k").fillna({"top_k": DEFAULT_TOP_K})
@@ -66,7 +79,7 @@ def answer_requests(tracks: DataFrame, requests: DataFrame) -> DataFrame:
     own_rows = join_lookup(usable.select(F.col("id").alias("track_id"), "item", *FEATURES), deepest, "track_id")
     own_rows = materialize(own_rows, "requested")
     targets = own_rows.groupBy("track_id", "depth").agg(*(F.min_by(name, "item").alias(name) for name in FEATURES))
-    index = NeighbourIndex.build(usable, FEATURES)
+    index = _index(usable, index_folder)
     best = index.nearest(targets, ["track_id"], "depth", excluded=own_rows.select("track_id", "item"))
 
     described = join_lookup(best, usable.select("item", "row_no", *DESCRIPTION), "item")
@@ -78,14 +91,15 @@ def answer_requests(tracks: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 class Catalogue:
-    """The distinct tracks, indexed once for any number of bulk recommendations."""
+    """The distinct tracks, indexed once for any number of bulk recommendations. An ``index_folder`` keeps that."""
 
-    def __init__(self, tracks: DataFrame):
+    def __init__(self, tracks: DataFrame, index_folder: str | None = None):
+        self.index_folder = index_folder
         self.tracks = materialize(distinct_tracks(tracks).withColumnRenamed("row_no", "item"), "catalogue")
 
     @cached_property
     def _index(self) -> NeighbourIndex:
-        return NeighbourIndex.build(self.tracks, FEATURES)
+        return _index(self.tracks, self.index_folder)
 
     def neighbours(self, top_k: int = DEFAULT_TOP_K) -> DataFrame:
         """``id, rank, neighbour_id, score``: the ``top_k`` other tracks most like each track."""

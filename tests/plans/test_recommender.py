@@ -81,3 +81,12 @@ def test_the_chart_counts_distinct_plays_by_utc_day(spark, tracks):
     chart = listening.daily_chart(listening.distinct_plays(plays), tracks, size=2)
     assert_rows(chart.select("rank", "track_id", "plays", "listeners"), [(1, "?", 2, 1), (2, "b", 1, 1)])
     assert {day.day for day in column_of(chart, "play_date")} == {8}
+
+
+def test_a_kept_index_is_reused_until_the_catalogue_changes(tracks, tmp_path):
+    def nearest_to_a(rows):
+        return column_of(recommender.Catalogue(rows, str(tmp_path)).neighbours(1).filter("id = 'a'"), "neighbour_id")
+
+    assert nearest_to_a(tracks) == nearest_to_a(tracks.repartition(3)) == ["b"]
+    assert len(list(tmp_path.iterdir())) == 1
+    assert nearest_to_a(tracks.filter("id != 'b'")) == ["c"]
