@@ -8,7 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from sluicework.storage import materialize
@@ -22,40 +22,34 @@ def factorize(
     A pair that occurs counts ``1 + confidence`` times as much as one that does not. The ``penalty`` on a key's factors
     grows with its number of pairs.
     """
-    random = F.array(*(F.xxhash64(item, F.lit(seed), F.lit(axis)) / 2.0**63 for axis in range(rank)))
-    factors = pairs.select(item).distinct().withColumn("factors", random)
-    for solved, fixed in ([(user, item), (item, user)] * iterations)[:-1]:
-        factors = materialize(_solve(pairs, solved, factors, fixed, rank, confidence, penalty), "factors")
-    return factors
+    rows, columns = np.triu_indices(rank)
+    total = _sums(f"factors[{axis}]" for axis in range(rank)).alias("total")
+    products = _sums(f"factors[{i}] * factors[{j}]" for i, j in zip(rows, columns, strict=True)).alias("products")
+
+    def best_factors(key: str, other_key: str, others: DataFrame) -> DataFrame:
+        summed = Observation()
+        others = materialize(others.observe(summed, products), "factors")
+        overall = np.array(summed.get["products"])
+
+        def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                sums, own = (batch[name].flatten().to_numpy().reshape(len(batch), -1) for name in ("total", "products"))
+                matrix = np.empty((len(batch), rank, rank))
+                matrix[:, rows, columns] = matrix[:, columns, rows] = overall + confidence * own
+                matrix += penalty * batch["count"].to_numpy()[:, None, None] * np.eye(rank)
+                factors = np.linalg.solve(matrix, (1 + confidence) * sums[:, :, None]).ravel()
+                as_lists = pa.FixedSizeListArray.from_arrays(factors, rank).cast(pa.list_(pa.float64()))
+                yield pa.record_batch({key: batch[key], "factors": as_lists})
+
+        equations = pairs.join(others, other_key).groupBy(key).agg(F.count("*").alias("count"), total, products)
+        return equations.mapInArrow(solve, equations.select(key, F.col("total").alias("factors")).schema)
 
+    random = F.array(*(F.xxhash64(item, F.lit(seed), F.lit(axis)) / 2.0**63 for axis in range(rank)))
+    users = best_factors(user, item, pairs.select(item).distinct().withColumn("factors", random))
+    for _ in range(iterations - 1):
+        users = best_factors(user, item, best_factors(item, user, users))
+    return users
 
-def _solve(
-    pairs: DataFrame, key: str, others: DataFrame, other_key: str, rank: int, confidence: float, penalty: float
-) -> DataFrame:
-    """The best factors of each ``key``, given those of the other side."""
-    rows, columns = np.triu_indices(rank)
 
-    def sums(terms: Iterator[str]) -> Column:
-        return F.expr(f"array({', '.join(f'sum({term})' for term in terms)})")
-
-    products = sums(f"factors[{row}] * factors[{column}]" for row, column in zip(rows, columns, strict=True))
-    equations = pairs.join(others, other_key).groupBy(key).agg(
-        F.count("*").alias("count"),
-        sums(f"factors[{axis}]" for axis in range(rank)).alias("total"),
-        products.alias("products"),
-    )
-
-    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            total, own, overall = (
-                batch[name].flatten().to_numpy().reshape(len(batch), -1) for name in ("total", "products", "overall")
-            )
-            matrix = np.empty((len(batch), rank, rank))
-            matrix[:, rows, columns] = matrix[:, columns, rows] = overall + confidence * own
-            matrix += penalty * batch["count"].to_numpy()[:, None, None] * np.eye(rank)
-            factors = np.linalg.solve(matrix, (1 + confidence) * total[:, :, None]).ravel()
-            as_lists = pa.FixedSizeListArray.from_arrays(factors, rank).cast(pa.list_(pa.float64()))
-            yield pa.record_batch({key: batch[key], "factors": as_lists})
-
-    schema = pairs.select(key, F.array(F.lit(None).cast("double")).alias("factors")).schema
-    return equations.withColumn("overall", others.agg(products).scalar()).mapInArrow(solve, schema)
+def _sums(terms: Iterator[str]) -> Column:
+    return F.expr(f"array({', '.join(f'sum({term})' for term in terms)})")

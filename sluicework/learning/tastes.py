@@ -32,7 +32,7 @@ class TasteSettings:
     """The size of the model."""
 
     factors: int = 8
-    iterations: int = 10
+    iterations: int = 6
     groups: int = 16
     confidence: float = 10.0
     regularization: float = 1.0
