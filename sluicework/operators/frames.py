@@ -28,6 +28,12 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def on_all_cores(stored: DataFrame) -> DataFrame:
+    """Spread a table that is too small to fill the cluster, before a step that costs far more than reading it."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(cores) if stored.rdd.getNumPartitions() < cores else stored
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A handful of Python tuples as a DataFrame. Going through Arrow spares starting Python workers."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
