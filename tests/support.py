@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluicework.operators.frames import small_frame
-from sluicework.schemas import TABLES, Schema, ddl
+from sluicework.schemas import Schema, ddl
 
 
 def table(spark, schema: Schema, *rows: dict) -> DataFrame:
@@ -58,9 +58,9 @@ def assert_rows(actual: DataFrame | list, expected: DataFrame | list) -> None:
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over a folder's tables."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
+                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
