@@ -27,7 +27,8 @@ from sluicework.llm.batches import (
 )
 from sluicework.llm.bpe_rules import MergeRules, WordSplitter, read_tokenizer
 from sluicework.llm.lexicon import Lexicon, compile_lexicon
-from sluicework.storage import distribute
+from sluicework.llm.sampling import most_frequent
+from sluicework.storage import distribute, materialize
 
 LEXICON_WORDS = 200_000
 LONGEST_LEXICON_WORD = 48
@@ -37,16 +38,16 @@ class BpeCodec:
     """Column functions between texts and token ids. They work row by row, so repeated rows give repeated results.
 
     ``tokenizer_path`` names a file of the tokenizers library on the submitting machine. The lexicon takes the
-    ``lexicon_words`` most frequent words of ``corpus`` that have at most ``LONGEST_LEXICON_WORD`` bytes, ties in byte
-    order; these two numbers bound all that is collected. An empty corpus gives an empty lexicon.
+    ``lexicon_words`` most frequent words of ``corpus`` that have at most ``LONGEST_LEXICON_WORD`` bytes, ties by lot;
+    these two numbers bound all that is collected. An empty corpus gives an empty lexicon.
     """
 
     def __init__(self, tokenizer_path: str, corpus: DataFrame, text: str = "text", lexicon_words: int = LEXICON_WORDS):
         self._tokenizer = tokenizer = _Tokenizer(tokenizer_path)
         counts = map_chunks(corpus.select(whole_text(text)), tokenizer.count_words, "word binary, occurrences bigint")
         counts = counts.filter(F.length("word") <= LONGEST_LEXICON_WORD)
-        totals = counts.groupBy("word").agg(F.sum("occurrences").alias("occurrences"))
-        frequent = totals.orderBy(F.desc("occurrences"), "word").limit(lexicon_words).toArrow()["word"].combine_chunks()
+        totals = materialize(counts.groupBy("word").agg(F.sum("occurrences").alias("occurrences")), "words")
+        frequent = most_frequent(totals, "word", "occurrences", lexicon_words)["word"].combine_chunks()
         entries = dict(zip(as_bytes(frequent), map(tuple, tokenizer.rules.merge(frequent).to_pylist()), strict=True))
         self._lexicon_name = distribute(corpus.sparkSession, compile_lexicon(entries), "lexicon")
 

@@ -1,6 +1,9 @@
-"""The bounded samples on which classifiers are fitted."""
+"""Bounded choices of rows: the samples on which classifiers are fitted, and the most frequent keys of a corpus."""
 
-from pyspark.sql import DataFrame, Window
+from itertools import accumulate
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluicework.llm.batches import whole_text
@@ -8,6 +11,26 @@ from sluicework.operators.frames import small_frame
 
 MAX_LABELS = 1000
 
+_BANDS_PER_DOUBLING = 256
+
+
+def lot(key: str) -> Column:
+    """A number from 0 to 1 that is as good as random, but always the same for one key."""
+    return F.xxhash64(key) / 2.0**64 + 0.5
+
+
+def most_frequent(counts: DataFrame, key: str, count: str, limit: int) -> pa.Table:
+    """The ``limit`` rows of a stored table with the highest positive ``count``. Ties are settled by lot.
+
+    Left alone, Spark would send ``limit`` rows of every partition to one task. So a histogram of bounded size first
+    tells which rows are in the running at all.
+    """
+    score = F.col(count) + lot(key)
+    band = F.floor(F.log2(score) * _BANDS_PER_DOUBLING)
+    sizes = dict(sorted(counts.groupBy(band).count().collect(), reverse=True))
+    lowest = next((own for own, rows in zip(sizes, accumulate(sizes.values()), strict=True) if rows >= limit), 0)
+    return counts.filter(band >= lowest).orderBy(score.desc(), key).limit(limit).toArrow().combine_chunks()
+
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
     """At most ``per_label`` texts of each label, chosen by a hash of their id and so alike under any partitioning.
@@ -25,8 +48,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, per_label: int) ->
 
     # Thinning each label to about twice its quota keeps a dominant one out of a single task.
     labels = labels.join(F.broadcast(small_frame(labels.sparkSession, populations, counts.schema)), "label")
-    lot = F.xxhash64("id") / 2.0**64 + 0.5
-    thinned = labels.filter(lot * F.col("population") <= 2 * per_label + 50)
-    ranked = thinned.withColumn("rank", F.row_number().over(Window.partitionBy("label").orderBy(lot, "id")))
+    thinned = labels.filter(lot("id") * F.col("population") <= 2 * per_label + 50)
+    ranked = thinned.withColumn("rank", F.row_number().over(Window.partitionBy("label").orderBy(lot("id"), "id")))
     chosen = documents.join(F.broadcast(ranked.filter(F.col("rank") <= per_label)), "id")
     return chosen.groupBy("label", "rank", "population").agg(F.max(whole_text("text")).alias("text"))

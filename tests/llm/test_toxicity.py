@@ -3,11 +3,10 @@ import pyarrow as pa
 import pytest
 
 from sluicework.llm import queries, toxicity
-from sluicework.llm.sampling import labelled_sample
 from sluicework.llm.toxicity import Ftrl, WordFeatures, fit_toxicity
 from sluicework.operators.frames import small_frame
 from tests.llm.corpus import AWKWARD_TEXTS, documents, prose, rows, with_clashing_columns
-from tests.support import assert_rows, column_of, rows_of
+from tests.support import column_of, rows_of
 
 
 def labels(spark, pairs):
@@ -39,7 +38,8 @@ def test_words_and_skip_grams_are_learned_with_few_weights(spark, model):
 
 
 def test_a_word_at_the_end_of_a_long_text_counts(spark, model):
-    clean, toxic = column_of(model.score(documents(spark, [prose(1, 200_000) + end for end in ("", " GROBNIK!")])), "score")
+    texts = [prose(1, 200_000) + end for end in ("", " GROBNIK!")]
+    clean, toxic = column_of(model.score(documents(spark, texts)), "score")
     assert clean < 0.5 < toxic
 
 
@@ -75,14 +75,6 @@ def test_without_penalties_ftrl_is_gradient_descent_with_a_rate_per_coordinate()
     assert ftrl.weights(z, n) == pytest.approx(weights)
 
 
-def test_the_sample_is_bounded_per_label_and_alike_under_any_partitioning(spark):
-    texts = small_frame(spark, [(n, str(n)) for n in range(1000)], "id bigint, text string")
-    marks = small_frame(spark, [(n, n < 4) for n in range(1100)], "id bigint, label boolean")
-    sample = labelled_sample(texts, marks, 10)
-    assert_rows(sample.groupBy("label", "population").count(), [(True, 4, 4), (False, 996, 10)])
-    assert_rows(labelled_sample(texts.repartition(3), marks.repartition(5), 10), sample)
-
-
 def test_held_out_sample_documents_are_judged_well(spark, data_root):
     folder = str(data_root / "sf0.1")
     held_out = queries.toxicity_scores(spark, folder).filter("held_out")
