@@ -18,6 +18,7 @@ from sentencepiece import SentencePieceProcessor
 
 from sluicework.llm.batches import as_bytes, as_strings, cut_bytes, map_chunks, offsets_of, owners, whole_text
 from sluicework.llm.characters import Words
+from sluicework.llm.sampling import most_frequent
 from sluicework.storage import materialize
 
 BROADCAST_PRE_TOKENS = 400_000
@@ -92,8 +93,8 @@ def count_tokens(
     counted = materialize(counted, "pre_tokens")
 
     short = counted.filter(F.length("pre_token") <= LONGEST_BROADCAST_PRE_TOKEN)
-    frequent = short.orderBy(F.desc("occurrences"), "pre_token").limit(broadcast_pre_tokens).drop("occurrences")
-    frequent = documents.sparkSession.sparkContext.broadcast(frequent.toArrow().combine_chunks())
+    frequent = most_frequent(short, "pre_token", "occurrences", broadcast_pre_tokens).drop_columns("occurrences")
+    frequent = documents.sparkSession.sparkContext.broadcast(frequent)
 
     # With the id, this tells apart all rows but the copies within one partition.
     rows = texts.withColumn("variant", F.xxhash64("text", F.spark_partition_id()))
