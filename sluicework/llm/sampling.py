@@ -3,11 +3,13 @@
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluicework.llm.batches import whole_text
 from sluicework.operators.frames import small_frame
+from sluicework.operators.numbering import number_rows
+from sluicework.storage import materialize
 
 MAX_LABELS = 1000
 
@@ -46,9 +48,11 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, per_label: int) ->
     if len(populations) > MAX_LABELS:
         raise ValueError(f"There are more than {MAX_LABELS} different labels")
 
-    # Thinning each label to about twice its quota keeps a dominant one out of a single task.
+    # Only about twice its quota of each label needs to be put in order.
     labels = labels.join(F.broadcast(small_frame(labels.sparkSession, populations, counts.schema)), "label")
     thinned = labels.filter(lot("id") * F.col("population") <= 2 * per_label + 50)
-    ranked = thinned.withColumn("rank", F.row_number().over(Window.partitionBy("label").orderBy(lot("id"), "id")))
+    numbered = number_rows(materialize(thinned, "thinned"), ["label", lot("id"), "id"], "place")
+    starts = numbered.groupBy("label").agg(F.min("place").alias("start"))
+    ranked = numbered.join(F.broadcast(starts), "label").withColumn("rank", F.col("place") - F.col("start") + 1)
     chosen = documents.join(F.broadcast(ranked.filter(F.col("rank") <= per_label)), "id")
     return chosen.groupBy("label", "rank", "population").agg(F.max(whole_text("text")).alias("text"))
