@@ -15,11 +15,11 @@ CHUNK_ROWS = 1024
 BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(5 << 20)}
 
 
-def chunks[Batch: (pa.Array, pa.RecordBatch)](batches: Iterable[Batch]) -> Iterator[Batch]:
-    """Halve batches until they are small. A row above ``CHUNK_BYTES`` is a chunk of its own."""
+def chunks[Batch: (pa.Array, pa.RecordBatch)](batches: Iterable[Batch], max_bytes: int) -> Iterator[Batch]:
+    """Halve batches until they are small. A row above ``max_bytes`` is a chunk of its own."""
     for batch in batches:
-        if len(batch) > CHUNK_ROWS or (len(batch) > 1 and batch.nbytes > CHUNK_BYTES):
-            yield from chunks([batch[: len(batch) // 2], batch[len(batch) // 2 :]])
+        if len(batch) > CHUNK_ROWS or (len(batch) > 1 and batch.nbytes > max_bytes):
+            yield from chunks([batch[: len(batch) // 2], batch[len(batch) // 2 :]], max_bytes)
         elif len(batch):
             yield batch
 
@@ -28,16 +28,22 @@ def chunked_function(compute: Callable[[pa.Array], pa.Array], result_type: str)
     """A column function that calls ``compute`` on one chunk of values at a time."""
 
     def in_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(compute, chunks(batches))
+        yield from map(compute, chunks(batches, CHUNK_BYTES))
 
     apply_unless_set(SparkSession.active(), BATCH_SETTINGS)
     return F.arrow_udf(in_chunks, result_type)
 
 
-def map_chunks(rows: DataFrame, compute: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
+def map_chunks(
+    rows: DataFrame, compute: Callable[[pa.RecordBatch], dict], schema: str, max_bytes: int = CHUNK_BYTES
+) -> DataFrame:
     """Replace each chunk of rows by the columns that ``compute`` makes of it."""
+
+    def in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch(compute(chunk)) for chunk in chunks(batches, max_bytes))
+
     apply_unless_set(rows.sparkSession, BATCH_SETTINGS)
-    return rows.mapInArrow(lambda batches: (pa.record_batch(compute(chunk)) for chunk in chunks(batches)), schema)
+    return rows.mapInArrow(in_chunks, schema)
 
 
 def whole_text(text: Column | str) -> Column:

@@ -29,7 +29,7 @@ from sluicework.llm.batches import (
     whole_text,
 )
 from sluicework.llm.characters import JoinedTexts, character_class, run_starts
-from sluicework.llm.sampling import labelled_sample
+from sluicework.llm.sampling import labelled_sample, most_frequent
 from sluicework.operators.frames import computed_once
 from sluicework.storage import materialize
 
@@ -38,6 +38,8 @@ EXAMPLES_PER_LABEL = 5000
 EXAMPLES_PER_SHARD = 2500
 MAX_FEATURES = 500_000
 MIN_TOXIC_EXAMPLES_PER_FEATURE = 2
+# Nearly all features of a chunk are distinct, so counting them takes far more memory than its text.
+_COUNTED_BYTES = 1 << 20
 # A feature's counts start from this many imagined examples, split between the labels as the sample is.
 _PRIOR_EXAMPLES = 10
 # Odd multipliers that fold a word's hash into that of its neighbour, or of a word further on.
@@ -142,7 +144,7 @@ def fit_toxicity(
 
     At most ``examples_per_label`` of either kind are used, as :func:`~sluicework.llm.sampling.labelled_sample` chooses
     them, and weighted back to their true shares. The model may use the ``max_features`` features that most toxic
-    examples hold, ties by hash; that bounds what is collected and broadcast. Unless both kinds occur, all texts score
+    examples hold, ties by lot; that bounds what is collected and broadcast. Unless both kinds occur, all texts score
     alike: the smoothed share of toxic examples, which is below the threshold if there are no labels at all.
     """
     texts = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
@@ -167,10 +169,10 @@ def fit_toxicity(
 
 
 def _candidate_features(toxic_texts: DataFrame, extractor: WordFeatures, limit: int) -> np.ndarray:
-    counts = map_chunks(toxic_texts, extractor.count_texts, "feature bigint, texts bigint")
+    counts = map_chunks(toxic_texts, extractor.count_texts, "feature bigint, texts bigint", _COUNTED_BYTES)
     totals = counts.groupBy("feature").agg(F.sum("texts").alias("texts"))
-    supported = totals.filter(F.col("texts") >= MIN_TOXIC_EXAMPLES_PER_FEATURE)
-    return supported.orderBy(F.desc("texts"), "feature").limit(limit).toArrow()["feature"].to_numpy()
+    supported = materialize(totals.filter(F.col("texts") >= MIN_TOXIC_EXAMPLES_PER_FEATURE), "features")
+    return most_frequent(supported, "feature", "texts", limit)["feature"].to_numpy()
 
 
 def _log_count_ratios(examples: DataFrame, feature_count: int, sampled: dict[bool, int]) -> np.ndarray:
@@ -204,8 +206,8 @@ def _train(
     z, n = np.zeros((2, len(values)))
     for epoch in range(ftrl.epochs):
         state = examples.sparkSession.sparkContext.broadcast((values, z, n))
-        turns = {"shard": F.col("rank") % shard_count, "turn": F.xxhash64("label", "rank", F.lit(epoch))}
-        shards = examples.withColumns(turns).groupBy("shard")
+        turns = {"shard": (F.col("rank") % shard_count).cast("int"), "turn": F.xxhash64("label", "rank", F.lit(epoch))}
+        shards = examples.withColumns(turns).repartitionById(shard_count, "shard").groupBy("shard")
         changes = shards.applyInArrow(learn, "place bigint, z double, n double")
         totals = changes.groupBy("place").agg(F.sum("z"), F.sum("n")).toArrow()
         place, z_change, n_change = (column.to_numpy() for column in totals.columns)
