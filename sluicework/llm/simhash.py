@@ -4,7 +4,10 @@ The search is exact. Copies are first reduced to their distinct fingerprints. Tw
 bits agree in all but ``radius`` of any blocks that the bits are cut into, so fingerprints are put into one bucket for
 each choice of such blocks (Manku et al., "Detecting Near-Duplicates for Web Crawling", WWW 2007). Buckets are cut into
 shards of bounded size, and each shard becomes a BK-tree. A tree is searched for its own fingerprints where it is
-stored. The trees of crowded buckets are also broadcast to the bucket's other shards, or joined to them if too large.
+stored.
+
+In a crowded bucket, that already joins most fingerprints into one group, within which no further link matters. Only the
+others then search all of the bucket's trees, which are broadcast to them, or joined to them if they are too large.
 """
 
 from collections.abc import Iterator
@@ -21,6 +24,7 @@ from sluicework.llm import bk_trees
 from sluicework.llm.batches import as_bytes, chunked_function, map_chunks, nest, owners, unnest, whole_text
 from sluicework.llm.documents import document_key
 from sluicework.llm.linking import assign_shards, name_components, smallest_reachable
+from sluicework.operators.components import connected_components
 from sluicework.operators.skew import join_lookup
 from sluicework.storage import materialize, unique_name
 
@@ -30,6 +34,9 @@ HASH_SEED = 42
 SHARD_SIZE = 512
 MAX_BROADCAST_TREE_NODES = 1 << 20
 
+_BUCKET = ["table", "bits"]
+_LINK_COLUMNS = "node bigint, other bigint"
+
 
 def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
     """A text's fingerprint as a bigint: the bits that are set in more than half of the XXH64 hashes of its shingles.
@@ -119,31 +126,49 @@ def bucket_masks(count: int, radius: int, shard_size: int) -> list[int]:
 def _links(nodes: DataFrame, radius: int, shard_size: int) -> DataFrame:
     masks = F.lit(bucket_masks(nodes.count(), radius, shard_size)).cast("array<bigint>")
     masked = nodes.dropna(subset="node").select("node", F.posexplode(masks).alias("table", "mask"))
-    bucket = ["table", "bits"]
     entries = masked.select("node", "table", F.col("node").bitwiseAND(F.col("mask")).alias("bits"))
-    shards = assign_shards(entries, bucket, "node", shard_size).groupBy(*bucket, "shard", "shards")
-    shards = shards.agg(F.collect_list("node").alias("nodes")).filter("size(nodes) > 1 OR shards > 1")
+    shards = _shards(entries, shard_size).filter("size(nodes) > 1 OR shards > 1")
     trees = materialize(shards.withColumn("parents", chunked_function(_grow, "array<int>")("nodes")), "trees")
-    searches = trees.select("nodes", "parents", F.col("nodes").alias("probes"))
 
-    crowded = trees.filter("shards > 1")
-    if tree_nodes := crowded.agg(F.sum(F.size("nodes"))).first()[0]:
-        searches = searches.union(_visits(crowded, bucket, tree_nodes <= MAX_BROADCAST_TREE_NODES))
-    return map_chunks(searches, partial(_search, radius), "node bigint, other bigint")
+    def search(searches: DataFrame) -> DataFrame:
+        # Which links stand for a group depends on the order of the rows, so a retried task could choose others.
+        found = map_chunks(searches.select("nodes", "parents", "probes"), partial(_search, radius), _LINK_COLUMNS)
+        return materialize(found, "links")
+
+    links, crowded = search(trees.withColumn("probes", F.col("nodes"))), trees.filter("shards > 1")
+    if not (tree_nodes := crowded.agg(F.sum(F.size("nodes"))).first()[0]):
+        return links
+    known = materialize(connected_components(links, "node", "other"), "groups")
+    visitors = _shards(_outsiders(crowded, known), shard_size)
+    return search(_visits(crowded, visitors, tree_nodes <= MAX_BROADCAST_TREE_NODES)).union(known)
+
+
+def _shards(entries: DataFrame, shard_size: int) -> DataFrame:
+    shards = assign_shards(entries, _BUCKET, "node", shard_size)
+    return shards.groupBy(*shards.drop("node").columns).agg(F.collect_list("node").alias("nodes"))
+
+
+def _outsiders(trees: DataFrame, known: DataFrame) -> DataFrame:
+    """Each bucket's fingerprints outside its largest group so far. A link that joins two groups has one."""
+    members = trees.select(*_BUCKET, F.col("shards").alias("trees"), F.explode("nodes").alias("node"))
+    members = members.join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    members = materialize(members, "members")
+    sizes = members.groupBy(*_BUCKET, "component").count()
+    largest = sizes.groupBy(*_BUCKET).agg(F.max(F.struct("count", "component")).alias("largest"))
+    outsiders = join_lookup(members, largest, _BUCKET).filter("component != largest.component")
+    return materialize(outsiders.select(*_BUCKET, "trees", "node"), "outsiders")
 
 
-def _visits(trees: DataFrame, bucket: list[str], broadcast: bool) -> DataFrame:
-    """Each tree with the fingerprints of each later shard of its bucket, spread evenly over the tasks."""
-    meeting = [*bucket, "shard", "visitor"]
-    visitors = trees.select(*bucket, F.col("shard").alias("visitor"), F.col("nodes").alias("probes"))
-    visitors = visitors.filter("visitor > 0").withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("visitor") - 1)))
-    hosts = trees.filter("shard < shards - 1")
+def _visits(trees: DataFrame, visitors: DataFrame, broadcast: bool) -> DataFrame:
+    """Each tree with each shard of its bucket's visitors as ``probes``, spread evenly over the tasks."""
+    meeting, each_tree = [*_BUCKET, "shard", "visitor"], F.explode(F.sequence(F.lit(0), F.col("trees") - 1))
+    renamed = visitors.withColumnsRenamed({"shard": "visitor", "nodes": "probes"})
+    visits = renamed.select(*_BUCKET, "visitor", "probes", each_tree.alias("shard"))
     if broadcast:
-        met = visitors.repartition(*meeting).join(F.broadcast(hosts), [*bucket, "shard"])
-    else:
-        later = F.explode(F.sequence(F.col("shard") + 1, F.col("shards") - 1))
-        met = visitors.join(hosts.withColumn("visitor", later).hint("merge"), meeting)
-    return met.select("nodes", "parents", "probes")
+        return visits.repartition(*meeting).join(F.broadcast(trees), [*_BUCKET, "shard"])
+    hosts = join_lookup(trees, visitors.groupBy(*_BUCKET).agg(F.max("shard").alias("last_visitor")), _BUCKET)
+    hosts = hosts.withColumn("visitor", F.explode(F.sequence(F.lit(0), "last_visitor")))
+    return visits.join(hosts.hint("merge"), meeting)
 
 
 def _grow(shards: pa.ListArray) -> pa.ListArray:
