@@ -13,34 +13,37 @@ CHUNK_BYTES = 3 << 20
 CHUNK_ROWS = 1024
 # Batches on their way to Python lie outside the heap, once on either side. Spark would let them reach 64 MB.
 BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(5 << 20)}
+TOKEN_TYPE = np.dtype("<u4")
 
 
-def chunks[Batch: (pa.Array, pa.RecordBatch)](batches: Iterable[Batch], max_bytes: int) -> Iterator[Batch]:
-    """Halve batches until they are small. A row above ``max_bytes`` is a chunk of its own."""
+def chunks[Batch: (pa.Array, pa.RecordBatch)](batches: Iterable[Batch], shrink: int = 1) -> Iterator[Batch]:
+    """Halve batches until they are small, ``shrink`` times more so for hungry work. A larger row is a chunk alone."""
     for batch in batches:
-        if len(batch) > CHUNK_ROWS or (len(batch) > 1 and batch.nbytes > max_bytes):
-            yield from chunks([batch[: len(batch) // 2], batch[len(batch) // 2 :]], max_bytes)
+        if len(batch) > 1 and (len(batch) * shrink > CHUNK_ROWS or batch.nbytes * shrink > CHUNK_BYTES):
+            yield from chunks([batch[: len(batch) // 2], batch[len(batch) // 2 :]], shrink)
         elif len(batch):
             yield batch
 
 
-def chunked_function(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column], Column]:
+def chunked_function(
+    compute: Callable[[pa.Array], pa.Array], result_type: str, shrink: int = 1
+) -> Callable[[Column | str], Column]:
     """A column function that calls ``compute`` on one chunk of values at a time."""
 
     def in_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(compute, chunks(batches, CHUNK_BYTES))
+        yield from map(compute, chunks(batches, shrink))
+        pa.default_memory_pool().release_unused()
 
     apply_unless_set(SparkSession.active(), BATCH_SETTINGS)
     return F.arrow_udf(in_chunks, result_type)
 
 
-def map_chunks(
-    rows: DataFrame, compute: Callable[[pa.RecordBatch], dict], schema: str, max_bytes: int = CHUNK_BYTES
-) -> DataFrame:
+def map_chunks(rows: DataFrame, compute: Callable[[pa.RecordBatch], dict], schema: str, shrink: int = 1) -> DataFrame:
     """Replace each chunk of rows by the columns that ``compute`` makes of it."""
 
     def in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.record_batch(compute(chunk)) for chunk in chunks(batches, max_bytes))
+        yield from (pa.record_batch(compute(chunk)) for chunk in chunks(batches, shrink))
+        pa.default_memory_pool().release_unused()
 
     apply_unless_set(rows.sparkSession, BATCH_SETTINGS)
     return rows.mapInArrow(in_chunks, schema)

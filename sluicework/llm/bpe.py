@@ -16,9 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluicework.llm.batches import (
+    TOKEN_TYPE,
     as_bytes,
     as_strings,
     chunked_function,
+    cut_bytes,
     map_chunks,
     nest,
     offsets_of,
@@ -47,6 +49,7 @@ class BpeCodec:
         counts = map_chunks(corpus.select(whole_text(text)), tokenizer.count_words, "word binary, occurrences bigint")
         counts = counts.filter(F.length("word") <= LONGEST_LEXICON_WORD)
         totals = materialize(counts.groupBy("word").agg(F.sum("occurrences").alias("occurrences")), "words")
+        self.corpus_words: int = totals.agg(F.zeroifnull(F.sum("occurrences"))).first()[0]
         frequent = most_frequent(totals, "word", "occurrences", lexicon_words)["word"].combine_chunks()
         entries = dict(zip(as_bytes(frequent), map(tuple, tokenizer.rules.merge(frequent).to_pylist()), strict=True))
         self._lexicon_name = distribute(corpus.sparkSession, compile_lexicon(entries), "lexicon")
@@ -58,6 +61,11 @@ class BpeCodec:
         """
         return chunked_function(partial(self._tokenizer.encode, self._lexicon_name), "array<int>")(whole_text(text))
 
+    def encode_to_bytes(self, text: Column | str) -> Column:
+        """The same ids as little-endian unsigned 32-bit numbers, ready for :mod:`~sluicework.llm.packing`."""
+        compute = partial(self._tokenizer.encode_to_bytes, self._lexicon_name)
+        return chunked_function(compute, "binary")(whole_text(text))
+
     def decode(self, ids: Column | str) -> Column:
         """The tokens of these ids, special ones too, joined by spaces. Null and unknown ids are left out."""
         return chunked_function(self._tokenizer.decode, "string")(ids)
@@ -99,6 +107,10 @@ class _Tokenizer:
         ids = np.insert(ids, np.delete(passage_offsets, first_passages), specials)
         return nest(ids, passage_offsets[first_passages] + offsets_of([len(text[1::2]) for text in parts]))
 
+    def encode_to_bytes(self, lexicon_name: str, texts: pa.Array) -> pa.BinaryArray:
+        ids, offsets = unnest(self.encode(lexicon_name, texts))
+        return cut_bytes(ids.astype(TOKEN_TYPE).view(np.uint8), offsets[:-1] * TOKEN_TYPE.itemsize)
+
     def _encode_words(self, lexicon: Lexicon, words: pa.BinaryArray) -> pa.ListArray:
         listed, listed_ids = lexicon.look_up(words)
         listed_first = pa.concat_arrays([listed_ids, self.rules.merge(words.filter(~listed))])

@@ -12,6 +12,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +38,8 @@ FAMILIES = {
 
 _LONGEST_NGRAM = 3
 _BUCKET_BITS = 12
+# A profile takes far more memory than a short text, so chunks are this many times smaller than usual.
+_SHRINK = 4
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 _ERROR_COST = 10.0
 _MAX_SWEEPS = 50
@@ -78,14 +81,14 @@ class CharacterProfiles:
         return np.bincount(np.concatenate(hashes) >> (32 - _BUCKET_BITS), minlength=self.WIDTH)
 
 
-def fit_svm(points: np.ndarray, sides: np.ndarray) -> np.ndarray:
+def fit_svm(points: Sequence[np.ndarray], sides: Sequence[int]) -> np.ndarray:
     """The weights, and last the intercept, that separate side +1 from side -1 under the squared hinge loss.
 
     This is dual coordinate descent (Hsieh et al., "A Dual Coordinate Descent Method for Large-scale Linear SVM", 2008).
     """
-    weights, intercept, duals = np.zeros(points.shape[1], points.dtype), 0.0, [0.0] * len(points)
+    weights, intercept, duals = np.zeros_like(points[0]), 0.0, [0.0] * len(points)
     softness = 0.5 / _ERROR_COST
-    curvatures, sides = (np.einsum("ij,ij->i", points, points) + 1 + softness).tolist(), sides.tolist()
+    curvatures = [float(point @ point) + 1 + softness for point in points]
     random = np.random.default_rng(0)
     for _ in range(_MAX_SWEEPS):
         largest = 0.0
@@ -156,7 +159,7 @@ class LanguageModel:
         def decide(texts: pa.Array) -> pa.StructArray:
             return _decide(families, machines.value, profiles.matrix(texts))
 
-        identified = chunked_function(decide, "struct<lang: string, score: double>")(whole_text(text))
+        identified = chunked_function(decide, "struct<lang: string, score: double>", _SHRINK)(whole_text(text))
         return computed_once(documents, output, identified)
 
 
@@ -176,7 +179,7 @@ def fit_languages(
     spark, profiles = documents.sparkSession, CharacterProfiles()
     labelled = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), F.col(lang).alias("label"))
     sample = labelled_sample(labelled.drop("label"), labelled.drop("text"), examples_per_language)
-    profile = chunked_function(profiles.lists, "array<float>")("text").alias("profile")
+    profile = chunked_function(profiles.lists, "array<float>", _SHRINK)("text").alias("profile")
     examples = materialize(sample.filter(F.col("text").rlike(r"\p{L}")).select("label", "rank", profile), "examples")
 
     family_of = {language: tuple(family) for family in families.values() for language in family}
@@ -192,13 +195,15 @@ def fit_languages(
     ]
 
     def fit(contest: pa.Table) -> pa.Table:
-        contest = contest.sort_by([("label", "ascending"), ("rank", "ascending")])
-        points = contest["profile"].combine_chunks().flatten().to_numpy().reshape(len(contest), -1)
-        return pa.table({"contest": contest["contest"][:1], "weights": [fit_svm(points, contest["side"].to_numpy())]})
+        order = pc.sort_indices(contest, [("label", "ascending"), ("rank", "ascending")])
+        points = [contest["profile"][row].values.to_numpy() for row in order.to_pylist()]
+        weights = fit_svm(points, contest["side"].take(order).to_pylist())
+        return pa.table({"contest": contest["contest"][:1], "weights": [weights]})
 
     # The number of entries is bounded, since that of the languages is.
     entries = F.broadcast(small_frame(spark, entries, "contest int, label string, side int, quota int"))
     entered = examples.join(entries, "label").filter(F.col("rank") <= F.col("quota"))
+    entered = entered.repartitionById(max(len(contests), 1), "contest")
     machines = np.zeros((len(contests), profiles.WIDTH + 1), np.float32)
     for number, weights in entered.groupBy("contest").applyInArrow(fit, "contest int, weights array<float>").collect():
         machines[number] = weights

@@ -2,6 +2,8 @@
 
 The method is bounded-space best fit (Csirik and Johnson, "Bounded Space On-Line Bin Packing: Best is Better than
 First", 2001). Pieces are dealt by hash into streams of about equal size, and each stream is packed in one pass.
+
+Ids travel as a binary column of little-endian unsigned 32-bit numbers, the form in which a trainer maps them.
 """
 
 import math
@@ -13,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from sluicework.llm.batches import TOKEN_TYPE
+from sluicework.schemas import quote_name
 from sluicework.storage import materialize, unique_name
 
 OPEN_BINS = 1024
@@ -34,6 +38,8 @@ class OpenBins:
 
     def place(self, length: int) -> tuple[int, int]:
         """The bin and offset of the next item: the fullest open bin that holds it, or else a new one."""
+        if length > self.capacity:
+            raise ValueError(f"A piece of {length} tokens does not fit a sequence of {self.capacity}")
         if fitting := self._free_spaces >> length << length:
             number, free = self._take_fullest(fitting)
         else:
@@ -56,21 +62,26 @@ class OpenBins:
         return number, free
 
 
+def as_token_bytes(*ids: int) -> bytes:
+    """Ids in the form that this module packs."""
+    return np.array(ids, TOKEN_TYPE).tobytes()
+
+
 def cut_pieces(documents: DataFrame, capacity: int, ids: str = "ids") -> DataFrame:
     """One row per piece of each document, with its share of ``ids``, its ``piece`` number, ``start`` and ``length``.
 
     Every piece but a document's last has ``capacity`` ids. A document whose ids are null or empty has no piece.
     """
-    count = F.ceil(F.size(ids) / capacity).cast("int")
-    numbers = F.when(count > 0, F.sequence(F.lit(0), count - 1))
+    piece_bytes, size = capacity * TOKEN_TYPE.itemsize, F.length(ids)
+    first_bytes = F.when(size > 0, F.sequence(F.lit(1), size, F.lit(piece_bytes)))
     number, share = unique_name("number"), unique_name("share")
-    shares = F.transform(numbers, lambda piece: F.slice(ids, piece * capacity + 1, capacity))
+    shares = F.transform(first_bytes, lambda first: F.substring(ids, first, piece_bytes))
     pieces = documents.select("*", F.posexplode(shares).alias(number, share))
     described = {
         ids: F.col(share),
         "piece": F.col(number),
         "start": F.col(number).cast("bigint") * capacity,
-        "length": F.size(share).cast("bigint"),
+        "length": (F.length(share) / TOKEN_TYPE.itemsize).cast("bigint"),
     }
     return pieces.withColumns(described).drop(number, share)
 
@@ -81,41 +92,44 @@ def pack(
     key: Sequence[str] = ("doc_id", "piece"),
     open_bins: int = OPEN_BINS,
     pieces_per_stream: int = PIECES_PER_STREAM,
+    expected_pieces: int | None = None,
 ) -> DataFrame:
     """Add to each piece the ``sequence_id`` that it joins and its ``offset`` there, gapless from 0.
 
     Pieces arrive in the order of a hash of ``key`` and ``length``, so the result does not depend on how they are
     partitioned. Keys may be null or repeat: every row gets a place of its own. Of bins that are equally full, the one
     used last is chosen. A piece whose length is null or below 1 is left out, and one above ``capacity`` is an error.
+
+    A rough number of ``expected_pieces`` is enough to size the streams. Without it, the pieces are stored and counted.
     """
     if open_bins < 1:
         raise ValueError("At least one bin must be open")
-    pieces = materialize(pieces.drop("sequence_id", "offset"), "pieces").filter(F.col("length") > 0)
-    count, longest = pieces.agg(F.count("*"), F.max("length")).first()
-    if count and longest > capacity:
-        raise ValueError(f"A piece of {longest} tokens does not fit a sequence of {capacity}")
+    pieces = pieces.drop("sequence_id", "offset").filter(F.col("length") > 0)
+    if expected_pieces is None:
+        pieces = materialize(pieces, "pieces")
+        expected_pieces = pieces.count()
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, bins = None, None
         for batch in batches:
-            streams = batch[stream].to_numpy()
+            streams = batch["stream"].to_numpy().astype(np.int64)
             places = np.empty((len(batch), 2), np.int64)
-            for row, (own, length) in enumerate(zip(streams.tolist(), batch["length"].to_pylist(), strict=True)):
-                if own != current:
-                    current, bins = own, OpenBins(capacity, open_bins)
+            for row, (stream, length) in enumerate(zip(streams.tolist(), batch["length"].to_pylist(), strict=True)):
+                if stream != current:
+                    current, bins = stream, OpenBins(capacity, open_bins)
                 places[row] = bins.place(length)
-            batch = batch.drop_columns(stream).append_column("sequence_id", streams << _SEQUENCE_BITS | places[:, 0])
-            yield batch.append_column("offset", places[:, 1])
+            sequence_ids = streams << _SEQUENCE_BITS | places[:, 0]
+            yield pa.record_batch({"row": batch["row"], "sequence_id": sequence_ids, "offset": places[:, 1]})
 
-    stream, stream_count = unique_name("stream"), max(1, math.ceil(count / pieces_per_stream))
-    arrival = F.xxhash64(*key, "length")
-    dealt = pieces.withColumn(stream, F.pmod(arrival, F.lit(stream_count))).repartition(stream)
-    schema = StructType([*pieces.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
-    return dealt.sortWithinPartitions(stream, arrival, "length").mapInArrow(place, schema)
+    arrival, stream_count = F.xxhash64(*key, "length"), max(1, math.ceil(expected_pieces / pieces_per_stream))
+    stream = F.pmod(arrival, F.lit(stream_count)).cast("int")
+    dealt = pieces.repartitionById(stream_count, stream).sortWithinPartitions(stream, arrival, "length")
+    rows = dealt.select(stream.alias("stream"), "length", F.struct("*").alias("row"))
+    schema = StructType([rows.schema["row"], StructField("sequence_id", LongType()), StructField("offset", LongType())])
+    return rows.mapInArrow(place, schema).select("row.*", "sequence_id", "offset")
 
 
 def assemble(packed: DataFrame, ids: str = "ids") -> DataFrame:
     """One row per ``sequence_id``, with its ids and the ``offsets`` at which its pieces start, for attention masks."""
-    in_order = F.sort_array(F.collect_list(F.struct("offset", F.col(ids).alias("ids"))))
-    sequences = packed.groupBy("sequence_id").agg(in_order.alias("pieces"))
-    return sequences.select("sequence_id", F.flatten("pieces.ids").alias(ids), F.col("pieces.offset").alias("offsets"))
+    joined = F.expr(f"listagg({quote_name(ids)}) WITHIN GROUP (ORDER BY offset)")
+    return packed.groupBy("sequence_id").agg(joined.alias(ids), F.sort_array(F.collect_list("offset")).alias("offsets"))

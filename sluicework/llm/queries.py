@@ -1,14 +1,11 @@
 """The corpus operators with their usual arguments, as functions of ``(spark, data_dir)`` over whole tables."""
 
 import os
-import zlib
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluicework.llm import packing
-from sluicework.llm.batches import chunked_function, unnest
 from sluicework.llm.bpe import BpeCodec
 from sluicework.llm.embedding_dedup import group_similar_vectors
 from sluicework.llm.language_id import fit_languages
@@ -60,23 +57,18 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The packing plan of all documents."""
-    return packing_plan(read_corpus_table(spark, data_dir, "documents"))
+    """Where each piece of each document goes, with a checksum in place of its ids."""
+    return pack_documents(read_corpus_table(spark, data_dir, "documents"), F.crc32("ids").alias("ids_crc32"))
 
 
-def packing_plan(documents: DataFrame) -> DataFrame:
-    """Where each piece of each document goes among sequences of 2048 tokens, with a checksum in place of its ids."""
-
-    def checksums(pieces: pa.ListArray) -> pa.Array:
-        ids, offsets = unnest(pieces)
-        ids = ids.astype("<u4")
-        return pa.array([zlib.crc32(ids[start:end]) for start, end in zip(offsets, offsets[1:])], pa.int64())
-
+def pack_documents(documents: DataFrame, *carried: Column | str) -> DataFrame:
+    """Tokenize documents and pack them into sequences of 2048 tokens. Each piece has these columns over its ``ids``."""
     codec = BpeCodec(tokenizer_path(WORD_TOKENIZER), documents)
-    ids = F.concat(codec.encode("text"), F.array(F.lit(END_OF_DOCUMENT)))
+    ids = F.concat(codec.encode_to_bytes("text"), F.lit(packing.as_token_bytes(END_OF_DOCUMENT)))
     pieces = packing.cut_pieces(documents.select("doc_id", ids.alias("ids")), SEQUENCE_TOKENS)
-    checksum = chunked_function(checksums, "bigint")("ids").alias("ids_crc32")
-    return packing.pack(pieces.select("doc_id", "piece", "start", "length", checksum), SEQUENCE_TOKENS)
+    pieces = pieces.select("doc_id", "piece", "start", "length", *carried)
+    expected = documents.count() + codec.corpus_words // SEQUENCE_TOKENS
+    return packing.pack(pieces, SEQUENCE_TOKENS, expected_pieces=expected)
 
 
 def bpe_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:

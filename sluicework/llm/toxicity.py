@@ -38,8 +38,8 @@ EXAMPLES_PER_LABEL = 5000
 EXAMPLES_PER_SHARD = 2500
 MAX_FEATURES = 500_000
 MIN_TOXIC_EXAMPLES_PER_FEATURE = 2
-# Nearly all features of a chunk are distinct, so counting them takes far more memory than its text.
-_COUNTED_BYTES = 1 << 20
+# Features take far more memory than their text, so chunks are this many times smaller than usual.
+_SHRINK = 3
 # A feature's counts start from this many imagined examples, split between the labels as the sample is.
 _PRIOR_EXAMPLES = 10
 # Odd multipliers that fold a word's hash into that of its neighbour, or of a word further on.
@@ -127,7 +127,7 @@ class ToxicityModel:
             places, offsets = unnest(extractor.present(features, texts))
             return pa.array(_sigmoid(intercept + np.bincount(owners(offsets), weights[places], len(texts))))
 
-        return computed_once(documents, output, chunked_function(probabilities, "double")(whole_text(text)))
+        return computed_once(documents, output, chunked_function(probabilities, "double", _SHRINK)(whole_text(text)))
 
 
 def fit_toxicity(
@@ -159,7 +159,7 @@ def fit_toxicity(
     importance = {toxic: stands_for / min(size[2] for size in sizes) for toxic, _, stands_for in sizes}
 
     features = _candidate_features(sample.filter("label").select("text"), extractor, max_features)
-    places = chunked_function(partial(extractor.present, pd.Index(features)), "array<int>")("text")
+    places = chunked_function(partial(extractor.present, pd.Index(features)), "array<int>", _SHRINK)("text")
     examples = materialize(sample.select("label", "rank", places.alias("places")), "examples")
     # The intercept is one more coordinate, which every example has.
     values = np.append(_log_count_ratios(examples, len(features), sampled), 1.0)
@@ -169,7 +169,7 @@ def fit_toxicity(
 
 
 def _candidate_features(toxic_texts: DataFrame, extractor: WordFeatures, limit: int) -> np.ndarray:
-    counts = map_chunks(toxic_texts, extractor.count_texts, "feature bigint, texts bigint", _COUNTED_BYTES)
+    counts = map_chunks(toxic_texts, extractor.count_texts, "feature bigint, texts bigint", _SHRINK)
     totals = counts.groupBy("feature").agg(F.sum("texts").alias("texts"))
     supported = materialize(totals.filter(F.col("texts") >= MIN_TOXIC_EXAMPLES_PER_FEATURE), "features")
     return most_frequent(supported, "feature", "texts", limit)["feature"].to_numpy()

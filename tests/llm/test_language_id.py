@@ -69,7 +69,7 @@ def test_no_language_or_a_single_one(spark, training, expected):
 
 def test_the_machine_finds_the_widest_margin():
     points = np.array([[2, 0], [3, 1], [3, -1], [-2, 0], [-4, 3]], np.float32)
-    assert fit_svm(points, np.array([1, 1, 1, -1, -1])) == pytest.approx([0.5, 0, 0], abs=0.05)
+    assert fit_svm(points, [1, 1, 1, -1, -1]) == pytest.approx([0.5, 0, 0], abs=0.05)
 
 
 def test_held_out_sample_documents_are_identified(spark, data_dir):

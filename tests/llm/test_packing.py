@@ -6,17 +6,20 @@ from collections import defaultdict
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sluicework.llm import queries
-from sluicework.llm.packing import OpenBins, assemble, cut_pieces, pack
+from sluicework.llm.packing import OpenBins, as_token_bytes, assemble, cut_pieces, pack
 from sluicework.operators.frames import small_frame
 from tests.llm.corpus import with_clashing_columns
 from tests.support import assert_rows, rows_of
 
 
 def tokenized(spark, pairs):
-    return small_frame(spark, pairs, "doc_id bigint, ids array<int>")
+    rows = [(doc_id, None if ids is None else as_token_bytes(*ids)) for doc_id, ids in pairs]
+    return small_frame(spark, rows, "doc_id bigint, ids binary").withColumn("dotted.name", F.lit(1))
 
 
 def filled_lengths(packed) -> list[int]:
@@ -51,7 +54,8 @@ def test_only_documents_above_the_capacity_are_cut(spark):
     documents = tokenized(spark, [(1, [1, 2, 3]), (2, [1, 2, 3, 4]), (None, list(range(6))), (4, []), (5, None)])
     pieces = cut_pieces(with_clashing_columns(documents), 3).select("doc_id", "piece", "start", "length", "ids")
     whole = [(1, 0, 0, 3, [1, 2, 3]), (2, 0, 0, 3, [1, 2, 3]), (None, 0, 0, 3, [0, 1, 2])]
-    assert_rows(pieces, [*whole, (2, 1, 3, 1, [4]), (None, 1, 3, 3, [3, 4, 5])])
+    rests = [(2, 1, 3, 1, [4]), (None, 1, 3, 3, [3, 4, 5])]
+    assert_rows(pieces, [(*place, as_token_bytes(*ids)) for *place, ids in whole + rests])
 
 
 def test_sequences_hold_every_piece_at_its_offset_even_if_rows_repeat(spark, many_tasks):
@@ -62,14 +66,14 @@ def test_sequences_hold_every_piece_at_its_offset_even_if_rows_repeat(spark, man
     assert max(lengths) <= 16 and sum(lengths) == sum(len(ids) for _, ids in pairs)
     sequences = {number: (ids, offsets) for number, ids, offsets in rows_of(assemble(packed))}
     for number, offset, ids in rows_of(packed, "sequence_id", "offset", "ids"):
-        assert sequences[number][0][offset : offset + len(ids)] == ids and offset in sequences[number][1]
+        assert sequences[number][0][4 * offset :].startswith(ids) and offset in sequences[number][1]
     assert_rows(pack(pieces.repartition(5), 16, open_bins=4, pieces_per_stream=100), packed)
 
 
 def test_nothing_packs_to_nothing_and_an_oversized_piece_is_an_error(spark):
     assert pack(cut_pieces(tokenized(spark, []), 4), 4).isEmpty()
-    with pytest.raises(ValueError, match="does not fit"):
-        pack(cut_pieces(tokenized(spark, [(1, [1] * 8)]), 8), 4)
+    with pytest.raises(PythonException, match="does not fit"):
+        pack(cut_pieces(tokenized(spark, [(1, [1] * 8)]), 8), 4).collect()
 
 
 def test_the_sample_documents_are_packed_whole_and_tightly(spark, data_dir):
