@@ -1,16 +1,19 @@
-"""From raw documents to a plan of training sequences.
+"""From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the last return the
 columns of the documents. ``sf_dir`` is the folder of Parquet tables that holds ``documents`` and ``labels``.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluicework.llm import simhash, toxicity
 from sluicework.llm.language_id import fit_languages
 from sluicework.llm.line_dedup import remove_repeated_lines
-from sluicework.llm.queries import packing_plan, read_corpus_table
+from sluicework.llm.queries import pack_documents, read_corpus_table
+from sluicework.session import get_spark
 from sluicework.storage import materialize, unique_name
 
 # A text scores less only if it lies about on the boundary between two families or two languages.
@@ -45,8 +48,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and give each piece its sequence and offset."""
-    return packing_plan(docs)
+    """Tokenize the documents, and give each piece of ``ids`` its sequence and offset. A null text is one end token."""
+    return pack_documents(docs, F.crc32("ids").alias("ids_crc32"), "ids")
 
 
 STAGES = [
@@ -64,3 +67,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Filter, deduplicate, tokenize and pack documents.")
+    parser.add_argument("tables", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(get_spark("corpus pipeline"), arguments.tables).write.parquet(arguments.output)
