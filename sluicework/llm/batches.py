@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from sluicework.session import apply_unless_set
 
-CHUNK_BYTES = 3 << 20
+CHUNK_BYTES = 1_500_000
 CHUNK_ROWS = 1024
 # Batches on their way to Python lie outside the heap, once on either side. Spark would let them reach 64 MB.
-BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(5 << 20)}
+BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "2800000"}
 TOKEN_TYPE = np.dtype("<u4")
 
 

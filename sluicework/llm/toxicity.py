@@ -39,7 +39,7 @@ EXAMPLES_PER_SHARD = 2500
 MAX_FEATURES = 500_000
 MIN_TOXIC_EXAMPLES_PER_FEATURE = 2
 # Features take far more memory than their text, so chunks are this many times smaller than usual.
-_SHRINK = 3
+_SHRINK = 2
 # A feature's counts start from this many imagined examples, split between the labels as the sample is.
 _PRIOR_EXAMPLES = 10
 # Odd multipliers that fold a word's hash into that of its neighbour, or of a word further on.
