@@ -8,6 +8,9 @@
    counts only in the first table in which it meets.
 4. Only vectors with a pair in doubt are fetched, and their cosines are recomputed exactly. A tile reports each vector's
    number of links and a single link towards its group, so pairs never become rows.
+
+A crowd of near copies would still take tiles in proportion to the square of its size. The links within a
+:mod:`clique <sluicework.llm.cliques>` are therefore counted from its size, and its shards meet only the other vectors.
 """
 
 import math
@@ -22,7 +25,8 @@ from pyspark.sql import functions as F
 from sluicework.llm import binary_codes
 from sluicework.llm.batches import chunked_function, map_chunks, nest, offsets_of, unnest
 from sluicework.llm.binary_codes import CODE_TYPE, Codes
-from sluicework.llm.linking import assign_shards, name_components, smallest_reachable
+from sluicework.llm.cliques import NO_CLIQUE, directions, find_cliques, scaled
+from sluicework.llm.linking import name_components, smallest_reachable
 from sluicework.operators.skew import join_lookup
 from sluicework.storage import materialize
 
@@ -74,9 +78,11 @@ def group_similar_vectors(
     nodes = distinct.withColumn("encoded", encoded).select("*", "encoded.*").drop("encoded")
     nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()), "codes")
 
+    cliques = find_cliques(nodes, F.xxhash64("label", F.size("vector"), F.col("keys")[0]), threshold, shard_size)
     in_full = nodes.select("node", "code", "keys", "vector", "copies")
-    tiles = _tiles(_in_doubt(nodes, search, shard_size).join(in_full, "node"), "vector", "copies").select("members")
-    confirmed = materialize(map_chunks(tiles, search.confirm, "node bigint, other bigint, links bigint"), "links")
+    tiles = _tiles(_in_doubt(nodes, cliques, search, shard_size).join(in_full, "node"), "vector", "copies")
+    confirmed = map_chunks(tiles.select("members"), search.confirm, "node bigint, other bigint, links bigint")
+    confirmed = materialize(confirmed.union(_links_within(cliques)), "links")
 
     links = confirmed.groupBy("node").agg(F.sum("links").alias("links"))
     named = name_components(nodes.select("node", "digest", "copies", "first_id"), confirmed).join(links, "node", "left")
@@ -96,30 +102,54 @@ def _has_direction(vector: Column) -> Column:
     return is_finite & ((least != 0) | (greatest != 0))
 
 
-def _in_doubt(nodes: DataFrame, search: "_Search", shard_size: int) -> DataFrame:
+def _links_within(cliques: DataFrame) -> DataFrame:
+    """Each ``node`` of a clique, with the smallest of its label there and its number of links to the others."""
+    totals = cliques.groupBy("label", "clique").agg(F.min("node").alias("other"), F.sum("copies").alias("rows"))
+    members = join_lookup(cliques, totals, ["label", "clique"])
+    return members.select("node", "other", (F.col("rows") - F.col("copies")).alias("links"))
+
+
+def _in_doubt(nodes: DataFrame, cliques: DataFrame, search: "_Search", shard_size: int) -> DataFrame:
     """Each ``node`` that has a pair in doubt, with the tile of that pair and its ``shard``. Only codes are shuffled."""
-    keys = F.posexplode("keys").alias("table", "key")
-    entries = nodes.select("node", "code", "keys", "label", F.size("vector").alias("dimensions"), keys)
-    entries = assign_shards(entries, _BUCKET, "node", shard_size)
-    entries = entries.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-    shards = {"first_shard": F.least("shard", "partner"), "second_shard": F.greatest("shard", "partner")}
-    screened = chunked_function(search.screen, "array<struct<node: bigint, shard: int>>")("members")
-    return _tiles(entries.withColumns(shards)).select(*_TILE, F.inline(screened))
+    codes = nodes.select("node", "code", "keys", "label", F.size("vector").alias("dimensions"))
+    codes = codes.join(cliques.select("node", "clique"), "node", "left").fillna({"clique": NO_CLIQUE})
+    entries = deal_to_tiles(codes.select("*", F.posexplode("keys").alias("table", "key")), _BUCKET, shard_size)
+    screened = chunked_function(search.screen, "array<struct<node: bigint, shard: int, clique: int>>")("members")
+    return _tiles(entries).select(*_TILE, F.inline(screened))
+
+
+def deal_to_tiles(entries: DataFrame, bucket: list[str], shard_size: int) -> DataFrame:
+    """Give each ``node`` a ``shard``, and repeat it for each ``first_shard`` and ``second_shard`` that it is among.
+
+    Any two nodes of a bucket share a tile, unless the bucket is crowded and both are of its largest ``clique``. That
+    has shards of its own, numbered after the mixed ones.
+    """
+    largest = F.max(F.when(F.col("clique") != NO_CLIQUE, F.struct("count", "clique"))).alias("largest")
+    sizes = entries.groupBy(*bucket, "clique").count().groupBy(*bucket).agg(F.sum("count").alias("size"), largest)
+    in_largest = F.zeroifnull("largest.count")
+    crowded = sizes.filter(F.col("size") > shard_size).select(
+        *bucket,
+        F.col("largest.clique").alias("largest"),
+        F.ceil(in_largest / shard_size).cast("int").alias("pure"),
+        F.ceil((F.col("size") - in_largest) / shard_size).cast("int").alias("mixed"),
+    )
+    sized = entries.join(materialize(crowded, "crowded"), bucket, "left").fillna({"pure": 0, "mixed": 1})
+    is_apart, mixed, drawn = F.col("clique") == F.col("largest"), F.col("mixed"), F.xxhash64("node")
+    shard = F.when(is_apart, mixed + F.pmod(drawn, "pure")).otherwise(F.pmod(drawn, mixed)).cast("int")
+    partners = F.when(is_apart, mixed).otherwise(mixed + F.col("pure"))
+    partner = F.explode(F.when(partners > 0, F.sequence(F.lit(0), partners - 1)))
+    dealt = sized.select(*entries.columns, shard.alias("shard"), partner.alias("partner"))
+    tile = {"first_shard": F.least("shard", "partner"), "second_shard": F.greatest("shard", "partner")}
+    return dealt.withColumns(tile).drop("partner")
 
 
 def _tiles(entries: DataFrame, *more: str) -> DataFrame:
     """One row per tile, with its ``members``: one shard, or two."""
     pairing = F.col("first_shard") != F.col("second_shard")
-    member = F.struct("node", "shard", "table", pairing.alias("across"), "code", "keys", *more)
+    member = F.struct("node", "shard", "clique", "table", pairing.alias("across"), "code", "keys", *more)
     return entries.groupBy(*_TILE).agg(F.collect_list(member).alias("members"))
 
 
-def _scaled(vectors: pa.ListArray) -> np.ndarray:
-    """Equally long vectors in double precision, each scaled by a power of two so that no square overflows."""
-    matrix = unnest(vectors)[0].astype(np.float64).reshape(len(vectors), -1)
-    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1))[1][:, None])
-
-
 @dataclass(frozen=True)
 class _Search:
     """The steps that run in tasks."""
@@ -142,9 +172,7 @@ class _Search:
         return pa.concat_arrays(by_length).take(np.argsort(np.argsort(lengths, kind="stable")))
 
     def _encode_alike(self, vectors: pa.ListArray) -> pa.StructArray:
-        units = _scaled(vectors)
-        units /= np.linalg.norm(units, axis=1)[:, None]
-        random = np.random.default_rng(self.seed)
+        units, random = directions(vectors), np.random.default_rng(self.seed)
         code = binary_codes.encode(units, random)
         signs = np.empty((len(units), 0), bool)
         while signs.shape[1] < self.tables * self.key_bits:
@@ -158,7 +186,8 @@ class _Search:
         doubted = [np.unique(np.concatenate(self._pairs_in_doubt(tile.values))) for tile in tiles]
         starts = offsets_of(tiles.value_lengths().to_numpy())
         members = tiles.flatten().take(np.concatenate([start + own for start, own in zip(starts, doubted)]))
-        members = pa.StructArray.from_arrays([members.field("node"), members.field("shard")], ["node", "shard"])
+        names = ["node", "shard", "clique"]
+        members = pa.StructArray.from_arrays(list(map(members.field, names)), names)
         return nest(members, offsets_of(list(map(len, doubted))))
 
     def _pairs_in_doubt(self, members: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
@@ -171,6 +200,8 @@ class _Search:
         ours, theirs = (Codes.unpack(members.field("code").take(side)) for side in (rows, columns))
         doubtful = self._may_link(ours, theirs)
         doubtful = doubtful | self._may_link(theirs, ours).T if across else np.triu(doubtful | doubtful.T, 1)
+        clique = members.field("clique").to_numpy()
+        doubtful &= (clique[rows, None] != clique[columns]) | (clique[columns] == NO_CLIQUE)
         left, right = (side[at] for side, at in zip((rows, columns), np.nonzero(doubtful), strict=True))
         keys = unnest(members.field("keys"))[0].reshape(len(members), -1)
         for earlier in keys.T[: members.field("table")[0].as_py()]:
@@ -191,7 +222,7 @@ class _Search:
         for tile in tiles:
             members = tile.values.sort(by="node")
             left, right = self._pairs_in_doubt(members)
-            vectors = _scaled(members.field("vector"))
+            vectors = scaled(members.field("vector"))
             products = vectors @ vectors.T
             squares = products.diagonal()
             linked = products[left, right] / np.sqrt(squares[left] * squares[right]) >= self.threshold
