@@ -2,9 +2,11 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from sluicework.llm import binary_codes, queries
-from sluicework.llm.embedding_dedup import group_similar_vectors
+from sluicework.llm.cliques import NO_CLIQUE, find_cliques
+from sluicework.llm.embedding_dedup import deal_to_tiles, group_similar_vectors
 from sluicework.operators.frames import small_frame
 from tests.llm.corpus import smallest_ids, with_clashing_columns
 from tests.support import assert_rows, rows_of
@@ -48,6 +50,37 @@ def test_crowds_chains_and_copies_match_brute_force(spark, many_tasks, dimension
     assert_rows(group_similar_vectors(embeddings(spark, triples), shard_size=shard_size), brute_force(triples))
 
 
+def test_tight_crowds_that_touch_match_brute_force(spark, many_tasks):
+    random = np.random.default_rng(11)
+    centre = units(random.normal(size=64))
+    centres = np.repeat([centre, at_cosine(centre, 0.984, random), -centre], [300, 150, 100], axis=0)
+    crowds = at_cosine(centres, random.uniform(0.994, 0.9999, (len(centres), 1)), random)
+    vectors = np.vstack([crowds, crowds[::40], random.normal(size=(100, 64))]).tolist()
+    triples = [(n, vector, int(n % 7 == 0)) for n, vector in enumerate(vectors)]
+    assert_rows(group_similar_vectors(embeddings(spark, triples), shard_size=32), brute_force(triples))
+
+
+def test_a_crowd_spread_over_buckets_is_one_clique_whose_pairs_all_link(spark):
+    random = np.random.default_rng(12)
+    centres = np.tile(units(random.normal(size=32)), (400, 1))
+    vectors = at_cosine(centres, np.linspace(0.9999, 0.99, 400)[:, None], random)
+    nodes = embeddings(spark, [(n, vector, 0) for n, vector in enumerate(vectors.tolist())])
+    nodes = nodes.selectExpr("vec_id AS node", "vec_id AS digest", "embedding AS vector", "label", "1 AS copies")
+    cliques = dict(rows_of(find_cliques(nodes, F.col("node") % 3, 0.98, 50), "node", "clique"))
+    assert len({cliques[node] for node in range(150)}) == 1
+    for clique in set(cliques.values()):
+        members = vectors[[node for node in cliques if cliques[node] == clique]]
+        assert (members @ members.T).min() >= 0.98
+
+
+def test_a_cliques_tiles_grow_with_its_size_and_not_with_its_square(spark):
+    clique = F.when(F.col("id") < 10_000, 0).otherwise(NO_CLIQUE).alias("clique")
+    entries = spark.range(10_005).select(F.col("id").alias("node"), clique, F.lit(0).alias("bucket"))
+    dealt = deal_to_tiles(entries, ["bucket"], shard_size=100)
+    assert_rows(dealt.groupBy("clique").count(), [(0, 10_000), (NO_CLIQUE, 5 * 101)])
+    assert deal_to_tiles(entries.filter("clique = 0"), ["bucket"], shard_size=100).isEmpty()
+
+
 def test_unusable_vectors_and_null_labels_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [-math.inf, 1.0]] * 2
     triples = [(n, vector, 1) for n, vector in enumerate(unusable)] + [(20, [1.0, 2.0], None), (21, [1.0, 2.0], None)]
