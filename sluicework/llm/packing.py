@@ -11,7 +11,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -75,7 +75,12 @@ def cut_pieces(documents: DataFrame, capacity: int, ids: str = "ids") -> DataFra
     piece_bytes, size = capacity * TOKEN_TYPE.itemsize, F.length(ids)
     first_bytes = F.when(size > 0, F.sequence(F.lit(1), size, F.lit(piece_bytes)))
     number, share = unique_name("number"), unique_name("share")
-    shares = F.transform(first_bytes, lambda first: F.substring(ids, first, piece_bytes))
+
+    def cut(whole: Column) -> Column:
+        return F.transform(first_bytes, lambda first: F.substring(whole, first, piece_bytes))
+
+    # Each look at a binary column copies it. Through a one-element array that happens once, not once per piece.
+    shares = F.transform(F.array(ids), cut)[0]
     pieces = documents.select("*", F.posexplode(shares).alias(number, share))
     described = {
         ids: F.col(share),

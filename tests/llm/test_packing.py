@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 from sluicework.llm import queries
 from sluicework.llm.packing import OpenBins, as_token_bytes, assemble, cut_pieces, pack
 from sluicework.operators.frames import small_frame
+from sluicework.storage import materialize
 from tests.llm.corpus import with_clashing_columns
 from tests.support import assert_rows, rows_of
 
@@ -50,6 +51,13 @@ def test_the_fullest_bin_closes_first():
     assert [bins.place(length) for length in (8, 6, 7, 2, 4)] == [(0, 0), (1, 0), (2, 0), (2, 7), (1, 6)]
 
 
+def test_a_document_of_ten_million_ids_is_cut_in_linear_time(spark):
+    ids = F.repeat(F.concat(F.col("id").cast("string"), F.lit("abc")), 10_000_000).cast("binary")
+    pieces = cut_pieces(materialize(spark.range(1).select(ids.alias("ids")), "long"), 100)
+    summary = pieces.groupBy("length", "ids").agg(F.count("*"), F.max("start"))
+    assert_rows(summary, [(100, b"0abc" * 100, 10**5, 9_999_900)])
+
+
 def test_only_documents_above_the_capacity_are_cut(spark):
     documents = tokenized(spark, [(1, [1, 2, 3]), (2, [1, 2, 3, 4]), (None, list(range(6))), (4, []), (5, None)])
     pieces = cut_pieces(with_clashing_columns(documents), 3).select("doc_id", "piece", "start", "length", "ids")
