@@ -1,5 +1,6 @@
 """Running array code inside tasks, on chunks of bounded size."""
 
+import re
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -14,6 +15,9 @@ CHUNK_ROWS = 1024
 # Batches on their way to Python lie outside the heap, once on either side. Spark would let them reach 64 MB.
 BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "2800000"}
 TOKEN_TYPE = np.dtype("<u4")
+PASSAGE_BYTES = 500_000
+
+_WHITE_SPACE = re.compile(rb"\s")
 
 
 def chunks[Batch: (pa.Array, pa.RecordBatch)](batches: Iterable[Batch], shrink: int = 1) -> Iterator[Batch]:
@@ -25,6 +29,32 @@ def chunks[Batch: (pa.Array, pa.RecordBatch)](batches: Iterable[Batch], shrink:
             yield batch
 
 
+def passages(text: bytes) -> Iterator[bytes]:
+    """All of a text in stretches of about ``PASSAGE_BYTES``, cut before ASCII white space so that words stay whole."""
+    start = 0
+    while gap := _WHITE_SPACE.search(text, start + PASSAGE_BYTES):
+        yield text[start : gap.start()]
+        start = gap.start()
+    yield text[start:]
+
+
+def passage_chunks(texts: pa.Array) -> Iterator[pa.Array]:
+    """A chunk of several texts as it is. A lone text may have any length, so each passage of it is a chunk."""
+    if len(texts) == 1:
+        yield from (pa.array([passage], pa.binary()) for passage in passages(*as_bytes(texts)))
+    else:
+        yield texts
+
+
+def by_passage(compute: Callable[[pa.Array], pa.ListArray], texts: pa.Array) -> pa.ListArray:
+    """``compute(texts)`` in little memory, where the list for a text is those for its passages laid end to end."""
+    parts = list(map(compute, passage_chunks(texts)))
+    if len(parts) == 1:
+        return parts[0]
+    values = pa.concat_arrays([part.flatten() for part in parts])
+    return nest(values, np.array([0, len(values)]))
+
+
 def chunked_function(
     compute: Callable[[pa.Array], pa.Array], result_type: str, shrink: int = 1
 ) -> Callable[[Column | str], Column]:

@@ -16,8 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluicework.llm.batches import as_strings, chunked_function, nest, whole_text
-from sluicework.llm.characters import JoinedTexts, character_class
+from sluicework.llm.batches import as_bytes, chunked_function, nest, passages, whole_text
+from sluicework.llm.characters import character_class
 from sluicework.llm.sampling import labelled_sample
 from sluicework.operators.frames import computed_once, small_frame
 from sluicework.storage import materialize
@@ -61,24 +61,31 @@ class CharacterProfiles:
 
     def matrix(self, texts: pa.Array) -> np.ndarray:
         """One row per text, all zero if it has no letter. Each stretch between words counts as one gap."""
-        joined = JoinedTexts([f" {text.lower()}" for text in as_strings(texts)])
         profiles = np.zeros((len(texts), self.WIDTH), np.float32)
-        for profile, points in zip(profiles, np.split(joined.points, joined.offsets[1:-1]), strict=True):
-            if self._is_letter[points].any():
-                counts = self._count_ngrams(points)
+        for profile, text in zip(profiles, as_bytes(texts), strict=True):
+            counts, has_letter = self._count_ngrams(text)
+            if has_letter:
                 np.sqrt(counts / counts.sum(), out=profile)
         return profiles
 
     def lists(self, texts: pa.Array) -> pa.ListArray:
         return nest(self.matrix(texts).ravel(), np.arange(len(texts) + 1) * self.WIDTH)
 
-    def _count_ngrams(self, points: np.ndarray) -> np.ndarray:
-        in_word = self._in_word[points]
-        points = np.where(in_word, points, ord(" "))[np.append(True, in_word[1:] | in_word[:-1])]
-        hashes = [points * _HASH_MULTIPLIER]
-        for length in range(1, _LONGEST_NGRAM):
-            hashes.append((hashes[-1][:-1] ^ points[length:]) * _HASH_MULTIPLIER)
-        return np.bincount(np.concatenate(hashes) >> (32 - _BUCKET_BITS), minlength=self.WIDTH)
+    def _count_ngrams(self, text: bytes) -> tuple[np.ndarray, bool]:
+        """The count in each bucket, and whether there is a letter. An n-gram counts in the passage where it ends."""
+        counts, has_letter, carried = 0, False, ""
+        for passage in passages(text):
+            padded = f"{carried} {passage.decode(errors='replace').lower()} "
+            points = np.frombuffer(padded.encode("utf-32-le"), "<u4")
+            has_letter, in_word = has_letter or self._is_letter[points].any(), self._in_word[points]
+            points = np.where(in_word, points, ord(" "))[np.append(True, in_word[1:] | in_word[:-1])]
+            hashes = [points * _HASH_MULTIPLIER]
+            for length in range(1, _LONGEST_NGRAM):
+                hashes.append((hashes[-1][:-1] ^ points[length:]) * _HASH_MULTIPLIER)
+            new = np.concatenate([own[max(len(carried) - reach, 0) :] for reach, own in enumerate(hashes)])
+            counts += np.bincount(new >> (32 - _BUCKET_BITS), minlength=self.WIDTH)
+            carried = "".join(map(chr, points[1 - _LONGEST_NGRAM :]))
+        return counts, has_letter
 
 
 def fit_svm(points: Sequence[np.ndarray], sides: Sequence[int]) -> np.ndarray:
