@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from sluicework.llm import bk_trees
-from sluicework.llm.batches import as_bytes, chunked_function, map_chunks, nest, owners, unnest, whole_text
+from sluicework.llm.batches import as_bytes, chunked_function, map_chunks, nest, owners, passages, unnest, whole_text
 from sluicework.llm.documents import document_key
 from sluicework.llm.linking import assign_shards, name_components, smallest_reachable
 from sluicework.operators.components import connected_components
@@ -46,11 +46,12 @@ def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
     """
 
     def majority(text: bytes) -> np.ndarray:
-        words = text.lower().split()
-        shingles = map(b" ".join, zip(*(words[start:] for start in range(min(shingle_words, len(words))))))
-        hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64)
-        votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
-        return np.packbits(votes > len(hashes) // 2)
+        votes, count = 0, 0
+        for shingles in _shingles(text, shingle_words):
+            hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64)
+            votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+            count += len(hashes)
+        return np.packbits(votes > count // 2)
 
     def fingerprints(texts: pa.Array) -> pa.Array:
         return pa.array(np.concatenate([majority(text) for text in as_bytes(texts)]).view(np.int64))
@@ -58,6 +59,22 @@ def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
     return chunked_function(fingerprints, "bigint")(whole_text(text))
 
 
+def _shingles(text: bytes, size: int) -> Iterator[Iterator[bytes]]:
+    """A text's shingles in at least one portion. The last words of each passage are carried over into the next."""
+    words = []
+    for passage in passages(text):
+        following = passage.lower().split()
+        if following and len(words) >= size:
+            yield _windows(words, size)
+            words = words[len(words) - size + 1 :]
+        words += following
+    yield _windows(words, min(size, len(words)))
+
+
+def _windows(words: list[bytes], size: int) -> Iterator[bytes]:
+    return map(b" ".join, zip(*(words[start:] for start in range(size))))
+
+
 def group_near_duplicates(
     documents: DataFrame,
     doc_id: str = "doc_id",
