@@ -21,6 +21,7 @@ from xxhash import xxh64_intdigest
 from sluicework.llm.batches import (
     as_bytes,
     as_strings,
+    by_passage,
     chunked_function,
     map_chunks,
     nest,
@@ -59,17 +60,21 @@ class WordFeatures:
 
     def hashes(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For one kind of feature after another: the number of the text of each occurrence, and its hash."""
-        joined = JoinedTexts([text.lower() for text in as_strings(texts)])
-        in_word = self._in_word[joined.points]
-        words = joined.words(run_starts(in_word), in_word)
-        hashes = np.fromiter(map(xxh64_intdigest, as_bytes(words.distinct)), np.uint64).view(np.int64)[words.codes]
-        text = owners(words.offsets)
+        hashes, offsets = unnest(by_passage(self._word_hashes, texts))
+        text = owners(offsets)
         yield text, hashes
         for distance in range(1, self.skips + 2):
             pairs = hashes[:-distance] * (_BIGRAM if distance == 1 else _SKIP_GRAM) + hashes[distance:]
             inside = text[:-distance] == text[distance:]
             yield text[distance:][inside], pairs[inside]
 
+    def _word_hashes(self, texts: pa.Array) -> pa.ListArray:
+        joined = JoinedTexts([text.lower() for text in as_strings(texts)])
+        in_word = self._in_word[joined.points]
+        words = joined.words(run_starts(in_word), in_word)
+        hashes = np.fromiter(map(xxh64_intdigest, as_bytes(words.distinct)), np.uint64).view(np.int64)
+        return nest(hashes[words.codes], words.offsets)
+
     def present(self, features: pd.Index, texts: pa.Array) -> pa.ListArray:
         """For each text, the places in ``features`` of those that it holds."""
         found = []
