@@ -19,11 +19,13 @@ from sluicework.llm.batches import (
     TOKEN_TYPE,
     as_bytes,
     as_strings,
+    by_passage,
     chunked_function,
     cut_bytes,
     map_chunks,
     nest,
     offsets_of,
+    passage_chunks,
     unnest,
     whole_text,
 )
@@ -90,15 +92,22 @@ class _Tokenizer:
         self._tokens = pa.array([tokens.get(number) for number in range(max(tokens) + 1)])
 
     def count_words(self, chunk: pa.RecordBatch) -> dict:
-        passages = [passage for text in as_strings(chunk.column(0)) for passage in self._special.split(text)[::2]]
-        words = self._splitter.split(passages)
-        return {"word": words.distinct, "occurrences": words.occurrences()}
+        distinct, occurrences = [], []
+        for texts in passage_chunks(chunk.column(0)):
+            ordinary = [part for text in as_strings(texts) for part in self._special.split(text)[::2]]
+            words = self._splitter.split(ordinary)
+            distinct.append(words.distinct)
+            occurrences.append(words.occurrences())
+        return {"word": pa.concat_arrays(distinct), "occurrences": np.concatenate(occurrences)}
 
     def encode(self, lexicon_name: str, texts: pa.Array) -> pa.ListArray:
+        return by_passage(partial(self._encode, Lexicon(SparkFiles.get(lexicon_name))), texts)
+
+    def _encode(self, lexicon: Lexicon, texts: pa.Array) -> pa.ListArray:
         # Passages of ordinary text alternate with special tokens.
         parts = [self._special.split(text) for text in as_strings(texts)]
         words = self._splitter.split([passage for text in parts for passage in text[::2]])
-        word_ids = self._encode_words(Lexicon(SparkFiles.get(lexicon_name)), words.distinct)
+        word_ids = self._encode_words(lexicon, words.distinct)
         ids, word_offsets = unnest(word_ids.take(words.codes))
         passage_offsets = word_offsets[words.offsets]
 

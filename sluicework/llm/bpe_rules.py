@@ -40,6 +40,7 @@ def read_tokenizer(path: str) -> dict:
         and model.get("end_of_word_suffix")
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges")))
         and not any(token[flag] for token in added for flag in ("single_word", "lstrip", "rstrip", "normalized"))
+        and not any(character.isspace() for token in added for character in token["content"])
     )
     if not supported:
         raise ValueError(f"{path} is not a lower-casing byte-pair encoding with word ends")
