@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from sluicework.llm.batches import TOKEN_TYPE
+from sluicework.operators.skew import join_lookup
 from sluicework.schemas import quote_name
 from sluicework.storage import materialize, unique_name
 
@@ -105,14 +106,18 @@ def pack(
     partitioned. Keys may be null or repeat: every row gets a place of its own. Of bins that are equally full, the one
     used last is chosen. A piece whose length is null or below 1 is left out, and one above ``capacity`` is an error.
 
-    A rough number of ``expected_pieces`` is enough to size the streams. Without it, the pieces are stored and counted.
+    The pieces are first stored and counted. Those of a key that has more than a stream holds are spread over all
+    streams by their place in the input, so only then does the partitioning matter. A caller who knows that no key is so
+    crowded can skip this step by passing a rough number of ``expected_pieces``.
     """
     if open_bins < 1:
         raise ValueError("At least one bin must be open")
     pieces = pieces.drop("sequence_id", "offset").filter(F.col("length") > 0)
+    arrival, salt = F.xxhash64(*key, "length"), unique_name("salt")
     if expected_pieces is None:
-        pieces = materialize(pieces, "pieces")
-        expected_pieces = pieces.count()
+        stored = materialize(pieces.withColumn(salt, F.monotonically_increasing_id()), "pieces")
+        pieces, expected_pieces = _salted_if_crowded(stored, key, salt, pieces_per_stream), stored.count()
+        arrival = F.xxhash64(*key, "length", salt)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, bins = None, None
@@ -126,12 +131,21 @@ def pack(
             sequence_ids = streams << _SEQUENCE_BITS | places[:, 0]
             yield pa.record_batch({"row": batch["row"], "sequence_id": sequence_ids, "offset": places[:, 1]})
 
-    arrival, stream_count = F.xxhash64(*key, "length"), max(1, math.ceil(expected_pieces / pieces_per_stream))
+    stream_count = max(1, math.ceil(expected_pieces / pieces_per_stream))
     stream = F.pmod(arrival, F.lit(stream_count)).cast("int")
     dealt = pieces.repartitionById(stream_count, stream).sortWithinPartitions(stream, arrival, "length")
     rows = dealt.select(stream.alias("stream"), "length", F.struct("*").alias("row"))
     schema = StructType([rows.schema["row"], StructField("sequence_id", LongType()), StructField("offset", LongType())])
-    return rows.mapInArrow(place, schema).select("row.*", "sequence_id", "offset")
+    return rows.mapInArrow(place, schema).select("row.*", "sequence_id", "offset").drop(salt)
+
+
+def _salted_if_crowded(pieces: DataFrame, key: Sequence[str], salt: str, limit: int) -> DataFrame:
+    """Keep the ``salt`` only where a key has over ``limit`` pieces. Elsewhere it is null, which a hash ignores."""
+    group, size = unique_name("group"), unique_name("size")
+    grouped = pieces.withColumn(group, F.xxhash64(*key))
+    crowded = grouped.groupBy(group).agg(F.count("*").alias(size)).filter(F.col(size) > limit)
+    sized = join_lookup(grouped, materialize(crowded, "crowded"), group, "left")
+    return sized.withColumn(salt, F.when(F.col(size).isNotNull(), F.col(salt))).drop(group, size)
 
 
 def assemble(packed: DataFrame, ids: str = "ids") -> DataFrame:

@@ -67,7 +67,9 @@ def pack_documents(documents: DataFrame, *carried: Column | str) -> DataFrame:
     ids = F.concat(codec.encode_to_bytes("text"), F.lit(packing.as_token_bytes(END_OF_DOCUMENT)))
     pieces = packing.cut_pieces(documents.select("doc_id", ids.alias("ids")), SEQUENCE_TOKENS)
     pieces = pieces.select("doc_id", "piece", "start", "length", *carried)
-    expected = documents.count() + codec.corpus_words // SEQUENCE_TOKENS
+    count, most_under_one_id = documents.groupBy("doc_id").count().agg(F.sum("count"), F.max("count")).fillna(0).first()
+    is_crowded = most_under_one_id > packing.PIECES_PER_STREAM
+    expected = None if is_crowded else count + codec.corpus_words // SEQUENCE_TOKENS
     return packing.pack(pieces, SEQUENCE_TOKENS, expected_pieces=expected)
 
 

@@ -15,7 +15,7 @@ from sluicework.llm.packing import OpenBins, as_token_bytes, assemble, cut_piece
 from sluicework.operators.frames import small_frame
 from sluicework.storage import materialize
 from tests.llm.corpus import with_clashing_columns
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, column_of, rows_of
 
 
 def tokenized(spark, pairs):
@@ -78,6 +78,26 @@ def test_sequences_hold_every_piece_at_its_offset_even_if_rows_repeat(spark, man
     assert_rows(pack(pieces.repartition(5), 16, open_bins=4, pieces_per_stream=100), packed)
 
 
+def stream_sizes(packed) -> list[int]:
+    return column_of(packed.groupBy(F.shiftright("sequence_id", 36)).count(), "count")
+
+
+def test_the_pieces_of_a_crowded_key_are_spread_over_all_streams(spark, many_tasks):
+    pairs = [(n, [n] * (1 + n % 16)) for n in range(2000)] + [(None, [9] * 9)] * 1000
+    pieces = cut_pieces(tokenized(spark, pairs), 16)
+    packed = materialize(pack(pieces, 16, pieces_per_stream=300), "packed")
+    assert packed.columns == [*pieces.columns, "sequence_id", "offset"]
+    assert_rows(packed.drop("sequence_id", "offset"), pieces)
+    assert max(filled_lengths(packed)) <= 16
+    assert len(sizes := stream_sizes(packed)) == 10 and max(sizes) < 400
+
+
+def test_documents_that_all_share_an_id_fill_the_streams_evenly(spark):
+    copies = spark.range(90_000).select(F.lit(7).alias("doc_id"), F.lit("same").alias("text"))
+    sizes = stream_sizes(queries.pack_documents(copies))
+    assert sum(sizes) == 90_000 and max(sizes) < 32_768
+
+
 def test_nothing_packs_to_nothing_and_an_oversized_piece_is_an_error(spark):
     assert pack(cut_pieces(tokenized(spark, []), 4), 4).isEmpty()
     with pytest.raises(PythonException, match="does not fit"):
