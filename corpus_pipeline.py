@@ -2,6 +2,9 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the last return the
 columns of the documents. ``sf_dir`` is the folder of Parquet tables that holds ``documents`` and ``labels``.
+
+Every stage reads texts whole, however long, and turns an empty table into an empty one. Any column may hold nulls.
+Extra columns, whatever their names, affect no decision and pass unchanged through all stages but the last.
 """
 
 from argparse import ArgumentParser
@@ -21,7 +24,11 @@ MIN_LANGUAGE_SCORE = 0.5
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter or a recognizable language. If none has a ``lang`` to learn, only the former."""
+    """Drop documents without a letter or a recognizable language. If none has a ``lang`` to learn, only the former.
+
+    Null and empty texts have no letter. A row with a null id or ``lang`` teaches nothing but is judged like any other.
+    Repeated rows stay or go together, and a score of exactly ``MIN_LANGUAGE_SCORE`` stays.
+    """
     model, language = fit_languages(docs), unique_name("language")
     if not model.families:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
@@ -29,13 +36,21 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that score as toxic. If no document is labelled toxic, all stay."""
+    """Drop the documents that score as toxic. If no document is labelled toxic, all stay.
+
+    Null and empty texts get the score of a text without telling words. A row with a null id teaches nothing but is
+    judged like any other. Repeated rows stay or go together, and a score right at the threshold goes.
+    """
     model, score = toxicity.fit_toxicity(docs, read_corpus_table(spark, sf_dir, "labels")), unique_name("score")
     return model.score(docs, output=score).filter(F.col(score) < toxicity.THRESHOLD).drop(score)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove repeated passages and count ``n_chars`` anew. A document goes if that leaves nothing but white space."""
+    """Remove repeated passages and count ``n_chars`` anew. A document goes if that leaves nothing but white space.
+
+    The occurrence with the smallest id stays, null ids last. Null, empty and short texts are left as they are, and rows
+    that repeat both id and text count as one document and all get its result.
+    """
     spans = unique_name("spans")
     cleaned, is_untouched = remove_repeated_lines(docs, output=spans), F.size(spans) == 0
     counted = cleaned.withColumn("n_chars", F.when(is_untouched, F.col("n_chars")).otherwise(F.length("text")))
@@ -43,12 +58,20 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Null ids come last, and among different texts under one id their hash decides. Of repeated rows one stays. Null,
+    empty and blank texts are copies of each other.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=4, radius=4)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents, and give each piece of ``ids`` its sequence and offset. A null text is one end token."""
+    """Tokenize the documents, and give each piece of ``ids`` its sequence and offset.
+
+    A null or empty text is one end token, and a long one is cut into pieces. Every row gets places of its own, even if
+    it is repeated or its id is null.
+    """
     return pack_documents(docs, F.crc32("ids").alias("ids_crc32"), "ids")
 
 
