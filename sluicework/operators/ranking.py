@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from sluicework.operators.numbering import number_rows
 from sluicework.schemas import quote_name
+from sluicework.storage import materialize
 
-# Spark merges the leading rows of every partition in one task. Beyond this depth a full sort is safer.
+# Spark merges the leading rows of every partition in one task. Beyond this depth many tasks sort them instead.
 MAX_MERGED_ROWS = 10_000
+# The bits of ``monotonically_increasing_id`` that count the rows of a partition.
+_PLACE_IN_PARTITION = (1 << 33) - 1
 
 # Null sorts as the largest value, as it does in PostgreSQL.
 SORT_DIRECTIONS = {"asc": F.asc_nulls_last, "desc": F.desc_nulls_first}
@@ -28,13 +31,20 @@ def leading_rows(rows: DataFrame, order: Sequence[Column | str], limit: int, off
         raise ValueError("The rows have a column 'position' already; rename it first")
     end = offset + limit
     if end > MAX_MERGED_ROWS:
-        numbered = number_rows(rows, order, "position", keep_order=True).filter(F.col("position") <= end)
+        contenders = materialize(leading_per_partition(rows, order, end), "contenders")
+        numbered = number_rows(contenders, order, "position", keep_order=True).filter(F.col("position") <= end)
     else:
         position = F.row_number().over(Window.orderBy(*order)).cast("bigint")
         numbered = rows.orderBy(*order).limit(end).select(position.alias("position"), "*")
     return numbered.filter(F.col("position") > offset)
 
 
+def leading_per_partition(rows: DataFrame, order: Sequence[Column | str], limit: int) -> DataFrame:
+    """The first ``limit`` rows of each partition, without a shuffle. The first ``limit`` of all are among them."""
+    place = F.monotonically_increasing_id().bitwiseAND(_PLACE_IN_PARTITION)
+    return rows.sortWithinPartitions(*order).filter(place < limit)
+
+
 def page(
     rows: DataFrame, key: str, sort_by: str, direction: str = "asc", limit: int = 100, offset: int = 0
 ) -> DataFrame:
