@@ -131,11 +131,11 @@ def monthly_order_quantiles(
     )
     months = materialize(months, "months")
 
-    largest = F.array_max(F.array(*map(F.abs, quantiles)))
-    if months.filter(largest >= _BEYOND_DOUBLE_PRECISION).isEmpty():
-        return months.withColumns({name: F.col(name).cast(orders.schema["amount"].dataType) for name in quantiles})
-    behind_estimates = (
-        F.min(F.when(F.col("amount").cast("double") == F.col(name), F.col("amount"))).alias(name)
-        for name in quantiles
-    )
-    return join_lookup(amounts, months, "order_month").groupBy("order_month", "order_count").agg(*behind_estimates)
+    # Only a huge amount cannot be told from its double. Looking those up skips the row groups that have none.
+    amount = F.col("amount")
+    huge = amounts.filter((amount >= _BEYOND_DOUBLE_PRECISION) | (amount <= -_BEYOND_DOUBLE_PRECISION))
+    behind = (F.min(F.when(amount.cast("double") == F.col(name), amount)).alias(name) for name in quantiles)
+    exact = join_lookup(huge, months, "order_month").groupBy("order_month").agg(F.struct(*behind).alias("exact"))
+    amount_type = orders.schema["amount"].dataType
+    restored = {name: F.coalesce(F.col("exact")[name], F.col(name).try_cast(amount_type)) for name in quantiles}
+    return months.join(exact, "order_month", "left").withColumns(restored).drop("exact")

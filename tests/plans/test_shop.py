@@ -65,3 +65,10 @@ def test_quantiles_are_real_amounts_however_large(spark, largest):
     quantiles = shop.monthly_order_quantiles(small_frame(spark, orders, ddl(SHOP_ORDERS)))
     assert rows_of(quantiles) == [(date(2024, 2, 1), 3, amounts[1], largest, largest)]
     assert dict(quantiles.dtypes)["p99"] == "decimal(18,2)"
+
+
+def test_months_on_either_side_of_double_precision_keep_their_cents(spark):
+    amounts = list(map(Decimal, ["0.07", "9999999999999.99", "10000000000000.00", "-9999999999999999.99"]))
+    orders = [(1, 1, amount, "shipped", datetime(2024, month, 5)) for month, amount in enumerate(amounts, 1)]
+    quantiles = shop.monthly_order_quantiles(small_frame(spark, orders, ddl(SHOP_ORDERS)))
+    assert_rows(quantiles, [(date(2024, month, 1), 1, *[amount] * 3) for month, amount in enumerate(amounts, 1)])
