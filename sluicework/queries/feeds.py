@@ -43,7 +43,8 @@ def live_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch the requests over the network, each URL once per run, and return every request with its saved page."""
     requests = read_table(spark, data_dir, "api_responses").drop("answers")
     pages = fetch_pages(requests.select("url", "run_at").distinct(), HttpClient())
-    return join_lookup(requests, pages, ["url", "run_at"]).select("request_id", "feed", *pages.columns)
+    # Saved pages compress so well that Spark would broadcast far more of them than the driver can hold.
+    return join_lookup(requests, pages.hint("merge"), ["url", "run_at"]).select("request_id", "feed", *pages.columns)
 
 
 def post_records(spark: SparkSession, data_dir: str) -> DataFrame:

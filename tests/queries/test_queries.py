@@ -1,5 +1,6 @@
 import json
 from bisect import bisect_left, bisect_right
+from datetime import datetime
 from importlib import import_module
 
 import pytest
@@ -16,8 +17,9 @@ from sluicework.queries import (
     streams,
     workforce,
 )
+from sluicework.schemas import API_RESPONSES
 from sluicework.sources.rest import Answer, HttpClient
-from tests.support import assert_matches_sql, column_of, physical_plan, rows_of, sql_rows
+from tests.support import assert_matches_sql, column_of, physical_plan, rows_of, sql_rows, table
 
 # Estimates, learned models and free-form output, which have tests of their own. Every other query must have SQL.
 WITHOUT_SQL = {
@@ -127,3 +129,12 @@ def test_every_request_gets_its_live_page_under_the_standard_timeout(spark, data
     pages = feeds.live_pages(spark, data_dir).select("request_id", "run_at", "body")
     expected = "SELECT request_id, run_at, to_json(url || ' 30')::VARCHAR AS body FROM api_responses"
     assert_matches_sql(pages, data_dir, expected)
+
+
+def test_live_pages_do_not_pass_through_the_driver(spark, tmp_path, monkeypatch):
+    request = {"request_id": 1, "url": "https://api.example/list", "run_at": datetime(2025, 5, 1)}
+    table(spark, API_RESPONSES, request).write.parquet(str(tmp_path / "api_responses.parquet"))
+    monkeypatch.setattr(feeds, "HttpClient", lambda: HttpClient(get=lambda *_: Answer(200, body="[]")))
+    pages = feeds.live_pages(spark, str(tmp_path))
+    assert [(page.request_id, page.body) for page in pages.collect()] == [(1, "[]")]
+    assert "Broadcast" not in physical_plan(pages)
