Sort fewer tracks for long lists in similar_items_batch

Symptom: similar_items_batch held so many scored tracks in each task that the sort before the top-k cut spilled on large catalogues.
Evidence: A list longer than one index cell got its score floor from a bounding box alone, which let much of the catalogue through. On 121,000 tracks the scoring stage held 170 MB in a task and took 8 CPU seconds.
Fix: Lists longer than a quarter of a cell also take a floor from real scores in the cells around their home. The answers are unchanged.
Effect: at 1 GB of input CPU 724 -> 400 s, shuffle 0.56 -> 0.54 GB, spill 0.92 -> 0.00 GB, read 0.54 -> 0.59 GB, longest task 28 -> 2 s, peak JVM execution memory of a task 646 -> 161 MB; at 6 GB of input CPU 3177 -> 999 s, shuffle 6.50 -> 6.21 GB, spill 13.57 -> 0.00 GB, read 3.15 -> 3.19 GB, longest task 155 -> 8 s, peak JVM execution memory of a task 2517 -> 504 MB; with hot keys, at 1 GB of input CPU 650 -> 407 s, shuffle 0.57 -> 0.54 GB, spill 0.92 -> 0.00 GB, read 0.54 -> 0.59 GB, longest task 23 -> 2 s, peak JVM execution memory of a task 646 -> 161 MB.

@@ -4,7 +4,8 @@ Items are sorted along a Z-order curve and packed into equal cells. Cells, and r
 boxes, which makes a packed R-tree held in ordinary tables of one row per node. A search is two passes of
 equi-joins down those tables:
 
-1. Each asker is scored against its home cell. That gives a floor: a score that enough items reach.
+1. Each asker is scored against its home cell, and for a long list also against the cells around it. That gives a
+   floor: a score that enough items reach.
 2. It is then scored against the cells whose box could reach the floor, typically a handful.
 
 The work therefore grows with askers plus items. No row holds more than ``cell_size`` items or ``fan_out``
@@ -31,6 +32,8 @@ MAX_DIMENSIONS = 4
 
 # The largest per-group limit that Spark applies before a shuffle.
 _MAX_EARLY_LIMIT = 1_000
+# A list is long if it takes more than this share of a cell.
+_LONG_LIST_SHARE = 0.25
 _BELOW_ANY_COSINE = -2.0
 _FLOAT_SLACK = 1e-15
 _BITS_PER_WORD = 15
@@ -91,7 +94,10 @@ class NeighbourIndex:
 
         def best(kind: str, most_wanted: int, most_needed: int) -> DataFrame:
             own = askers.filter(kinds == kind)
-            offers = self._first_items(own, most_needed) if kind == "zero" else self._offers(own, most_needed)
+            if kind == "zero":
+                offers = self._first_items(own, most_needed)
+            else:
+                offers = self._offers(own, most_wanted, most_needed)
             allowed = offers.join(excluded, [*key, "item"], "left_anti")
             ranked = top_per_group(allowed, key, [F.desc("score"), "item"], most_wanted)
             return ranked.filter(F.col("rank") <= F.col("wanted")).select(*key, "rank", "item", "score")
@@ -105,11 +111,12 @@ class NeighbourIndex:
         position = F.explode(F.sequence(F.lit(1), F.least("need", F.lit(item_count))))
         return askers.withColumn("position", position).join(first, "position").withColumn("score", F.lit(0.0))
 
-    def _offers(self, askers: DataFrame, most_needed: int) -> DataFrame:
+    def _offers(self, askers: DataFrame, most_wanted: int, most_needed: int) -> DataFrame:
         """Scored items for each asker, among which are the best that it may have."""
         # Equal askers search as one probe, so a vector that very many items share is not searched once for each.
         probe = [*self.features, "need", "need_at_home"]
-        scored = self._candidates(askers.select(*probe, "node", "floor").distinct(), probe)
+        probes = askers.select(*probe, "node", "floor").distinct()
+        scored = self._candidates(self._floors(probes, probe, most_wanted, most_needed), probe)
         if most_needed <= _MAX_EARLY_LIMIT:
             ranked = top_per_group(scored, probe, [F.desc("score"), "item"], most_needed)
             scored = ranked.filter(F.col("rank") <= F.col("need")).drop("rank")
@@ -143,24 +150,45 @@ class NeighbourIndex:
         askers = askers.join(at_home, [*key, "node"], "left")
         return askers.withColumn("need_at_home", F.col("wanted") + F.zeroifnull("count")).drop("count", "curve")
 
-    def _candidates(self, probes: DataFrame, probe: Sequence[str]) -> DataFrame:
-        """Scored items per probe, among which are the best that its askers may have."""
-
-        def score(item: Column) -> Column:
-            return cosine([F.col(name) for name in self.features], [item[name] for name in self.features])
+    def _floors(self, probes: DataFrame, probe: Sequence[str], most_wanted: int, most_needed: int) -> DataFrame:
+        """Each probe with its ``floor`` raised by the scores in its home cell.
 
-        home_scores = F.sort_array(F.transform("children", score), asc=False)
-        home_floor = F.try_element_at(home_scores, F.col("need_at_home").try_cast("int"))
-        probes = computed_once(_with_children(probes, self.cells), "floor", F.greatest("floor", home_floor))
+        A long list also tries the ``need``-th best score in the cells around its home. That cell alone has too few
+        close items, and the floor from a box would let a share of the whole index through to be scored and sorted.
+        """
+        scores = F.sort_array(F.transform("children", self._score), asc=False)
+        home_floor = F.try_element_at(scores, F.col("need_at_home").try_cast("int"))
+        at_home = computed_once(_with_children(probes, self.cells), "floor", F.greatest("floor", home_floor))
+        at_home = at_home.select(*probe, "floor")
+        cell_size, last_cell = self.cells.agg(F.max("size"), F.max("node")).first()
+        if cell_size is None or most_wanted <= cell_size * _LONG_LIST_SHARE:
+            return at_home
+
+        # The curve may jump far away next to the home cell, so either side alone holds the list twice over.
+        home, reach = F.col("node"), F.ceil(2 * F.col("need_at_home") / cell_size)
+        first, last = F.greatest(home - reach, F.lit(0)), F.least(home + reach, F.lit(last_cell))
+        is_long = F.col("need_at_home") > cell_size * _LONG_LIST_SHARE
+        fits = F.col("need") <= (last - first) * cell_size
+        around = probes.filter(is_long & fits).select(*probe, F.explode(F.sequence(first, last)).alias("node"))
+
+        best_in_cell = F.slice(scores, 1, F.least("need", F.lit(cell_size)).cast("int"))
+        nearby = _with_children(around, self.cells).select(*probe, F.explode(best_in_cell).alias("floor"))
+        reached = top_per_group(nearby, probe, [F.desc("floor")], most_needed).filter(F.col("rank") == F.col("need"))
+        return stack([at_home, reached.drop("rank")]).groupBy(*probe).agg(F.max("floor").alias("floor"))
 
+    def _candidates(self, probes: DataFrame, probe: Sequence[str]) -> DataFrame:
+        """The scored items that reach each probe's ``floor``, among which are the best that its askers may have."""
         child = F.col("child")
         in_reach = _best_score(child, self.features) + _FLOAT_SLACK >= F.col("floor")
         in_reach &= child["earlier_copies"] < F.col("need")
         for level in self.branches:
             probes = _each_child(probes, level).filter(in_reach).select(*probe, "floor", "child.node")
-        scored = _each_child(probes, self.cells).withColumn("score", score(child))
+        scored = _each_child(probes, self.cells).withColumn("score", self._score(child))
         return scored.filter(F.col("score") >= F.col("floor") - _FLOAT_SLACK).select(*probe, "child.item", "score")
 
+    def _score(self, item: Column) -> Column:
+        return cosine([F.col(name) for name in self.features], [item[name] for name in self.features])
+
 
 def _curve_key(features: Sequence[str]) -> Column:
     """The position of a unit vector on a Z-order curve with 30 bits per axis, as sortable text."""

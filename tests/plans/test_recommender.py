@@ -1,4 +1,5 @@
 import math
+import random
 from datetime import UTC, datetime
 
 import pytest
@@ -59,6 +60,25 @@ def test_a_batch_answers_like_single_calls(spark, tracks):
     assert_rows(recommender.answer_requests(tracks, requests), expected)
 
 
+def test_long_lists_from_a_dirty_catalogue_rank_like_single_calls(spark, many_tasks):
+    chance = random.Random(3)
+    scattered = [(f"t{n % 400}", *(chance.random() for _ in range(4))) for n in range(600)]
+    copies = [(f"copy{n}", 0.5, 0.5, 0.5, 0.5) for n in range(200)]
+    once = catalogue(spark, *scattered, *copies, ("", 1, 0, 0, 0), ("silent", 0, 0, 0, 0), (None, 1, 1, 1, 1))
+    dirty = once.union(once.filter("row_no % 7 = 0"))
+
+    known = [(1, "t0", 20), (2, "t1", 100), (2, "t1", 100), (3, "copy5", 250), (4, "", 70), (5, "silent", 70)]
+    known += [(6, "t2", None), (7, "t3", 5000)]
+    requests = small_frame(spark, [*known, (8, None, 100)], "request_id bigint, track_id string, top_k int")
+    expected = [(8, 0, "not_found", *[None] * 5)]
+    for request_id, track_id, top_k in known:
+        single = recommender.similar_to(dirty, track_id, top_k or 5)
+        expected += [(request_id, rank, "ok", *rest) for rank, *rest in rows_of(single)]
+    # A row that is stored twice under one row_no is listed twice at each of its ranks.
+    expected += [row for row in expected if row[3] is not None and row[3] % 7 == 0]
+    assert_rows(recommender.answer_requests(dirty, requests), expected)
+
+
 def test_a_playlist_never_repeats_and_stops_when_no_track_is_left(spark, indexed):
     playlists = indexed.playlists(small_frame(spark, [("b",), ("b",), ("unknown",)], "track_id string"))
     steps = [(0, "b", None), (1, "a", 1.0), (2, "c", HALF_WAY), (3, "d", HALF_WAY), (4, "e", 0.0)]

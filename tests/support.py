@@ -92,6 +92,20 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_made(frame: DataFrame, operator: str) -> int:
+    """How many rows all operators of one kind gave when the frame was collected."""
+
+    def below(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("numOutputRows").value() if node.nodeName() == operator else 0
+        return own + sum(below(node.children().apply(n)) for n in range(node.children().size()))
+
+    return below(frame._jdf.queryExecution().executedPlan())
+
+
 def _tuples(rows: pa.Table) -> list[tuple]:
     def plain(value):
         return value.astimezone(UTC) if isinstance(value, datetime) and value.tzinfo else value
