Count the features of toxic examples once in toxicity_scores

Symptom: Fitting the model for toxicity_scores (op2) shuffled the feature counts of the toxic examples twice.
Evidence: Choosing the features already counts the toxic texts that hold each one, yet the log-count ratios exploded and counted all examples again. The query wrote and read 342 MB of shuffle for 0.51 GB of input, and 170 MB for 0.10 GB.
Fix: Keep the counts from the feature choice and count only the clean examples. The model is unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 383 -> 272 s, shuffle 0.28 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.26 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 82 -> 82 MB; at 6 GB of input CPU 1168 -> 858 s, shuffle 0.32 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 12.31 -> 12.20 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 218 -> 218 MB; with hot keys, at 0.6 GB of input CPU 297 -> 229 s, shuffle 0.13 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.40 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 81 -> 81 MB.

@@ -163,32 +163,33 @@ def fit_toxicity(
         return ToxicityModel(extractor, np.empty(0, np.int64), np.empty(0), math.log(odds))
     importance = {toxic: stands_for / min(size[2] for size in sizes) for toxic, _, stands_for in sizes}
 
-    features = _candidate_features(sample.filter("label").select("text"), extractor, max_features)
+    features, toxic_counts = _candidate_features(sample.filter("label").select("text"), extractor, max_features)
     places = chunked_function(partial(extractor.present, pd.Index(features)), "array<int>", _SHRINK)("text")
     examples = materialize(sample.select("label", "rank", places.alias("places")), "examples")
     # The intercept is one more coordinate, which every example has.
-    values = np.append(_log_count_ratios(examples, len(features), sampled), 1.0)
+    values = np.append(_log_count_ratios(examples, toxic_counts, sampled), 1.0)
     weights = ftrl.weights(*_train(examples, values, sampled, importance, ftrl)) * values
     used = np.flatnonzero(weights[:-1])
     return ToxicityModel(extractor, features[used], weights[used], float(weights[-1]))
 
 
-def _candidate_features(toxic_texts: DataFrame, extractor: WordFeatures, limit: int) -> np.ndarray:
+def _candidate_features(toxic_texts: DataFrame, extractor: WordFeatures, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The features that most toxic texts hold, and how many hold each."""
     counts = map_chunks(toxic_texts, extractor.count_texts, "feature bigint, texts bigint", _SHRINK)
     totals = counts.groupBy("feature").agg(F.sum("texts").alias("texts"))
     supported = materialize(totals.filter(F.col("texts") >= MIN_TOXIC_EXAMPLES_PER_FEATURE), "features")
-    return most_frequent(supported, "feature", "texts", limit)["feature"].to_numpy()
+    chosen = most_frequent(supported, "feature", "texts", limit)
+    return chosen["feature"].to_numpy(), chosen["texts"].to_numpy()
 
 
-def _log_count_ratios(examples: DataFrame, feature_count: int, sampled: dict[bool, int]) -> np.ndarray:
+def _log_count_ratios(examples: DataFrame, toxic_counts: np.ndarray, sampled: dict[bool, int]) -> np.ndarray:
     """How much more often, as a logarithm, toxic examples hold each feature than clean ones."""
-    held = examples.select("label", F.explode("places").alias("place")).groupBy("place")
-    counts = held.agg(F.count_if("label").alias("toxic"), F.count_if(~F.col("label")).alias("clean")).toArrow()
-    place, toxic, clean = (column.to_numpy() for column in counts.columns)
+    held = examples.filter(~F.col("label")).select(F.explode("places").alias("place"))
+    place, count = (column.to_numpy() for column in held.groupBy("place").count().toArrow().columns)
+    clean_counts = np.zeros_like(toxic_counts)
+    clean_counts[place] = count
     prior = _PRIOR_EXAMPLES / sum(sampled.values())
-    ratios = np.zeros(feature_count)
-    ratios[place] = np.log(toxic / sampled[True] + prior) - np.log(clean / sampled[False] + prior)
-    return ratios
+    return np.log(toxic_counts / sampled[True] + prior) - np.log(clean_counts / sampled[False] + prior)
 
 
 def _train(

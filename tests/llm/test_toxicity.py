@@ -6,7 +6,7 @@ from sluicework.llm import queries, toxicity
 from sluicework.llm.toxicity import Ftrl, WordFeatures, fit_toxicity
 from sluicework.operators.frames import small_frame
 from tests.llm.corpus import AWKWARD_TEXTS, documents, prose, rows, with_clashing_columns
-from tests.support import column_of, rows_of
+from tests.support import column_of, rows_made, rows_of
 
 
 def labels(spark, pairs):
@@ -30,6 +30,20 @@ def model(spark):
         return fit_toxicity(corpus, with_clashing_columns(labels(spark, [*enumerate(marks), *odd_marks])))
 
 
+@pytest.fixture
+def collected(spark, monkeypatch):
+    """The frames that have been collected as Arrow tables so far."""
+    frames, kind = [], type(spark.range(0))
+    to_arrow = kind.toArrow
+
+    def recorded(frame):
+        frames.append(frame)
+        return to_arrow(frame)
+
+    monkeypatch.setattr(kind, "toArrow", recorded)
+    return frames
+
+
 def test_words_and_skip_grams_are_learned_with_few_weights(spark, model):
     texts, marks = zip(*map(example, range(600, 900)), strict=True)
     scores = dict(rows_of(model.score(documents(spark, texts)), "doc_id", "score"))
@@ -37,6 +51,18 @@ def test_words_and_skip_grams_are_learned_with_few_weights(spark, model):
     assert len(model.weights) < 30
 
 
+def test_null_and_repeated_rows_in_several_shards_give_a_known_model(model):
+    summary = len(model.weights), model.weights.sum(), model.intercept
+    assert summary == pytest.approx((3, 18.7014169708, -4.21981185138), rel=1e-9)
+
+
+def test_the_features_of_toxic_examples_are_counted_only_once(spark, collected):
+    # The insult is made up for the test.
+    corpus = documents(spark, ["you grobnik"] * 30 + ["thank you"] * 20 + [None, ""])
+    fit_toxicity(corpus, labels(spark, enumerate([1] * 30 + [0] * 22)))
+    assert sum(rows_made(frame, "Generate") for frame in collected) == 20
+
+
 def test_a_word_at_the_end_of_a_long_text_counts(spark, model):
     texts = [prose(1, 200_000) + end for end in ("", " GROBNIK!")]
     clean, toxic = column_of(model.score(documents(spark, texts)), "score")
