Deal the training shards of toxicity_scores once, not per epoch

Symptom: toxicity_scores (op2) wrote and read 165 MB of shuffle for 0.10 GB of input, and 331 MB for 0.51 GB.
Evidence: Each of the four training epochs shuffled and sorted all examples into the same shards again, which made 4 of the plan's 21 exchanges and 4 of its 11 sorts.
Fix: Deal the sampled texts into shards once, checkpoint their features with those partitions, and let every epoch read them in place. The scores are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 383 -> 272 s, shuffle 0.28 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.26 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 82 -> 82 MB; at 6 GB of input CPU 1168 -> 858 s, shuffle 0.32 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 12.31 -> 12.20 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 218 -> 218 MB; with hot keys, at 0.6 GB of input CPU 297 -> 229 s, shuffle 0.13 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.40 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 81 -> 81 MB.

@@ -32,7 +32,7 @@ from sluicework.llm.batches import (
 from sluicework.llm.characters import JoinedTexts, character_class, run_starts
 from sluicework.llm.sampling import labelled_sample, most_frequent
 from sluicework.operators.frames import computed_once
-from sluicework.storage import materialize
+from sluicework.storage import checkpoint, materialize
 
 THRESHOLD = 0.5
 EXAMPLES_PER_LABEL = 5000
@@ -165,10 +165,13 @@ def fit_toxicity(
 
     features, toxic_counts = _candidate_features(sample.filter("label").select("text"), extractor, max_features)
     places = chunked_function(partial(extractor.present, pd.Index(features)), "array<int>", _SHRINK)("text")
-    examples = materialize(sample.select("label", "rank", places.alias("places")), "examples")
+    # The examples are dealt once for all epochs, and as texts, since each word turns into several features.
+    shard_count = math.ceil(sum(sampled.values()) / EXAMPLES_PER_SHARD)
+    dealt = sample.repartitionById(shard_count, (F.col("rank") % shard_count).cast("int"))
+    examples = checkpoint(dealt.select("label", "rank", places.alias("places")))
     # The intercept is one more coordinate, which every example has.
     values = np.append(_log_count_ratios(examples, toxic_counts, sampled), 1.0)
-    weights = ftrl.weights(*_train(examples, values, sampled, importance, ftrl)) * values
+    weights = ftrl.weights(*_train(examples, values, shard_count, importance, ftrl)) * values
     used = np.flatnonzero(weights[:-1])
     return ToxicityModel(extractor, features[used], weights[used], float(weights[-1]))
 
@@ -193,28 +196,26 @@ def _log_count_ratios(examples: DataFrame, toxic_counts: np.ndarray, sampled: di
 
 
 def _train(
-    examples: DataFrame, values: np.ndarray, sampled: dict[bool, int], importance: dict[bool, float], ftrl: Ftrl
+    examples: DataFrame, values: np.ndarray, shard_count: int, importance: dict[bool, float], ftrl: Ftrl
 ) -> tuple[np.ndarray, np.ndarray]:
-    """In each epoch, every shard of the examples learns in a task of its own, and their states are averaged."""
+    """Each partition is a shard. In every epoch it learns in a task of its own, and the states are averaged."""
 
-    def learn(shard: pa.Table) -> pa.Table:
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         x, first_z, first_n = state.value
         z, n = first_z.copy(), first_n.copy()
-        shard = shard.sort_by("turn")
+        shard = pa.Table.from_batches(batches).sort_by("turn")
         places, offsets = unnest(shard["places"].combine_chunks())
         for row, toxic in enumerate(shard["label"].to_pylist()):
             own = np.append(places[offsets[row] : offsets[row + 1]], len(x) - 1)
             z[own], n[own] = ftrl.step(z[own], n[own], x[own], toxic, importance[toxic])
         changed = np.flatnonzero(n != first_n)
-        return pa.table({"place": changed, "z": (z - first_z)[changed], "n": (n - first_n)[changed]})
+        yield pa.record_batch({"place": changed, "z": (z - first_z)[changed], "n": (n - first_n)[changed]})
 
-    shard_count = math.ceil(sum(sampled.values()) / EXAMPLES_PER_SHARD)
     z, n = np.zeros((2, len(values)))
     for epoch in range(ftrl.epochs):
         state = examples.sparkSession.sparkContext.broadcast((values, z, n))
-        turns = {"shard": (F.col("rank") % shard_count).cast("int"), "turn": F.xxhash64("label", "rank", F.lit(epoch))}
-        shards = examples.withColumns(turns).repartitionById(shard_count, "shard").groupBy("shard")
-        changes = shards.applyInArrow(learn, "place bigint, z double, n double")
+        shards = examples.withColumn("turn", F.xxhash64("label", "rank", F.lit(epoch)))
+        changes = shards.mapInArrow(learn, "place bigint, z double, n double")
         totals = changes.groupBy("place").agg(F.sum("z"), F.sum("n")).toArrow()
         place, z_change, n_change = (column.to_numpy() for column in totals.columns)
         z[place] += z_change / shard_count

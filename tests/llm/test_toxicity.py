@@ -6,7 +6,7 @@ from sluicework.llm import queries, toxicity
 from sluicework.llm.toxicity import Ftrl, WordFeatures, fit_toxicity
 from sluicework.operators.frames import small_frame
 from tests.llm.corpus import AWKWARD_TEXTS, documents, prose, rows, with_clashing_columns
-from tests.support import column_of, rows_made, rows_of
+from tests.support import column_of, physical_plan, rows_made, rows_of
 
 
 def labels(spark, pairs):
@@ -63,6 +63,14 @@ def test_the_features_of_toxic_examples_are_counted_only_once(spark, collected):
     assert sum(rows_made(frame, "Generate") for frame in collected) == 20
 
 
+def test_no_epoch_shuffles_the_examples(spark, collected):
+    texts, marks = zip(*map(example, range(60)), strict=True)
+    fit_toxicity(documents(spark, texts), labels(spark, enumerate(marks)), ftrl=Ftrl(epochs=3))
+    plans = [physical_plan(frame).partition("== Initial Plan ==")[0] for frame in collected]
+    inputs = [plan.partition("InArrow")[2] for plan in plans if "InArrow" in plan]
+    assert len(inputs) == 3 and not any("Exchange" in plan for plan in inputs)
+
+
 def test_a_word_at_the_end_of_a_long_text_counts(spark, model):
     texts = [prose(1, 200_000) + end for end in ("", " GROBNIK!")]
     clean, toxic = column_of(model.score(documents(spark, texts)), "score")
